@@ -14,6 +14,7 @@ from calltide.operators.ordered import commonest, quantile_candidate, top_per_gr
 from calltide.operators.windows import WINDOW, Windows, assign_windows, count_windows
 from calltide.schemas import CALL_TIME, CRIME_TYPE
 
+COUNTED = [CRIME_TYPE, CALL_TIME]
 OUTCOME = [CRIME_TYPE, "disposition"]
 
 
@@ -152,7 +153,7 @@ def surge_windows(
 
 
 def reporting_delays(calls: DataFrame) -> DataFrame:
-    """For each crime type, the days from offense to report; reports before the offense are left out."""
+    """For each crime type, the days from offense to report, unless the report came first."""
     delay, weight = F.col("delay"), F.col("count")
     histogram = (
         calls.withColumn("delay", F.datediff("report_date", "offense_date"))
@@ -160,12 +161,13 @@ def reporting_delays(calls: DataFrame) -> DataFrame:
         .groupBy(CRIME_TYPE, "delay")
         .count()
     )
+    same_day = F.when(delay == 0, weight).otherwise(0)
     return (
         histogram.withColumn("slow", quantile_candidate([CRIME_TYPE], "delay", "count", 90))
         .groupBy(CRIME_TYPE)
         .agg(
             F.sum(weight).alias("call_count"),
-            (F.sum(F.when(delay == 0, weight).otherwise(0)) / F.sum(weight)).alias("same_day_share"),
+            (F.sum(same_day) / F.sum(weight)).alias("same_day_share"),
             (F.sum(delay * weight) / F.sum(weight)).alias("mean_delay_days"),
             F.min("slow").alias("p90_delay_days"),
             F.max(delay).alias("max_delay_days"),

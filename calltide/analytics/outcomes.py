@@ -21,7 +21,8 @@ def outcome_shares(calls: DataFrame, codes: Lookup) -> DataFrame:
         .groupBy(CRIME_TYPE, "description")
         .agg(F.sum("call_count").alias("call_count"))
     )
-    totalled = with_group_totals(counts, ["description"], F.sum("call_count").alias("outcome_calls"))
+    outcome_calls = F.sum("call_count").alias("outcome_calls")
+    totalled = with_group_totals(counts, ["description"], outcome_calls)
     # A type has no more rows here than the code list has descriptions.
     share = F.col("call_count") / F.sum("call_count").over(Window.partitionBy(CRIME_TYPE))
     overall_share = F.col("outcome_calls") / calls.agg(F.count("*")).scalar()
@@ -91,7 +92,9 @@ def amend_codes(codes: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def daily_outcomes_as_described(calls: DataFrame, codes: DataFrame, entries: DataFrame) -> DataFrame:
+def daily_outcomes_as_described(
+    calls: DataFrame, codes: DataFrame, entries: DataFrame
+) -> DataFrame:
     """Each day's calls by code, under the description that was in force at the time of the call."""
     superseded = F.lead("issued_at").over(Window.partitionBy("disposition").orderBy(*_PRECEDENCE))
     periods = _code_history(codes, entries).select(

@@ -18,6 +18,7 @@ from calltide.functions.times import (
 )
 from calltide.operators.joins import join_on
 from calltide.operators.ordered import commonest, exact_quantile, top_per_group, with_preceding
+from calltide.operators.skew import has_busy_key
 from calltide.schemas import CALL_TIME, CRIME_TYPE, PLACE
 from calltide.sources.scratch import materialize
 
@@ -66,7 +67,8 @@ def _gaps(calls: DataFrame) -> DataFrame:
     """Calls by type and by the microseconds since the last earlier call at their place."""
     instants = _calls_by_instant(calls)
     minute = floor_div(F.col("at"), micros(MINUTE))
-    gapped = with_preceding(instants, PLACE, "at", minute, previous=(F.max, F.col("at")))
+    block = F.when(has_busy_key(placed_calls(calls), PLACE), minute)
+    gapped = with_preceding(instants, PLACE, "at", block, previous=(F.max, F.col("at")))
     return gapped.select(CRIME_TYPE, "calls", (F.col("at") - F.col("previous")).alias("gap"))
 
 
@@ -150,7 +152,8 @@ def _calls_in_lulls(events: DataFrame, lulls: DataFrame, keys: list[str]) -> Dat
         F.struct(F.col("lull_to").alias("at"), F.lit(1).alias("sign")),
     )
     probes = lulls.select(*keys, "next_type", F.inline(ends))
-    instants = join_on(events, lulls.select(*keys).distinct(), keys, "semi").groupBy(*keys, "at").count()
+    near_lulls = join_on(events, lulls.select(*keys).distinct(), keys, "semi")
+    instants = near_lulls.groupBy(*keys, "at").count()
     earlier = Window.partitionBy(*keys).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("count").over(earlier), F.lit(0))
     return (

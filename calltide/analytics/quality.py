@@ -9,12 +9,14 @@ from pyspark.sql.types import DateType, StringType, TimestampNTZType
 
 from calltide.functions.text import has_call_number, minute_of_day
 from calltide.functions.times import DAY, MINUTE, day_of, slot_start
+from calltide.operators.skew import aggregate_by_key
 from calltide.schemas import CALL, CALL_FIELDS, CALL_TIME, CRIME_TYPE
 
 
 def repaired_times(calls: DataFrame) -> DataFrame:
     """Each call's event time: as given, else rebuilt from its date and a well-formed ``HH:MM``."""
-    minute = F.unix_date("call_date").cast("long") * (DAY // MINUTE) + minute_of_day(F.col("call_time"))
+    midnight = F.unix_date("call_date").cast("long") * (DAY // MINUTE)
+    minute = midnight + minute_of_day(F.col("call_time"))
     event_time = F.coalesce(CALL_TIME, slot_start(minute, MINUTE))
     source = (
         F.when(F.col(CALL_TIME).isNotNull(), "given")
@@ -92,22 +94,19 @@ def unnumbered_calls(calls: DataFrame) -> DataFrame:
 
 
 def current_versions(calls: DataFrame) -> DataFrame:
-    """One row for each call number: the last reported, then the latest, then the greatest.
-
-    Copies are merged before the first shuffle and versions before the second, so a placeholder
-    number shared by many calls never gathers in one task.
-    """
+    """One row for each call number: the last reported, then the latest, then the greatest."""
     precedence = dict.fromkeys(["report_date", CALL_TIME, *CALL_FIELDS[1:]])
-    return (
-        calls.where(has_call_number())
-        .groupBy(*CALL_FIELDS)
-        .count()
-        .groupBy("crime_id")
-        .agg(
+
+    def pick_current(rows: DataFrame) -> DataFrame:
+        versions = rows.groupBy(*CALL_FIELDS).count()
+        return versions.groupBy("crime_id").agg(
             F.max(F.struct(*precedence)).alias("current"),
             F.sum("count").alias("row_count"),
             F.count("*").alias("version_count"),
         )
+
+    return (
+        aggregate_by_key(calls.where(has_call_number()), ["crime_id"], pick_current)
         .select("*", "current.*")
         .select(*CALL_FIELDS, "row_count", "version_count")
     )

@@ -41,7 +41,8 @@ def _presence(calls: DataFrame, width: int) -> DataFrame:
     until = F.max(F.when(F.col("shift") == 1, F.col("at") + width))
     first = F.min(F.when(F.col("shift") == 0, F.col("at")))
     after = F.when(first.isNotNull(), F.greatest(first, until))
-    return _in_both_slots(calls).groupBy(*_CELL, "crime_id").agg(until.alias("until"), after.alias("after"))
+    numbers = _in_both_slots(calls).groupBy(*_CELL, "crime_id")
+    return numbers.agg(until.alias("until"), after.alias("after"))
 
 
 def _count_steps(presence: DataFrame, width: int) -> DataFrame:
@@ -78,7 +79,8 @@ def _sweep(calls: DataFrame, presence: DataFrame, width: int) -> DataFrame:
     backwards = Window.partitionBy(*_CELL).orderBy(F.desc("at"), F.desc_nulls_last("candidate"))
     so_far = backwards.rowsBetween(Window.unboundedPreceding, 0)
     displaced = F.last("candidate", True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
-    other_number = F.when(F.col("displaced.crime_id") != F.col("candidate.crime_id"), F.col("displaced"))
+    number_differs = F.col("displaced.crime_id") != F.col("candidate.crime_id")
+    other_number = F.when(number_differs, F.col("displaced"))
     return (
         instants.unionByName(_candidates(calls, width), allowMissingColumns=True)
         .withColumn("displaced", displaced)
@@ -107,12 +109,13 @@ def repeat_matches(calls: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     answered = join_on(slotted, _sweep(slotted, presence, width), [*_CELL, "at"])
     own_number_present = (F.col("at") <= F.col("until")) | (F.col("at") > F.col("after"))
     own_number_first = F.col("earliest.crime_id") == F.col("crime_id")
+    first_match = F.when(own_number_first, F.col("next_earliest")).otherwise(F.col("earliest"))
     return (
         join_on(answered, presence, [*_CELL, "crime_id"])
         .select(
             *calls.columns,
             (F.col("present") - F.when(own_number_present, 1).otherwise(0)).alias("match_count"),
-            F.when(own_number_first, F.col("next_earliest")).otherwise(F.col("earliest")).alias("first_match"),
+            first_match.alias("first_match"),
         )
         .where(F.col("match_count") > 0)
     )

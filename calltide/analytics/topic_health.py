@@ -18,8 +18,9 @@ from calltide.functions.times import (
     slot_start,
 )
 from calltide.operators.joins import join_on
+from calltide.operators.json_values import EMPTY
 from calltide.operators.ordered import block_of, with_preceding
-from calltide.operators.payloads import EMPTY, parse_calls, sent_fields
+from calltide.operators.payloads import judge_calls, parse_calls, payload_shapes
 from calltide.operators.windows import ALLOWED_LATENESS, Windows
 from calltide.schemas import CALL_FIELDS, CALL_TIME, CRIME_TYPE, MESSAGE_ID
 from calltide.sources.scratch import materialize
@@ -30,11 +31,18 @@ _QUANTILE_ACCURACY = 2000
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
-    """Messages by arrival day, top-level field and JSON kind, declared in the schema or not."""
+    """Messages by arrival day, top-level field and JSON kind, declared in the schema or not.
+
+    Most payloads have one of a few shapes, so these are counted before they are taken apart.
+    """
+    dated = messages.withColumn("arrival_day", day_of("msg_timestamp"))
+    shapes = payload_shapes(dated, ["arrival_day"]).groupBy("arrival_day", "names", "kinds").count()
+    later_names = F.slice("names", F.col("position") + 2, F.size("names"))
     return (
-        sent_fields(messages.withColumn("arrival_day", day_of("msg_timestamp")), ["arrival_day"])
-        .groupBy("arrival_day", "field_name", "value_kind")
-        .agg(F.count("*").alias("message_count"))
+        shapes.select("*", F.posexplode("names").alias("position", "field_name"))
+        .where(~F.array_contains(later_names, F.col("field_name")))
+        .groupBy("arrival_day", "field_name", F.get("kinds", "position").alias("value_kind"))
+        .agg(F.sum("count").alias("message_count"))
         .withColumn("is_declared", F.col("field_name").isin(*CALL_FIELDS))
     )
 
@@ -66,7 +74,7 @@ def resent_payloads(messages: DataFrame) -> DataFrame:
     """
     digested = messages.withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
     return (
-        parse_calls(digested, ["crime_id"], keep=[*MESSAGE_ID, "msg_timestamp", "digest"])
+        judge_calls(digested, ["crime_id"], keep=[*MESSAGE_ID, "msg_timestamp", "digest"])
         .where(F.col("payload_state") != EMPTY)
         .groupBy("digest", "crime_id")
         .agg(
@@ -143,7 +151,8 @@ def backlog_by_limit(
         slots, [], ["slot"], block_of("slot"), earlier=(F.sum, F.col("arrival_count"))
     )
     surplus = F.coalesce("earlier", F.lit(0)) - F.col("batch_limit") * F.col("slot")
-    walks = summed.withColumn("batch_limit", F.explode(F.lit(list(limits)))).withColumn("surplus", surplus)
+    each_limit = summed.withColumn("batch_limit", F.explode(F.lit(list(limits))))
+    walks = each_limit.withColumn("surplus", surplus)
     walked = with_preceding(
         walks, ["batch_limit"], ["slot"], block_of("slot"), lowest=(F.min, F.col("surplus"))
     )

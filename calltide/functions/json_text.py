@@ -1,17 +1,18 @@
-"""Strict reading of JSON text with Spark's own parser.
+"""Typed values from JSON text, under stricter rules than Spark's own.
 
-``from_json`` is more forgiving than a data feed can afford. It ignores whatever follows the
-first value, takes ``"12:30"`` for a time of today, and in a string column cannot tell ``7`` from
-``"7"``. The expressions here close those gaps without leaving the JVM.
+Asked for a timestamp, ``from_json`` takes ``"12:30"`` for a time of today, and one field of the
+wrong kind marks the whole record as corrupt. So fields are parsed as text, which accepts any
+value, and the expressions here turn them into their declared types.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
-    DoubleType,
-    LongType,
+    NumericType,
     StringType,
     StructType,
     TimestampNTZType,
@@ -24,9 +25,9 @@ STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNu
 
 # The notations of dates and times that senders may use.
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_ZONE = r"(Z|[+-]\d\d:\d\d)?"
-_DATE = rf"\A{_DAY}(T\d\d:\d\d(:\d\d(\.\d+)?)?{_ZONE})?\z"
-_TIMESTAMP = rf"\A{_DAY}[T ]\d\d:\d\d:\d\d(\.\d{{1,9}})?{_ZONE}\z"
+_ZONE = r"(?:Z|[+-]\d\d:\d\d)?"
+_DATE = rf"\A{_DAY}(?:T\d\d:\d\d(?::\d\d(?:\.\d+)?)?{_ZONE})?\z"
+_TIMESTAMP = rf"\A{_DAY}[T ]\d\d:\d\d:\d\d(?:\.\d{{1,9}})?{_ZONE}\z"
 
 # The first second of the year 1 and the last of the year 9999.
 _EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
@@ -36,38 +37,11 @@ _MARK = " "
 
 def is_blank(text: Column) -> Column:
     """Whether text is null or holds nothing but JSON white space."""
-    return text.isNull() | (F.ltrim(text, F.lit(" \t\r\n")) == "")
-
-
-def mark_strings(text: Column) -> Column:
-    """The same JSON with a space after every quote, so that values reveal their kind.
-
-    After a closing quote the space is harmless. After an opening quote it becomes the first
-    character of the name or string, and no other kind of value begins with a space.
-    """
-    return F.replace(text, F.lit('"'), F.lit('"' + _MARK))
-
+    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")) == "", F.lit(True))
 
-def marked_name(name: str) -> str:
-    """What a field is called in marked JSON."""
-    return _MARK + name
 
-
-def kind_of(marked: Column) -> Column:
-    """The JSON kind of a value that was read as text from marked JSON."""
-    first = marked.substr(1, 1)
-    return (
-        F.when(marked.isNull(), "null")
-        .when(first == _MARK, "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
-
-
-def text_schema(names: list[str]) -> StructType:
-    """A schema that reads each field as text, and so accepts a value of any kind."""
+def text_schema(names: Iterable[str]) -> StructType:
+    """A schema that reads a string as its content, and any other value as its compact JSON."""
     return struct_of(**dict.fromkeys(names, StringType()))
 
 
@@ -86,32 +60,67 @@ def time_from_text(text: Column) -> Column:
     return F.when(text.rlike(_TIMESTAMP), utc)
 
 
-def time_from_epoch_seconds(seconds: Column) -> Column:
-    """The time of a number of epoch seconds; null outside the years 1 to 9999."""
+def time_from_seconds(text: Column) -> Column:
+    """The time of an integer of epoch seconds; null outside the years 1 to 9999."""
+    seconds = text.try_cast("long")
     return from_epoch_micros(F.when(seconds.between(*_EPOCH_SECONDS), seconds) * micros(SECOND))
 
 
+def mark_strings(text: Column) -> Column:
+    """The same JSON with a space after every quote, so that ``7`` and ``"7"`` differ as text.
+
+    After a closing quote the space is harmless. After an opening quote it becomes the first
+    character of the name or string, and no other kind of value begins with a space. Variants
+    would keep the kinds too, but they refuse a name given twice and are much slower to cast.
+    """
+    return F.replace(text, F.lit('"'), F.lit('"' + _MARK))
+
+
+def marked_schema(names: Iterable[str]) -> StructType:
+    """``text_schema`` for marked JSON."""
+    return text_schema(_MARK + name for name in names)
+
+
+def marked_field(fields: Column, name: str) -> Column:
+    """One of the ``fields`` that were read with ``marked_schema``."""
+    return fields[_MARK + name]
+
+
+def is_string(marked: Column) -> Column:
+    """Whether a value that was read as text from marked JSON stood in quotes."""
+    return marked.startswith(_MARK)
+
+
+def kind_of(marked: Column) -> Column:
+    """The JSON kind of a value that was read as text from marked JSON."""
+    first = marked.substr(1, 1)
+    return (
+        F.when(is_string(marked), "string")
+        .when(marked.isNull(), "null")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+
+
 def typed_value(marked: Column, kind: DataType) -> Column:
-    """A value read as text from marked JSON, as the declared type; null if of another kind."""
-    if isinstance(kind, (LongType, DoubleType)):
-        return F.when(~marked.startswith(_MARK), marked.try_cast(kind))
+    """A value that was read as text from marked JSON, as a type; null if it is of another kind."""
+    if isinstance(kind, NumericType):
+        return F.when(~is_string(marked), marked.try_cast(kind))
     if isinstance(kind, TimestampNTZType):
-        return F.when(marked.startswith(_MARK), time_from_text(F.substr(marked, F.lit(2)))).otherwise(
-            time_from_epoch_seconds(marked.try_cast("long"))
-        )
+        written = time_from_text(F.substr(marked, F.lit(2)))
+        return F.when(is_string(marked), written).otherwise(time_from_seconds(marked))
     if isinstance(kind, ArrayType):
         items = F.from_json(F.when(marked.startswith("["), marked), "array<string>", STRICT)
         return F.transform(items, lambda item: typed_value(item, kind.elementType))
     if isinstance(kind, StructType):
-        schema = text_schema([marked_name(name) for name in kind.names])
-        fields = F.from_json(F.when(marked.startswith("{"), marked), schema, STRICT)
-        return F.struct(*typed_fields(fields, kind))
+        text = F.when(marked.startswith("{"), marked)
+        return typed_struct(F.from_json(text, marked_schema(kind.names), STRICT), kind)
     raise TypeError(f"cannot read JSON values as {kind.simpleString()}")
 
 
-def typed_fields(fields: Column, schema: StructType) -> list[Column]:
-    """One typed column for each field of an object that was read as text from marked JSON."""
-    return [
-        typed_value(fields[marked_name(field.name)], field.dataType).alias(field.name)
-        for field in schema
-    ]
+def typed_struct(fields: Column, schema: StructType) -> Column:
+    """``fields`` that were read with ``marked_schema``, as a struct of their declared types."""
+    values = {f.name: typed_value(marked_field(fields, f.name), f.dataType) for f in schema}
+    return F.struct(*(value.alias(name) for name, value in values.items()))

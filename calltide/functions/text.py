@@ -25,6 +25,11 @@ def fold(text: Column) -> Column:
     return F.lower(F.collate(F.trim(text), "UTF8_LCASE")).cast("string")
 
 
+def single_spaced(text: Column) -> Column:
+    """Text with one space for each run of Unicode white space."""
+    return F.regexp_replace(text, r"\p{IsWhite_Space}+", " ")
+
+
 def ascii_upper(text: Column) -> Column:
     """Text with the letters a to z, and no others, in upper case."""
     return F.translate(text, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -40,7 +45,7 @@ def normal_form(text: Column) -> Column:
     def composed(values: pd.Series) -> pd.Series:
         return values.str.normalize("NFC")
 
-    return fold(F.regexp_replace(composed(text), r"\p{IsWhite_Space}+", " "))
+    return fold(single_spaced(composed(text)))
 
 
 def address_key(address: Column) -> Column:

@@ -14,6 +14,9 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# Epoch microseconds long before any real time, with room left to calculate.
+BEFORE_ALL = -(1 << 62)
+
 
 def micros(duration: timedelta) -> int:
     """The length of a duration in microseconds."""
@@ -34,18 +37,22 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def _microsecond() -> Column:
+    return F.expr("INTERVAL '0.000001' SECOND")
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
 def epoch_micros(time: Column | str) -> Column:
     """Microseconds since the epoch."""
-    return ((_column(time) - _epoch()).cast("decimal(18,6)") * micros(SECOND)).cast("long")
+    return F.call_function("div", _column(time) - _epoch(), _microsecond())
 
 
 def from_epoch_micros(count: Column | str) -> Column:
     """The time that lies ``count`` microseconds after the epoch."""
-    return F.timestamp_add("MICROSECOND", _column(count), _epoch())
+    return _epoch() + _microsecond() * _column(count)
 
 
 def slot_number(time: Column | str, width: timedelta) -> Column:

@@ -7,16 +7,17 @@ and training is one aggregation over the calls.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from calltide.functions.text import fold
+from calltide.functions.text import fold, single_spaced
 from calltide.operators.joins import Lookup, join_on
 from calltide.operators.ordered import commonest
 from calltide.schemas import CALL_TIME, CRIME_TYPE
 from calltide.sources.scratch import materialize, save
 
 _DAY_PARTS = 4
+_SAVED_PARTS = ("rules", "fallback", "baseline")
 
 # How many calls the wider level counts for when it is mixed into the narrower one.
 _OVERALL_WEIGHT = 5
@@ -29,11 +30,18 @@ def _with_features(calls: DataFrame) -> DataFrame:
 
 def _with_type_key(rows: DataFrame) -> DataFrame:
     """Spellings that differ in case or spacing share their evidence."""
-    return rows.withColumn("type_key", fold(F.regexp_replace(CRIME_TYPE, r"\p{IsWhite_Space}+", " ")))
+    return rows.withColumn("type_key", fold(single_spaced(F.col(CRIME_TYPE))))
+
+
+def _smoothed(calls: Column, total: Column, wider_share: Column, weight: int) -> Column:
+    return (calls + weight * wider_share) / (total + weight)
 
 
 def _rules(counts: DataFrame, overall: DataFrame) -> DataFrame:
-    by_part = [F.sum(F.when(F.col("day_part") == part, F.col("calls")).otherwise(0)) for part in range(_DAY_PARTS)]
+    by_part = [
+        F.sum(F.when(F.col("day_part") == part, F.col("calls")).otherwise(0))
+        for part in range(_DAY_PARTS)
+    ]
     outcomes = (
         _with_type_key(counts)
         .groupBy("type_key", "disposition")
@@ -45,13 +53,14 @@ def _rules(counts: DataFrame, overall: DataFrame) -> DataFrame:
     # These windows hold one row for each listed code and part of the day.
     type_total = F.sum("calls").over(Window.partitionBy("type_key"))
     part_total = F.sum("calls").over(Window.partitionBy("type_key", "day_part"))
-    in_type = (F.col("type_calls") + _OVERALL_WEIGHT * F.col("share")) / (type_total + _OVERALL_WEIGHT)
-    in_part = (F.col("calls") + _TYPE_WEIGHT * in_type) / (part_total + _TYPE_WEIGHT)
+    in_type = _smoothed(F.col("type_calls"), type_total, F.col("share"), _OVERALL_WEIGHT)
+    in_part = _smoothed(F.col("calls"), part_total, in_type, _TYPE_WEIGHT)
     return _likeliest(parts.withColumn("share", in_part), "type_key", "day_part")
 
 
 def _likeliest(shares: DataFrame, *keys: str) -> DataFrame:
-    choice = F.struct(commonest("disposition", "share").alias("code"), F.max("share").alias("confidence"))
+    code = commonest("disposition", "share")
+    choice = F.struct(code.alias("code"), F.max("share").alias("confidence"))
     return shares.groupBy(*keys).agg(choice.alias("choice"))
 
 
@@ -72,9 +81,9 @@ class DispositionModel:
         grouped = _with_features(calls).groupBy(CRIME_TYPE, "day_part", "disposition")
         labelled = codes.label(grouped.agg(F.count("*").alias("calls")))
         counts = materialize(labelled.where(F.col("description").isNotNull()).drop("description"))
-        overall = counts.groupBy("disposition").agg(F.sum("calls").alias("calls")).select(
-            "disposition", (F.col("calls") / counts.agg(F.sum("calls")).scalar()).alias("share")
-        )
+        by_code = counts.groupBy("disposition").agg(F.sum("calls").alias("calls"))
+        all_calls = counts.agg(F.sum("calls")).scalar()
+        overall = by_code.select("disposition", (F.col("calls") / all_calls).alias("share"))
         baseline = (
             counts.where(F.col(CRIME_TYPE).isNotNull())
             .groupBy(CRIME_TYPE, "disposition")
@@ -85,16 +94,17 @@ class DispositionModel:
         return cls(_rules(counts, overall), _likeliest(overall), baseline)
 
     def save(self, path: str) -> None:
-        for part in ("rules", "fallback", "baseline"):
+        for part in _SAVED_PARTS:
             save(getattr(self, part), f"{path}/{part}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DispositionModel":
-        return cls(*(spark.read.parquet(f"{path}/{part}") for part in ("rules", "fallback", "baseline")))
+        return cls(*(spark.read.parquet(f"{path}/{part}") for part in _SAVED_PARTS))
 
     def predict(self, calls: DataFrame) -> DataFrame:
         """Add ``predicted_disposition`` and its estimated probability, ``confidence``."""
-        ruled = join_on(_with_type_key(_with_features(calls)), self.rules, ["type_key", "day_part"], "left")
+        described = _with_type_key(_with_features(calls))
+        ruled = join_on(described, self.rules, ["type_key", "day_part"], "left")
         choice = F.coalesce("choice", self.fallback.scalar())
         return ruled.select(
             *calls.columns,
@@ -103,16 +113,15 @@ class DispositionModel:
         )
 
     def evaluate(self, predictions: DataFrame, codes: Lookup) -> DataFrame:
-        """One row with the accuracy of the model and of the baseline, on calls with a listed code."""
+        """One row: the accuracy of the model and of the baseline, on calls with a listed code."""
         cases = predictions.groupBy(CRIME_TYPE, "disposition", "predicted_disposition").count()
         listed = codes.label(cases).where(F.col("description").isNotNull())
-        judged = join_on(listed, self.baseline, [CRIME_TYPE], "left").withColumn(
-            "baseline_disposition", F.coalesce("baseline_disposition", self.fallback.scalar()["code"])
-        )
-        guesses = {"accuracy": "predicted_disposition", "baseline_accuracy": "baseline_disposition"}
+        guess = F.coalesce("baseline_disposition", self.fallback.scalar()["code"])
+        judged = join_on(listed, self.baseline, [CRIME_TYPE], "left").withColumn("guess", guess)
+        guesses = {"accuracy": "predicted_disposition", "baseline_accuracy": "guess"}
         hits = {
-            name: F.sum((F.col(guess) == F.col("disposition")).cast("long") * F.col("count"))
-            for name, guess in guesses.items()
+            name: F.sum((F.col(column) == F.col("disposition")).cast("long") * F.col("count"))
+            for name, column in guesses.items()
         }
         return judged.agg(
             F.sum("count").alias("test_calls"),

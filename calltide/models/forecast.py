@@ -31,14 +31,15 @@ def _weekday(hour: str) -> Column:
 
 
 def hourly_counts(calls: DataFrame, origin_day: int) -> DataFrame:
-    """Calls for each agency and ``hour``, which is 0 at the start of the epoch day ``origin_day``."""
+    """Calls for each agency and ``hour``, counted from the start of epoch day ``origin_day``."""
     hour = slot_number(CALL_TIME, HOUR) - origin_day * 24
     return calls.groupBy("agency_id", hour.alias("hour")).agg(F.count("*").alias("calls"))
 
 
 def _trimmed_weeks(past: DataFrame) -> DataFrame:
-    """All 168 hours of each agency: the ``weeks`` seen, their ``calls``, and the ``recent`` ones."""
-    every_hour = past.select("agency_id").distinct().withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))))
+    """Each agency's 168 hours: the ``weeks`` seen, their ``calls``, and the ``recent`` ones."""
+    hours = F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))
+    every_hour = past.select("agency_id").distinct().withColumn("hour", F.explode(hours))
     cells = (
         past.unionByName(every_hour, allowMissingColumns=True)
         .groupBy("agency_id", _hour_of_week())
@@ -54,6 +55,7 @@ def _trimmed_weeks(past: DataFrame) -> DataFrame:
     )
     median = F.coalesce(F.get("one_per_week", floor_div(F.col("weeks"), 2).cast("int")), F.lit(0))
     cap = median + _BURST_DEVIATIONS * F.sqrt(median + 1)
+    trimmed = F.aggregate("one_per_week", F.lit(0.0), lambda total, n: total + F.least(n, cap))
     return (
         cells.join(F.broadcast(seven_weekdays), "weekday", "left")
         .fillna({"weeks": 0, "recent": 0})
@@ -62,7 +64,7 @@ def _trimmed_weeks(past: DataFrame) -> DataFrame:
             "hour_of_week",
             "weekday",
             "weeks",
-            F.aggregate("one_per_week", F.lit(0.0), lambda total, n: total + F.least(n, cap)).alias("calls"),
+            trimmed.alias("calls"),
             F.least("recent", cap).alias("recent"),
         )
     )
@@ -78,14 +80,16 @@ def forecast_week(past: DataFrame) -> DataFrame:
         return F.try_divide(total("calls", *by), total("weeks", *by))
 
     weekday_factor = F.coalesce(mean("weekday") / mean(), F.lit(1))
-    modelled = _trimmed_weeks(past).repartition("agency_id").withColumn(
-        "expected", mean(F.pmod("hour_of_week", F.lit(24))) * weekday_factor
-    )
-    evidence = (_MODEL_WEIGHT + F.col("calls")) / (_MODEL_WEIGHT + F.col("expected") * F.col("weeks"))
+    expected = mean(F.pmod("hour_of_week", F.lit(24))) * weekday_factor
+    modelled = _trimmed_weeks(past).repartition("agency_id").withColumn("expected", expected)
+    expected_so_far = F.col("expected") * F.col("weeks")
+    evidence = (_MODEL_WEIGHT + F.col("calls")) / (_MODEL_WEIGHT + expected_so_far)
     shaped = modelled.withColumn("shape", F.col("expected") * evidence)
     volume = total("recent") / total(F.when(F.col("weeks") > 0, F.col("shape")))
     return shaped.select(
-        "agency_id", F.col("hour_of_week").alias("hour"), (F.col("shape") * volume).alias("forecast_count")
+        "agency_id",
+        F.col("hour_of_week").alias("hour"),
+        (F.col("shape") * volume).alias("forecast_count"),
     )
 
 
@@ -119,9 +123,8 @@ def backtest_latest_week(calls: DataFrame) -> DataFrame:
 
 def forecast_errors(backtest: DataFrame) -> DataFrame:
     """One row with the summed squared error of the forecast and of repeating the week before."""
+    actual = F.col("actual_count")
     return backtest.agg(
-        *(
-            F.sum(F.pow(F.col(f"{method}_count") - F.col("actual_count"), 2)).alias(f"{method}_error")
-            for method in ("forecast", "week_before")
-        )
+        F.sum(F.pow(F.col("forecast_count") - actual, 2)).alias("forecast_error"),
+        F.sum(F.pow(F.col("week_before_count") - actual, 2)).alias("week_before_error"),
     )

@@ -49,7 +49,8 @@ def _nearest(centres: Centres) -> Column:
 
 def _cluster_means(points: DataFrame, centres: Centres) -> DataFrame:
     """The mean profile of each cluster that ``centres`` leave non-empty."""
-    means = [F.sum(F.col("profile")[band] * F.col("places")) / F.sum("places") for band in range(BANDS)]
+    places = F.col("places")
+    means = [F.sum(F.col("profile")[band] * places) / F.sum(places) for band in range(BANDS)]
     return points.groupBy(_nearest(centres).alias("cluster_no")).agg(
         F.array(*means).alias("centre"), F.sum("places").alias("place_count")
     )
@@ -73,8 +74,8 @@ def _settle(points: DataFrame, centres: Centres, clusters: int) -> tuple[Centres
     for _ in range(_MAX_STEPS):
         means = [row.centre for row in sorted(_cluster_means(points, centres).collect())]
         if len(means) < clusters:
-            farthest = points.agg(F.max(F.struct(F.array_min(_distances(means)), "profile"))).first()[0]
-            centres = [*means, farthest.profile]
+            farthest = F.max(F.struct(F.array_min(_distances(means)), "profile"))["profile"]
+            centres = [*means, points.agg(farthest).first()[0]]
             continue
         moved = (_nearest(centres) != _nearest(means)).cast("long") * F.col("places")
         if points.agg(F.sum(moved) / F.sum("places")).first()[0] < _UNSETTLED_SHARE:
@@ -83,7 +84,9 @@ def _settle(points: DataFrame, centres: Centres, clusters: int) -> tuple[Centres
     raise RuntimeError(f"the clusters did not settle within {_MAX_STEPS} steps")
 
 
-def cluster_places(calls: DataFrame, centres_path: str, clusters: int = 5, min_calls: int = 10) -> DataFrame:
+def cluster_places(
+    calls: DataFrame, centres_path: str, clusters: int = 5, min_calls: int = 10
+) -> DataFrame:
     """Each busy place with its k-means cluster and its distance from that cluster's mean.
 
     The means are saved at ``centres_path``. Equal profiles are clustered as one weighted point.

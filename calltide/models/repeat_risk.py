@@ -9,67 +9,67 @@ Addresses are neighbours if they share a city and their usual landmark or, witho
 Calls are counted by the minute and recent ones found by running sums, so they are never paired.
 """
 
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
-from operator import add
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from calltide.analytics.places import placed_calls
 from calltide.functions.text import address_key, fold, is_filled
 from calltide.functions.times import MINUTE, floor_div, slot_number, slot_start
+from calltide.models.likelihood import fit_weights
 from calltide.operators.joins import join_on, with_group_totals
 from calltide.operators.ordered import commonest
 from calltide.schemas import CALL_TIME, PLACE
-from calltide.sources.scratch import cached, materialize
+from calltide.sources.scratch import materialize
 
 # A call's effect is taken as constant between these numbers of minutes after it, then as over.
 BANDS = list(pairwise([0, 5, 15, 60, 360, 1440]))
 
 _DAY_MINUTES = 1440
-_MAX_STEPS = 200
-_TOLERANCE = 1e-3
-_AREA = ["city", "area"]
+_NO_EFFECT = (0.0,) * len(BANDS)
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Calls for each address and minute, and the addresses with their ``area`` and ``neighbours``."""
+    """``calls`` for each address and ``minute``; each address's ``area`` and ``neighbours``."""
 
     minutes: DataFrame
     addresses: DataFrame
 
 
 def call_timeline(calls: DataFrame) -> Timeline:
-    """Count calls under folded addresses. A repeated row would pass for a repeat call, so it is merged."""
+    """Count calls under folded addresses. A repeated row is no repeat call, so it is merged."""
+    landmark = F.when(is_filled("common_location"), F.xxhash64(fold(F.col("common_location"))))
     placed = placed_calls(calls).select(
         fold(F.col("city")).alias("city"),
         address_key(F.col("address")).alias("address"),
         slot_number(CALL_TIME, MINUTE).alias("minute"),
-        "crime_id",
-        F.when(is_filled("common_location"), F.xxhash64(fold(F.col("common_location")))).alias("landmark"),
+        F.xxhash64("crime_id").alias("number"),
+        landmark.alias("landmark"),
     )
     minutes = materialize(
         placed.groupBy(*PLACE, "minute").agg(
-            F.count_distinct(F.struct("crime_id")).alias("calls"), F.min("landmark").alias("landmark")
+            F.count_distinct("number").alias("calls"), F.min("landmark").alias("landmark")
         )
     )
-    street = F.regexp_replace("address", r"^\d+ +|, *\d+ block$|/.*", "")
+    return Timeline(minutes.drop("landmark"), materialize(_addresses(minutes)))
+
+
+def _addresses(minutes: DataFrame) -> DataFrame:
+    street = F.xxhash64(F.regexp_replace("address", r"^\d+ +|, *\d+ block$|/.*", ""))
     mentions = F.when(F.col("landmark").isNotNull(), F.sum("calls")).otherwise(0)
+    area = F.xxhash64("city", F.coalesce(commonest("landmark", "mentions"), street))
     addresses = (
         minutes.groupBy(*PLACE, "landmark")
         .agg(F.sum("calls").alias("calls"), mentions.alias("mentions"))
         .groupBy(*PLACE)
-        .agg(
-            F.sum("calls").alias("call_count"),
-            F.coalesce(commonest("landmark", "mentions"), F.xxhash64(street)).alias("area"),
-        )
+        .agg(F.sum("calls").alias("call_count"), area.alias("area"))
     )
-    neighbours = (F.count("*") - 1).alias("neighbours")
-    addresses = materialize(with_group_totals(addresses, _AREA, neighbours))
-    return Timeline(join_on(minutes.drop("landmark"), addresses, PLACE), addresses)
+    neighbours = (F.count("call_count") - 1).alias("neighbours")
+    return with_group_totals(addresses, ["area"], neighbours)
 
 
 def _calls_by_band(keys: list[str]) -> Column:
@@ -93,40 +93,82 @@ def _hour_of_day() -> Column:
     return F.pmod(floor_div(F.col("minute"), 60), F.lit(24)).cast("int")
 
 
+def _per_neighbour(calls: Column) -> Column:
+    return calls / F.greatest("neighbours", F.lit(1))
+
+
 @dataclass(frozen=True)
 class RepeatRisk:
-    """A fitted process.
+    """A process fitted to the ``span`` minutes that end with ``last_minute``.
 
     An address's background, in calls per minute, is ``base_rate`` plus ``record_weight`` times its
     own mean rate, times the hour's factor. ``same_address`` and ``nearby`` give, for each band,
     the further calls that one call sets off at its address and at all its neighbours together.
     """
 
-    last_minute: int
-    minutes: int
-    hour_factors: list[float]
-    base_rate: float
-    record_weight: float
-    same_address: list[float]
-    nearby: list[float]
+    last_minute: int = 0
+    span: int = _DAY_MINUTES
+    hour_factors: list[float] = field(default_factory=lambda: [1.0] * 24)
+    base_rate: float = 0.0
+    record_weight: float = 0.0
+    same_address: tuple[float, ...] = _NO_EFFECT
+    nearby: tuple[float, ...] = _NO_EFFECT
 
     @classmethod
     def fit(cls, timeline: Timeline) -> "RepeatRisk":
-        hourly = timeline.minutes.groupBy(_hour_of_day()).agg(F.sum("calls"), F.min("minute"), F.max("minute")).collect()
+        by_hour = timeline.minutes.groupBy(_hour_of_day())
+        hourly = by_hour.agg(F.sum("calls"), F.min("minute"), F.max("minute")).collect()
         if not hourly:
-            return cls(0, 1, [1.0] * 24, 0.0, 0.0, [0.0] * len(BANDS), [0.0] * len(BANDS))
+            return cls()
         hours, calls, firsts, lasts = zip(*hourly)
-        by_hour, total, last = dict(zip(hours, calls)), sum(calls), max(lasts)
-        span = max(last - min(firsts) + 1, _DAY_MINUTES)
-        factors = [24 * (by_hour.get(hour, 0) + 1) / (total + 24) for hour in range(24)]
-        mean_rate = total / (timeline.addresses.count() * span)
-        weights = _maximise_likelihood(_causes(timeline, factors, mean_rate, span, last))
-        return cls(last, span, factors, weights[0] * mean_rate, weights[1], weights[2::2], weights[3::2])
+        calls_in, total = dict(zip(hours, calls)), sum(calls)
+        span = max(max(lasts) - min(firsts) + 1, _DAY_MINUTES)
+        evenly_spread = cls(
+            last_minute=max(lasts),
+            span=span,
+            hour_factors=[24 * (calls_in.get(hour, 0) + 1) / (total + 24) for hour in range(24)],
+            base_rate=total / (timeline.addresses.count() * span),
+        )
+        return evenly_spread._with_fitted_weights(timeline)
+
+    def _with_fitted_weights(self, timeline: Timeline) -> "RepeatRisk":
+        """The causes are the base rate, the record, and each band at the address and nearby."""
+        calls, factor = F.col("calls"), F.get(F.lit(self.hour_factors), _hour_of_day())
+        # A minute's calls are left out of its address's record, or they would explain themselves.
+        rates = [factor * self.base_rate, factor * (F.col("call_count") - calls) / self.span]
+        exposures = [calls, calls]
+        for index, (start, end) in enumerate(BANDS):
+            own, in_area = F.col("own")[index], F.col("in_area")[index]
+            rates += [own / (end - start), _per_neighbour(in_area - own) / (end - start)]
+            observed = calls * _elapsed_share(self.last_minute - F.col("minute"), (start, end))
+            exposures += [observed, observed * F.sign("neighbours")]
+
+        minutes = join_on(timeline.minutes, timeline.addresses, PLACE)
+        areas = minutes.groupBy("area", "minute").agg(F.sum(calls).alias("calls"))
+        histories = join_on(
+            minutes.withColumn("own", _calls_by_band(PLACE)),
+            areas.select("area", "minute", _calls_by_band(["area"]).alias("in_area")),
+            ["area", "minute"],
+        )
+        named_rates = (rate.alias(f"rate_{index}") for index, rate in enumerate(rates))
+        moments = materialize(histories.select("minute", "neighbours", "calls", *named_rates))
+        base, record, *effects = fit_weights(
+            moments.drop("minute", "neighbours"),
+            exposure=moments.agg(*map(F.sum, exposures)).first(),
+            start=[0.1, 0.5] + [0.01] * 2 * len(BANDS),
+        )
+        return replace(
+            self,
+            base_rate=base * self.base_rate,
+            record_weight=record,
+            same_address=tuple(effects[::2]),
+            nearby=tuple(effects[1::2]),
+        )
 
     @property
     def half_life_minutes(self) -> float | None:
         """The time by which half of the calls that a call sets off have come in."""
-        effects = list(map(add, self.same_address, self.nearby))
+        effects = [own + near for own, near in zip(self.same_address, self.nearby)]
         remaining = sum(effects) / 2
         for (start, end), effect in zip(BANDS, effects):
             if 0 < remaining <= effect:
@@ -136,32 +178,31 @@ class RepeatRisk:
 
     def bands(self, spark: SparkSession) -> DataFrame:
         """The learned effect as a table, one row for each band."""
-        rows = [(*band, own, near) for band, own, near in zip(BANDS, self.same_address, self.nearby)]
-        return spark.createDataFrame(rows, "from_minute int, to_minute int, same_address double, nearby double")
+        columns = [*zip(*BANDS), self.same_address, self.nearby]
+        names = ["from_minute", "to_minute", "same_address", "nearby"]
+        return spark.createDataFrame(pa.table(columns, names))
 
     def score(self, timeline: Timeline, minutes_ahead: int = 60) -> DataFrame:
-        """Each address's expected calls in the minutes after the last call, and its chance of one."""
+        """Each address's expected calls in the minutes after the last call, and the risk of one."""
         age = self.last_minute - F.col("minute")
 
-        def still_due(weights: list[float]) -> Column:
-            parts = (
-                weight * (_elapsed_share(age + minutes_ahead, band) - _elapsed_share(age, band))
-                for band, weight in zip(BANDS, weights)
-            )
-            return F.sum(F.col("calls") * reduce(add, parts))
+        def still_due(weights: tuple[float, ...]) -> Column:
+            ahead = [_elapsed_share(age + minutes_ahead, b) - _elapsed_share(age, b) for b in BANDS]
+            return F.sum(F.col("calls") * sum(w * share for w, share in zip(weights, ahead)))
 
         due = (
-            timeline.minutes.where(age < BANDS[-1][1])
+            timeline.minutes.where(F.col("minute") > self.last_minute - BANDS[-1][1])
             .groupBy(*PLACE)
             .agg(still_due(self.same_address).alias("here"), still_due(self.nearby).alias("sent"))
         )
-        addresses = join_on(timeline.addresses, due, PLACE, "left").fillna({"here": 0.0, "sent": 0.0})
-        received = (F.col("area_sent") - F.col("sent")) / F.greatest("neighbours", F.lit(1))
-        ahead = range(self.last_minute + 1, self.last_minute + minutes_ahead + 1)
-        exposure = sum(self.hour_factors[minute // 60 % 24] for minute in ahead)
-        background = exposure * (self.base_rate + self.record_weight * F.col("call_count") / self.minutes)
-        triggered = F.col("here") + F.greatest(received, F.lit(0))
-        return with_group_totals(addresses, _AREA, F.sum("sent").alias("area_sent")).select(
+        addresses = join_on(timeline.addresses, due, PLACE, "left").fillna(0.0, ["here", "sent"])
+        coming = range(self.last_minute + 1, self.last_minute + minutes_ahead + 1)
+        weighted_minutes = sum(self.hour_factors[minute // 60 % 24] for minute in coming)
+        usual_rate = self.base_rate + self.record_weight * F.col("call_count") / self.span
+        background = weighted_minutes * usual_rate
+        received = _per_neighbour(F.greatest(F.col("area_sent") - F.col("sent"), F.lit(0)))
+        triggered = F.col("here") + received
+        return with_group_totals(addresses, ["area"], F.sum("sent").alias("area_sent")).select(
             *PLACE,
             "call_count",
             slot_start(F.lit(self.last_minute + 1), MINUTE).alias("as_of"),
@@ -172,46 +213,3 @@ class RepeatRisk:
             F.lit(sum(self.nearby)).alias("nearby_strength"),
             F.lit(self.half_life_minutes).cast("double").alias("half_life_minutes"),
         )
-
-
-def _causes(timeline: Timeline, factors: list[float], mean_rate: float, span: int, last: int) -> DataFrame:
-    """For each address and minute with calls, two arrays with an entry for each possible cause.
-
-    ``rates`` is what a cause of weight 1 adds to the calls expected in this minute. ``reach`` is
-    what this minute's calls add, through that cause, to all calls expected up to minute ``last``.
-    """
-    areas = timeline.minutes.groupBy(*_AREA, "minute").agg(F.sum("calls").alias("calls"))
-    around = areas.select(*_AREA, "minute", _calls_by_band(_AREA).alias("in_area"))
-    rows = join_on(timeline.minutes.withColumn("own", _calls_by_band(PLACE)), around, [*_AREA, "minute"])
-    calls, factor = F.col("calls"), F.get(F.lit(factors), _hour_of_day())
-    # A minute's own calls are left out of its address's record, or they would explain themselves.
-    rates = [factor * mean_rate, factor * (F.col("call_count") - calls) / span]
-    reach = [calls, calls]
-    for index, (start, end) in enumerate(BANDS):
-        own, near = F.col("own")[index], F.col("in_area")[index] - F.col("own")[index]
-        rates += [own / (end - start), near / (end - start) / F.greatest("neighbours", F.lit(1))]
-        observed = calls * _elapsed_share(last - F.col("minute"), (start, end))
-        reach += [observed, observed * F.sign("neighbours")]
-    return rows.select("calls", F.array(*rates).alias("rates"), F.array(*reach).alias("reach"))
-
-
-def _maximise_likelihood(causes: DataFrame) -> list[float]:
-    """The weight of each cause, by expectation maximisation with one aggregation for each step.
-
-    A step shares each call among the causes by what they add to its rate, and then sets a cause's
-    weight to its share of the calls over its reach.
-    """
-    indices = range(2 + 2 * len(BANDS))
-    weights = [0.4, 0.4] + [0.02] * 2 * len(BANDS)
-    rate = reduce(add, (F.col("rates")[index] * F.col("weights")[index] for index in indices))
-    pulls = [F.sum(F.col("rates")[index] * F.col("per_rate")) for index in indices]
-    with cached(causes) as rows:
-        reach = rows.agg(*(F.sum(F.col("reach")[index]) for index in indices)).first()
-        for _ in range(_MAX_STEPS):
-            weighted = rows.withColumn("weights", F.lit(weights))
-            pull = weighted.withColumn("per_rate", F.col("calls") / rate).agg(*pulls).first()
-            before = weights
-            weights = [w * p / r if r else 0.0 for w, p, r in zip(before, pull, reach)]
-            if max(abs(new - old) for new, old in zip(weights, before)) < _TOLERANCE:
-                break
-    return weights

@@ -7,11 +7,11 @@ factor: a chain of length n needs about log n passes, each cheaper than the one
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltide.operators.joins import join_on
-from calltide.sources.scratch import materialize, materialize_counted
+from calltide.sources.scratch import materialize
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -19,12 +19,13 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     Seed 0 is the nodes' own order, which collapses a star around its smallest node at once.
     """
-    ends = F.array("a", "b")
-    ranked = [
-        F.struct((F.xxhash64(end, F.lit(seed)) if seed else F.lit(0)).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(ends).alias("node"), F.least(*ranked).alias("offer"))
+
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(end, F.lit(seed)) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    offer = F.least(ranked("a"), ranked("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), offer.alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
@@ -41,13 +42,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes = []
     for seed in count():
-        edges, remaining = materialize_counted(edges.where(F.col("a") != F.col("b")))
-        if not remaining:
+        edges = materialize(edges.where(F.col("a") != F.col("b")))
+        if edges.isEmpty():
             break
         leaders = materialize(_leaders(edges, seed))
         passes.append(leaders)
         merged = _relabel(_relabel(edges, "a", leaders), "b", leaders)
-        edges = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        edges = merged.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
 
     components = passes.pop() if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):
@@ -57,4 +58,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add each row's ``component``; a node without links is a component of its own."""
-    return _relabel(nodes.withColumn("component", F.col(node)), "component", connected_components(edges))
+    alone = nodes.withColumn("component", F.col(node))
+    return _relabel(alone, "component", connected_components(edges))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 16 * 1024 * 1024
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on equal keys, where null equals null. Put the side that may have a hot key left.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a

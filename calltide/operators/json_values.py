@@ -1,57 +1,101 @@
-"""Parsing of text that must be exactly one JSON object or exactly one JSON array.
+"""Parsing of text that must be exactly one JSON value. It works on tables and on streams."""
 
-The text is parsed as the first item of a list whose second item is an end mark. Text that is cut
-off, holds two values or has anything after its value never gets the mark into second place.
-"""
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
-
-from calltide.functions.json_text import STRICT, text_schema
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+from calltide.functions import json_text
 from calltide.schemas import struct_of
 
-_END = "__end_of_json_text__"
+EMPTY, BROKEN, BAD_VALUE, OK = "empty", "broken", "bad_value", "ok"
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is computed once for each row.
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns that are computed once for each row.
 
-    Catalyst copies a projected expression into every filter that it pushes down. It cannot push
-    a filter through the generator that produces the column.
+    Catalyst copies a projected expression into every filter that it pushes down, which would
+    parse a payload once more for each condition. It cannot push a filter through a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def _with_items(rows: DataFrame, text: Column, kind: DataType, end_mark: str) -> DataFrame:
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f",{end_mark}]}}"))
-    schema = struct_of(items=ArrayType(kind), damage=StringType())
-    options = {**STRICT, "columnNameOfCorruptRecord": "damage"}
-    return with_column_once(rows, "_parsed", F.from_json(wrapped, schema, options))
-
+    others = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(dict(columns)).select(*others, F.inline(F.array(F.struct(*columns))))
 
-def _is_whole(end: Column) -> Column:
-    intact = F.col("_parsed.damage").isNull() & (F.size("_parsed.items") == 2)
-    return F.coalesce(intact & (end == _END), F.lit(False))
 
+def with_json_value(rows: DataFrame, text: Column, kind: DataType) -> DataFrame:
+    """Add ``is_whole``, whether the text is one value of that kind or ``null``, and ``parsed``.
 
-def with_object_fields(rows: DataFrame, text: Column, names: list[str]) -> DataFrame:
-    """Add ``is_object`` and ``fields``, a struct of the named fields as text.
-
-    The literal ``null`` counts as an object without fields. Of a name given twice the last counts.
+    ``from_json`` ignores whatever follows the first value. So the text is parsed as the only item
+    of a list, inside an object whose last field is reached only if that list closes properly.
     """
-    parsed = _with_items(rows, text, text_schema([*names, _END]), f'{{"{_END}":"{_END}"}}')
-    is_object = _is_whole(F.get("_parsed.items", 1)[_END])
-    return parsed.withColumns(
-        {"is_object": is_object, "fields": F.when(is_object, F.get("_parsed.items", 0))}
-    ).drop("_parsed")
-
-
-def with_array_items(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``items``: the content of each string and the compact JSON of any other element.
-
-    It is null unless the text is one array.
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"end_of_items":true}'))
+    schema = struct_of(items=ArrayType(kind), end_of_items=BooleanType(), damage=StringType())
+    options = {**json_text.STRICT, "columnNameOfCorruptRecord": "damage"}
+    is_whole = F.expr(
+        "(_json.end_of_items AND _json.damage IS NULL AND size(_json.items) = 1) IS TRUE"
+    )
+    return (
+        rows.withColumn("_json", F.from_json(wrapped, schema, options))
+        .withColumns({"is_whole": is_whole, "parsed": F.when(is_whole, F.get("_json.items", 0))})
+        .drop("_json")
+    )
+
+
+def parse_records(
+    rows: DataFrame, text: Column, schema: StructType, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``keep`` columns, one flat column for each field of ``schema``, and ``payload_state``.
+
+    No text fails the job or loses its row. The state is ``empty`` for null or white space,
+    ``broken`` for anything but one JSON object, ``bad_value`` if a field cannot be read as its
+    type, and otherwise ``ok``. A bad field is null and the others are kept. The literal ``null``
+    counts as an object without fields, and of a name given twice the last counts.
     """
-    parsed = _with_items(rows, text, ArrayType(StringType()), f'["{_END}"]')
-    is_array = _is_whole(F.get(F.get("_parsed.items", 1), 0))
-    return parsed.withColumn("items", F.when(is_array, F.get("_parsed.items", 0))).drop("_parsed")
+    raw, record = F.col("parsed"), F.col("_record")
+    typed = [_typed(raw[field.name], field, text).alias(field.name) for field in schema]
+    objects = with_columns_once(
+        with_json_value(rows, text, json_text.text_schema(schema.names)),
+        {"_record": F.when(F.col("is_whole"), F.struct(*typed))},
+    )
+    unreadable = [
+        raw[field.name].isNotNull() & record[field.name].isNull()
+        for field in schema
+        if field.dataType != StringType()
+    ]
+    state = (
+        F.when(record.isNull(), F.when(json_text.is_blank(text), EMPTY).otherwise(BROKEN))
+        .when(reduce(or_, unreadable, F.lit(False)), BAD_VALUE)
+        .otherwise(OK)
+    )
+    return objects.select(*keep, "_record.*", state.alias("payload_state"))
+
+
+def _typed(value: Column, field: StructField, text: Column) -> Column:
+    """``value``, which is a field of the object ``text`` read as text, as its declared type."""
+    kind = field.dataType
+    if isinstance(kind, StringType):
+        return value
+    if isinstance(kind, (NumericType, BooleanType)):
+        return value.try_cast(kind)
+    if isinstance(kind, DateType):
+        return json_text.date_from_text(value)
+    if isinstance(kind, TimestampNTZType):
+        # Digits are epoch seconds only if they weren't quoted, which takes a second look.
+        from_seconds = json_text.time_from_seconds(value)
+        marked = json_text.mark_strings(F.when(from_seconds.isNotNull(), text))
+        again = F.from_json(marked, json_text.marked_schema([field.name]), json_text.STRICT)
+        is_number = ~json_text.is_string(json_text.marked_field(again, field.name))
+        return F.coalesce(json_text.time_from_text(value), F.when(is_number, from_seconds))
+    raise TypeError(f"cannot read {field.name} as {kind.simpleString()}")

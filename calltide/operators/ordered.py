@@ -5,12 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from calltide.functions.times import floor_div
+from calltide.functions.times import BEFORE_ALL, floor_div
 from calltide.operators.joins import join_on
 
 BLOCK_SIZE = 1 << 16
 _QUANTILE_BLOCK = 1 << 22
-_BEFORE_ALL = -(1 << 62)
 
 Total = tuple[Callable[[str], Column], Column]
 
@@ -31,7 +30,8 @@ def with_preceding(
 
     ``block`` must never fall as ``order`` rises. Each block of a group is sorted on its own,
     headed by a row that carries the totals of the blocks before it. So a task sees one block of
-    a group, or one row for each of its blocks, however hot the group is.
+    a group, or one row for each of its blocks, however hot the group is. A group that needs no
+    dividing may have a null ``block`` throughout, which saves that work.
     """
     inputs = {name: value for name, (_, value) in totals.items()}
     blocked = rows.withColumns({**inputs, "_block": block, "_carry": F.lit(False)})
@@ -41,14 +41,15 @@ def with_preceding(
 
     earlier = (Window.unboundedPreceding, -1)
     carries = (
-        blocked.groupBy(*keys, "_block")
+        blocked.where(F.col("_block").isNotNull())
+        .groupBy(*keys, "_block")
         .agg(*(combine(name).alias(name) for name, (combine, _) in totals.items()))
         .withColumns(over(Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)))
         .withColumn("_carry", F.lit(True))
     )
     in_block = Window.partitionBy(*keys, "_block")
     if isinstance(order, str):
-        carries = carries.withColumn(order, F.lit(_BEFORE_ALL))
+        carries = carries.withColumn(order, F.lit(BEFORE_ALL))
         in_block = in_block.orderBy(order).rangeBetween(*earlier)
     else:
         in_block = in_block.orderBy(F.desc("_carry"), *order).rowsBetween(*earlier)

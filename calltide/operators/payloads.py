@@ -1,27 +1,21 @@
 """Calls to message payloads and back. Everything here works on tables and on streams."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    IntegralType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import MapType, StringType, StructType
 
-from calltide.functions import json_text
+from calltide.functions.json_text import kind_of, mark_strings
 from calltide.functions.text import utf8_text
-from calltide.operators.json_values import with_column_once, with_object_fields
-from calltide.schemas import CALL, CALL_FIELDS, MESSAGE_ID
-
-EMPTY, BROKEN, BAD_VALUE, OK = "empty", "broken", "bad_value", "ok"
+from calltide.operators.json_values import (
+    BAD_VALUE,
+    BROKEN,
+    parse_records,
+    with_columns_once,
+    with_json_value,
+)
+from calltide.schemas import CALL, CALL_FIELDS, MESSAGE_ID, fields_of
 
 # Left to itself, to_json drops null fields and cuts times to milliseconds.
 _LOSSLESS = {
@@ -49,90 +43,66 @@ def encode_rows(rows: DataFrame) -> DataFrame:
     return keyless_messages(rows, F.to_json(F.struct("*"), _LOSSLESS))
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    value = F.col("fields")[field.name]
-    if isinstance(field.dataType, StringType):
-        return value
-    if isinstance(field.dataType, IntegralType):
-        return value.try_cast(field.dataType)
-    if isinstance(field.dataType, DateType):
-        return json_text.date_from_text(value)
-    if isinstance(field.dataType, TimestampNTZType):
-        # Digits are epoch seconds only if they weren't quoted; those few texts are parsed again.
-        name = json_text.marked_name(field.name)
-        marked = json_text.mark_strings(F.when(value.rlike(r"\A-?\d+\z"), text))
-        digits = F.from_json(marked, json_text.text_schema([name]), json_text.STRICT)[name]
-        seconds = json_text.typed_value(digits, LongType())
-        return F.coalesce(
-            json_text.time_from_text(value), json_text.time_from_epoch_seconds(seconds)
-        )
-    raise TypeError(f"cannot read {field.name} as {field.dataType.simpleString()}")
-
-
-def parse_records(
-    rows: DataFrame, text: Column, schema: StructType, keep: Sequence[str] = ()
-) -> DataFrame:
-    """The ``keep`` columns, one flat column for each field of ``schema``, and ``payload_state``.
+def _parser_input() -> Column:
+    """A payload for the JSON parser, which replaces invalid bytes faster than ``payload_text``.
 
-    No text fails the job or loses its row. The state is ``empty`` for null or white space,
-    ``broken`` for anything but one JSON object, ``bad_value`` if a field cannot be read as its
-    type, and otherwise ``ok``. A bad field is null and the others are kept.
+    It falls short only on encoded surrogates, which begin with 0xED: it gives one U+FFFD for three.
     """
-    parsed = with_object_fields(rows, text, schema.names)
-    record = F.struct(*(_typed(text, field).alias(field.name) for field in schema))
-    unreadable = [
-        F.col("fields")[field.name].isNotNull() & F.col("record")[field.name].isNull()
-        for field in schema
-        if not isinstance(field.dataType, StringType)
-    ]
-    state = (
-        F.when(~F.col("is_object"), F.when(json_text.is_blank(text), EMPTY).otherwise(BROKEN))
-        .when(reduce(or_, unreadable, F.lit(False)), BAD_VALUE)
-        .otherwise(OK)
-    )
-    return with_column_once(parsed, "record", record).select(
-        *keep, "record.*", state.alias("payload_state")
-    )
+    needs_repair = F.contains("msg_value", F.lit(b"\xed"))
+    return F.when(needs_repair, payload_text()).otherwise(F.col("msg_value").cast("string"))
+
+
+def parse_payloads(messages: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Parse each message's payload with ``schema``, as ``parse_records`` describes."""
+    return parse_records(messages, _parser_input(), schema, keep)
 
 
 def parse_calls(
     messages: DataFrame, fields: Sequence[str] = CALL_FIELDS, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Parse payloads with the declared call schema, as ``parse_records`` describes.
+    """The ``keep`` columns of each message, and its call's fields under the declared schema.
 
     Catalyst cannot prune the fields of a JSON parse, so a job names those it uses in ``fields``.
+    Whatever cannot be read is null.
     """
-    return parse_records(messages, payload_text(), StructType([CALL[n] for n in fields]), keep)
+    return judge_calls(messages, fields, keep).drop("payload_state")
+
+
+def judge_calls(
+    messages: DataFrame, fields: Sequence[str] = CALL_FIELDS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``parse_calls`` with the ``payload_state`` that ``parse_records`` describes."""
+    return parse_payloads(messages, fields_of(CALL, *fields), keep)
 
 
 def triage(messages: DataFrame) -> DataFrame:
     """Each message's raw key and value as text, with a status of empty, error or ok."""
-    typed = [field.name for field in CALL if not isinstance(field.dataType, StringType)]
-    state = F.col("payload_state")
-    return parse_calls(messages, typed, keep=[*MESSAGE_ID, "msg_key", "msg_value"]).select(
+    texts = messages.select(
         *MESSAGE_ID,
         utf8_text(F.col("msg_key")).alias("key_text"),
         payload_text().alias("value_text"),
-        F.when(state.isin(BROKEN, BAD_VALUE), "error").otherwise(state).alias("payload_status"),
     )
+    can_be_bad = StructType([field for field in CALL if field.dataType != StringType()])
+    state = F.col("payload_state")
+    status = F.when(state.isin(BROKEN, BAD_VALUE), "error").otherwise(state)
+    judged = parse_records(texts, F.col("value_text"), can_be_bad, keep=texts.columns)
+    return judged.select(*texts.columns, status.alias("payload_status"))
 
 
-def field_count(text: Column) -> Column:
-    """The number of distinct top-level names of a JSON object; null for any other value."""
-    return F.array_size(F.array_distinct(F.json_object_keys(text)))
+def field_count() -> Column:
+    """The number of distinct top-level names of a payload; null unless it is a JSON object."""
+    return F.array_size(F.array_distinct(F.json_object_keys(_parser_input())))
 
 
-def sent_fields(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row for each top-level field of each payload, with ``field_name`` and ``value_kind``.
+def payload_shapes(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """For each payload that is a JSON object, its top-level ``names`` and their values' ``kinds``.
 
-    No schema is applied. Of a name given twice in a payload the last counts.
+    No schema is applied. Both lists are in the order sent, and repeat a name that was sent twice.
     """
-    text = payload_text()
-    objects = with_object_fields(messages, text, []).where("is_object")
-    marked = F.from_json(json_text.mark_strings(text), "map<string,string>", json_text.STRICT)
-    listed = with_column_once(objects, "names", F.reverse(F.json_object_keys(text)))
-    listed = with_column_once(listed, "values", F.reverse(F.map_values(marked)))
-    fields = listed.select("*", F.posexplode("names").alias("position", "field_name"))
-    last_of_its_name = F.array_position("names", F.col("field_name")) == F.col("position") + 1
-    kind = json_text.kind_of(F.get("values", F.col("position")))
-    return fields.where(last_of_its_name).select(*keep, "field_name", kind.alias("value_kind"))
+    text = _parser_input()
+    marked = with_json_value(messages, mark_strings(text), MapType(StringType(), StringType()))
+    shape = {
+        "names": F.json_object_keys(text),
+        "kinds": F.transform(F.map_values("parsed"), kind_of),
+    }
+    return with_columns_once(marked, shape).where(F.col("kinds").isNotNull()).select(*keep, *shape)

@@ -26,12 +26,13 @@ def with_slot(spans: DataFrame, gap: timedelta) -> DataFrame:
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """One span for each key that covers all of its spans, with any ``more`` aggregates."""
-    return spans.groupBy(*keys).agg(F.min("first").alias("first"), F.max("last").alias("last"), *more)
+    ends = [F.min("first").alias("first"), F.max("last").alias("last")]
+    return spans.groupBy(*keys).agg(*ends, *more)
 
 
 def quiet_since(keys: Sequence[str]) -> Column:
     """For a cell, the end of all earlier cells of its key; null for the first."""
-    in_order = Window.partitionBy(*keys).orderBy("slot")
+    in_order = Window.partitionBy(*keys).orderBy("first")
     return F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
 
@@ -39,7 +40,7 @@ def with_sessions(cells: DataFrame, keys: Sequence[str], gap: timedelta) -> Data
     """Add ``session``, the first time of the run of cells that lie at most ``gap`` apart."""
     continues = F.col("first") - quiet_since(keys) <= micros(gap)
     opened = cells.withColumn("session", F.when(continues, None).otherwise(F.col("first")))
-    so_far = Window.partitionBy(*keys).orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys).orderBy("first").rangeBetween(Window.unboundedPreceding, 0)
     return opened.withColumn("session", F.max("session").over(so_far))
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from calltide.analytics import progress, topic_health
-from calltide.sources.tables import read_messages, read_table
+from calltide.sources.tables import read_for_json, read_table
 
 
 def _logs_and_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "progress_logs"), read_table(spark, data_dir, "stream_runs")
+    logs = read_for_json(spark, data_dir, "progress_logs")
+    return logs, read_table(spark, data_dir, "stream_runs")
 
 
 def progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +17,7 @@ def progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_tuning_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare throughput and latency across trigger intervals, batch limits and partition counts."""
+    """Compare throughput and latency across trigger intervals, batch limits and partitions."""
     return progress.settings_comparison(*_logs_and_runs(spark, data_dir))
 
 
@@ -37,14 +38,14 @@ def fit_batch_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_delay_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many messages each choice of allowed lateness would treat as late, or lose."""
-    return topic_health.lateness_by_delay(read_messages(spark, data_dir))
+    return topic_health.lateness_by_delay(read_for_json(spark, data_dir, "call_messages"))
 
 
 def backlog_under_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out how far a reader would lag under each limit on messages in a batch."""
-    return topic_health.backlog_by_limit(read_messages(spark, data_dir))
+    return topic_health.backlog_by_limit(read_table(spark, data_dir, "call_messages"))
 
 
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long calls take to reach the topic, for each agency and day."""
-    return topic_health.arrival_delays(read_messages(spark, data_dir))
+    return topic_health.arrival_delays(read_for_json(spark, data_dir, "call_messages"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from calltide.analytics import quality, spellings, topic_health
 from calltide.analytics.outcomes import code_coverage
 from calltide.sources.scratch import save, scratch_folder
-from calltide.sources.tables import read_calls, read_messages, read_table
+from calltide.sources.tables import read_calls, read_for_json, read_table
 
 
 def latest_call_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,19 +47,20 @@ def group_misspelled_crime_types(spark: SparkSession, data_dir: str) -> DataFram
 
 def reconcile_history_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, day by day, the calls that are only in the history, only on the topic, or differ."""
-    return topic_health.reconcile(read_calls(spark, data_dir), read_messages(spark, data_dir))
+    messages = read_for_json(spark, data_dir, "call_messages")
+    return topic_health.reconcile(read_calls(spark, data_dir), messages)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields and kinds of value the senders really use each day."""
-    return topic_health.schema_drift(read_messages(spark, data_dir))
+    return topic_health.schema_drift(read_for_json(spark, data_dir, "call_messages"))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ranges of offsets that are missing from each partition, as evidence of losses."""
-    return topic_health.offset_gaps(read_messages(spark, data_dir))
+    return topic_health.offset_gaps(read_table(spark, data_dir, "call_messages"))
 
 
 def resent_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the payloads that were sent more than once, and so inflate the counts."""
-    return topic_health.resent_payloads(read_messages(spark, data_dir))
+    return topic_health.resent_payloads(read_for_json(spark, data_dir, "call_messages"))

@@ -23,7 +23,7 @@ def history_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_labelled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the history for each crime type, disposition and window, with the code's description."""
+    """Count the history for each crime type, disposition and window, with descriptions."""
     return counts.labelled_counts(read_calls(spark, data_dir), radio_codes(spark, data_dir))
 
 

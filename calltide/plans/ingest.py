@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 from calltide.analytics.outcomes import amend_codes, incomplete_amendments
 from calltide.functions.json_text import text_schema
 from calltide.functions.text import utf8_text
-from calltide.operators.payloads import field_count, parse_calls, parse_records, payload_text
-from calltide.plans.workspace import BULK_SEGMENT, radio_codes, workspace
-from calltide.schemas import CALL, CALL_TIME, CODE, MESSAGE_ID
+from calltide.operators.payloads import field_count, parse_calls, parse_payloads, payload_text
+from calltide.plans.workspace import batch_limit, radio_codes, workspace
+from calltide.schemas import CALL, CALL_FIELDS, CALL_TIME, CODE, CRIME_TYPE, MESSAGE_ID
 from calltide.sources.code_lists import code_entries
 from calltide.sources.json_files import file_records, split_files, unreadable_files
 from calltide.sources.reports import report
 from calltide.sources.scratch import cached, save, scratch_folder
-from calltide.sources.tables import read_table, stream_table
-from calltide.sources.topics import FolderTopic
-from calltide.streaming import routing
-from calltide.streaming.publishing import publish_rows, start_file_publisher
+from calltide.sources.tables import read_for_json, read_table
+from calltide.sources.topics import BULK_SEGMENT, FolderTopic
+from calltide.streaming.publishing import FilePublisher, publish_rows
+from calltide.streaming.routing import LabelledCalls, MessageListing, TopicArchive, ValidatedCalls
 from calltide.streaming.runner import await_streams
 
 
@@ -24,66 +24,68 @@ def publish_call_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each element of the record files as a message, and list what the topic then holds."""
     with workspace(spark, data_dir) as run:
         topic = FolderTopic(spark, f"{run.output}/service_calls", BULK_SEGMENT)
-        files, unreadable = run.folder_of("call_files"), f"{run.output}/unreadable_files"
-        await_streams(start_file_publisher(files, topic, unreadable, run.settings))
-    texts = topic.read().select(
-        utf8_text(F.col("msg_key")).alias("key_text"), payload_text().alias("payload")
-    )
+        publisher = FilePublisher(run.folder_of("call_files"), topic, f"{run.output}/unreadable")
+        await_streams(publisher.start(run.settings))
     as_written = text_schema(["crime_id", CALL_TIME])
-    return parse_records(texts, F.col("payload"), as_written, texts.columns).select(
-        *texts.columns,
+    return parse_payloads(topic.read(), as_written, keep=["msg_key", "msg_value"]).select(
+        utf8_text(F.col("msg_key")).alias("key_text"),
+        payload_text().alias("payload"),
         "crime_id",
         F.col(CALL_TIME).alias("event_time_text"),
-        field_count(F.col("payload")).alias("field_count"),
+        field_count().alias("field_count"),
     )
 
 
 def publish_call_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each row of the history as a JSON message, and parse the topic back into calls."""
     topic = FolderTopic(spark, f"{scratch_folder(spark)}/service_calls", BULK_SEGMENT)
-    publish_rows(read_table(spark, data_dir, "service_calls"), topic)
-    described = {"payload": payload_text(), "field_count": field_count(payload_text())}
-    return parse_calls(topic.read().withColumns(described), keep=list(described)).drop("payload_state")
+    publish_rows(read_for_json(spark, data_dir, "service_calls"), topic)
+    return parse_calls(topic.read(), keep=["msg_value"]).select(
+        F.col("msg_value").cast("string").alias("payload"),
+        field_count().alias("field_count"),
+        *CALL_FIELDS,
+    )
 
 
 def load_call_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the record files into a typed call table, and report those that can't be read."""
     with workspace(spark, data_dir) as run:
         with cached(split_files(run.folder_of("call_files").read())) as split:
-            report(unreadable_files(split), f"{run.output}/unreadable_files")
-            return save(file_records(split, CALL).drop("position"), f"{run.output}/calls")
+            calls = save(file_records(split, CALL).drop("position"), f"{run.output}/calls")
+            report(unreadable_files(split), f"{run.output}/unreadable")
+    return calls
 
 
 def load_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every entry of the code files, with the code column named as in the calls."""
     with workspace(spark, data_dir) as run:
         with cached(split_files(run.folder_of("code_files").read())) as split:
-            report(unreadable_files(split), f"{run.output}/unreadable_files")
+            report(unreadable_files(split), f"{run.output}/unreadable")
             entries = code_entries(split).select("file_name", "disposition", "description")
             return save(entries, f"{run.output}/codes")
 
 
 def merge_code_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the code list as it stands after all amendments, and report what had to be ignored."""
-    output = scratch_folder(spark)
+    codes, output = read_table(spark, data_dir, "radio_codes"), scratch_folder(spark)
     with cached(split_files(read_table(spark, data_dir, "code_files"))) as split:
         entries = code_entries(split, CODE)
-        report(unreadable_files(split), f"{output}/unreadable_files")
+        report(unreadable_files(split), f"{output}/unreadable")
         report(incomplete_amendments(entries), f"{output}/incomplete_entries")
-        return save(amend_codes(read_table(spark, data_dir, "radio_codes"), entries), f"{output}/codes")
+        return save(amend_codes(codes, entries), f"{output}/codes")
 
 
 def parse_call_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every archived message into the 14 typed call columns."""
-    messages = read_table(spark, data_dir, "call_messages")
-    return parse_calls(messages, keep=MESSAGE_ID).drop("payload_state")
+    return parse_calls(read_for_json(spark, data_dir, "call_messages"), keep=MESSAGE_ID)
 
 
 def rate_limited_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the topic into an archive, an eighth at a time, and list each message with its batch."""
+    """Drain the topic into an archive, an eighth at a time, and list each message's batch."""
     with workspace(spark, data_dir) as run:
-        await_streams(routing.start_archive(run.messages_by_offset(8), run.output, run.settings))
-    return routing.read_archive(spark, run.output).select(
+        limit = batch_limit(run.table("call_messages").count(), batches=8)
+        archive = run.drain(TopicArchive(spark, run.output), run.messages(limit))
+    return archive.select(
         *MESSAGE_ID,
         "topic",
         "msg_timestamp",
@@ -97,23 +99,19 @@ def rate_limited_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_message_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every message's key and value as text, with a status of empty, error or ok."""
     with workspace(spark, data_dir) as run:
-        messages = stream_table(spark, data_dir, "call_messages")
-        await_streams(routing.start_triage(messages, run.output, run.settings))
-    return spark.read.schema(routing.LISTING).parquet(run.output)
+        return run.drain(MessageListing(spark, run.output), run.messages())
 
 
 def stream_labelled_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each call on to a second topic with its outcome described, and read that topic back."""
     with workspace(spark, data_dir) as run:
         topic = FolderTopic(spark, f"{run.output}/labelled_calls", BULK_SEGMENT)
-        messages = stream_table(spark, data_dir, "call_messages")
-        await_streams(routing.start_labelling(messages, radio_codes(spark, data_dir), topic, run.settings))
-    wanted = [*MESSAGE_ID, "crime_id", "original_crime_type_name", CALL_TIME, "disposition", "description"]
-    return parse_records(topic.read(), payload_text(), routing.LABELLED_CALL).select(*wanted)
+        calls = LabelledCalls(topic, radio_codes(spark, data_dir))
+        await_streams(calls.start(run.messages(), run.settings))
+    return calls.read(*MESSAGE_ID, "crime_id", CRIME_TYPE, CALL_TIME, "disposition", "description")
 
 
 def stream_validated_call_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the topic into a call table by day and a quarantine, and list each message's verdict."""
     with workspace(spark, data_dir) as run:
-        messages = stream_table(spark, data_dir, "call_messages")
-        return run.drain(routing.ValidatedCalls(spark, run.output), messages)
+        return run.drain(ValidatedCalls(spark, run.output), run.messages())

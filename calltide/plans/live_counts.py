@@ -1,37 +1,37 @@
-"""The count streams, each run over a replay of the archived topic."""
-
-from datetime import timedelta
+"""The count streams, each run once over the archived topic."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calltide.functions.times import epoch_micros
+from calltide.analytics.progress import parse_progress
+from calltide.functions.times import from_epoch_micros
 from calltide.operators.joins import join_on
-from calltide.plans.workspace import BULK_SEGMENT, REPLAY_BATCHES, batch_limit, workspace
-from calltide.schemas import CALL_TIME, CRIME_TYPE
-from calltide.sources.replay import replay_by_day, time_range
-from calltide.sources.scratch import materialize
-from calltide.sources.tables import read_table
-from calltide.sources.topics import FolderTopic
-from calltide.streaming import stored_counts
-from calltide.streaming.counts import (
-    TYPE_WINDOW,
-    ClosedCounts,
-    CountApplication,
-    HourlyPeaks,
-    RunningCounts,
-)
-from calltide.streaming.progress_log import read_progress, recording_progress
-from calltide.streaming.publishing import start_file_publisher
+from calltide.plans.workspace import radio_codes, workspace
+from calltide.schemas import CALL_TIME, CRIME_TYPE, TYPE_WINDOW
+from calltide.sources.replay import time_range
+from calltide.sources.reports import report
+from calltide.sources.tables import read_for_json, read_table
+from calltide.sources.topics import BULK_SEGMENT, FolderTopic
+from calltide.streaming.continued_counts import BackfilledCounts, FileFedCounts
+from calltide.streaming.counts import ClosedCounts, CountApplication, HourlyPeaks, RunningCounts
+from calltide.streaming.end_to_end import count_record_files
+from calltide.streaming.progress_log import read_log, recording_progress
 from calltide.streaming.routing import LateMessages
 from calltide.streaming.runner import await_streams
-from calltide.streaming.tuning import all_trials, run_trials
+from calltide.streaming.stored_counts import DistinctCounts, SurgeAlerts, UpsertedCounts
+from calltide.streaming.tuning import tune
+
 
+def stream_crime_type_counts(
+    spark: SparkSession, data_dir: str, max_messages: int | None = None
+) -> DataFrame:
+    """Keep running counts for each crime type and sliding window, and return the last result.
 
-def stream_crime_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep running counts of calls for each crime type and sliding window; return the last result."""
+    This drains a backlog as fast as it can. The ``count`` command runs the same job on a live
+    topic, with 120 messages every 20 seconds unless told otherwise.
+    """
     with workspace(spark, data_dir) as run:
-        return run.drain(RunningCounts(spark, run.output), run.messages_by_offset(REPLAY_BATCHES))
+        return run.drain(RunningCounts(spark, run.output), run.messages(max_messages))
 
 
 def stream_labelled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def stream_labelled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_both_count_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the running and the closed counts side by side, and compare them window by window."""
     with workspace(spark, data_dir) as run:
-        application = CountApplication(spark, run.output, run.codes_from_file())
+        application = CountApplication(spark, run.output, radio_codes(spark, data_dir))
         application.run(run.messages_by_day(), run.settings)
     return application.read()
 
@@ -53,44 +53,38 @@ def stream_counts_with_progress(spark: SparkSession, data_dir: str) -> DataFrame
     """Run the counts with one batch for each day, and read each batch's figures from the log."""
     with workspace(spark, data_dir) as run:
         counts = RunningCounts(spark, f"{run.work}/counts")
-        with recording_progress(spark, run.settings.query_name(counts.job), run.output):
+        with recording_progress(spark, run.settings, run.output):
             await_streams(counts.start(run.messages_by_day(), run.settings))
+    figures = ["batch_id", "input_rows", "state_rows", "duration_ms", "processed_rows_per_second"]
     return (
-        read_progress(spark, run.output)
+        parse_progress(read_log(spark, run.output), *figures)
         .where(F.col("input_rows") > 0)
-        .select(
-            F.col("batch_id").alias("batch_no"),
-            "input_rows",
-            F.col("state_rows").alias("result_rows"),
-            "duration_ms",
-            "processed_rows_per_second",
-        )
+        .withColumnsRenamed({"batch_id": "batch_no", "state_rows": "result_rows"})
+        .drop("job")
     )
 
 
 def files_to_labelled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole application: publish the record files, stream them back, count and label them."""
     with workspace(spark, data_dir) as run:
-        counts = RunningCounts(spark, f"{run.output}/counts", run.codes_from_file())
+        files, codes = run.folder_of("call_files"), run.codes_from_file()
         topic = FolderTopic(spark, f"{run.work}/service_calls", BULK_SEGMENT)
-        files, unreadable = run.folder_of("call_files"), f"{run.output}/unreadable_files"
-        await_streams(start_file_publisher(files, topic, unreadable, run.settings))
-        return run.drain(counts, topic.read_stream(max_messages=None))
+        return count_record_files(files, topic, codes, run.output, run.settings)
 
 
 def resume_counts_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the first half of the topic's time span, stop, and resume once the rest has arrived."""
     with workspace(spark, data_dir) as run:
-        messages = run.table("call_messages")
-        is_early = epoch_micros("msg_timestamp") <= sum(time_range(messages, "msg_timestamp")) // 2
+        midpoint = sum(time_range(run.table("call_messages"), "msg_timestamp")) // 2
+        is_early = F.col("msg_timestamp") <= from_epoch_micros(F.lit(midpoint))
+        messages = read_for_json(spark, data_dir, "call_messages")
         topic = FolderTopic(spark, f"{run.work}/service_calls", BULK_SEGMENT)
 
         def count_after(arrivals: DataFrame) -> DataFrame:
             topic.restore(arrivals)
             return run.drain(RunningCounts(spark, run.output), topic.read_stream(max_messages=None))
 
-        at_stop = count_after(messages.where(is_early))
-        at_stop = materialize(at_stop.withColumnRenamed("call_count", "count_at_stop"))
+        at_stop = count_after(messages.where(is_early)).toDF(*TYPE_WINDOW.names, "count_at_stop")
         final = count_after(messages.where(~is_early))
     return (
         join_on(final, at_stop, TYPE_WINDOW.names, "left")
@@ -108,52 +102,48 @@ def watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_then_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the counts from the history and continue them from the topic, without overlap."""
     with workspace(spark, data_dir) as run:
-        counts = stored_counts.BackfilledCounts(spark, run.output, run.table("service_calls"))
-        return run.drain(counts, run.messages_in_send_order())
+        counts = BackfilledCounts(spark, run.output, run.table("service_calls"))
+        return run.drain(counts, run.messages())
 
 
 def merge_new_files_into_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each day's record files to the history's counts, and list the windows that changed."""
     with workspace(spark, data_dir) as run:
-        counts = stored_counts.FileFedCounts(spark, run.output, run.table("service_calls"))
-        deliveries = replay_by_day(run.table("call_files"), "modified_at", f"{run.work}/replay")
-        return run.drain(counts, deliveries).where(F.col("count_after") > F.col("count_before"))
+        counts = FileFedCounts(spark, run.output, run.table("service_calls"))
+        final = run.drain(counts, run.by_day("call_files", "modified_at"))
+        report(counts.unreadable_files(), f"{run.output}/unreadable")
+    return final.where(F.col("count_after") > F.col("count_before"))
 
 
 def stream_deduplicated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep window counts in which a resent call counts only once."""
     with workspace(spark, data_dir) as run:
-        counts = stored_counts.DistinctCounts(spark, run.output)
-        return run.drain(counts, run.messages_in_send_order())
+        return run.drain(DistinctCounts(spark, run.output), run.messages())
 
 
 def stream_upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored table of window counts by writing only what each day's batch changes."""
     with workspace(spark, data_dir) as run:
-        return run.drain(stored_counts.UpsertedCounts(spark, run.output), run.messages_by_day())
+        return run.drain(UpsertedCounts(spark, run.output), run.messages_by_day())
 
 
 def stream_hourly_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the history in time order, and emit each type's busiest window of each closed hour."""
     with workspace(spark, data_dir) as run:
-        calls = run.table("service_calls").select(CRIME_TYPE, CALL_TIME)
-        return run.drain(HourlyPeaks(spark, run.output), run.in_time_order(calls, CALL_TIME))
+        calls = run.in_time_order("service_calls", CALL_TIME, CRIME_TYPE)
+        return run.drain(HourlyPeaks(spark, run.output), calls)
 
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each window that is far busier than the history expects at that hour."""
     with workspace(spark, data_dir) as run:
-        alerts = stored_counts.SurgeAlerts(spark, run.output, run.table("service_calls"))
-        return run.drain(alerts, run.messages_in_send_order())
+        alerts = SurgeAlerts(spark, run.output, run.table("service_calls"))
+        return run.drain(alerts, run.messages())
 
 
 def tune_live_stream_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the whole topic under eight combinations of settings, and recommend one of them."""
+    """Count the whole topic under several limits, intervals and partitions; recommend a setting."""
     messages = read_table(spark, data_dir, "call_messages")
     message_count, cores = messages.count(), spark.sparkContext.defaultParallelism
-    trials = all_trials(
-        limits=[batch_limit(message_count, batches) for batches in (3, 2)],
-        intervals=[timedelta(seconds=1), timedelta(seconds=0.5)],
-        partitions=[cores, max(cores // 4, 1)],
-    )
-    return run_trials(messages, trials)
+    limits = [max(round(message_count * share), 1) for share in (0.55, 0.35)]
+    return tune(messages, limits, partitions=[cores, max(cores // 2, 1)])

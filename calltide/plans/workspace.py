@@ -1,37 +1,20 @@
-"""Folders and replays for running a streaming job once over stored tables."""
+"""Folders and streams for running a streaming job once over stored tables."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from calltide.operators.joins import Lookup
+from calltide.session import batch_bytes
 from calltide.sources.code_lists import code_lookup, load_code_list
-from calltide.sources.json_files import FileFolder, unpack_files, write_json_arrays
+from calltide.sources.folders import FileFolder, unpack_files, write_json_arrays
 from calltide.sources.replay import replay_by_day, replay_in_time_order
 from calltide.sources.scratch import scratch_folder, temporary_folder
-from calltide.sources.tables import read_table
+from calltide.sources.tables import read_table, stream_table, table_bytes
 from calltide.sources.topics import MAX_MESSAGES, ArchivedTopic
-from calltide.streaming.runner import StreamSettings, await_streams
-
-# Jobs whose result doesn't depend on batch boundaries are replayed in this many batches.
-REPLAY_BATCHES = 3
-
-# Files of a topic that takes whole tables hold this many messages at most.
-BULK_SEGMENT = 1_000_000
-
-
-class StreamJob(Protocol):
-    """A streaming job with a stored result."""
-
-    def start(self, stream: DataFrame, settings: StreamSettings, /) -> StreamingQuery:
-        """Start following ``stream``."""
-
-    def read(self) -> DataFrame:
-        """The result so far."""
+from calltide.streaming.runner import StreamJob, StreamSettings, await_streams
 
 
 def radio_codes(spark: SparkSession, data_dir: str) -> Lookup:
@@ -40,7 +23,7 @@ def radio_codes(spark: SparkSession, data_dir: str) -> Lookup:
 
 
 def batch_limit(message_count: int, batches: int) -> int:
-    """The limit that drains a backlog in ``batches`` batches, or the usual one if that is larger."""
+    """The share of a backlog for each of ``batches``, or the usual limit if that is larger."""
     return max(MAX_MESSAGES, -(-message_count // batches))
 
 
@@ -68,19 +51,29 @@ class Workspace:
         """The code list, loaded from a JSON array file as in a deployment."""
         return load_code_list(write_json_arrays(self.table("radio_codes"), f"{self.work}/codes"))
 
-    def messages_by_day(self) -> DataFrame:
-        return replay_by_day(self.table("call_messages"), "msg_timestamp", f"{self.work}/replay")
+    def messages(self, max_messages: int | None = None) -> DataFrame:
+        """The archived topic as a stream.
 
-    def messages_by_offset(self, batches: int) -> DataFrame:
-        """The topic from its earliest offsets, under the limit that drains it in ``batches``."""
+        Under a limit it is replayed from its earliest offsets. Without one its files are read
+        where they lie, in batches that suit the cluster, which saves copying them.
+        """
+        if max_messages is None:
+            return stream_table(self.spark, self.data_dir, "call_messages")
         topic = ArchivedTopic(self.table("call_messages"), f"{self.work}/replay")
-        return topic.read_stream(batch_limit(topic.read().count(), batches))
+        return topic.read_stream(max_messages)
 
-    def messages_in_send_order(self) -> DataFrame:
-        return self.in_time_order(self.table("call_messages"), "msg_timestamp")
+    def by_day(self, name: str, time_column: str) -> DataFrame:
+        """A table as a stream with one batch for each UTC date."""
+        return replay_by_day(self.table(name), time_column, f"{self.work}/replay")
+
+    def messages_by_day(self) -> DataFrame:
+        return self.by_day("call_messages", "msg_timestamp")
 
-    def in_time_order(self, rows: DataFrame, time_column: str) -> DataFrame:
-        return replay_in_time_order(rows, time_column, REPLAY_BATCHES, f"{self.work}/replay")
+    def in_time_order(self, name: str, time_column: str, *columns: str) -> DataFrame:
+        """Some columns of a table as a stream: two batches, and more for a table that is large."""
+        batches = 2 + table_bytes(self.spark, self.data_dir, name) // batch_bytes(self.spark)
+        rows = self.table(name).select(time_column, *columns)
+        return replay_in_time_order(rows, time_column, batches, f"{self.work}/replay")
 
     def drain(self, job: StreamJob, stream: DataFrame) -> DataFrame:
         """Run ``job`` until ``stream`` is worked off, and read its result."""

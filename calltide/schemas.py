@@ -15,9 +15,14 @@ from pyspark.sql.types import (
 )
 
 
-def struct_of(**fields: DataType) -> StructType:
-    """A schema of nullable fields, in the order given."""
-    return StructType([StructField(name, kind) for name, kind in fields.items()])
+def struct_of(*known: StructField, **added: DataType) -> StructType:
+    """A schema of fields taken from other schemas, followed by new nullable ones."""
+    return StructType([*known, *(StructField(name, kind) for name, kind in added.items())])
+
+
+def fields_of(schema: StructType, *names: str) -> StructType:
+    """The part of a schema that holds the named fields, in the order given."""
+    return StructType([schema[name] for name in names])
 
 
 CRIME_TYPE = "original_crime_type_name"
@@ -85,3 +90,9 @@ PROGRESS = struct_of(
     durationMs=struct_of(triggerExecution=LongType()),
     stateOperators=ArrayType(struct_of(numRowsTotal=LongType())),
 )
+
+# The key of a window count, and the count with it.
+TYPE_WINDOW = struct_of(
+    CALL[CRIME_TYPE], window_start=TimestampNTZType(), window_end=TimestampNTZType()
+)
+WINDOW_COUNT = struct_of(*TYPE_WINDOW, call_count=LongType())

@@ -1,4 +1,4 @@
-"""Spark sessions. The jobs run on any session and leave its settings as they found them."""
+"""Spark sessions and settings. The jobs run on any session, and leave it as they found it."""
 
 import threading
 from collections.abc import Iterator, Mapping
@@ -6,7 +6,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SESSION_SETTINGS = {
+BATCH_BYTES = "spark.calltide.batchBytes"
+BUSY_KEY_ROWS = "spark.calltide.busyKeyRows"
+
+_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,7 +28,18 @@ def build_session(
     builder = SparkSession.builder.appName("calltide")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files make a micro-batch; by default a few tasks for each core."""
+    default = 512 * 2**20 * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES, str(default)))
+
+
+def busy_key_rows(spark: SparkSession) -> int:
+    """From how many rows on a key is spread over several tasks."""
+    return int(spark.conf.get(BUSY_KEY_ROWS, "100000"))
 
 
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:

@@ -7,17 +7,10 @@ from pyspark.sql.types import StructType
 from calltide.functions.json_text import text_schema
 from calltide.operators.joins import Lookup
 from calltide.schemas import CODE
-from calltide.sources.json_files import (
-    FileFolder,
-    file_elements,
-    file_records,
-    split_files,
-    unreadable_files,
-)
+from calltide.sources.folders import FileFolder
+from calltide.sources.json_files import file_elements, file_records, split_files, unreadable_files
 from calltide.sources.scratch import materialize
 
-_MAX_INFERRED_COLUMNS = 1000
-
 
 def rename_code_column(codes: DataFrame) -> DataFrame:
     """Call the code ``disposition``, as the calls do; it is an error if there is none."""
@@ -27,20 +20,17 @@ def rename_code_column(codes: DataFrame) -> DataFrame:
 
 
 def _infer_schema(split: DataFrame) -> StructType:
-    """A text column for each field that the files use. Codes are text even if they look numeric."""
-    used = file_elements(split).select(F.explode(F.json_object_keys("element")).alias("name"))
-    names = sorted(row.name for row in used.distinct().take(_MAX_INFERRED_COLUMNS + 1))
-    if len(names) > _MAX_INFERRED_COLUMNS:
-        raise ValueError("the code files have too many different fields; give a schema")
-    if not names:
-        return CODE
-    # Spark's column names ignore case, so a field may not shadow another one.
-    exact = [name for name in names if name == "disposition_code"] + ["description"]
-    return text_schema(list({name.lower(): name for name in names + exact}.values()))
+    """The code schema, less the code if the files have entries but none of them names one.
+
+    Codes are text even if they look like numbers, which Spark's own inference would not know.
+    """
+    names_code = F.array_contains(F.json_object_keys("element"), "disposition_code")
+    found = file_elements(split).agg(F.bool_or(names_code)).first()[0]
+    return text_schema(["description"]) if found is False else CODE
 
 
 def code_entries(split: DataFrame, schema: StructType | None = None) -> DataFrame:
-    """Every entry of split code files, unmerged. Without ``schema`` the fields are inferred."""
+    """Every entry of split code files, unmerged. Without ``schema`` the files decide it."""
     return rename_code_column(file_records(split, schema or _infer_schema(split)))
 
 
@@ -55,7 +45,7 @@ def load_code_list(folder: FileFolder) -> Lookup:
 
     The lookup is a snapshot, so editing the files doesn't disturb a running stream.
     """
-    split = materialize(split_files(folder.read()))
+    split = split_files(folder.read())
     unreadable = unreadable_files(split).first()
     if unreadable:
         raise ValueError(f"the code list file {unreadable.file_name} is not one JSON array")

@@ -5,110 +5,14 @@ from an archive table. A file is readable if its whole text is one JSON array. A
 no rows at all, not even the complete elements before a cut, and is reported by name.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow import fs as arrow_files
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from calltide.functions import json_text
-from calltide.functions.text import utf8_text
-from calltide.functions.times import floor_div
-from calltide.operators.json_values import with_array_items, with_column_once
-from calltide.operators.payloads import parse_records
-from calltide.sources.paths import SharedPath, is_hidden
-from calltide.sources.tables import batch_bytes
-
-_ELEMENTS_PER_FILE = 10_000
-
-
-@dataclass(frozen=True)
-class FileFolder:
-    """A folder into which whole files are moved. One task reads a file, so it scales by count.
-
-    ``escaped_names`` says that the names are percent-encoded, as ``unpack_files`` writes them.
-    """
-
-    spark: SparkSession
-    path: str
-    escaped_names: bool = False
-
-    def read(self) -> DataFrame:
-        """All files that the folder holds now."""
-        files = self._described(self.spark.read.text(self.path, wholetext=True))
-        return files.unionByName(self.files_without_bytes())
-
-    def read_stream(self) -> DataFrame:
-        """Each file once, as it arrives, except those without bytes."""
-        reader = self.spark.readStream.options(
-            maxBytesPerTrigger=batch_bytes(self.spark), maxFileAge="36500d"
-        )
-        return self._described(reader.text(self.path, wholetext=True))
-
-    def files_without_bytes(self) -> DataFrame:
-        """The files of length zero, for which Spark's scans return no row."""
-        sizes = SharedPath(self.spark, self.path).sizes()
-        names = [name for name, size in sizes.items() if size == 0 and not is_hidden(name)]
-        listed = self.spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
-        return listed.select(self._file_name(F.col("name")), F.lit("").alias("file_text"))
-
-    def _described(self, texts: DataFrame) -> DataFrame:
-        return texts.select(
-            self._file_name(_unescaped(F.col("_metadata.file_name"))),
-            utf8_text(F.col("value")).alias("file_text"),
-        )
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-    def _file_name(self, name: Column) -> Column:
-        original = _unescaped(F.substr(name, F.lit(2))) if self.escaped_names else name
-        return original.alias("file_name")
+from calltide.functions.json_text import STRICT, is_string, mark_strings
+from calltide.operators.json_values import parse_records, with_columns_once, with_json_value
 
-
-def _unescaped(name: Column) -> Column:
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-
-
-def unpack_files(files: DataFrame, path: str) -> FileFolder:
-    """Write each row of an archive table as a file of its own in the new folder ``path``.
-
-    Names are escaped and given a first letter, so that none leaves the folder, is hidden, or has
-    the suffix of a compressed file.
-    """
-    spark = files.sparkSession
-    folder = SharedPath(spark, path)
-    if folder.exists():
-        raise FileExistsError(str(folder))
-    folder.make_folder()
-    uri = quote(str(folder), safe=":/@").replace("s3a://", "s3://", 1)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = arrow_files.FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, text in zip(batch["file_name"], batch["file_text"]):
-                escaped = quote(name.as_py(), safe="").replace(".", "%2E")
-                with store.open_output_stream(f"{root}/f{escaped}") as stream:
-                    stream.write(text.as_buffer())
-            yield batch.select(["file_name"])
-
-    written = files.select("file_name", "file_text").mapInArrow(write, "file_name string")
-    written.write.save(format="noop", mode="append")
-    return FileFolder(spark, str(folder), escaped_names=True)
-
-
-def write_json_arrays(rows: DataFrame, path: str) -> FileFolder:
-    """Write rows to a new folder as indented JSON arrays of a bounded length."""
-    numbered = rows.select(
-        F.struct("*").alias("element"),
-        floor_div(F.monotonically_increasing_id(), _ELEMENTS_PER_FILE).alias("file_no"),
-    )
-    even_if_empty = rows.sparkSession.range(1, numPartitions=1).toDF("file_no")
-    text = F.to_json(F.collect_list("element"), {"pretty": "true", "ignoreNullFields": "false"})
-    files = numbered.unionByName(even_if_empty, allowMissingColumns=True).groupBy("file_no")
-    files.agg(text.alias("value")).select("value").write.option("maxRecordsPerFile", 1).text(path)
-    return FileFolder(rows.sparkSession, path)
+_ITEMS = ArrayType(StringType())
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -116,21 +20,20 @@ def split_files(files: DataFrame) -> DataFrame:
 
     A file without elements keeps one row, where both are null. ``readable`` describes the file.
     """
-    parsed = with_array_items(files, F.col("file_text"))
-    marked = json_text.mark_strings(F.when(F.col("items").isNotNull(), F.col("file_text")))
-    kinds = with_column_once(parsed, "marked", F.from_json(marked, "array<string>", json_text.STRICT))
     others = [name for name in files.columns if name != "file_text"]
-    items = kinds.select(
-        *others,
-        F.col("items").isNotNull().alias("readable"),
-        F.posexplode_outer(F.arrays_zip("items", "marked")).alias("position", "item"),
-    )
-    content, kind = F.col("item.items"), json_text.kind_of(F.col("item.marked"))
-    quoted = F.btrim(F.to_json(F.array(content)), F.lit("[]"))
-    element = F.when(kind == "string", quoted).when(kind == "null", "null").otherwise(content)
-    return items.select(
-        *others, "readable", "position", F.when(F.col("position").isNotNull(), element).alias("element")
+    readable = F.col("parsed").isNotNull()
+    # The parser drops the quotes of an element that is a string; the marked text shows which are.
+    marked = F.from_json(mark_strings(F.when(readable, F.col("file_text"))), _ITEMS, STRICT)
+    items = F.arrays_zip("parsed", F.transform(marked, is_string).alias("is_string"))
+    arrays = with_columns_once(
+        with_json_value(files, F.col("file_text"), _ITEMS), {"readable": readable, "items": items}
     )
+    each_item = F.posexplode_outer("items").alias("position", "item")
+    split = arrays.select(*others, "readable", each_item)
+    content = F.col("item.parsed")
+    element = F.when(F.col("item.is_string"), F.btrim(F.to_json(F.array(content)), F.lit("[]")))
+    element = element.when(F.col("position").isNotNull(), F.coalesce(content, F.lit("null")))
+    return split.withColumn("element", element).drop("item")
 
 
 def unreadable_files(split: DataFrame) -> DataFrame:
@@ -140,7 +43,7 @@ def unreadable_files(split: DataFrame) -> DataFrame:
 
 def file_elements(split: DataFrame) -> DataFrame:
     """The elements of split files, whatever they hold."""
-    return split.where(F.col("element").isNotNull()).drop("readable")
+    return split.where(F.col("position").isNotNull()).drop("readable")
 
 
 def file_records(split: DataFrame, schema: StructType) -> DataFrame:

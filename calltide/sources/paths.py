@@ -2,35 +2,35 @@
 
 from __future__ import annotations
 
-import json
+from copy import copy
 
 from pyspark.sql import SparkSession
 
-_COLLECTIONS = "org.apache.commons.collections4"
-
 
 class SharedPath:
     """A file or folder, reached through Hadoop with the session's own settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        given = self._java_class("org.apache.hadoop.fs.Path")(str(path))
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._hadoop_path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._files.makeQualified(given)
-        self._text = self._path.toString()
+        self._text = self._files.makeQualified(given).toString()
 
-    def _java_class(self, name: str):
-        return getattr(self._spark._jvm, name)
+    @property
+    def _path(self):
+        return self._hadoop_path(self._text)
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self}/{name}")
+        child = copy(self)
+        child._text = f"{self}/{name}"
+        return child
 
     @property
     def name(self) -> str:
-        return self._text.rsplit("/", 1)[-1]
+        return self._text.rpartition("/")[2]
 
     @property
     def is_local(self) -> bool:
@@ -39,28 +39,12 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def sizes(self) -> dict[str, int | None]:
-        """The size of each file in this folder by name, and None for each folder in it."""
-        if not self.exists():
-            return {}
-        iterators = self._java_class(f"{_COLLECTIONS}.IteratorUtils")
-        entries = iterators.toList(iterators.getIterator(self._files.listStatus(self._path)))
-        names = self._values(self._each(self._each(entries, "getPath"), "getName"))
-        lengths = self._values(self._each(entries, "getLen"))
-        are_files = self._values(self._each(entries, "isFile"))
-        return {n: size if is_file else None for n, size, is_file in zip(names, lengths, are_files)}
-
-    def _each(self, items, getter: str):
-        """Call a getter on a whole Java list at once; a call for each file would take minutes."""
-        call = self._java_class(f"{_COLLECTIONS}.TransformerUtils").invokerTransformer(getter)
-        return self._java_class(f"{_COLLECTIONS}.CollectionUtils").collect(items, call)
-
-    def _values(self, items) -> list:
-        return json.loads(self._java_class("com.google.gson.Gson")().toJson(items))
-
     def names(self) -> list[str]:
         """The files and folders in this folder that Spark does not treat as hidden, sorted."""
-        return sorted(name for name in self.sizes() if not is_hidden(name))
+        if not self.exists():
+            return []
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return sorted(name for name in names if not is_hidden(name))
 
     def total_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()

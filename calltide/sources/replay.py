@@ -14,33 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltide.functions.times import day_of, epoch_micros, floor_div
+from calltide.operators.joins import broadcast_if_small
 from calltide.operators.ordered import block_of, with_preceding
 from calltide.sources.paths import SharedPath
+from calltide.sources.scratch import cached
 
 _LAYOUT = "_layout.json"
 _FILE_SYSTEM_THREADS = 16
 
+# A batch may lie in a single file. Small row groups let many tasks read it all the same.
+_ROW_GROUP_BYTES = 2**20
 
-def _lay_out(rows: DataFrame, target: SharedPath) -> None:
-    staged = SharedPath(rows.sparkSession, f"{target}.{uuid.uuid4().hex}")
-    rows.write.partitionBy("batch").parquet(str(staged))
-    folders = sorted(staged.names(), key=lambda name: int(name.partition("=")[2]))
-    began = (int(time.time()) - len(folders)) * 1000
-    with ThreadPoolExecutor(_FILE_SYSTEM_THREADS) as pool:
-        contents = list(pool.map(lambda folder: (staged / folder).names(), folders))
-        width = max(map(len, contents), default=1)
-
-        def fill_and_date(index: int) -> None:
-            folder = staged / folders[index]
-            fillers = [f"filler-{n}" for n in range(width - len(contents[index]))]
-            for name in fillers:
-                (folder / name).write_text("")
-            for name in contents[index] + fillers:
-                (folder / name).set_modified(began + index * 1000)
-
-        list(pool.map(fill_and_date, range(len(folders))))
-    (staged / _LAYOUT).write_text(json.dumps({"files_per_batch": width}))
-    staged.move_to(target)
+# A batch under a message limit is filled with this many runs of neighbouring offsets or more.
+_RUNS_PER_BATCH = 64
 
 
 def replay(rows: DataFrame, batch: Column, folder: str) -> DataFrame:
@@ -60,6 +46,29 @@ def replay(rows: DataFrame, batch: Column, folder: str) -> DataFrame:
     )
 
 
+def _lay_out(rows: DataFrame, target: SharedPath) -> None:
+    staged = SharedPath(rows.sparkSession, f"{target}.{uuid.uuid4().hex}")
+    writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy("batch").parquet(str(staged))
+    batches = sorted(staged.names(), key=lambda name: int(name.removeprefix("batch=")))
+    folders = [staged / name for name in batches]
+    now = int(time.time())
+    with ThreadPoolExecutor(_FILE_SYSTEM_THREADS) as pool:
+        contents = list(pool.map(SharedPath.names, folders))
+        width = max(map(len, contents), default=1)
+
+        def fill_and_date(folder: SharedPath, files: list[str], second: int) -> None:
+            fillers = [f"filler-{number}" for number in range(width - len(files))]
+            for name in fillers:
+                (folder / name).write_text("")
+            for name in files + fillers:
+                (folder / name).set_modified(second * 1000)
+
+        list(pool.map(fill_and_date, folders, contents, range(now - len(folders), now)))
+    (staged / _LAYOUT).write_text(json.dumps({"files_per_batch": width}))
+    staged.move_to(target)
+
+
 def replay_by_day(rows: DataFrame, time_column: str, folder: str) -> DataFrame:
     """Stream the rows that have a time, one batch for each UTC date, oldest first."""
     timed = rows.where(F.col(time_column).isNotNull())
@@ -80,12 +89,18 @@ def replay_in_time_order(rows: DataFrame, time_column: str, batches: int, folder
 
 
 def replay_by_offset(messages: DataFrame, max_messages: int, folder: str) -> DataFrame:
-    """Stream messages from the earliest offsets, ``max_messages`` to a batch over all partitions."""
-    numbered = with_preceding(
-        messages,
-        keys=[],
-        order=["msg_offset", "msg_partition"],
-        block=block_of("msg_offset"),
-        batch=(F.sum, F.lit(1)),
+    """Stream messages from the earliest offsets, at most ``max_messages`` to a batch in all.
+
+    Only counts are put in order, one for each short run of offsets in a partition. A run goes to
+    the batch in which it begins, and each batch leaves room for the end of its last run.
+    """
+    run_length = max(max_messages // _RUNS_PER_BATCH, 1)
+    run = ["run", "msg_partition"]
+    in_runs = messages.withColumn("run", floor_div(F.col("msg_offset"), run_length))
+    counted = with_preceding(
+        in_runs.groupBy(*run).count(), [], run, block_of("run"), before=(F.sum, F.col("count"))
     )
-    return replay(numbered, floor_div(F.coalesce("batch", F.lit(0)), max_messages), folder)
+    batch = floor_div(F.coalesce("before", F.lit(0)), max_messages - run_length + 1)
+    with cached(counted.select(*run, batch.alias("batch"))) as batches:
+        placed = in_runs.join(broadcast_if_small(batches), run)
+        return replay(placed.select(*messages.columns, "batch"), F.col("batch"), folder)

@@ -55,11 +55,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    saved = materialize(rows)
-    return saved, int(not saved.isEmpty())
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions within the block; lost blocks are recomputed."""

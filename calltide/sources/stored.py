@@ -1,203 +1,141 @@
-"""Parquet tables that a stream can change safely.
+"""Parquet tables that a stream can append to, replace or merge into, one commit for each batch."""
 
-Every change is written to a hidden folder and then renamed to ``commit=N``, together with a small
-record of which commits make up the table and which stream batch it has seen. So readers never
-see half a change, a stop leaves the table as it was, and a batch that Spark repeats after a
-restart is skipped. Like Spark's own checkpoints, this needs a file system with atomic renames.
-"""
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from typing import Any
 
-import json
-import uuid
-from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any, NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from calltide.sources.commits import Batch, Commit, Commits
 from calltide.sources.paths import SharedPath
 from calltide.sources.scratch import cached, no_rows
 
-_RECORD = "_commit.json"
+# An observation of the rows being written gives its figures as notes.
+Notes = Mapping[str, Any] | Observation | None
 
 # Replaced data stays for this many commits, so that running readers can finish.
 _GRACE_COMMITS = 10
 
-COMPACT_AFTER = 32
-
-
-class Batch(NamedTuple):
-    """One micro-batch: the lasting id of its stream and its number there."""
-
-    stream: str
-    number: int
-
-
-@dataclass(frozen=True)
-class _Commit:
-    number: int = -1
-    schema: dict | None = None
-    first_live: int = 0
-    compacted: dict[str, int] = field(default_factory=dict)
-    day_commits: dict[str, int] | None = None
-    last_batches: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-    def folders(self) -> list[str]:
-        if self.day_commits is not None:
-            return [f"commit={number}/{day}" for day, number in self.day_commits.items()]
-        return [*self.compacted, *(f"commit={n}" for n in range(self.first_live, self.number + 1))]
+_SMALL_PART_BYTES = 2**30
 
 
 class _Table:
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | None = None,
-        day: str | None = None,
-        rows_per_file: int = 0,
-        many_streams: bool = False,
-    ):
-        self.spark = spark
-        self.root = SharedPath(spark, path)
+    """A table whose latest commit notes its schema, and its ``parts``: folders and their sizes."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None, day: str | None):
+        self._spark = spark
+        self._commits = Commits(spark, path)
         self._schema = schema
         self._day = day
-        self._rows_per_file = rows_per_file
-        self._many_streams = many_streams
-        self._known = _Commit()
-        self._own_folders: dict[str, int] = {}
-
-    def _head(self) -> _Commit:
-        commits = [name for name in self.root.names() if name.startswith("commit=")]
-        latest = max((int(name.partition("=")[2]) for name in commits), default=-1)
-        if latest > self._known.number:
-            record = self.root / f"commit={latest}/{_RECORD}"
-            self._known = _Commit(**json.loads(record.read_text()))
-        return self._known
+        self._own_commits: dict[str, int] = {}
 
     def exists(self) -> bool:
-        return self._head().number >= 0
+        return self._commits.latest().number >= 0
 
     @property
     def notes(self) -> dict[str, Any]:
         """The few JSON values that writers have stored with their commits."""
-        return self._head().notes
+        return self._commits.latest().notes
 
     def holds(self, batch: Batch | None) -> bool:
-        """Whether the table has seen ``batch`` already.
-
-        A stream with a new checkpoint would deliver everything again, so it is refused.
-        """
-        if batch is None:
-            return False
-        seen = self._head().last_batches
-        if seen and batch.stream not in seen and not self._many_streams:
-            raise ValueError(f"{self.root} was filled by a stream with another checkpoint")
-        return batch.number <= seen.get(batch.stream, -1)
+        """Whether the table has seen ``batch`` already."""
+        return self._commits.holds(batch)
 
     def read(self) -> DataFrame:
-        """The table as it is now. Filters on the day column skip whole folders."""
-        head = self._head()
-        return self._read(head, head.folders())
-
-    def _read(self, head: _Commit, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(head.schema) if head.schema else self._schema
-        if schema is None:
-            raise FileNotFoundError(f"there is no table at {self.root}")
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", str(self.root))
-        return reader.parquet(*(f"{self.root}/{name}" for name in folders)).select(*schema.names)
-
-    def _commit(
-        self,
-        rows: DataFrame,
-        batch: Batch | None,
-        notes: Mapping[str, Any] | None,
-        describe: Callable[[_Commit, SharedPath], _Commit],
-    ) -> None:
-        if self.holds(batch):
-            return
-        head = self._head()
-        staged = self.root / f"_staged-{uuid.uuid4().hex}"
-        writer = rows.write
-        if self._day:
-            writer = rows.hint("rebalance", self._day).write.partitionBy(self._day)
-        writer.option("maxRecordsPerFile", self._rows_per_file).parquet(str(staged))
-        commit = replace(
-            head,
-            number=head.number + 1,
-            schema=rows.schema.jsonValue(),
-            last_batches=head.last_batches | dict([batch] if batch else []),
-            notes=head.notes | dict(notes or {}),
-        )
-        commit = describe(commit, staged)
-        (staged / _RECORD).write_text(json.dumps(asdict(commit)))
-        staged.move_to(self.root / f"commit={commit.number}")
-        self._known = commit
-        self._remove_own_replaced_folders(head, commit)
-
-    def _remove_own_replaced_folders(self, before: _Commit, after: _Commit) -> None:
-        """Free what this object wrote and has since replaced. Other runs' files are left alone."""
-        live = set(after.folders())
-        for folder in live.difference(before.folders()) | live.intersection(self._own_folders):
-            self._own_folders[folder] = after.number
-        for folder, last_live in list(self._own_folders.items()):
-            if after.number - last_live > _GRACE_COMMITS:
-                (self.root / folder).remove()
-                del self._own_folders[folder]
+        """The table as it is now."""
+        return self._read(self._parts())
+
+    def _parts(self) -> dict[str, int]:
+        return self.notes.get("parts", {})
+
+    def _read(self, parts: Iterable[str]) -> DataFrame:
+        root = self._commits.root
+        if self._schema is None:
+            if not self.exists():
+                raise FileNotFoundError(f"there is no table at {root}")
+            self._schema = StructType.fromJson(self.notes["schema"])
+        paths = [str(root / part) for part in parts]
+        if not paths:
+            return no_rows(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", str(root))
+        return reader.parquet(*paths).select(*self._schema.names)
+
+    @contextmanager
+    def _writing(
+        self, rows: DataFrame, batch: Batch | None, notes: Notes
+    ) -> Iterator[tuple[Commit, SharedPath]]:
+        """Write ``rows``, let the block say which parts make up the table now, and commit."""
+        with self._commits.adding(batch) as (commit, staged):
+            rows.write.parquet(str(staged), partitionBy=self._day)
+            commit.notes.update(notes.get if isinstance(notes, Observation) else notes or {})
+            commit.notes["schema"] = rows.schema.jsonValue()
+            yield commit, staged
+        self._free_own_commits(commit)
+
+    def _free_own_commits(self, latest: Commit) -> None:
+        """Delete what this object wrote and has since replaced. Other runs' files stay."""
+        in_use = {part.partition("/")[0] for part in latest.notes["parts"]}
+        for folder in (latest.folder, *in_use.intersection(self._own_commits)):
+            self._own_commits[folder] = latest.number
+        for folder, last_used in list(self._own_commits.items()):
+            if latest.number - last_used > _GRACE_COMMITS:
+                (self._commits.root / folder).remove()
+                del self._own_commits[folder]
 
 
 class StoredTable(_Table):
     """A table that is appended to or replaced as a whole.
 
     ``schema`` lets it be read before its first commit. ``day`` names a column to divide it by.
+    Whenever ``max_small_parts`` small appends have piled up, the smaller ones are rewritten as
+    one, through ``reduce`` if their rows can be merged.
     """
 
-    @property
-    def next_commit(self) -> int:
-        return self._head().number + 1
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        day: str | None = None,
+        reduce: Callable[[DataFrame], DataFrame] | None = None,
+        max_small_parts: int = 32,
+    ):
+        super().__init__(spark, path, schema, day)
+        self._reduce = reduce
+        self._max_small_parts = max_small_parts
 
     def stored_bytes(self) -> int:
-        return sum((self.root / folder).total_bytes() for folder in self._head().folders())
-
-    def append(
-        self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, Any] | None = None
-    ) -> None:
-        self._commit(rows, batch, notes, lambda commit, _: commit)
-
-    def replace(
-        self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, Any] | None = None
-    ) -> None:
-        def alone(commit: _Commit, _: SharedPath) -> _Commit:
-            return replace(commit, first_live=commit.number, compacted={})
-
-        self._commit(rows, batch, notes, alone)
-
-    def compact(
-        self, reduce: Callable[[DataFrame], DataFrame] | None = None, after: int = COMPACT_AFTER
+        return sum(self._parts().values())
+
+    def replace(self, rows: DataFrame, batch: Batch | None = None, notes: Notes = None) -> None:
+        if not self.holds(batch):
+            self._add_part(rows, list(self._parts()), batch, notes)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None, notes: Notes = None) -> None:
+        if not self.holds(batch):
+            self._add_part(rows, [], batch, notes)
+            self._compact()
+
+    def _compact(self) -> None:
+        sizes = self._parts()
+        small = sorted((part for part in sizes if sizes[part] < _SMALL_PART_BYTES), key=sizes.get)
+        if len(small) >= self._max_small_parts:
+            smaller = small[: len(small) // 2 + 1]
+            rows = self._read(smaller)
+            self._add_part(self._reduce(rows) if self._reduce else rows, smaller)
+
+    def _add_part(
+        self, rows: DataFrame, replaced: list[str], batch: Batch | None = None, notes: Notes = None
     ) -> None:
-        """Once ``after`` appends have piled up, rewrite them as one, through ``reduce`` if given.
-
-        Earlier compactions are taken in only if they are no bigger. So after n appends a reader
-        opens about log n folders, and each row has been rewritten about as often.
-        """
-        head = self._head()
-        appends = head.number - head.first_live + 1
-        if appends < after:
-            return
-        kept = dict(head.compacted)
-        while kept and next(reversed(kept.values())) <= appends:
-            appends += kept.popitem()[1]
-
-        def in_their_place(commit: _Commit, _: SharedPath) -> _Commit:
-            compacted = kept | {f"commit={commit.number}": appends}
-            return replace(commit, first_live=commit.number + 1, compacted=compacted)
-
-        rows = self._read(head, [folder for folder in head.folders() if folder not in kept])
-        self._commit(reduce(rows) if reduce else rows, None, None, in_their_place)
+        if self._day:
+            rows = rows.hint("rebalance", self._day)
+        with self._writing(rows, batch, notes) as (commit, staged):
+            parts = commit.notes.setdefault("parts", {})
+            for part in replaced:
+                del parts[part]
+            parts[commit.folder] = staged.total_bytes()
 
 
 class DailyTable(_Table):
@@ -211,41 +149,42 @@ class DailyTable(_Table):
         self,
         spark: SparkSession,
         path: str,
+        schema: StructType,
         time: str,
         combine: Mapping[str, Callable[[str], Column]],
-        schema: StructType | None = None,
     ):
         super().__init__(spark, path, schema, day="day")
-        self._time = time
-        self._combine = combine
+        self._day_of_row = F.col(time).cast("date")
+        self._keys = [name for name in schema.names if name not in combine]
+        self._values = [function(name).alias(name) for name, function in combine.items()]
 
-    def read(self) -> DataFrame:
-        return super().read().drop("day")
-
-    def create(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+    def create(self, rows: DataFrame, notes: Notes = None, batch: Batch | None = None) -> None:
         """Start the table with ``rows``, whose keys are unique, unless it exists already."""
         if not self.exists():
-            self._commit(self._with_day(rows), None, notes, self._take_over_days)
+            self._replace_days(self._with_day(rows).hint("rebalance", "day"), batch, notes)
 
     def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Insert ``changes``, whose keys are unique, or combine them with the stored rows."""
-        if self.holds(batch):
-            return
         if not self.exists():
-            self._commit(self._with_day(changes), batch, None, self._take_over_days)
-            return
-        with cached(self._with_day(changes)) as rows:
-            days = [row.day for row in rows.select("day").distinct().collect()]
-            stored = super().read().where(F.col("day").isin(days))
-            keys = [name for name in stored.columns if name not in self._combine]
-            values = [combine(name).alias(name) for name, combine in self._combine.items()]
-            merged = stored.unionByName(rows).groupBy(*keys).agg(*values)
-            self._commit(merged.select(*stored.columns), batch, None, self._take_over_days)
+            self.create(changes, batch=batch)
+        elif not self.holds(batch):
+            with cached(changes):
+                stored = self._read(self._parts_touched_by(changes))
+                merged = stored.unionByName(changes).groupBy(*self._keys).agg(*self._values)
+                self._replace_days(self._with_day(merged), batch)
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("day", F.col(self._time).cast("date"))
-
-    @staticmethod
-    def _take_over_days(commit: _Commit, staged: SharedPath) -> _Commit:
-        written = dict.fromkeys(staged.names(), commit.number)
-        return replace(commit, day_commits=(commit.day_commits or {}) | written)
+        return rows.select(*self._schema.names, self._day_of_row.alias("day"))
+
+    def _parts_touched_by(self, changes: DataFrame) -> list[str]:
+        days = changes.agg(F.collect_set(self._day_of_row).cast("array<string>")).first()[0]
+        return [part for part in self._parts() if part.partition("/day=")[2] in days]
+
+    def _replace_days(self, rows: DataFrame, batch: Batch | None, notes: Notes = None) -> None:
+        with self._writing(rows, batch, notes) as (commit, staged):
+            written = {day: (staged / day).total_bytes() for day in staged.names()}
+            parts = commit.notes.get("parts", {})
+            commit.notes["parts"] = {
+                **{part: parts[part] for part in parts if part.partition("/")[2] not in written},
+                **{f"{commit.folder}/{day}": size for day, size in written.items()},
+            }

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from calltide import schemas
+from calltide.session import batch_bytes
+from calltide.sources.paths import SharedPath
 
 TABLE_SCHEMAS = {
     "service_calls": schemas.CALL,
@@ -14,7 +16,9 @@ TABLE_SCHEMAS = {
     "progress_logs": schemas.LOG_LINE,
 }
 
-_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+# Spark gives a scan task at least 4 MB of Parquet, but far less JSON than that is worth a task.
+_SCAN_TASK_BYTES = 4 * 2**20
+_JSON_TASK_BYTES = 200 * 2**10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,14 +31,14 @@ def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "service_calls")
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived topic."""
-    return read_table(spark, data_dir, "call_messages")
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a table's files."""
+    return SharedPath(spark, f"{data_dir}/{name}.parquet").total_bytes()
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """How many bytes of files make a micro-batch of a few tasks for each core."""
-    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def read_for_json(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows are about to be parsed or encoded, so that all cores take part."""
+    return _spread(read_table(spark, data_dir, name), table_bytes(spark, data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,4 +46,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(pattern)
+    stream = reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(pattern)
+    return _spread(stream, table_bytes(spark, data_dir, name))
+
+
+def _spread(rows: DataFrame, size: int) -> DataFrame:
+    """Shuffle a table only if it is so small that its scan would leave most cores idle."""
+    tasks = min(size // _JSON_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    scan_tasks = size // _SCAN_TASK_BYTES + 1
+    return rows.repartition(tasks) if tasks > 2 * scan_tasks else rows

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from calltide.functions.times import from_instant
 from calltide.schemas import ENVELOPE
+from calltide.session import batch_bytes
+from calltide.sources.commits import Batch, Commits
 from calltide.sources.replay import replay, replay_by_offset
-from calltide.sources.stored import Batch, StoredTable
-from calltide.sources.tables import batch_bytes
 
+# The usual limit on messages in a batch, and a file size that suits topics without a limit.
 MAX_MESSAGES = 120
+BULK_SEGMENT = 1_000_000
 
 # monotonically_increasing_id keeps a row's position in its task in this many low bits.
 _POSITION_BITS = 33
@@ -96,32 +98,33 @@ class FolderTopic:
     """
 
     def __init__(self, spark: SparkSession, path: str, segment_messages: int = MAX_MESSAGES):
-        self._segment = StoredTable(spark, path).notes.get("segment_messages", segment_messages)
-        self._table = StoredTable(
-            spark, path, ENVELOPE, rows_per_file=self._segment, many_streams=True
-        )
+        self._spark = spark
+        self._commits = Commits(spark, path, is_topic=True)
+        self._segment = self._commits.latest().notes.get("segment_messages", segment_messages)
+        self._commits.root.make_folder()
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        reader = self._spark.read.schema(ENVELOPE).option("recursiveFileLookup", True)
+        return reader.parquet(str(self._commits.root))
 
     def read_stream(self, max_messages: int | None = MAX_MESSAGES) -> DataFrame:
-        spark, root = self._table.spark, self._table.root
+        root = self._commits.root
         if max_messages is None:
-            limit = {"maxBytesPerTrigger": batch_bytes(spark)}
+            limit = {"maxBytesPerTrigger": batch_bytes(self._spark)}
         elif max_messages >= self._segment:
             limit = {"maxFilesPerTrigger": max_messages // self._segment}
         else:
             raise ValueError(f"{root} cannot be read in batches below {self._segment} messages")
-        root.make_folder()
-        reader = spark.readStream.schema(ENVELOPE).options(recursiveFileLookup=True, **limit)
-        return reader.parquet(str(root))
+        reader = self._spark.readStream.schema(ENVELOPE)
+        return reader.options(recursiveFileLookup=True, **limit).parquet(str(root))
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
+        delivery = self._commits.latest().number + 1
         position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
         envelope = {
-            "msg_offset": position + (self._table.next_commit << _POSITION_BITS),
+            "msg_offset": position + (delivery << _POSITION_BITS),
             "msg_partition": F.spark_partition_id(),
-            "topic": F.lit(self._table.root.name),
+            "topic": F.lit(self._commits.root.name),
             "msg_timestamp": from_instant(F.current_timestamp()),
             "timestamp_type": F.lit(0),
         }
@@ -129,8 +132,12 @@ class FolderTopic:
 
     def restore(self, envelopes: DataFrame, batch: Batch | None = None) -> None:
         """Add archived messages under the partitions, offsets and times they already have."""
-        notes = {"segment_messages": self._segment}
-        self._table.append(envelopes.select(*ENVELOPE.names), batch, notes)
+        if self._commits.holds(batch):
+            return
+        with self._commits.adding(batch) as (commit, staged):
+            segment = commit.notes.setdefault("segment_messages", self._segment)
+            writer = envelopes.select(*ENVELOPE.names).write
+            writer.option("maxRecordsPerFile", segment).parquet(str(staged))
 
 
 @dataclass(frozen=True)

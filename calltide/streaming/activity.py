@@ -1,9 +1,9 @@
 """Bursts of calls at one address, silences of an agency's feed, and the busiest addresses.
 
-Spark's session windows and custom state hand all of a key's rows to one task, and one address or
-agency may send a third of the feed. These jobs aggregate each batch instead, and carry a small
-table of state from batch to batch. Output is committed before state, so a batch that is repeated
-after a stop starts from the same state again.
+Spark's custom stream state hands all of a key's rows to one task, and one address or agency may
+send a third of the feed. These jobs aggregate each batch instead, and carry a small table of state
+from batch to batch. Output is committed before state, so a batch that is repeated after a stop
+starts from the same state again.
 """
 
 from datetime import timedelta
@@ -11,12 +11,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, TimestampNTZType
 
 from calltide.analytics.places import placed_calls
 from calltide.functions.text import is_filled
 from calltide.functions.times import SECOND, from_epoch_micros, micros
-from calltide.operators.joins import join_on
 from calltide.operators.payloads import parse_calls
 from calltide.operators.sessions import (
     merge_spans,
@@ -27,29 +26,26 @@ from calltide.operators.sessions import (
     with_slot,
 )
 from calltide.operators.windows import ALLOWED_LATENESS
-from calltide.schemas import CALL, CALL_TIME, CRIME_TYPE, PLACE, struct_of
+from calltide.schemas import CALL, CALL_TIME, CRIME_TYPE, PLACE, fields_of, struct_of
+from calltide.sources.commits import Batch
 from calltide.sources.scratch import cached
-from calltide.sources.stored import Batch, StoredTable
+from calltide.sources.stored import StoredTable
 from calltide.streaming.runner import StreamSettings, for_each_batch
 
-_PLACE = [CALL[name] for name in PLACE]
-_OPEN_PART = StructType(
-    [*_PLACE, CALL[CRIME_TYPE], *struct_of(first=LongType(), last=LongType(), calls=LongType())]
+_PLACE = fields_of(CALL, *PLACE)
+_OPEN_PART = struct_of(
+    *_PLACE, CALL[CRIME_TYPE], first=LongType(), last=LongType(), calls=LongType()
 )
-_SESSION = StructType(
-    [
-        *_PLACE,
-        *struct_of(first_call=TimestampNTZType(), last_call=TimestampNTZType()),
-        *struct_of(call_count=LongType(), type_count=LongType()),
-    ]
+_SESSION = struct_of(
+    *_PLACE,
+    first_call=TimestampNTZType(),
+    last_call=TimestampNTZType(),
+    call_count=LongType(),
+    type_count=LongType(),
 )
-_FEED = StructType([CALL["agency_id"], *struct_of(last=LongType(), as_of=LongType())])
-_GAP = StructType([CALL["agency_id"], *struct_of(since=LongType(), until=LongType())])
-_COUNTER = StructType([*_PLACE, *struct_of(call_estimate=LongType(), total_calls=LongType())])
-
-
-def _latest(spans: DataFrame) -> int | None:
-    return spans.agg(F.max("last")).first()[0]
+_FEED = struct_of(CALL["agency_id"], last=LongType())
+_GAP = struct_of(CALL["agency_id"], since=LongType(), until=LongType())
+_COUNTER = struct_of(*_PLACE, call_estimate=LongType(), total_calls=LongType())
 
 
 class AddressSessions:
@@ -73,31 +69,37 @@ class AddressSessions:
         self._gap, self._lateness = gap, lateness
 
     def start(self, calls: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        used = placed_calls(calls).select(*PLACE, CRIME_TYPE, CALL_TIME)
-        return for_each_batch(used, "address_sessions", self.add, settings)
-
-    def add(self, calls: DataFrame, batch: Batch) -> None:
-        new = placed_calls(calls).select(*PLACE, CRIME_TYPE, *span_at(CALL_TIME), F.lit(1).alias("calls"))
-        with cached(self._parts(self.state.read().unionByName(new))) as parts:
-            latest = _latest(parts)
-            ended = F.col("session_end") + micros(self._gap + self._lateness) <= F.lit(latest)
-            sessions = parts.where(ended).groupBy(*PLACE, "session").agg(
-                from_epoch_micros(F.min("first")).alias("first_call"),
-                from_epoch_micros(F.max("last")).alias("last_call"),
-                F.sum("calls").alias("call_count"),
-                F.count(CRIME_TYPE).alias("type_count"),
+        spans = placed_calls(calls).select(
+            *PLACE, CRIME_TYPE, *span_at(CALL_TIME), F.lit(1).alias("calls")
+        )
+        return for_each_batch(spans, "address_sessions", self._add, settings)
+
+    def _add(self, spans: DataFrame, batch: Batch) -> None:
+        with cached(self._parts(spans.unionByName(self.state.read()))) as parts:
+            clock = parts.agg(F.max("last")).first()[0]
+            ended = F.col("session_end") + micros(self._gap + self._lateness) <= F.lit(clock)
+            sessions = (
+                parts.where(ended)
+                .groupBy(*PLACE, "session_end")
+                .agg(
+                    from_epoch_micros(F.min("first")).alias("first_call"),
+                    from_epoch_micros(F.max("last")).alias("last_call"),
+                    F.sum("calls").alias("call_count"),
+                    F.count(CRIME_TYPE).alias("type_count"),
+                )
             )
-            self._ended.append(sessions.drop("session"), batch)
+            self._ended.append(sessions.drop("session_end"), batch)
             self.state.replace(parts.where(~ended).select(*_OPEN_PART.names), batch)
-        self._ended.compact()
 
     def _parts(self, spans: DataFrame) -> DataFrame:
         """One span for each session and crime type."""
-        slotted, cell = with_slot(spans, self._gap), [*PLACE, "slot"]
-        cells = with_sessions(merge_spans(slotted, cell), PLACE, self._gap)
-        labels = cells.select(*cell, "session", session_end(PLACE).alias("session_end"))
-        part = [*PLACE, "session", "session_end", CRIME_TYPE]
-        return merge_spans(join_on(slotted, labels, cell), part, F.sum("calls").alias("calls"))
+        calls = F.sum("calls").alias("calls")
+        cells = merge_spans(with_slot(spans, self._gap), [*PLACE, "slot", CRIME_TYPE], calls)
+        return (
+            with_sessions(cells, PLACE, self._gap)
+            .withColumn("session_end", session_end(PLACE))
+            .transform(merge_spans, [*PLACE, "session_end", CRIME_TYPE], calls)
+        )
 
     def read(self) -> DataFrame:
         return self._ended.read()
@@ -108,6 +110,7 @@ class AgencySilences:
 
     Messages must arrive in the order of their send times. The state is each agency's last sign of
     life, so a silence shows as soon as the other feeds have moved the clock past the limit.
+    Messages without an agency are kept as a feed of their own, since they move the clock too.
     """
 
     def __init__(self, spark: SparkSession, path: str, limit: timedelta = timedelta(minutes=30)):
@@ -116,30 +119,31 @@ class AgencySilences:
         self._limit = limit
 
     def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return for_each_batch(messages, "agency_silences", self.add, settings)
-
-    def add(self, messages: DataFrame, batch: Batch) -> None:
         parsed = parse_calls(messages, ["agency_id"], keep=["msg_timestamp"])
-        known = self.state.read().select("agency_id", F.col("last").alias("first"), "last")
-        signs = parsed.select("agency_id", *span_at("msg_timestamp")).unionByName(known)
-        # Messages without an agency stay in the state as a feed of their own, to keep the clock.
-        with cached(merge_spans(with_slot(signs, self._limit), ["agency_id", "slot"])) as cells:
-            clock = F.lit(_latest(cells)).cast("long").alias("as_of")
-            gaps = cells.select("agency_id", quiet_since(["agency_id"]).alias("since"), F.col("first").alias("until"))
+        signs = parsed.select("agency_id", *span_at("msg_timestamp"))
+        return for_each_batch(signs, "agency_silences", self._add, settings)
+
+    def _add(self, signs: DataFrame, batch: Batch) -> None:
+        known = self.state.read().withColumn("first", F.col("last"))
+        slotted = with_slot(signs.unionByName(known), self._limit)
+        with cached(merge_spans(slotted, ["agency_id", "slot"])) as cells:
+            gaps = cells.select("agency_id", quiet_since(["agency_id"]), "first").toDF(*_GAP.names)
             self._ended.append(gaps.where(self._is_silence()), batch)
-            self.state.replace(cells.groupBy("agency_id").agg(F.max("last").alias("last"), clock), batch)
-        self._ended.compact()
+            self.state.replace(cells.groupBy("agency_id").agg(F.max("last").alias("last")), batch)
 
     def _is_silence(self) -> Column:
-        return F.col("agency_id").isNotNull() & (F.col("until") - F.col("since") > micros(self._limit))
+        too_long = F.col("until") - F.col("since") > micros(self._limit)
+        return F.col("agency_id").isNotNull() & too_long
 
     def read(self) -> DataFrame:
         """All silences so far; those that still last have no ``resumed_at``."""
-        lasting = self.state.read().toDF(*_GAP.names).where(self._is_silence())
+        feeds = self.state.read()
+        clock = feeds.agg(F.max("last")).scalar()
+        lasting = feeds.select("agency_id", "last", clock).toDF(*_GAP.names)
         ended = self._ended.read().withColumn("resumed", F.col("until"))
         # Between the two commits of a batch, a silence that has just ended is in both tables.
         return (
-            ended.unionByName(lasting, allowMissingColumns=True)
+            ended.unionByName(lasting.where(self._is_silence()), allowMissingColumns=True)
             .groupBy("agency_id", from_epoch_micros("since").alias("silent_from"))
             .agg(
                 from_epoch_micros(F.max("resumed")).alias("resumed_at"),
@@ -163,19 +167,26 @@ class FrequentPlaces:
         self._one_in, self._counters = one_in, counters
 
     def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return for_each_batch(messages, "frequent_places", self.add, settings)
-
-    def add(self, messages: DataFrame, batch: Batch) -> None:
-        calls = parse_calls(messages, PLACE).where(is_filled("address"))
-        new = calls.select(*PLACE, F.lit(1).alias("calls"), F.lit(1).alias("new_calls"))
-        kept = self.state.read().select(*PLACE, "call_estimate", F.lit(0))
-        sums = [F.sum(name).alias(name) for name in ("calls", "new_calls")]
-        with cached(new.union(kept).groupBy(*PLACE).agg(*sums)) as counts:
-            total = self.state.notes.get("total_calls", 0) + (counts.agg(sums[1]).first()[0] or 0)
-            first_left_out = counts.select("calls").orderBy(F.desc("calls")).offset(self._counters).first()
+        places = parse_calls(messages, PLACE).where(is_filled("address"))
+        return for_each_batch(places, "frequent_places", self._add, settings)
+
+    def _add(self, places: DataFrame, batch: Batch) -> None:
+        new = places.withColumns({"calls": F.lit(1), "new_calls": F.lit(1)})
+        kept = self.state.read().select(*PLACE, F.col("call_estimate").alias("calls"))
+        counts = (
+            new.unionByName(kept, allowMissingColumns=True)
+            .groupBy(*PLACE)
+            .agg(F.sum("calls").alias("calls"), F.sum("new_calls").alias("new_calls"))
+        )
+        with cached(counts):
+            new_calls = counts.agg(F.sum("new_calls")).first()[0] or 0
+            total = self.state.notes.get("total_calls", 0) + new_calls
+            ranked = counts.select("calls").orderBy(F.desc("calls"))
+            first_left_out = ranked.offset(self._counters).first()
             estimate = F.col("calls") - (first_left_out.calls if first_left_out else 0)
             summary = counts.where(estimate > 0).select(*PLACE, estimate, F.lit(total).cast("long"))
             self.state.replace(summary.toDF(*_COUNTER.names), batch, {"total_calls": total})
 
     def read(self) -> DataFrame:
-        return self.state.read().where(F.col("call_estimate") * self._one_in >= F.col("total_calls"))
+        is_frequent = F.col("call_estimate") * self._one_in >= F.col("total_calls")
+        return self.state.read().where(is_frequent)

@@ -3,28 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
 from calltide.functions.text import has_call_number
 from calltide.operators.joins import join_on
+from calltide.operators.ordered import top_per_group
 from calltide.operators.payloads import parse_calls
-from calltide.schemas import CALL, CALL_FIELDS, ENVELOPE, MESSAGE_ID, struct_of
-from calltide.sources.stored import Batch, StoredTable
+from calltide.schemas import CALL, ENVELOPE, MESSAGE_ID, fields_of, struct_of
+from calltide.sources.commits import Batch
+from calltide.sources.stored import StoredTable
 from calltide.streaming.runner import StreamSettings, for_each_batch
 
-_VERSION = StructType([ENVELOPE[name] for name in ("msg_timestamp", *MESSAGE_ID)])
-_ROW = StructType([*CALL, *struct_of(origin=StringType(), version=_VERSION)])
+_VERSION = fields_of(ENVELOPE, "msg_timestamp", *MESSAGE_ID)
+_ROW = struct_of(*CALL, *_VERSION, origin=StringType())
 
 
-def _winners(rows: DataFrame) -> DataFrame:
-    """The latest message's row for each call number; it is an update if the history had the number."""
-    origin = F.when(F.bool_and(F.col("origin") == "inserted"), "inserted").otherwise("updated")
-    return (
-        rows.groupBy("crime_id")
-        .agg(F.max(F.struct("version", *CALL_FIELDS[1:])).alias("latest"), origin.alias("origin"))
-        .select("*", "latest.*")
-        .select(*_ROW.names)
-    )
+def _latest(rows: DataFrame) -> DataFrame:
+    """The row of each call number's latest message."""
+    newest_first = [F.desc(name) for name in _VERSION.names]
+    return top_per_group(rows, ["crime_id"], newest_first, 1, "rank").drop("rank")
 
 
 class CurrentCalls:
@@ -38,32 +35,37 @@ class CurrentCalls:
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame, settle_at: float = 0.5):
         self._settled = StoredTable(spark, f"{path}/settled", _ROW)
-        self._recent = StoredTable(spark, f"{path}/recent", _ROW)
+        self._recent = StoredTable(spark, f"{path}/recent", _ROW, reduce=_latest)
+        self._history = history
         self._settle_at = settle_at
-        if not self._settled.exists():
-            start = {"origin": F.lit("history"), "version": F.lit(None).cast(_VERSION)}
-            self._settled.replace(history.withColumns(start).select(*_ROW.names))
 
     def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return for_each_batch(messages, "current_calls", self.add, settings)
-
-    def add(self, messages: DataFrame, batch: Batch | None = None) -> None:
+        if not self._settled.exists():
+            stored = self._history.withColumn("origin", F.lit("history"))
+            self._settled.replace(stored.to(_ROW))
         calls = parse_calls(messages, keep=_VERSION.names).where(has_call_number())
-        rows = calls.withColumns({"origin": F.lit("inserted"), "version": F.struct(*_VERSION.names)})
-        self._recent.append(_winners(rows), batch)
-        self._recent.compact(_winners)
+        rows = calls.withColumn("origin", F.lit("inserted")).select(*_ROW.names)
+        return for_each_batch(rows, "current_calls", self._add, settings)
+
+    def _add(self, rows: DataFrame, batch: Batch) -> None:
+        self._recent.append(rows, batch)
         if self._recent.stored_bytes() > self._settle_at * self._settled.stored_bytes():
             self._settled.replace(self._merged())
-            self._recent.replace(self._recent.read().limit(0))
+            self._recent.replace(rows.limit(0))
 
     def _merged(self) -> DataFrame:
         # In this order a reader may see a row on both sides, but never on neither.
         recent = self._recent.read()
         settled = self._settled.read()
         named = recent.select("crime_id").distinct()
+        untouched = join_on(settled, named, ["crime_id"], "anti")
         replaced = join_on(settled, named, ["crime_id"], "semi")
-        return join_on(settled, named, ["crime_id"], "anti").union(_winners(replaced.union(recent)))
+        winners = _latest(recent.union(replaced.where(F.col("origin") != "history")))
+        from_history = replaced.where(F.col("origin") != "inserted").select("crime_id").distinct()
+        updates = from_history.withColumn("origin", F.lit("updated"))
+        changed = join_on(winners.drop("origin"), updates, ["crime_id"], "left")
+        return untouched.unionByName(changed.fillna({"origin": "inserted"}))
 
     def read(self) -> DataFrame:
         """The whole table, with an ``origin`` of ``history``, ``updated`` or ``inserted``."""
-        return self._merged().drop("version")
+        return self._merged().drop(*_VERSION.names)

@@ -6,17 +6,19 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from calltide.functions.text import has_call_number
-from calltide.functions.times import SECOND, slot_number
+from calltide.functions.times import BEFORE_ALL, MINUTE, slot_number
 from calltide.operators.joins import Lookup
 from calltide.operators.ordered import with_preceding
 from calltide.operators.payloads import parse_calls
+from calltide.operators.skew import has_busy_key
 from calltide.schemas import MESSAGE_ID, struct_of
+from calltide.sources.commits import Batch
 from calltide.sources.scratch import cached
-from calltide.sources.stored import Batch, StoredTable
+from calltide.sources.stored import StoredTable
 from calltide.streaming.runner import StreamSettings, for_each_batch
 
 _ARRIVAL = ["msg_timestamp", *MESSAGE_ID]
-_KNOWN = struct_of(crime_id=StringType(), change_no=LongType(), disposition=StringType())
+_STEP = struct_of(crime_id=StringType(), change_no=LongType(), disposition=StringType())
 _CHANGE = struct_of(
     crime_id=StringType(),
     change_no=LongType(),
@@ -27,30 +29,38 @@ _CHANGE = struct_of(
 )
 
 
-def _last_known(steps: DataFrame) -> DataFrame:
+def _last_steps(steps: DataFrame) -> DataFrame:
     last = F.max(F.struct("change_no", "disposition")).alias("last")
     return steps.groupBy("crime_id").agg(last).select("crime_id", "last.*")
 
 
-def _steps(calls: DataFrame, known: DataFrame) -> DataFrame:
-    """The calls that give their number a new disposition, counted on from the ``known`` one.
+def _new_steps(calls: DataFrame, known: DataFrame) -> DataFrame:
+    """The calls that give their number a new disposition, counted on from its ``known`` step.
 
-    A number's very first message is step 0. Known rows have no send time, so they sort first.
+    A number's very first message is step 0. A known step has no send time, so it sorts first.
     """
-    second = slot_number("msg_timestamp", SECOND)
+    minute = F.coalesce(slot_number("msg_timestamp", MINUTE), F.lit(BEFORE_ALL))
+    block = F.when(has_busy_key(calls, ["crime_id"]), minute)
     timeline = with_preceding(
         calls.unionByName(known, allowMissingColumns=True),
         ["crime_id"],
         _ARRIVAL,
-        second,
+        block,
         previous=(F.max, F.struct(*_ARRIVAL, "disposition")),
     )
     is_first = F.col("previous").isNull()
-    steps = timeline.where(is_first | ~F.col("disposition").eqNullSafe(F.col("previous.disposition")))
+    differs = ~F.col("disposition").eqNullSafe(F.col("previous.disposition"))
     weight = F.coalesce("change_no", F.when(is_first, 0).otherwise(1))
-    counted = with_preceding(steps, ["crime_id"], _ARRIVAL, second, earlier=(F.sum, weight))
-    numbered = counted.withColumn("change_no", F.coalesce("earlier", F.lit(0)) + weight)
-    return numbered.where(F.col("msg_timestamp").isNotNull())
+    counted = with_preceding(
+        timeline.where(is_first | differs), ["crime_id"], _ARRIVAL, block, earlier=(F.sum, weight)
+    )
+    return counted.where(F.col("msg_timestamp").isNotNull()).select(
+        "crime_id",
+        (F.coalesce("earlier", F.lit(0)) + weight).alias("change_no"),
+        "msg_timestamp",
+        F.col("previous.disposition").alias("old_disposition"),
+        "disposition",
+    )
 
 
 class DispositionChanges:
@@ -62,26 +72,22 @@ class DispositionChanges:
 
     def __init__(self, spark: SparkSession, path: str, codes: Lookup):
         self._changes = StoredTable(spark, f"{path}/changes", _CHANGE)
-        self._known = StoredTable(spark, f"{path}/known", _KNOWN)
+        self._known = StoredTable(spark, f"{path}/known", _STEP, reduce=_last_steps)
         self._codes = codes
 
     def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return for_each_batch(messages, "disposition_changes", self.add, settings)
-
-    def add(self, messages: DataFrame, batch: Batch) -> None:
-        """Take in one batch. What is known is written last, so a repeat sees the old state."""
         parsed = parse_calls(messages, ["crime_id", "disposition"], keep=_ARRIVAL)
-        with cached(parsed.where(has_call_number()).drop("payload_state")) as calls:
-            numbers = calls.select("crime_id").distinct()
-            known = _last_known(self._known.read().join(numbers, "crime_id", "semi"))
-            with cached(_steps(calls, known)) as steps:
-                changes = self._codes.label(steps.where(F.col("change_no") > 0)).select(
-                    "crime_id", "change_no", "msg_timestamp", "previous.disposition", "disposition", "description"
-                )
-                self._changes.append(changes.toDF(*_CHANGE.names), batch)
-                self._known.append(steps.select(*_KNOWN.names), batch)
-        self._changes.compact()
-        self._known.compact(_last_known)
+        calls = parsed.where(has_call_number())
+        return for_each_batch(calls, "disposition_changes", self._add, settings)
+
+    def _add(self, calls: DataFrame, batch: Batch) -> None:
+        """What is known is written last, so a repeat after a stop sees the old state."""
+        numbers = calls.select("crime_id").distinct()
+        known = _last_steps(self._known.read().join(numbers, "crime_id", "semi"))
+        with cached(calls), cached(_new_steps(calls, known)) as steps:
+            changes = self._codes.label(steps.where(F.col("change_no") > 0))
+            self._changes.append(changes.toDF(*_CHANGE.names), batch)
+            self._known.append(steps.select(*_STEP.names), batch)
 
     def read(self) -> DataFrame:
         return self._changes.read()

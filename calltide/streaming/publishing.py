@@ -1,14 +1,16 @@
 """Getting calls onto a topic: from record files, from a table or from another stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from calltide.functions.json_text import text_schema
 from calltide.operators.payloads import encode_rows, keyless_messages
-from calltide.sources.json_files import FileFolder, file_elements, split_files, unreadable_files
+from calltide.sources.commits import Batch
+from calltide.sources.folders import FileFolder
+from calltide.sources.json_files import file_elements, split_files, unreadable_files
 from calltide.sources.scratch import cached
-from calltide.sources.stored import Batch, StoredTable
+from calltide.sources.stored import StoredTable
 from calltide.sources.topics import Topic
 from calltide.streaming.runner import StreamSettings, for_each_batch
 
@@ -29,26 +31,25 @@ def publish_rows(
     return for_each_batch(messages, job, topic.publish, settings)
 
 
-def file_report(spark: SparkSession, path: str) -> StoredTable:
-    """The table in which a job lists the files that it could not read."""
-    return StoredTable(spark, path, text_schema(["file_name"]))
-
-
-def start_file_publisher(
-    folder: FileFolder, topic: Topic, report_path: str, settings: StreamSettings
-) -> StreamingQuery:
-    """Publish every element of each file that arrives in ``folder`` as a message of its own.
+class FilePublisher:
+    """Publishes every element of each file that arrives in ``folder`` as a message of its own.
 
     Elements are neither checked nor merged. The checkpoint remembers the files, so a restart
     publishes none of them again. Unreadable files are listed by name at ``report_path``.
     """
-    report = file_report(folder.spark, report_path)
-
-    def publish(files: DataFrame, batch: Batch) -> None:
-        with cached(split_files(files)) as split:
-            topic.publish(keyless_messages(file_elements(split), F.col("element")), batch)
-            empty = folder.files_without_bytes().select("file_name").subtract(report.read())
-            report.append(unreadable_files(split).union(empty), batch)
-        report.compact()
 
-    return for_each_batch(folder.read_stream(), "publish_files", publish, settings)
+    def __init__(self, folder: FileFolder, topic: Topic, report_path: str):
+        self._folder = folder
+        self._topic = topic
+        self.unreadable = StoredTable(folder.spark, report_path, text_schema(["file_name"]))
+
+    def start(self, settings: StreamSettings) -> StreamingQuery:
+        split = split_files(self._folder.read_stream())
+        return for_each_batch(split, "publish_files", self._publish, settings)
+
+    def _publish(self, split: DataFrame, batch: Batch) -> None:
+        without_bytes = self._folder.files_without_bytes().select("file_name")
+        unreported = without_bytes.join(self.unreadable.read(), "file_name", "anti")
+        with cached(split):
+            self._topic.publish(keyless_messages(file_elements(split), F.col("element")), batch)
+            self.unreadable.append(unreadable_files(split).union(unreported), batch)

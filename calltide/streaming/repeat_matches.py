@@ -5,23 +5,48 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType, StructType
+from pyspark.sql.types import DateType, LongType, StringType
 
 from calltide.analytics.repeat_reports import EVENT, HORIZON, comparable_calls, repeat_matches
 from calltide.functions.times import day_of, slot_number, slot_start
-from calltide.operators.joins import join_on
 from calltide.operators.payloads import parse_calls
-from calltide.schemas import CALL, CALL_TIME, ENVELOPE, MESSAGE_ID, struct_of
+from calltide.schemas import CALL, CALL_TIME, ENVELOPE, MESSAGE_ID, fields_of, struct_of
+from calltide.sources.commits import Batch
 from calltide.sources.scratch import cached
-from calltide.sources.stored import Batch, DailyTable, StoredTable
+from calltide.sources.stored import StoredTable
 from calltide.streaming.runner import StreamSettings, for_each_batch
 
-_MESSAGE = StructType([*(ENVELOPE[name] for name in MESSAGE_ID), CALL["crime_id"], CALL[CALL_TIME]])
-_SEEN = StructType(
-    [*_MESSAGE, *(CALL[name] for name in EVENT), *struct_of(slot=LongType(), slot_day=DateType())]
+_MESSAGE = struct_of(*fields_of(ENVELOPE, *MESSAGE_ID), *fields_of(CALL, "crime_id", CALL_TIME))
+_SEEN = struct_of(*_MESSAGE, *fields_of(CALL, *EVENT), slot=LongType(), slot_day=DateType())
+_FLAG = struct_of(
+    *_MESSAGE, match_count=LongType(), first_match=struct_of(at=LongType(), crime_id=StringType())
 )
-_FIRST_MATCH = struct_of(at=LongType(), crime_id=StringType())
-_FLAG = StructType([*_MESSAGE, *struct_of(match_count=LongType(), first_match=_FIRST_MATCH)])
+
+
+def _current_flags(flags: DataFrame) -> DataFrame:
+    """More calls can only raise a message's count and make its first match earlier."""
+    return flags.groupBy(*_MESSAGE.names).agg(
+        F.max("match_count").alias("match_count"), F.min("first_match").alias("first_match")
+    )
+
+
+def _worth_matching(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The calls in any two neighbouring slots where an event has a new call and some other call.
+
+    Most calls are alone, and this finds them by shuffling only numbers. Events whose hashes
+    collide let a few more calls through, which changes no result.
+    """
+    calls = new.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    cells = calls.withColumn("event", F.xxhash64(*EVENT))
+    slot, pair = F.col("slot"), F.col("pair")
+    crowded = (
+        cells.select("event", "is_new", F.explode(F.array(slot, slot + 1)).alias("pair"))
+        .groupBy("event", "pair")
+        .agg((F.bool_or("is_new") & (F.count("*") > 1)).alias("is_crowded"))
+        .where("is_crowded")
+        .select("event", F.explode(F.array(pair - 1, pair)).alias("slot"))
+    )
+    return cells.join(crowded, ["event", "slot"], "semi").select(*_MESSAGE.names, *EVENT)
 
 
 class RepeatMatches:
@@ -29,34 +54,34 @@ class RepeatMatches:
 
     A stream-stream join would pair all calls of a busy address and could never drop its state.
     Here the calls are stored by day, and each batch works out again only the slots of time that it
-    touches. More calls can only raise a message's count and make its first match earlier, which is
-    how a new result is merged with the stored one.
+    touches. Its results are appended, and supersede those of earlier batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, horizon: timedelta = HORIZON):
         self._seen = StoredTable(spark, f"{path}/seen", _SEEN, day="slot_day")
-        combine = {"match_count": F.max, "first_match": F.min}
-        self._flags = DailyTable(spark, f"{path}/flags", CALL_TIME, combine, _FLAG)
+        self._flags = StoredTable(spark, f"{path}/flags", _FLAG, reduce=_current_flags)
         self._horizon = horizon
 
     def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return for_each_batch(messages, "repeat_matches", self.add, settings)
+        calls = (
+            comparable_calls(parse_calls(messages, ["crime_id", CALL_TIME, *EVENT], MESSAGE_ID))
+            .withColumn("slot", slot_number(CALL_TIME, self._horizon))
+            .withColumn("slot_day", day_of(slot_start("slot", self._horizon)))
+        )
+        return for_each_batch(calls, "repeat_matches", self._add, settings)
 
-    def add(self, messages: DataFrame, batch: Batch) -> None:
-        slot_day = day_of(slot_start("slot", self._horizon))
-        parsed = parse_calls(messages, ["crime_id", CALL_TIME, *EVENT], keep=MESSAGE_ID)
-        slotted = comparable_calls(parsed).withColumn("slot", slot_number(CALL_TIME, self._horizon))
-        with cached(slotted.withColumn("slot_day", slot_day).select(*_SEEN.names)) as calls:
+    def _add(self, calls: DataFrame, batch: Batch) -> None:
+        """The calls are stored last, so a repeat after a stop doesn't meet itself."""
+        with cached(calls), cached(_worth_matching(calls, self._stored_near(calls))) as crowded:
+            self._flags.append(repeat_matches(crowded, self._horizon).select(*_FLAG.names), batch)
             self._seen.append(calls, batch)
-            near = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
-            touched = calls.select(*EVENT, near.alias("slot"))
-            days = [row[0] for row in touched.select(slot_day).distinct().collect()]
-            stored = self._seen.read().where(F.col("slot_day").isin(days))
-            with cached(join_on(stored, touched.distinct(), [*EVENT, "slot"], "semi")) as affected:
-                flags = repeat_matches(affected.drop("slot"), self._horizon)
-                self._flags.merge(flags.select(*_FLAG.names), batch)
-        self._seen.compact()
+
+    def _stored_near(self, calls: DataFrame) -> DataFrame:
+        near = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
+        slots = calls.select("slot").distinct().select(near.alias("slot"))
+        days = slots.agg(F.collect_set(day_of(slot_start("slot", self._horizon)).cast("string")))
+        return self._seen.read().where(F.col("slot_day").cast("string").isin(days.first()[0]))
 
     def read(self) -> DataFrame:
-        first_number = F.col("first_match.crime_id").alias("first_crime_id")
-        return self._flags.read().select(*_MESSAGE.names, "match_count", first_number)
+        flags = _current_flags(self._flags.read())
+        return flags.withColumn("first_crime_id", F.col("first_match.crime_id")).drop("first_match")

@@ -1,121 +1,149 @@
 """Streams that pass each message on to where it belongs, without aggregating."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, IntegerType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampNTZType
 
 from calltide.functions.times import (
-    DAY,
+    BEFORE_ALL,
     day_of,
     epoch_micros,
     floor_div,
     from_epoch_micros,
-    from_instant,
     micros,
-    slot_number,
 )
-from calltide.operators.joins import Lookup, join_on
-from calltide.operators.ordered import with_preceding
-from calltide.operators.payloads import BROKEN, EMPTY, OK, parse_calls, triage
+from calltide.operators.joins import Lookup
+from calltide.operators.json_values import BROKEN, EMPTY, OK
+from calltide.operators.payloads import judge_calls, parse_calls, parse_payloads, triage
 from calltide.operators.windows import ALLOWED_LATENESS, Windows
-from calltide.schemas import CALL, CALL_TIME, CRIME_TYPE, ENVELOPE, MESSAGE_ID, struct_of
-from calltide.sources.scratch import cached
-from calltide.sources.stored import Batch, StoredTable
+from calltide.schemas import CALL, CALL_TIME, CRIME_TYPE, ENVELOPE, MESSAGE_ID, fields_of, struct_of
+from calltide.sources.commits import Batch
+from calltide.sources.stored import StoredTable
 from calltide.sources.topics import Topic
 from calltide.streaming.publishing import publish_rows
-from calltide.streaming.runner import StreamSettings, for_each_batch, to_folder
+from calltide.streaming.runner import StreamSettings, for_each_batch, to_console, to_folder
 
-ACCEPTED = "accepted"
 REQUIRED_FIELDS = ("crime_id", CRIME_TYPE, CALL_TIME)
 
-_SOURCE = [ENVELOPE[name] for name in MESSAGE_ID]
-LISTING = StructType(
-    [*_SOURCE, *struct_of(key_text=StringType(), value_text=StringType(), payload_status=StringType())]
+_SOURCE = fields_of(ENVELOPE, *MESSAGE_ID)
+_LISTED = struct_of(
+    *_SOURCE, key_text=StringType(), value_text=StringType(), payload_status=StringType()
 )
-ARCHIVE = StructType([*ENVELOPE, *struct_of(archived_at=TimestampNTZType())])
-LABELLED_CALL = StructType([*_SOURCE, *CALL, *struct_of(description=StringType())])
-_ACCEPTED_CALL = StructType([*_SOURCE, *CALL, *struct_of(call_day=DateType())])
-_QUARANTINED = StructType([*ENVELOPE, *struct_of(verdict=StringType(), crime_id=StringType())])
-_LATE_MESSAGE = StructType(
-    [
-        *_SOURCE,
-        CALL["crime_id"],
-        CALL[CALL_TIME],
-        *struct_of(closed_through=TimestampNTZType(), windows_missed=IntegerType()),
-        ENVELOPE["msg_value"],
-    ]
+_ARCHIVED = struct_of(*ENVELOPE, batch_no=LongType())
+_LABELLED = struct_of(*_SOURCE, *CALL, description=StringType())
+_JUDGED = struct_of(
+    *ENVELOPE, *CALL, verdict=StringType(), output=StringType(), call_day=DateType()
 )
+_LATE = struct_of(
+    *_SOURCE,
+    *fields_of(CALL, "crime_id", CALL_TIME),
+    closed_through=TimestampNTZType(),
+    windows_missed=IntegerType(),
+    msg_value=ENVELOPE["msg_value"].dataType,
+)
+
+
+@dataclass(frozen=True)
+class MessageListing:
+    """Every message's key and value as text, in a folder divided by the status of its payload."""
+
+    spark: SparkSession
+    path: str
+
+    def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        return to_folder(triage(messages), "triage", self.path, settings, by=["payload_status"])
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(_LISTED).parquet(self.path)
+
+
+def show_messages(messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
+    """Print the listing of a small feed instead of storing it."""
+    return to_console(triage(messages), "triage_shown", "append", settings)
+
+
+class TopicArchive:
+    """The envelopes of a topic, unchanged, each with the number of the batch that took it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = StoredTable(spark, path, _ARCHIVED)
 
+    def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        return for_each_batch(messages, "archive", self._add, settings)
 
-def start_triage(messages: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
-    """List every message as text, in a folder divided by the status of its payload."""
-    return to_folder(triage(messages), "triage", path, settings, by=["payload_status"])
+    def _add(self, messages: DataFrame, batch: Batch) -> None:
+        self._table.append(messages.withColumn("batch_no", F.lit(batch.number).cast("long")), batch)
 
+    def read(self) -> DataFrame:
+        return self._table.read()
 
-def start_archive(messages: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
-    """Append the envelopes unchanged to a folder, each with the time of the batch that took it."""
-    stamped = messages.withColumn("archived_at", from_instant(F.current_timestamp()))
-    return to_folder(stamped, "archive", path, settings)
 
+@dataclass(frozen=True)
+class LabelledCalls:
+    """Passes each call on to ``topic`` with its source offset and its disposition's description."""
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archived envelopes, with their batches numbered from 0 in ``batch_no``."""
-    archive = spark.read.schema(ARCHIVE).parquet(path)
-    batches = with_preceding(
-        archive.select("archived_at").distinct(),
-        keys=[],
-        order=["archived_at"],
-        block=slot_number("archived_at", DAY),
-        batch_no=(F.sum, F.lit(1)),
-    )
-    return join_on(archive, batches.fillna({"batch_no": 0}), ["archived_at"])
+    topic: Topic
+    codes: Lookup
 
+    def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        judged = judge_calls(messages, keep=MESSAGE_ID)
+        calls = self.codes.label(judged.where(~F.col("payload_state").isin(EMPTY, BROKEN)))
+        return publish_rows(calls.select(*_LABELLED.names), self.topic, settings, "label_calls")
 
-def start_labelling(
-    messages: DataFrame, codes: Lookup, topic: Topic, settings: StreamSettings
-) -> StreamingQuery:
-    """Pass each call on to ``topic`` with its source offset and its disposition's description."""
-    calls = parse_calls(messages, keep=MESSAGE_ID).where(~F.col("payload_state").isin(EMPTY, BROKEN))
-    return publish_rows(codes.label(calls).select(*LABELLED_CALL.names), topic, settings, "label_calls")
+    def read(self, *fields: str) -> DataFrame:
+        """Some or all fields of the calls that have been passed on."""
+        schema = fields_of(_LABELLED, *fields) if fields else _LABELLED
+        return parse_payloads(self.topic.read(), schema).drop("payload_state")
 
 
+@dataclass(frozen=True)
 class ValidatedCalls:
     """A typed call table divided by day, and a quarantine for messages that can't be trusted.
 
     A message's verdict is the first that applies of ``empty``, ``broken``, ``bad_value``,
-    ``missing_field`` and ``accepted``. The quarantine keeps the whole envelope for a resend.
+    ``missing_field`` and ``accepted``. The two outputs are the folders ``output=calls`` and
+    ``output=quarantine`` of one sink, so a batch appears in both at once or in neither.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.calls = StoredTable(spark, f"{path}/calls", _ACCEPTED_CALL, day="call_day")
-        self.quarantine = StoredTable(spark, f"{path}/quarantine", _QUARANTINED)
+    spark: SparkSession
+    path: str
 
     def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return for_each_batch(messages, "validate_calls", self.add, settings)
-
-    def add(self, messages: DataFrame, batch: Batch) -> None:
-        state = F.col("payload_state")
-        lacks_field = F.greatest(*(F.isnull(name) for name in REQUIRED_FIELDS))
-        verdict = F.when(state != OK, state).when(lacks_field, "missing_field").otherwise(ACCEPTED)
-        parsed = parse_calls(messages, keep=ENVELOPE.names)
-        with cached(parsed.withColumns({"verdict": verdict, "call_day": day_of(CALL_TIME)})) as rows:
-            accepted = F.col("verdict") == ACCEPTED
-            self.calls.append(rows.where(accepted).select(*_ACCEPTED_CALL.names), batch)
-            self.quarantine.append(rows.where(~accepted).select(*_QUARANTINED.names), batch)
-        self.calls.compact()
-        self.quarantine.compact()
+        state, accepted = F.col("payload_state"), F.col("verdict") == "accepted"
+        lacks_field = F.greatest(*map(F.isnull, REQUIRED_FIELDS))
+        verdict = F.when(state != OK, state).when(lacks_field, "missing_field")
+        routing = {
+            "output": F.when(accepted, "calls").otherwise("quarantine"),
+            "call_day": F.when(accepted, day_of(CALL_TIME)),
+            "msg_value": F.when(~accepted, F.col("msg_value")),
+        }
+        rows = (
+            judge_calls(messages, keep=ENVELOPE.names)
+            .withColumn("verdict", verdict.otherwise("accepted"))
+            .withColumns(routing)
+            .select(*_JUDGED.names)
+        )
+        return to_folder(rows, "validate_calls", self.path, settings, by=["output", "call_day"])
+
+    def _output(self, name: str) -> DataFrame:
+        return self.spark.read.schema(_JUDGED).parquet(self.path).where(F.col("output") == name)
+
+    def calls(self) -> DataFrame:
+        """The accepted calls. A filter on ``call_day`` skips whole folders."""
+        return self._output("calls").select(*MESSAGE_ID, "verdict", *CALL.names, "call_day")
+
+    def quarantine(self) -> DataFrame:
+        """The other messages, with their whole envelopes for a resend."""
+        return self._output("quarantine").select(*ENVELOPE.names, "verdict", "crime_id")
 
     def read(self) -> DataFrame:
         """Every message's verdict, from both outputs."""
-        return (
-            self.calls.read()
-            .withColumn("verdict", F.lit(ACCEPTED))
-            .unionByName(self.quarantine.read(), allowMissingColumns=True)
-            .select(*MESSAGE_ID, "verdict", "crime_id", "call_day")
-        )
+        both = self.calls().unionByName(self.quarantine(), allowMissingColumns=True)
+        return both.select(*MESSAGE_ID, "verdict", "crime_id", "call_day")
 
 
 class LateMessages:
@@ -133,31 +161,38 @@ class LateMessages:
         lateness: timedelta = ALLOWED_LATENESS,
         windows: Windows = Windows(),
     ):
-        self._table = StoredTable(spark, path, _LATE_MESSAGE)
+        self._table = StoredTable(spark, path, _LATE)
         self._lateness = micros(lateness)
         self._length, self._slide = micros(windows.length), micros(windows.slide)
 
     def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return for_each_batch(messages, "late_messages", self.add, settings)
-
-    def add(self, messages: DataFrame, batch: Batch) -> None:
+        calls = parse_calls(messages, ["crime_id", CALL_TIME], keep=[*MESSAGE_ID, "msg_value"])
+        timed = calls.withColumn("at", epoch_micros(CALL_TIME))
+        # Windows are numbered by the slide in which they start.
+        own_windows = {
+            "first_window": floor_div(F.col("at") - self._length, self._slide) + 1,
+            "last_window": floor_div(F.col("at"), self._slide),
+        }
+        return for_each_batch(timed.withColumns(own_windows), "late_messages", self._add, settings)
+
+    def _add(self, calls: DataFrame, batch: Batch) -> None:
         notes = self._table.notes
-        latest = notes.get("latest_call")
-        closed = F.lit(notes.get("closed_through")).cast("long")
-        time = epoch_micros(CALL_TIME)
-        # The windows that hold a call start after its time less their length, and not after it.
-        last_closed = floor_div(F.least(time, closed - self._length), self._slide)
-        missed = (last_closed - floor_div(time - self._length, self._slide)).cast("int")
-        parsed = parse_calls(messages, ["crime_id", CALL_TIME], keep=[*MESSAGE_ID, "msg_value"])
-        with cached(parsed) as calls:
-            late = calls.withColumns({"closed_through": from_epoch_micros(closed), "windows_missed": missed})
-            late = late.where((time < closed) & (F.col("windows_missed") > 0))
-            progress = {
-                "latest_call": calls.agg(F.greatest(F.max(time), F.lit(latest))).first()[0],
-                "closed_through": None if latest is None else latest - self._lateness,
-            }
-            self._table.append(late.select(*_LATE_MESSAGE.names), batch, progress)
-        self._table.compact()
+        latest_call = notes.get("latest_call", BEFORE_ALL)
+        closed_through = notes.get("closed_through", BEFORE_ALL)
+        last_closed = (closed_through - self._length) // self._slide
+        missed = F.least("last_window", F.lit(last_closed)) - F.col("first_window") + 1
+        progress = Observation()
+        late = (
+            calls.observe(
+                progress,
+                F.greatest(F.max("at"), F.lit(latest_call)).alias("latest_call"),
+                F.lit(latest_call - self._lateness).alias("closed_through"),
+            )
+            .where(F.col("first_window") <= last_closed)
+            .withColumn("closed_through", from_epoch_micros(F.lit(closed_through)))
+            .withColumn("windows_missed", missed.cast("int"))
+        )
+        self._table.append(late.select(*_LATE.names), batch, notes=progress)
 
     def read(self) -> DataFrame:
         return self._table.read()

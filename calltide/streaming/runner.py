@@ -1,23 +1,26 @@
 """Starting, watching and stopping streams, and the three kinds of sink that the jobs use."""
 
+import time
 import zlib
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from calltide.functions.times import interval_text
 from calltide.session import temporary_settings, unless_set
+from calltide.sources.commits import Batch
 from calltide.sources.paths import SharedPath
 from calltide.sources.scratch import no_rows
-from calltide.sources.stored import Batch
 
 TRIGGER_INTERVAL = timedelta(seconds=20)
 
-_POLL_SECONDS = 0.2
+_POLL_SECONDS = 0.05
 _ALL_ROWS = 2**31 - 2
 
 # State that outgrows the heap goes to disk, and each batch uploads only what it changed.
@@ -28,6 +31,10 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark counts 4 MB for opening a file. That gives a task 32 small files at most, and leaves a
+# batch of a few megabytes, which is seconds of parsing, to one task.
+_FILE_OPEN_COST = 128 * 2**10
+
 # Hadoop's local file system keeps checksums itself, and the default checkpoint manager starts
 # several processes for each rename on it.
 _LOCAL_CHECKPOINTS = {
@@ -57,12 +64,28 @@ class StreamSettings:
         """A name that is the same on every restart and differs between deployments of a job."""
         return f"{job}_{zlib.crc32(self.checkpoints.encode()):08x}"
 
+    def job_of(self, query_name: str | None) -> str | None:
+        """The job behind a query's name, if it was started with these settings."""
+        job = (query_name or "").rpartition("_")[0]
+        return job if query_name == self.query_name(job) else None
+
+
+class StreamJob(Protocol):
+    """A streaming job with a stored result."""
+
+    def start(self, stream: DataFrame, settings: StreamSettings, /) -> StreamingQuery:
+        """Start following ``stream``."""
+
+    def read(self) -> DataFrame:
+        """The result so far."""
+
 
 def _sql_settings(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
     cores = str(spark.sparkContext.defaultParallelism)
     defaults = {
         **_STATE_STORE,
         **(_LOCAL_CHECKPOINTS if SharedPath(spark, settings.checkpoints).is_local else {}),
+        "spark.sql.files.openCostInBytes": str(_FILE_OPEN_COST),
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
@@ -94,7 +117,7 @@ def to_folder(
 
 
 def to_console(stream: DataFrame, job: str, mode: str, settings: StreamSettings) -> StreamingQuery:
-    """Print every row of each batch in full. For watching a small feed: one process prints it all."""
+    """Print every row of each batch in full. One process prints it all, so keep the feed small."""
     writer = stream.writeStream.format("console").options(truncate=False, numRows=_ALL_ROWS)
     return _start(stream.sparkSession, writer.outputMode(mode), job, settings)
 
@@ -114,6 +137,7 @@ def for_each_batch(
     """
     spark = stream.sparkSession
     stream_id: Future[str] = Future()
+    in_own_session = no_rows(spark, stream.schema)
 
     def on_batch(rows: DataFrame, number: int) -> None:
         batch = Batch(stream_id.result(), number)
@@ -121,7 +145,7 @@ def for_each_batch(
             rows.write.save(format="noop", mode="append")
         else:
             # The union moves the rows to the caller's session, where adaptive execution is on.
-            handle(no_rows(spark, rows.schema).union(rows), batch)
+            handle(in_own_session.union(rows), batch)
 
     query = _start(spark, stream.writeStream.outputMode(mode).foreachBatch(on_batch), job, settings)
     stream_id.set_result(query.id)
@@ -131,14 +155,29 @@ def for_each_batch(
 def await_streams(*queries: StreamingQuery) -> None:
     """Wait until all streams have ended. A failure or an interrupt stops them all and is raised."""
     try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        while True:
+            all_ended = not any(query.isActive for query in queries)
+            for query in queries:
+                if error := query.exception():
+                    raise error
+            if all_ended:
+                return
+            time.sleep(_POLL_SECONDS)
     finally:
         for query in queries:
             query.stop()
 
 
+def run_together(*starts: Callable[[], StreamingQuery]) -> None:
+    """Start all streams before waiting on any. If one fails, even to start, the others stop."""
+    with ExitStack() as started:
+        queries = []
+        for start in starts:
+            queries.append(start())
+            started.callback(queries[-1].stop)
+        await_streams(*queries)
+
+
 def drain_streams(*queries: StreamingQuery) -> None:
     """Let streams with a trigger interval work off their backlog at that pace, then stop them."""
     try:

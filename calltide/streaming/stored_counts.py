@@ -1,33 +1,24 @@
 """Window counts kept in stored tables, of which each batch rewrites only the days it touches."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BinaryType, DateType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType
 
-from calltide.analytics.counts import crime_type_counts, timed_calls
+from calltide.analytics.counts import COUNTED, crime_type_counts, timed_calls
 from calltide.functions.text import has_call_number
 from calltide.functions.times import HOUR, day_of
 from calltide.operators.joins import Lookup
 from calltide.operators.payloads import parse_calls
 from calltide.operators.windows import Windows, count_windows
-from calltide.schemas import CALL, CALL_TIME, CRIME_TYPE, MESSAGE_ID, struct_of
-from calltide.sources.json_files import file_records, split_files
-from calltide.sources.scratch import cached, materialize
-from calltide.sources.stored import Batch, DailyTable, StoredTable
-from calltide.streaming.counts import TYPE_WINDOW, WINDOW_COUNT
+from calltide.schemas import CALL_TIME, CRIME_TYPE, MESSAGE_ID, WINDOW_COUNT, struct_of
+from calltide.sources.commits import Batch
+from calltide.sources.scratch import materialize
+from calltide.sources.stored import DailyTable
 from calltide.streaming.runner import StreamSettings, for_each_batch
 
-_COUNTED = [CRIME_TYPE, CALL_TIME]
-_UPSERTED = StructType([*WINDOW_COUNT, *struct_of(write_count=LongType(), last_batch_day=DateType())])
-_ALERT = StructType([*WINDOW_COUNT, *struct_of(expected_count=DoubleType())])
-_TAKEN_FILE = struct_of(file_name=StringType(), digest=BinaryType(), outcome=StringType())
-
-
-def _merge_updates(updates: DataFrame, job: str, table: DailyTable, settings: StreamSettings) -> StreamingQuery:
-    return for_each_batch(updates, job, table.merge, settings, "update", table.holds)
+_UPSERTED = struct_of(*WINDOW_COUNT, write_count=LongType(), last_batch_day=DateType())
+_ALERT = struct_of(*WINDOW_COUNT, expected_count=DoubleType())
 
 
 class UpsertedCounts:
@@ -36,18 +27,20 @@ class UpsertedCounts:
     A row also says how many batches changed it, and on which day its last message arrived.
     """
 
+    job = "upserted_counts"
+
     def __init__(self, spark: SparkSession, path: str, windows: Windows = Windows()):
         # Totals only rise, so the greater one is the newer one.
         combine = {"call_count": F.max, "write_count": F.sum, "last_batch_day": F.max}
-        self._table = DailyTable(spark, path, "window_start", combine, _UPSERTED)
+        self._table = DailyTable(spark, path, _UPSERTED, "window_start", combine)
         self._windows = windows
 
     def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        calls = parse_calls(messages, _COUNTED, keep=["msg_timestamp"])
+        calls = parse_calls(messages, COUNTED, keep=["msg_timestamp"])
         last_day = day_of(F.max("msg_timestamp")).alias("last_batch_day")
         totals = count_windows(calls, [CRIME_TYPE], self._windows, last_day)
-        writes = totals.withColumn("write_count", F.lit(1).cast("long")).select(*_UPSERTED.names)
-        return _merge_updates(writes, "upserted_counts", self._table, settings)
+        writes, table = totals.withColumn("write_count", F.lit(1).cast("long")), self._table
+        return for_each_batch(writes, self.job, table.merge, settings, "update", table.holds)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -60,8 +53,10 @@ class DistinctCounts:
     is a call of its own. The state store holds one row for each call ever seen.
     """
 
+    job = "distinct_counts"
+
     def __init__(self, spark: SparkSession, path: str, windows: Windows = Windows()):
-        self._table = DailyTable(spark, path, "window_start", {"call_count": F.sum}, WINDOW_COUNT)
+        self._table = DailyTable(spark, path, WINDOW_COUNT, "window_start", {"call_count": F.sum})
         self._windows = windows
 
     def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
@@ -69,18 +64,18 @@ class DistinctCounts:
         # dropDuplicates would send every copy of a call to one task. An aggregate merges them
         # before the shuffle, and a call is new if its first batch is also its last.
         new_calls = (
-            parse_calls(messages, ["crime_id", *_COUNTED], keep=MESSAGE_ID)
+            parse_calls(messages, ["crime_id", *COUNTED], keep=MESSAGE_ID)
             .where(F.col(CALL_TIME).isNotNull())
             .withColumn("batch_time", F.current_timestamp())
-            .groupBy("crime_id", *_COUNTED, *unnumbered)
+            .groupBy("crime_id", *COUNTED, *unnumbered)
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
             .where("is_new")
+            .select(*COUNTED)
         )
+        return for_each_batch(new_calls, self.job, self._add, settings, "update", self._table.holds)
 
-        def add(calls: DataFrame, batch: Batch) -> None:
-            self._table.merge(crime_type_counts(calls, self._windows), batch)
-
-        return for_each_batch(new_calls, "distinct_counts", add, settings, "update", self._table.holds)
+    def _add(self, calls: DataFrame, batch: Batch) -> None:
+        self._table.merge(crime_type_counts(calls, self._windows), batch)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -93,6 +88,8 @@ class SurgeAlerts:
     reported by the batch in which it reaches both ``min_calls`` and ``factor`` times that mean.
     """
 
+    job = "surge_alerts"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -103,7 +100,7 @@ class SurgeAlerts:
         windows: Windows = Windows(),
     ):
         combine = {"call_count": F.max, "expected_count": F.max}
-        self._table = DailyTable(spark, path, "window_start", combine, _ALERT)
+        self._table = DailyTable(spark, path, _ALERT, "window_start", combine)
         self._history = timed_calls(history)
         self._min_calls, self._factor, self._windows = min_calls, factor, windows
 
@@ -114,102 +111,17 @@ class SurgeAlerts:
         past_days = max(self._history.select("call_day").distinct().count(), 1)
         past_windows = past_days * (HOUR / self._windows.length)
 
-        counts = crime_type_counts(parse_calls(messages, _COUNTED), self._windows)
         calls, past_calls = F.col("call_count"), F.coalesce("past_calls", F.lit(0))
-        busy = counts.where(calls >= self._min_calls).withColumn("hour_of_day", F.hour("window_start"))
         alerts = (
-            expectation.label(busy)
+            crime_type_counts(parse_calls(messages, COUNTED), self._windows)
+            .where(calls >= self._min_calls)
+            .withColumn("hour_of_day", F.hour("window_start"))
+            .transform(expectation.label)
             .where(calls * past_windows >= past_calls * self._factor)
-            .withColumn("expected_count", past_calls / past_windows)
+            .select(*WINDOW_COUNT.names, (past_calls / past_windows).alias("expected_count"))
         )
-        return _merge_updates(alerts.select(*_ALERT.names), "surge_alerts", self._table, settings)
+        table = self._table
+        return for_each_batch(alerts, self.job, table.merge, settings, "update", table.holds)
 
     def read(self) -> DataFrame:
         return self._table.read()
-
-
-def _counts_from(source: str, calls: DataFrame, windows: Windows) -> DataFrame:
-    """Window counts in ``history_count`` or ``live_count``, with 0 in the other."""
-    figures = {"history_count": F.lit(0).cast("long"), "live_count": F.lit(0).cast("long")}
-    figures[source] = F.col("call_count")
-    return crime_type_counts(calls, windows).withColumns(figures).drop("call_count")
-
-
-def _continued_table(spark: SparkSession, path: str) -> DailyTable:
-    return DailyTable(spark, path, "window_start", {"history_count": F.sum, "live_count": F.sum})
-
-
-class BackfilledCounts:
-    """Counts that start from the history and continue from the topic, although the two overlap.
-
-    The history's last day may be incomplete, so its midnight is the cutover: earlier calls come
-    from the history, and the others from the topic. The history is counted on first use only.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, history: DataFrame, windows: Windows = Windows()):
-        self._table = _continued_table(spark, path)
-        self._windows = windows
-        if not self._table.exists():
-            cutover = history.agg(day_of(F.max(CALL_TIME))).first()[0] or date.min
-            before = history.where(day_of(CALL_TIME) < F.lit(str(cutover)).cast("date"))
-            self._table.create(_counts_from("history_count", before, windows), {"cutover": str(cutover)})
-
-    def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return for_each_batch(messages, "backfilled_counts", self.add, settings)
-
-    def add(self, messages: DataFrame, batch: Batch) -> None:
-        cutover = F.lit(self._table.notes["cutover"]).cast("date")
-        calls = parse_calls(messages, _COUNTED).where(day_of(CALL_TIME) >= cutover)
-        self._table.merge(_counts_from("live_count", calls, self._windows), batch)
-
-    def read(self) -> DataFrame:
-        return self._table.read().withColumn("call_count", F.col("history_count") + F.col("live_count"))
-
-
-class FileFedCounts:
-    """Counts that start from the history and grow by deliveries of record files.
-
-    ``ledger`` records every delivered file with the SHA-256 digest of its text and an outcome of
-    ``counted``, ``copy`` or ``unreadable``. A text counts once, under whatever names it arrives.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, history: DataFrame, windows: Windows = Windows()):
-        self._table = _continued_table(spark, f"{path}/counts")
-        self._windows = windows
-        self.ledger = StoredTable(spark, f"{path}/files", _TAKEN_FILE)
-        self._table.create(_counts_from("history_count", history, windows))
-
-    def start(self, files: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        return for_each_batch(files, "file_fed_counts", self.add, settings)
-
-    def add(self, files: DataFrame, batch: Batch) -> None:
-        """Take in one delivery. The ledger is written last, so a repeat after a stop sees the old one."""
-        digested = files.select("file_name", "file_text", F.unhex(F.sha2("file_text", 256)).alias("digest"))
-        with cached(split_files(digested)) as split:
-            entries = materialize(self._entries(split))
-            counted = entries.where(F.col("outcome") == "counted")
-            taken = split.join(counted, ["file_name", "digest"], "semi")
-            calls = file_records(taken, StructType([CALL[name] for name in _COUNTED]))
-            self._table.merge(_counts_from("live_count", calls, self._windows), batch)
-        self.ledger.append(entries, batch)
-        self.ledger.compact()
-
-    def _entries(self, split: DataFrame) -> DataFrame:
-        delivered = split.where(F.coalesce("position", F.lit(0)) == 0).select("file_name", "digest", "readable")
-        known = self.ledger.read().where(F.col("outcome") == "counted")
-        firsts = delivered.groupBy("digest").agg(F.min("file_name").alias("first_name"))
-        outcome = (
-            F.when(~F.col("readable"), "unreadable")
-            .when(F.col("file_name") == F.col("first_name"), "counted")
-            .otherwise("copy")
-        )
-        judged = delivered.join(firsts.join(known, "digest", "anti"), "digest", "left")
-        return judged.select("file_name", "digest", outcome.alias("outcome"))
-
-    def read(self) -> DataFrame:
-        """Every window's count before the first file and now."""
-        return self._table.read().select(
-            *TYPE_WINDOW.names,
-            F.col("history_count").alias("count_before"),
-            (F.col("history_count") + F.col("live_count")).alias("count_after"),
-        )
