@@ -17,6 +17,7 @@ from calltide.functions.times import (
     micros,
 )
 from calltide.operators.joins import join_on
+from calltide.operators.neighbours import rows_with_company
 from calltide.operators.ordered import commonest, exact_quantile, top_per_group, with_preceding
 from calltide.operators.skew import has_busy_key
 from calltide.schemas import CALL_TIME, CRIME_TYPE, PLACE
@@ -103,9 +104,10 @@ def follow_ups(calls: DataFrame, horizon: timedelta = HOUR) -> DataFrame:
     width = micros(horizon)
     cell = [*PLACE, "slot"]
     typed = placed_calls(calls).where(F.col(CRIME_TYPE).isNotNull())
-    events = typed.select(
+    slotted = typed.select(
         *PLACE, F.col(CRIME_TYPE).alias("first_type"), epoch_micros(CALL_TIME).alias("at")
     ).withColumn("slot", floor_div(F.col("at"), width))
+    events = materialize(rows_with_company(slotted, PLACE))
     summaries = materialize(
         events.groupBy(*cell, "first_type").agg(
             F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("calls")
@@ -122,7 +124,7 @@ def follow_ups(calls: DataFrame, horizon: timedelta = HOUR) -> DataFrame:
         .groupBy("first_type", "next_type")
         .agg(F.sum("calls").alias("followed_count"))
     )
-    totals = summaries.groupBy("first_type").agg(F.sum("calls").alias("first_type_count"))
+    totals = slotted.groupBy("first_type").agg(F.count("*").alias("first_type_count"))
     share = F.col("followed_count") / F.col("first_type_count")
     return join_on(followed, totals, ["first_type"]).withColumn("followed_share", share)
 

@@ -13,17 +13,20 @@ from calltide.operators.skew import aggregate_by_key
 from calltide.schemas import CALL, CALL_FIELDS, CALL_TIME, CRIME_TYPE
 
 
-def repaired_times(calls: DataFrame) -> DataFrame:
-    """Each call's event time: as given, else rebuilt from its date and a well-formed ``HH:MM``."""
+def best_call_time() -> Column:
+    """A call's time as given, else rebuilt from its date and a well-formed ``HH:MM``."""
     midnight = F.unix_date("call_date").cast("long") * (DAY // MINUTE)
-    minute = midnight + minute_of_day(F.col("call_time"))
-    event_time = F.coalesce(CALL_TIME, slot_start(minute, MINUTE))
+    return F.coalesce(CALL_TIME, slot_start(midnight + minute_of_day(F.col("call_time")), MINUTE))
+
+
+def repaired_times(calls: DataFrame) -> DataFrame:
+    """Each call's event time, and whether it was ``given``, is ``rebuilt`` or there is ``none``."""
     source = (
         F.when(F.col(CALL_TIME).isNotNull(), "given")
         .when(F.col("event_time").isNotNull(), "rebuilt")
         .otherwise("none")
     )
-    return calls.withColumn("event_time", event_time).select(
+    return calls.withColumn("event_time", best_call_time()).select(
         "crime_id", CRIME_TYPE, "event_time", source.alias("time_source")
     )
 

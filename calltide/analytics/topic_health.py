@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltide.functions.text import has_call_number
 from calltide.functions.times import (
+    HOUR,
     MINUTE,
     SECOND,
     day_of,
@@ -166,6 +167,58 @@ def backlog_by_limit(
     )
 
 
+def partition_load(
+    messages: DataFrame, trigger_interval: timedelta = TRIGGER_INTERVAL
+) -> DataFrame:
+    """Each partition's arrivals by hour: their bytes, their share and the most in one trigger.
+
+    One task reads a partition, so the busiest one sets the pace. ``trigger_interval`` should divide
+    an hour; its slots are counted in the hour in which they begin.
+    """
+    slot = slot_number("msg_timestamp", trigger_interval).alias("slot")
+    size = F.coalesce(F.octet_length("msg_value"), F.lit(0))
+    hour = slot_start(slot_number(slot_start("slot", trigger_interval), HOUR), HOUR)
+    all_partitions = F.sum("message_count").over(Window.partitionBy("hour_start"))
+    return (
+        messages.groupBy("msg_partition", slot)
+        .agg(F.count("*").alias("arrivals"), F.sum(size).alias("size"))
+        .groupBy("msg_partition", hour.alias("hour_start"))
+        .agg(
+            F.sum("arrivals").alias("message_count"),
+            F.sum("size").alias("payload_bytes"),
+            F.max("arrivals").alias("peak_per_trigger"),
+        )
+        .withColumn("hour_share", F.col("message_count") / all_partitions)
+    )
+
+
+def restart_offsets(messages: DataFrame) -> DataFrame:
+    """Where to start reading each partition in order to recount all calls from some hour on.
+
+    A broker finds offsets by send time, which passes over calls that were sent early. This goes by
+    the calls' own times. For an hour that a partition lacks, take its next one.
+    """
+    hour = slot_start(slot_number(CALL_TIME, HOUR), HOUR).alias("hour_start")
+    hours = (
+        parse_calls(messages, [CALL_TIME], keep=MESSAGE_ID)
+        .where(F.col(CALL_TIME).isNotNull())
+        .groupBy("msg_partition", hour)
+        .agg(
+            F.min("msg_offset").alias("first"),
+            F.max("msg_offset").alias("last"),
+            F.count("*").alias("calls"),
+        )
+    )
+    from_here_on = Window.partitionBy("msg_partition").orderBy(F.desc("hour_start"))
+    return hours.select(
+        "msg_partition",
+        "hour_start",
+        F.min("first").over(from_here_on).alias("start_offset"),
+        F.max("last").over(from_here_on).alias("end_offset"),
+        F.sum("calls").over(from_here_on).alias("call_count"),
+    )
+
+
 def arrival_delays(messages: DataFrame) -> DataFrame:
     """Estimated quantiles of the seconds from call to arrival, for each agency and day."""
     calls = parse_calls(messages, ["agency_id", CALL_TIME], keep=["msg_timestamp"])

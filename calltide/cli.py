@@ -57,8 +57,7 @@ def _trigger(command: ArgumentParser) -> None:
     _add_duration(command, "--trigger", TRIGGER_INTERVAL, "time between batches, such as 20s")
 
 
-def _stream(command: ArgumentParser) -> None:
-    _topic(command)
+def _running(command: ArgumentParser) -> None:
     _trigger(command)
     command.add_argument("--drain", action="store_true", help="work off what is there, and end")
     command.add_argument("--checkpoints", required=True, help="folder in which to save progress")
@@ -66,6 +65,15 @@ def _stream(command: ArgumentParser) -> None:
     command.add_argument("--progress-log", help="folder for a JSON record of each batch")
 
 
+def _stream(command: ArgumentParser) -> None:
+    _topic(command)
+    _running(command)
+
+
+def _files(command: ArgumentParser) -> None:
+    command.add_argument("files", help="folder of JSON array files")
+
+
 def _windows(command: ArgumentParser) -> None:
     _add_duration(command, "--window", Windows.length, "length of a window")
     _add_duration(command, "--slide", Windows.slide, "time between the starts of two windows")
@@ -79,6 +87,16 @@ def _codes(command: ArgumentParser) -> None:
     command.add_argument("--codes", help="JSON array file of disposition codes")
 
 
+def _history(command: ArgumentParser) -> None:
+    command.add_argument("--history", help="Parquet table of earlier calls")
+
+
+def _job(command: ArgumentParser) -> None:
+    command.add_argument("job", choices=commands.JOBS, metavar="JOB", help="%(choices)s")
+    for add_options in (_windows, _lateness, _codes, _history):
+        add_options(command)
+
+
 def _output(command: ArgumentParser) -> None:
     command.add_argument("--output", required=True, help="folder for results and reports")
 
@@ -102,18 +120,18 @@ def build_parser() -> ArgumentParser:
             add_options(command)
         return command
 
-    add(commands.publish, _stream, _output).add_argument("files")
-    add(commands.publish_table, _topic).add_argument("table")
+    add(commands.publish, _files, _stream, _output)
+    add(commands.publish_table, _topic).add_argument("table", help="Parquet table")
+    add(commands.load_files, _files, _output)
     add(commands.triage, _stream, _output_or_console)
     add(commands.count, _stream, _windows, _output_or_console)
     add(commands.count_and_close, _stream, _windows, _lateness, _codes, _output_or_console)
-    add(commands.count_files, _stream, _codes, _output).add_argument("files")
+    add(commands.count_files, _files, _stream, _codes, _output)
+    add(commands.merge_files, _files, _running, _windows, _history, _output)
     add(commands.label, _stream, _codes).add_argument("target", help="the second topic")
-
-    follow = add(commands.follow, _stream, _windows, _lateness, _codes, _output)
-    follow.add_argument("job", choices=commands.JOBS, metavar="JOB", help="%(choices)s")
-    follow.add_argument("--history", help="Parquet table of earlier calls")
-
+    add(commands.follow, _job, _stream, _output)
+    add(commands.result, _job, _output_or_console).add_argument("folder", help="the job's output")
+    add(commands.export, _output_or_console).add_argument("folder", help="the stored table")
     add(commands.progress, _trigger, _output_or_console).add_argument("log")
 
     query = add(commands.query, _output_or_console)

@@ -26,6 +26,8 @@ from calltide.plans import (
 from calltide.schemas import CALL
 from calltide.sources.code_lists import load_code_list
 from calltide.sources.folders import FileFolder
+from calltide.sources.json_files import load_records
+from calltide.sources.stored import StoredTable
 from calltide.sources.topics import BULK_SEGMENT, FolderTopic, KafkaTopic, Topic
 from calltide.streaming import activity, continued_counts, counts, routing, stored_counts
 from calltide.streaming.call_table import CurrentCalls
@@ -64,6 +66,9 @@ class Run:
     def messages(self) -> DataFrame:
         return self.topic().read_stream(self.args.max_messages or None)
 
+    def files(self) -> FileFolder:
+        return FileFolder(self.spark, self.args.files)
+
     def codes(self) -> Lookup:
         return load_code_list(FileFolder(self.spark, self.required("codes")))
 
@@ -76,10 +81,10 @@ class Run:
     def lateness(self) -> timedelta:
         return self.args.lateness
 
-    def job(self, name: str) -> StreamJob:
+    def job(self, name: str, path: str) -> StreamJob:
         kind, inputs = JOBS[name]
         given = {parameter: getattr(self, parameter)() for parameter in inputs}
-        return kind(self.spark, self.args.output, **given)
+        return kind(self.spark, path, **given)
 
     @contextmanager
     def streaming(self) -> Iterator[StreamSettings]:
@@ -128,7 +133,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 def publish(run: Run) -> None:
     """Publish each element of the JSON array files that arrive in a folder."""
-    publisher = FilePublisher(FileFolder(run.spark, run.args.files), run.topic(), run.args.output)
+    publisher = FilePublisher(run.files(), run.topic(), run.args.output)
     with run.streaming() as settings:
         await_streams(publisher.start(settings))
 
@@ -138,6 +143,11 @@ def publish_table(run: Run) -> None:
     publish_rows(run.spark.read.parquet(run.args.table), run.topic())
 
 
+def load_files(run: Run) -> None:
+    """Load a folder of JSON array files into a typed call table."""
+    load_records(run.files().read(), CALL, run.args.output)
+
+
 def triage(run: Run) -> None:
     """List each message's key and value, with a status of empty, error or ok."""
     with run.streaming() as settings:
@@ -171,9 +181,15 @@ def count_and_close(run: Run) -> None:
 
 def count_files(run: Run) -> None:
     """Publish a folder's new files, count the topic and label the counts, then end."""
-    files = FileFolder(run.spark, run.args.files)
     with run.streaming() as settings:
-        count_record_files(files, run.topic(), run.codes(), run.args.output, settings)
+        count_record_files(run.files(), run.topic(), run.codes(), run.args.output, settings)
+
+
+def merge_files(run: Run) -> None:
+    """Start window counts from the history, and add the files that arrive in a folder."""
+    job = continued_counts.FileFedCounts(run.spark, run.args.output, run.history(), run.windows())
+    with run.streaming() as settings:
+        await_streams(job.start(run.files().read_stream(), settings))
 
 
 def label(run: Run) -> None:
@@ -185,13 +201,23 @@ def label(run: Run) -> None:
 
 def follow(run: Run) -> None:
     """Follow the topic with one of the other streaming jobs."""
-    job, stream = run.job(run.args.job), run.messages()
+    job, stream = run.job(run.args.job, run.args.output), run.messages()
     if run.args.job in _JOBS_ON_TYPED_CALLS:
         stream = parse_calls(stream)
     with run.streaming() as settings:
         await_streams(job.start(stream, settings))
 
 
+def result(run: Run) -> None:
+    """Read what a job of the follow command has stored so far, even while it runs."""
+    run.deliver(run.job(run.args.job, run.args.folder).read())
+
+
+def export(run: Run) -> None:
+    """Read the current rows of a stored table, such as the output of the count command."""
+    run.deliver(StoredTable(run.spark, run.args.folder).read())
+
+
 def progress(run: Run) -> None:
     """Tabulate a progress log, latest batch first, and flag batches that overran the trigger."""
     batches = parse_progress(read_log(run.spark, run.args.log), *FIGURES)

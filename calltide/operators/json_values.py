@@ -7,10 +7,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DataType,
     DateType,
+    MapType,
     NumericType,
     StringType,
     StructField,
@@ -23,6 +23,9 @@ from calltide.schemas import struct_of
 
 EMPTY, BROKEN, BAD_VALUE, OK = "empty", "broken", "bad_value", "ok"
 
+# A name that no sender uses.
+_WRAPPER = "_calltide_"
+
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns that are computed once for each row.
@@ -37,18 +40,19 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
 def with_json_value(rows: DataFrame, text: Column, kind: DataType) -> DataFrame:
     """Add ``is_whole``, whether the text is one value of that kind or ``null``, and ``parsed``.
 
-    ``from_json`` ignores whatever follows the first value. So the text is parsed as the only item
-    of a list, inside an object whose last field is reached only if that list closes properly.
+    ``from_json`` ignores whatever follows the first value. So the text is parsed as the first of
+    two entries of an object, and is whole only if the second entry comes right after it.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"end_of_items":true}'))
-    schema = struct_of(items=ArrayType(kind), end_of_items=BooleanType(), damage=StringType())
+    before, after = f'{{"{_WRAPPER}":{{"value":', f',"{_WRAPPER}":null}}}}'
+    wrapped = F.concat(F.lit(before), text, F.lit(after))
+    schema = struct_of(**{_WRAPPER: MapType(StringType(), kind)}, damage=StringType())
     options = {**json_text.STRICT, "columnNameOfCorruptRecord": "damage"}
-    is_whole = F.expr(
-        "(_json.end_of_items AND _json.damage IS NULL AND size(_json.items) = 1) IS TRUE"
-    )
+    entries = F.col("_json")[_WRAPPER]
+    has_both = F.map_keys(entries).eqNullSafe(F.lit(["value", _WRAPPER]))
+    is_whole = has_both & F.col("_json.damage").isNull()
     return (
         rows.withColumn("_json", F.from_json(wrapped, schema, options))
-        .withColumns({"is_whole": is_whole, "parsed": F.when(is_whole, F.get("_json.items", 0))})
+        .withColumns({"is_whole": is_whole, "parsed": F.when(is_whole, entries["value"])})
         .drop("_json")
     )
 

@@ -11,11 +11,15 @@ from calltide.functions.text import utf8_text
 from calltide.operators.json_values import (
     BAD_VALUE,
     BROKEN,
+    OK,
     parse_records,
     with_columns_once,
     with_json_value,
 )
-from calltide.schemas import CALL, CALL_FIELDS, MESSAGE_ID, fields_of
+from calltide.schemas import CALL, CALL_FIELDS, CALL_TIME, CRIME_TYPE, MESSAGE_ID, fields_of
+
+ACCEPTED = "accepted"
+REQUIRED_FIELDS = ("crime_id", CRIME_TYPE, CALL_TIME)
 
 # Left to itself, to_json drops null fields and cuts times to milliseconds.
 _LOSSLESS = {
@@ -75,6 +79,18 @@ def judge_calls(
     return parse_payloads(messages, fields_of(CALL, *fields), keep)
 
 
+def lacks_required_field() -> Column:
+    """Whether a call is without its number, its crime type or its time."""
+    return F.greatest(*map(F.isnull, REQUIRED_FIELDS))
+
+
+def verdict() -> Column:
+    """For a judged call: its ``payload_state`` unless ok, else ``missing_field`` or ``accepted``."""
+    state = F.col("payload_state")
+    rejection = F.when(state != OK, state).when(lacks_required_field(), "missing_field")
+    return rejection.otherwise(ACCEPTED)
+
+
 def triage(messages: DataFrame) -> DataFrame:
     """Each message's raw key and value as text, with a status of empty, error or ok."""
     texts = messages.select(

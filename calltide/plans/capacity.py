@@ -36,6 +36,16 @@ def fit_batch_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.batch_cost(*_logs_and_runs(spark, data_dir))
 
 
+def recommend_batch_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the learned batch costs into the largest limit that fits each trigger interval."""
+    return progress.fitting_batch_limits(fit_batch_cost(spark, data_dir))
+
+
+def progress_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each run's retries, idle triggers, warnings, and the batches that its log has lost."""
+    return progress.log_health(*_logs_and_runs(spark, data_dir))
+
+
 def watermark_delay_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many messages each choice of allowed lateness would treat as late, or lose."""
     return topic_health.lateness_by_delay(read_for_json(spark, data_dir, "call_messages"))
@@ -49,3 +59,13 @@ def backlog_under_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long calls take to reach the topic, for each agency and day."""
     return topic_health.arrival_delays(read_for_json(spark, data_dir, "call_messages"))
+
+
+def partition_load_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how evenly the partitions are loaded each hour, and the most that one trigger meets."""
+    return topic_health.partition_load(read_table(spark, data_dir, "call_messages"))
+
+
+def restart_offsets_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the offsets from which to read again in order to recount the calls from each hour on."""
+    return topic_health.restart_offsets(read_for_json(spark, data_dir, "call_messages"))

@@ -76,6 +76,47 @@ SELECT shuffle_partitions, cores, count(*) AS batch_count,
 FROM records JOIN stream_runs USING (run_id) WHERE input_rows > 0 AND duration_ms IS NOT NULL
 GROUP BY ALL"""
 
+FITTING_BATCH_LIMITS = f"""
+SELECT shuffle_partitions, cores, trigger_interval_ms,
+       CASE WHEN ms_per_row > 0
+            THEN greatest(round((0.8 * trigger_interval_ms - fixed_ms) / ms_per_row), 0)::BIGINT
+       END AS batch_limit,
+       batch_limit * 1000 / trigger_interval_ms AS rows_per_second
+FROM (SELECT *, unnest([5000, 10000, 20000, 60000])::BIGINT AS trigger_interval_ms
+      FROM ({BATCH_COST}))"""
+
+LOG_HEALTH = f"""
+WITH {_RECORDS},
+lines AS (
+    SELECT *, CASE WHEN input_rows IS DISTINCT FROM 0 THEN batch_id END AS worked_on
+    FROM (SELECT DISTINCT * FROM progress_logs) LEFT JOIN records USING (run_id, line_no))
+SELECT run_id, count(started_at) > 0 AS is_listed, count(DISTINCT batch_id) AS batch_count,
+       coalesce(max(batch_id) - min(batch_id) + 1 - batch_count, 0) AS missing_batches,
+       count(worked_on) - count(DISTINCT worked_on) AS retries,
+       count(*) FILTER (input_rows = 0) AS idle_triggers,
+       count(*) FILTER (log_line LIKE 'WARN%') AS warning_lines,
+       count(log_line) - count(batch_id) - warning_lines AS unreadable_lines
+FROM lines FULL JOIN stream_runs USING (run_id) GROUP BY run_id"""
+
+PARTITION_LOAD = """
+SELECT msg_partition, date_trunc('hour', msg_timestamp) AS hour_start, count(*) AS message_count,
+       coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS payload_bytes,
+       max(in_slot) AS peak_per_trigger, count(*) / max(in_hour) AS hour_share
+FROM (SELECT *, count(*) OVER (PARTITION BY date_trunc('hour', msg_timestamp)) AS in_hour,
+             count(*) OVER (
+                 PARTITION BY msg_partition, time_bucket(INTERVAL 20 SECOND, msg_timestamp)
+             ) AS in_slot
+      FROM call_messages)
+GROUP BY ALL"""
+
+RESTART_OFFSETS = f"""
+WITH {MESSAGES},
+hours AS (SELECT DISTINCT msg_partition, date_trunc('hour', call_date_time) AS hour_start
+          FROM messages)
+SELECT msg_partition, hour_start, min(msg_offset) AS start_offset, max(msg_offset) AS end_offset,
+       count(*) AS call_count
+FROM hours JOIN messages USING (msg_partition) WHERE call_date_time >= hour_start GROUP BY ALL"""
+
 LATENESS_BY_DELAY = f"""
 WITH {MESSAGES},
 judged AS (

@@ -1,6 +1,6 @@
 """What the queries of ``data_quality`` return, in plain DuckDB SQL."""
 
-from calltide.plans.shared_sql import CALL_COLUMNS, MESSAGES
+from calltide.plans.shared_sql import CALL_COLUMNS, IS_CLOCK_TIME, MESSAGES, REBUILT_TIME
 from calltide.schemas import CALL, CALL_FIELDS
 
 _GREATEST_FIRST = ", ".join(
@@ -14,12 +14,8 @@ FROM (SELECT *, count(*) AS copies FROM service_calls WHERE crime_id <> '' GROUP
 WINDOW same_id AS (PARTITION BY crime_id)
 QUALIFY row_number() OVER (same_id ORDER BY {_GREATEST_FIRST}) = 1"""
 
-_IS_CLOCK_TIME = "regexp_full_match(call_time, '([01][0-9]|2[0-3]):[0-5][0-9]')"
-
 REPAIRED_TIMES = f"""
-SELECT crime_id, original_crime_type_name,
-       coalesce(call_date_time, CASE WHEN {_IS_CLOCK_TIME} THEN call_date + call_time::TIME END)
-           AS event_time,
+SELECT crime_id, original_crime_type_name, coalesce(call_date_time, {REBUILT_TIME}) AS event_time,
        CASE WHEN call_date_time IS NOT NULL THEN 'given'
             WHEN event_time IS NOT NULL THEN 'rebuilt' ELSE 'none' END AS time_source
 FROM service_calls"""
@@ -38,8 +34,8 @@ FIELD_PROFILE = " UNION ALL ".join(map(_field_profile, CALL_FIELDS))
 
 CONTRADICTIONS_BY_AGENCY = f"""
 WITH checked AS (
-    SELECT agency_id, NOT {_IS_CLOCK_TIME} AS malformed,
-           {_IS_CLOCK_TIME} AND call_time <> strftime(call_date_time, '%H:%M') AS other_time,
+    SELECT agency_id, NOT {IS_CLOCK_TIME} AS malformed,
+           {IS_CLOCK_TIME} AND call_time <> strftime(call_date_time, '%H:%M') AS other_time,
            call_date <> call_date_time::DATE AS other_date, report_date < call_date AS early,
            offense_date > call_date AS late
     FROM service_calls)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltide.analytics.outcomes import amend_codes, incomplete_amendments
+from calltide.analytics.recovery import recovered_calls, repair_messages
 from calltide.functions.json_text import text_schema
 from calltide.functions.text import utf8_text
 from calltide.operators.payloads import field_count, parse_calls, parse_payloads, payload_text
 from calltide.plans.workspace import batch_limit, radio_codes, workspace
 from calltide.schemas import CALL, CALL_FIELDS, CALL_TIME, CODE, CRIME_TYPE, MESSAGE_ID
 from calltide.sources.code_lists import code_entries
-from calltide.sources.json_files import file_records, split_files, unreadable_files
+from calltide.sources.json_files import load_records, split_files, unreadable_files
 from calltide.sources.reports import report
 from calltide.sources.scratch import cached, save, scratch_folder
 from calltide.sources.tables import read_for_json, read_table
@@ -50,10 +51,7 @@ def publish_call_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_call_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the record files into a typed call table, and report those that can't be read."""
     with workspace(spark, data_dir) as run:
-        with cached(split_files(run.folder_of("call_files").read())) as split:
-            calls = save(file_records(split, CALL).drop("position"), f"{run.output}/calls")
-            report(unreadable_files(split), f"{run.output}/unreadable")
-    return calls
+        return load_records(run.folder_of("call_files").read(), CALL, run.output)
 
 
 def load_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +113,13 @@ def stream_validated_call_table(spark: SparkSession, data_dir: str) -> DataFrame
     """Sort the topic into a call table by day and a quarantine, and list each message's verdict."""
     with workspace(spark, data_dir) as run:
         return run.drain(ValidatedCalls(spark, run.output), run.messages())
+
+
+def recover_quarantined_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair what can be repaired in the quarantine, and send those calls to a retry topic."""
+    with workspace(spark, data_dir) as run:
+        validated = ValidatedCalls(spark, f"{run.work}/validated")
+        await_streams(validated.start(run.messages(), run.settings))
+        repaired = save(repair_messages(validated.quarantine()), f"{run.output}/repaired")
+    publish_rows(recovered_calls(repaired), FolderTopic(spark, f"{run.output}/retry", BULK_SEGMENT))
+    return repaired

@@ -1,6 +1,13 @@
 """What the queries of ``ingest`` return, in plain DuckDB SQL."""
 
-from calltide.plans.shared_sql import CALL_COLUMNS, CODE_ENTRIES, MESSAGES, file_calls
+from calltide.plans.shared_sql import (
+    CALL_COLUMNS,
+    CODE_ENTRIES,
+    MESSAGES,
+    REBUILT_TIME,
+    file_calls,
+    with_typed_fields,
+)
 
 CALLS_IN_FILES = f"WITH {file_calls()} SELECT * FROM file_calls"
 
@@ -32,12 +39,31 @@ SELECT msg_partition, msg_offset, crime_id, original_crime_type_name, call_date_
 FROM messages LEFT JOIN radio_codes ON disposition = disposition_code
 WHERE payload_state NOT IN ('empty', 'broken')"""
 
+_VERDICT = """CASE
+    WHEN payload_state <> 'ok' THEN payload_state
+    WHEN crime_id IS NULL OR original_crime_type_name IS NULL OR call_date_time IS NULL
+        THEN 'missing_field'
+    ELSE 'accepted' END"""
+
 MESSAGE_VERDICTS = f"""
 WITH {MESSAGES}
-SELECT msg_partition, msg_offset,
-       CASE WHEN payload_state <> 'ok' THEN payload_state
-            WHEN crime_id IS NULL OR original_crime_type_name IS NULL OR call_date_time IS NULL
-                THEN 'missing_field'
-            ELSE 'accepted' END AS verdict,
-       crime_id, CASE WHEN verdict = 'accepted' THEN call_date_time::DATE END AS call_day
+SELECT msg_partition, msg_offset, {_VERDICT} AS verdict, crime_id,
+       CASE WHEN verdict = 'accepted' THEN call_date_time::DATE END AS call_day
 FROM messages"""
+
+REPAIRED_MESSAGES = f"""
+WITH {MESSAGES},
+unwrapped AS (
+    SELECT msg_partition, msg_offset, {_VERDICT} AS verdict,
+           CASE WHEN try(json_array_length(value_text)) = 1 THEN (value_text->0)::TEXT
+                ELSE value_text END AS value_text
+    FROM messages WHERE verdict <> 'accepted'),
+repaired AS (
+    SELECT * REPLACE (coalesce(call_date_time, {REBUILT_TIME}) AS call_date_time),
+           call_date_time IS NULL AND {REBUILT_TIME} IS NOT NULL AS time_rebuilt
+    FROM {with_typed_fields("unwrapped")})
+SELECT msg_partition, msg_offset, verdict,
+       crime_id IS NOT NULL AND original_crime_type_name IS NOT NULL
+           AND call_date_time IS NOT NULL AS is_recovered,
+       time_rebuilt, {CALL_COLUMNS}
+FROM repaired"""

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltide.analytics.progress import parse_progress
-from calltide.functions.times import from_epoch_micros
+from calltide.functions.times import SECOND, from_epoch_micros
 from calltide.operators.joins import join_on
-from calltide.plans.workspace import radio_codes, workspace
+from calltide.plans.workspace import batch_limit, radio_codes, workspace
 from calltide.schemas import CALL_TIME, CRIME_TYPE, TYPE_WINDOW
 from calltide.sources.replay import time_range
 from calltide.sources.reports import report
@@ -17,7 +17,7 @@ from calltide.streaming.counts import ClosedCounts, CountApplication, HourlyPeak
 from calltide.streaming.end_to_end import count_record_files
 from calltide.streaming.progress_log import read_log, recording_progress
 from calltide.streaming.routing import LateMessages
-from calltide.streaming.runner import await_streams
+from calltide.streaming.runner import StreamSettings, await_streams, drain_streams
 from calltide.streaming.stored_counts import DistinctCounts, SurgeAlerts, UpsertedCounts
 from calltide.streaming.tuning import tune
 
@@ -34,6 +34,15 @@ def stream_crime_type_counts(
         return run.drain(RunningCounts(spark, run.output), run.messages(max_messages))
 
 
+def triggered_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the running counts every second, from a third of the topic at most, until drained."""
+    with workspace(spark, data_dir) as run:
+        limit = batch_limit(run.table("call_messages").count(), batches=3)
+        counts, paced = RunningCounts(spark, run.output), StreamSettings(run.work, SECOND)
+        drain_streams(counts.start(run.messages(limit), paced))
+    return counts.read()
+
+
 def stream_labelled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each window's labelled counts once, when it closes, with one batch for each day."""
     with workspace(spark, data_dir) as run:
@@ -41,6 +50,14 @@ def stream_labelled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         return run.drain(counts, run.messages_by_day())
 
 
+def correct_closed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recount the archive after the closed-window stream, and list the windows that lost calls."""
+    with workspace(spark, data_dir) as run:
+        counts = ClosedCounts(spark, run.output, radio_codes(spark, data_dir))
+        await_streams(counts.start(run.messages_by_day(), run.settings))
+    return counts.corrections(read_for_json(spark, data_dir, "call_messages"))
+
+
 def run_both_count_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the running and the closed counts side by side, and compare them window by window."""
     with workspace(spark, data_dir) as run:
@@ -110,9 +127,9 @@ def merge_new_files_into_counts(spark: SparkSession, data_dir: str) -> DataFrame
     """Add each day's record files to the history's counts, and list the windows that changed."""
     with workspace(spark, data_dir) as run:
         counts = FileFedCounts(spark, run.output, run.table("service_calls"))
-        final = run.drain(counts, run.by_day("call_files", "modified_at"))
+        await_streams(counts.start(run.by_day("call_files", "modified_at"), run.settings))
         report(counts.unreadable_files(), f"{run.output}/unreadable")
-    return final.where(F.col("count_after") > F.col("count_before"))
+    return counts.changed_windows()
 
 
 def stream_deduplicated_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,20 @@ batches AS (
     FROM messages GROUP BY batch_day),
 arrivals AS (SELECT * FROM messages JOIN batches ON batch_day = msg_timestamp::DATE)"""
 
-_EMITTED = """(closed_through IS NULL OR window_end > closed_through)
-    AND window_end <= (SELECT max(call_date_time) - INTERVAL 5 MINUTE FROM messages)"""
+_CLOSED = "window_end <= (SELECT max(call_date_time) - INTERVAL 5 MINUTE FROM messages)"
+_EMITTED = f"(closed_through IS NULL OR window_end > closed_through) AND {_CLOSED}"
 
 RUNNING_COUNTS = f"WITH {MESSAGES} {type_counts('messages')}"
 
 CLOSED_COUNTS = f"WITH {_DAILY_BATCHES} {labelled_counts('arrivals', _EMITTED)}"
 
+CORRECTED_COUNTS = f"""
+WITH {_DAILY_BATCHES}
+SELECT original_crime_type_name, disposition, window_start, window_end,
+       count(*) FILTER ({_EMITTED}) AS emitted_count, count(*) AS call_count, description
+FROM {windowed("arrivals")} LEFT JOIN radio_codes ON disposition = disposition_code
+WHERE {_CLOSED} GROUP BY ALL HAVING emitted_count < call_count"""
+
 RUNNING_AND_CLOSED_COUNTS = f"""
 WITH {_DAILY_BATCHES}
 SELECT original_crime_type_name, window_start, window_end, count(*) AS running_count,
@@ -27,6 +34,17 @@ SELECT original_crime_type_name, window_start, window_end, count(*) AS running_c
 FROM {windowed("arrivals")} LEFT JOIN radio_codes ON disposition = disposition_code
 GROUP BY ALL"""
 
+# The columns of the progress report that don't depend on the machine's speed.
+BATCH_SIZES = f"""
+WITH {MESSAGES},
+days AS (SELECT msg_timestamp::DATE AS day, count(*) AS input_rows FROM messages GROUP BY ALL),
+windows AS (
+    SELECT min(msg_timestamp)::DATE AS first_day FROM {windowed("messages")}
+    GROUP BY original_crime_type_name, window_start)
+SELECT row_number() OVER (ORDER BY day) - 1 AS batch_no, input_rows,
+       (SELECT count(*) FROM windows WHERE first_day <= day) AS result_rows
+FROM days"""
+
 LABELLED_COUNTS_OF_FILES = f"WITH {file_calls()} {labelled_counts('file_calls')}"
 
 COUNTS_AT_STOP_AND_END = f"""

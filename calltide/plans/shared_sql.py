@@ -4,6 +4,9 @@ from calltide.schemas import CALL, CALL_FIELDS
 
 CALL_COLUMNS = ", ".join(CALL_FIELDS)
 
+IS_CLOCK_TIME = "regexp_full_match(call_time, '([01][0-9]|2[0-3]):[0-5][0-9]')"
+REBUILT_TIME = f"CASE WHEN {IS_CLOCK_TIME} THEN call_date + call_time::TIME END"
+
 
 def json_time(field: str) -> str:
     """A field of the JSON value ``body`` as a UTC time."""
@@ -31,22 +34,28 @@ _HAS_BAD_VALUE = " OR ".join(
     for name in ("report_date", "call_date", "offense_date", "call_date_time")
 )
 
+
+def with_typed_fields(source: str) -> str:
+    """A subquery that adds the JSON ``body`` of each ``value_text``, and its 14 typed fields."""
+    return f"""(
+    SELECT *, {_TYPED_FIELDS}
+    FROM (SELECT *, CASE WHEN try(json_type(value_text)) IN ('OBJECT', 'NULL')
+                         THEN value_text::JSON END AS body
+          FROM {source}))"""
+
+
 # Each message with its envelope, its text, its 14 typed fields and the state of its payload.
 MESSAGES = f"""
 texts AS (
     SELECT *, coalesce(try(decode(msg_value)),
                        replace(decode(msg_value, 'replace'), '?', chr(65533))) AS value_text
     FROM call_messages),
-bodies AS (
-    SELECT *, CASE WHEN try(json_type(value_text)) IN ('OBJECT', 'NULL')
-                   THEN value_text::JSON END AS body
-    FROM texts),
 messages AS MATERIALIZED (
     SELECT *, CASE WHEN regexp_full_match(coalesce(value_text, ''), '[ \\t\\r\\n]*') THEN 'empty'
                    WHEN body IS NULL THEN 'broken'
                    WHEN {_HAS_BAD_VALUE} THEN 'bad_value'
                    ELSE 'ok' END AS payload_state
-    FROM (SELECT *, {_TYPED_FIELDS} FROM bodies))"""
+    FROM {with_typed_fields("texts")})"""
 
 
 def elements_of(table: str) -> str:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from calltide.operators.joins import Lookup
-from calltide.session import batch_bytes
+from calltide.session import batch_bytes, small_file_settings, temporary_settings
 from calltide.sources.code_lists import code_lookup, load_code_list
 from calltide.sources.folders import FileFolder, unpack_files, write_json_arrays
 from calltide.sources.replay import replay_by_day, replay_in_time_order
@@ -83,5 +83,6 @@ class Workspace:
 
 @contextmanager
 def workspace(spark: SparkSession, data_dir: str) -> Iterator[Workspace]:
-    with temporary_folder(spark) as work:
+    """New folders for one run. Its working files are removed when the block ends."""
+    with temporary_folder(spark) as work, temporary_settings(spark, small_file_settings(spark)):
         yield Workspace(spark, data_dir, work, scratch_folder(spark))

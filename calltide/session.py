@@ -1,6 +1,5 @@
 """Spark sessions and settings. The jobs run on any session, and leave it as they found it."""
 
-import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,7 +17,7 @@ _SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_settings_lock = threading.RLock()
+_FILE_OPEN_COST = 128 * 2**10
 
 
 def build_session(
@@ -28,7 +27,24 @@ def build_session(
     builder = SparkSession.builder.appName("calltide")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in small_file_settings(spark).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """What a session lacks for reading folders of many small files.
+
+    Left to itself, Spark starts a task to look up each file of a batch, and another to read every
+    32 of them. A file stream takes these settings from the session that defined it, in every batch.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    wanted = {
+        "spark.sql.files.openCostInBytes": str(_FILE_OPEN_COST),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
+    return unless_set(spark, wanted)
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -50,15 +66,14 @@ def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, st
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings within the block. A stream started there keeps them for its lifetime."""
-    with _settings_lock:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
                 spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)

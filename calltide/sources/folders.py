@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +15,6 @@ from calltide.session import batch_bytes
 from calltide.sources.paths import SharedPath, is_hidden
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_TASK_BYTES = 128 * 2**20
 _ELEMENTS_PER_FILE = 10_000
 
 
@@ -32,12 +31,8 @@ class FileFolder:
 
     def read(self) -> DataFrame:
         """All files that the folder holds now. The path of a single file will do too."""
-        listing = self._listing()
-        # Spark would start a task for every 32 files, however small they are.
-        tasks = sum(file.size for file in listing) // _TASK_BYTES
-        tasks = max(tasks, self.spark.sparkContext.defaultParallelism)
         files = self._texts(self.spark.read.load(self.path, format="binaryFile"))
-        return files.coalesce(tasks).unionByName(self._without_bytes(listing))
+        return files.unionByName(self.files_without_bytes())
 
     def read_stream(self) -> DataFrame:
         """Each file once, as it arrives and whatever its date, except those without bytes."""
@@ -48,17 +43,12 @@ class FileFolder:
 
     def files_without_bytes(self) -> DataFrame:
         """The files of length zero, for which Spark's scans return no row."""
-        return self._without_bytes(self._listing())
-
-    def _listing(self) -> list[FileInfo]:
         store, root = FileSystem.from_uri(_arrow_uri(SharedPath(self.spark, self.path)))
         entry = store.get_file_info(root)
         entries = [entry] if entry.is_file else store.get_file_info(FileSelector(root))
-        return [file for file in entries if file.is_file and not is_hidden(file.base_name)]
-
-    def _without_bytes(self, listing: list[FileInfo]) -> DataFrame:
-        names = pa.array([file.base_name for file in listing if file.size == 0], pa.string())
-        files = self.spark.createDataFrame(pa.table({"name": names})).coalesce(1)
+        names = [file.base_name for file in entries if file.is_file and file.size == 0]
+        visible = pa.array([name for name in names if not is_hidden(name)], pa.string())
+        files = self.spark.createDataFrame(pa.table({"name": visible})).coalesce(1)
         return files.select(self._file_name(F.col("name")), F.lit("").alias("file_text"))
 
     def _texts(self, files: DataFrame) -> DataFrame:

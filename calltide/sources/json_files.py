@@ -11,6 +11,8 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from calltide.functions.json_text import STRICT, is_string, mark_strings
 from calltide.operators.json_values import parse_records, with_columns_once, with_json_value
+from calltide.sources.reports import report
+from calltide.sources.scratch import cached, save
 
 _ITEMS = ArrayType(StringType())
 
@@ -51,3 +53,11 @@ def file_records(split: DataFrame, schema: StructType) -> DataFrame:
     objects = file_elements(split).where(F.col("element").startswith("{"))
     keep = [name for name in objects.columns if name != "element"]
     return parse_records(objects, F.col("element"), schema, keep).drop("payload_state")
+
+
+def load_records(files: DataFrame, schema: StructType, output: str) -> DataFrame:
+    """Write the files' typed ``records`` and the names of the ``unreadable`` ones in ``output``."""
+    with cached(split_files(files)) as split:
+        records = save(file_records(split, schema).drop("position"), f"{output}/records")
+        report(unreadable_files(split), f"{output}/unreadable")
+    return records

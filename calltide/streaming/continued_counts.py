@@ -136,6 +136,9 @@ class FileFedCounts:
     def unreadable_files(self) -> DataFrame:
         return self.ledger.read().where(F.col("outcome") == "unreadable").select("file_name")
 
+    def changed_windows(self) -> DataFrame:
+        return self.read().where(F.col("count_after") > F.col("count_before"))
+
     def read(self) -> DataFrame:
         """Every window's count before the first file and now."""
         return self._table.read().select(

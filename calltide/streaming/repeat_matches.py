@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, LongType, StringType
 
 from calltide.analytics.repeat_reports import EVENT, HORIZON, comparable_calls, repeat_matches
 from calltide.functions.times import day_of, slot_number, slot_start
+from calltide.operators.neighbours import rows_with_company
 from calltide.operators.payloads import parse_calls
 from calltide.schemas import CALL, CALL_TIME, ENVELOPE, MESSAGE_ID, fields_of, struct_of
 from calltide.sources.commits import Batch
@@ -31,22 +32,9 @@ def _current_flags(flags: DataFrame) -> DataFrame:
 
 
 def _worth_matching(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """The calls in any two neighbouring slots where an event has a new call and some other call.
-
-    Most calls are alone, and this finds them by shuffling only numbers. Events whose hashes
-    collide let a few more calls through, which changes no result.
-    """
+    """The calls that are near a new call of their event, and the new calls that have any."""
     calls = new.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
-    cells = calls.withColumn("event", F.xxhash64(*EVENT))
-    slot, pair = F.col("slot"), F.col("pair")
-    crowded = (
-        cells.select("event", "is_new", F.explode(F.array(slot, slot + 1)).alias("pair"))
-        .groupBy("event", "pair")
-        .agg((F.bool_or("is_new") & (F.count("*") > 1)).alias("is_crowded"))
-        .where("is_crowded")
-        .select("event", F.explode(F.array(pair - 1, pair)).alias("slot"))
-    )
-    return cells.join(crowded, ["event", "slot"], "semi").select(*_MESSAGE.names, *EVENT)
+    return rows_with_company(calls, EVENT, F.col("is_new")).select(*_MESSAGE.names, *EVENT)
 
 
 class RepeatMatches:

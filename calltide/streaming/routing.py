@@ -17,18 +17,23 @@ from calltide.functions.times import (
     micros,
 )
 from calltide.operators.joins import Lookup
-from calltide.operators.json_values import BROKEN, EMPTY, OK
-from calltide.operators.payloads import judge_calls, parse_calls, parse_payloads, triage
+from calltide.operators.json_values import BROKEN, EMPTY
+from calltide.operators.payloads import (
+    ACCEPTED,
+    judge_calls,
+    parse_calls,
+    parse_payloads,
+    triage,
+    verdict,
+)
 from calltide.operators.windows import ALLOWED_LATENESS, Windows
-from calltide.schemas import CALL, CALL_TIME, CRIME_TYPE, ENVELOPE, MESSAGE_ID, fields_of, struct_of
+from calltide.schemas import CALL, CALL_TIME, ENVELOPE, MESSAGE_ID, fields_of, struct_of
 from calltide.sources.commits import Batch
 from calltide.sources.stored import StoredTable
 from calltide.sources.topics import Topic
 from calltide.streaming.publishing import publish_rows
 from calltide.streaming.runner import StreamSettings, for_each_batch, to_console, to_folder
 
-REQUIRED_FIELDS = ("crime_id", CRIME_TYPE, CALL_TIME)
-
 _SOURCE = fields_of(ENVELOPE, *MESSAGE_ID)
 _LISTED = struct_of(
     *_SOURCE, key_text=StringType(), value_text=StringType(), payload_status=StringType()
@@ -113,9 +118,7 @@ class ValidatedCalls:
     path: str
 
     def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        state, accepted = F.col("payload_state"), F.col("verdict") == "accepted"
-        lacks_field = F.greatest(*map(F.isnull, REQUIRED_FIELDS))
-        verdict = F.when(state != OK, state).when(lacks_field, "missing_field")
+        accepted = F.col("verdict") == ACCEPTED
         routing = {
             "output": F.when(accepted, "calls").otherwise("quarantine"),
             "call_day": F.when(accepted, day_of(CALL_TIME)),
@@ -123,7 +126,7 @@ class ValidatedCalls:
         }
         rows = (
             judge_calls(messages, keep=ENVELOPE.names)
-            .withColumn("verdict", verdict.otherwise("accepted"))
+            .withColumn("verdict", verdict())
             .withColumns(routing)
             .select(*_JUDGED.names)
         )
@@ -151,7 +154,8 @@ class LateMessages:
 
     Spark drops late rows without a trace, so this follows the same rule. A batch's watermark is
     the latest call of the earlier batches less the ``lateness``, and the windows that it reaches
-    are closed from the next batch on.
+    are closed from the next batch on. The two streams agree as long as they see the same batches;
+    ``ClosedCounts.corrections`` measures the losses whatever the batches were.
     """
 
     def __init__(

@@ -1,5 +1,6 @@
 """Starting, watching and stopping streams, and the three kinds of sink that the jobs use."""
 
+import threading
 import time
 import zlib
 from collections.abc import Callable, Sequence
@@ -23,6 +24,9 @@ TRIGGER_INTERVAL = timedelta(seconds=20)
 _POLL_SECONDS = 0.05
 _ALL_ROWS = 2**31 - 2
 
+# A stream copies the session's settings as it starts, so only one may start at a time.
+_starting = threading.Lock()
+
 # State that outgrows the heap goes to disk, and each batch uploads only what it changed.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,10 +35,6 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Spark counts 4 MB for opening a file. That gives a task 32 small files at most, and leaves a
-# batch of a few megabytes, which is seconds of parsing, to one task.
-_FILE_OPEN_COST = 128 * 2**10
-
 # Hadoop's local file system keeps checksums itself, and the default checkpoint manager starts
 # several processes for each rename on it.
 _LOCAL_CHECKPOINTS = {
@@ -81,13 +81,10 @@ class StreamJob(Protocol):
 
 
 def _sql_settings(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
-    cores = str(spark.sparkContext.defaultParallelism)
     defaults = {
         **_STATE_STORE,
         **(_LOCAL_CHECKPOINTS if SharedPath(spark, settings.checkpoints).is_local else {}),
-        "spark.sql.files.openCostInBytes": str(_FILE_OPEN_COST),
-        "spark.sql.shuffle.partitions": cores,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     chosen = unless_set(spark, defaults)
     if settings.state_partitions:
@@ -102,7 +99,7 @@ def _start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(settings.trigger_interval))
-    with temporary_settings(spark, _sql_settings(spark, settings)):
+    with _starting, temporary_settings(spark, _sql_settings(spark, settings)):
         return writer.start(
             queryName=settings.query_name(job), checkpointLocation=f"{settings.checkpoints}/{job}"
         )
