@@ -13,10 +13,8 @@ import pyarrow.parquet as pq
 from calltide.sources.tables import TABLE_SCHEMAS
 from tests.support import MIDNIGHT, arrow_table, message, payload
 
-CODES = [
-    {"disposition_code": code, "description": description}
-    for code, description in [("OK", "Settled"), ("08", "Dropped"), ("NA", "Dropped"), ("X", "Rare")]
-]
+_DESCRIPTIONS = {"OK": "Settled", "08": "Dropped", "NA": "Dropped", "X": "Rare"}
+CODES = [{"disposition_code": code, "description": text} for code, text in _DESCRIPTIONS.items()]
 
 _TYPES = [
     *["Theft"] * 6,
@@ -25,9 +23,16 @@ _TYPES = [
     *["Café Brawl", "Cafe\u0301 Brawl", "CAFÉ BRAWL", "Dog 🐕 Loose", "Dog  Loose", 'Say "hi"\n'],
     *["Thefts", "", " ", None],
 ]
-_ADDRESSES = [*["1 Oak St"] * 8, "1 OAK ST ", "Elm St/Oak St", "Oak St/Elm St", "a/c/b", "", " ", None]
+_ADDRESSES = [
+    *["1 Oak St"] * 8,
+    *["1 OAK ST ", "Elm St/Oak St", "Oak St/Elm St", "a/c/b", "", " ", None],
+]
+_ODD_CLOCKS = ["24:00", "7:5", "02:30", "12:00\n", None]
 _DISPOSITIONS = ["OK", "OK", "OK", "08", "NA", "8", "ok ", "NEW", "", None]
-_DAMAGED_PAYLOADS = [None, b"", b" \t\r\n", b"null", b"{}", b"[{}]", b"7", b'"x"', b"hello", b"a\xffb"]
+_DAMAGED_PAYLOADS = [
+    *[None, b"", b" \t\r\n"],
+    *[b"null", b"{}", b"[{}]", b"7", b'"x"', b"hello", b"a\xffb"],
+]
 _FILE_NAMES = ["_a.json", ".b", "c d+e%20.json", "f/../g", "ü*[1]{x,y}:?.json", "h.gz", ""]
 _UNREADABLE_TEXTS = ["", "\n", "null", '{"calls": []}', '[{"crime_id": "1"},', "[] []", "[1]]"]
 
@@ -51,7 +56,7 @@ def _call(pick: random.Random) -> dict:
         "report_date": near_date(0, 0, 1, -1),
         "call_date": near_date(0, 0, 0, 1),
         "offense_date": near_date(0, 0, -1, -400, 2),
-        "call_time": pick.choice([f"{time:%H:%M}"] * 4 + ["24:00", "7:5", "02:30", "12:00\n", None]),
+        "call_time": pick.choice([f"{time:%H:%M}"] * 4 + _ODD_CLOCKS),
         "call_date_time": time if pick.random() < 0.93 else None,
         "disposition": pick.choice(_DISPOSITIONS),
         "address": pick.choice(_ADDRESSES),
@@ -88,7 +93,8 @@ def _messages(pick: random.Random, history: list[dict]) -> list[dict]:
     for _ in range(700):
         record = pick.choice(history) if pick.random() < 0.3 else _call(pick)
         value = payload(_as_sent(pick, record))
-        value = pick.choice([value] * 25 + [value[:40], value + b" x", pick.choice(_DAMAGED_PAYLOADS)])
+        damaged = [value[:40], value + b" x", b"[%b]\n" % value, pick.choice(_DAMAGED_PAYLOADS)]
+        value = pick.choice([value] * 25 + damaged)
         if sent and pick.random() < 0.08:
             value = pick.choice(sent)["msg_value"]
         delay = timedelta(minutes=pick.choice([0, 0, 0, 5, 30, -1, 1440, 2880]))
@@ -111,16 +117,18 @@ def _call_files(pick: random.Random) -> list[dict]:
     readable = [text() for _ in range(12)]
     texts = [*readable, *readable[:4], "[]", *_UNREADABLE_TEXTS]
     names = [*_FILE_NAMES, *(f"calls-{number}.json" for number in range(len(texts)))]
+    times = [MIDNIGHT + timedelta(hours=pick.randrange(72)) for _ in texts]
     return [
-        {"file_name": name, "modified_at": MIDNIGHT + timedelta(hours=pick.randrange(72)), "file_text": body}
-        for name, body in zip(names, texts)
+        {"file_name": name, "modified_at": time, "file_text": body}
+        for name, time, body in zip(names, times, texts)
     ]
 
 
 def _code_files(pick: random.Random) -> list[dict]:
     def entry():
         code = pick.choice(["OK", "OK", "08", 8, "NEW", None])
-        full = {"disposition_code": code, "description": pick.choice(["Settled", "Late", "Odd", None])}
+        description = pick.choice(["Settled", "Late", "Odd", None])
+        full = {"disposition_code": code, "description": description}
         return pick.choice([full] * 5 + [full | {"Description": "x"}, {"note": 1}, "text", None])
 
     texts = [json.dumps([entry() for _ in range(4)], indent=1) for _ in range(7)] + ["[]", "[{", ""]
@@ -148,16 +156,19 @@ def _runs(pick: random.Random) -> list[dict]:
 
 def _log_line(pick: random.Random) -> str:
     def operator():
-        return pick.choice([{"numRowsTotal": pick.randrange(9)}] * 5 + [{"numRowsTotal": "3"}, {}, 4])
+        usual = {"numRowsTotal": pick.randrange(9)}
+        return pick.choice([usual] * 5 + [{"numRowsTotal": "3"}, {}, 4])
 
+    durations = [{"triggerExecution": ms} for ms in (0, 900, 1000, 1001, 3000, 3000, "5")]
+    operators = [[operator() for _ in range(count)] for count in (0, 1, 1, 2)]
     fields = {
         "batchId": pick.choice([*range(12), "3", 1.5, None]),
         "timestamp": pick.choice(["2024-03-10T02:30:00.123Z", 1710036000, "1710036000", "soon"]),
         "numInputRows": pick.choice([0, 10, 10, 50, 120, "10", 2.5]),
         "inputRowsPerSecond": pick.choice([0, 1.5, "NaN", "2"]),
         "processedRowsPerSecond": pick.choice([3, 1e20, None, [1]]),
-        "durationMs": pick.choice([{"triggerExecution": ms} for ms in (0, 900, 1000, 1001, 3000, 3000, "5")] + [7]),
-        "stateOperators": pick.choice([[operator() for _ in range(count)] for count in (0, 1, 1, 2)] + [3]),
+        "durationMs": pick.choice([*durations, 7]),
+        "stateOperators": pick.choice([*operators, 3]),
     }
     line = json.dumps({name: value for name, value in fields.items() if pick.random() < 0.95})
     return pick.choice([line] * 20 + ["", "WARN slow", line[:30], f"[{line}]", f"{line} ms"])

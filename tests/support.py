@@ -1,11 +1,14 @@
 """Building small tables, and comparing results."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from calltide.sources.tables import TABLE_SCHEMAS
@@ -53,7 +56,33 @@ def calls_table(spark, rows: list[dict]):
 
 
 def messages_table(spark, values: list, first_offset: int = 0):
-    return table(spark, "call_messages", [message(n, v) for n, v in enumerate(values, first_offset)])
+    numbered = enumerate(values, first_offset)
+    return table(spark, "call_messages", [message(offset, value) for offset, value in numbered])
+
+
+def stored_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of an input table, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def place_of(call: dict) -> tuple | None:
+    """A call's city and address, unless the address is blank."""
+    return (call["city"], call["address"]) if (call["address"] or "").strip(" ") else None
+
+
+def name_of(query) -> str:
+    return query.__name__
+
+
+def plan_of(result) -> str:
+    """The physical plan of a DataFrame, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def records(result) -> list[dict]:
+    return result.toArrow().to_pylist()
 
 
 def _order(row: tuple) -> tuple:
@@ -86,7 +115,10 @@ def _assert_close(got: list[tuple], expected: list[tuple]) -> None:
     assert len(got) == len(expected), f"got {len(got)} rows, expected {len(expected)}"
 
 
-def assert_same_table(got: pa.Table, expected: pa.Table) -> None:
+def assert_matches_sql(result, statement: str, data_dir: str, extra_columns: bool = False) -> None:
+    """``result`` has the columns, types and rows that DuckDB gives for ``statement``."""
+    expected = sql_result(statement, data_dir)
+    got = (result.select(*expected.schema.names) if extra_columns else result).toArrow()
     assert got.schema.names == expected.schema.names
     assert got.schema.types == expected.schema.types
     _assert_close(_tuples(got), _tuples(expected))
