@@ -2,39 +2,38 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltide.functions.text import has_call_number, is_filled
 from calltide.operators.components import connected_components
-from calltide.operators.joins import join_on, with_group_totals
-from calltide.operators.sessions import merge_spans, span_at, with_sessions, with_slot
+from calltide.operators.joins import with_group_totals
+from calltide.operators.neighbours import rows_with_company
+from calltide.operators.sessions import span_at, with_sessions, with_slot
 from calltide.schemas import CALL_TIME
+from calltide.sources.scratch import materialize
 
 _SITE = ["city", "site_kind", "site"]
 
 
+def _visits(calls: DataFrame) -> DataFrame:
+    """Each timed call at its address, and again at its landmark."""
+    sites = F.posexplode(F.array("address", "common_location")).alias("site_kind", "site")
+    return (
+        calls.where(F.col(CALL_TIME).isNotNull())
+        .select("crime_id", "city", *span_at(CALL_TIME), sites)
+        .where(is_filled("site"))
+    )
+
+
 def _links(calls: DataFrame, gap: timedelta) -> DataFrame:
     """Link each call number to the smallest one of its sessions at an address and a landmark.
 
     That connects the same numbers as all close pairs would, with two links for a row at most.
     """
-    visits = with_slot(
-        calls.where(F.col(CALL_TIME).isNotNull())
-        .select("crime_id", "city", "address", "common_location", *span_at(CALL_TIME))
-        .select("*", F.posexplode(F.array("address", "common_location")).alias(*_SITE[1:]))
-        .where(is_filled("site")),
-        gap,
-    )
-    cell = [*_SITE, "slot"]
-    cells = merge_spans(visits, cell, F.min("crime_id").alias("b"), F.max("crime_id").alias("top"))
-    session = Window.partitionBy(*_SITE, "session")
-    shared = (
-        with_sessions(cells, _SITE, gap)
-        .withColumns({"b": F.min("b").over(session), "top": F.max("top").over(session)})
-        .where(F.col("b") != F.col("top"))
-    )
-    linked = join_on(visits, shared.select(*cell, "b"), cell)
+    visits = materialize(rows_with_company(with_slot(_visits(calls), gap), _SITE))
+    smallest = F.min("crime_id").alias("b")
+    linked = with_group_totals(with_sessions(visits, _SITE, gap), [*_SITE, "session"], smallest)
     return linked.select(F.col("crime_id").alias("a"), "b").distinct()
 
 

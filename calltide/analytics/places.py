@@ -59,16 +59,16 @@ def hotspots(calls: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def _calls_by_instant(calls: DataFrame) -> DataFrame:
-    instants = placed_calls(calls).groupBy(*PLACE, CRIME_TYPE, epoch_micros(CALL_TIME).alias("at"))
-    return instants.agg(F.count("*").alias("calls"))
-
-
 def _gaps(calls: DataFrame) -> DataFrame:
-    """Calls by type and by the microseconds since the last earlier call at their place."""
-    instants = _calls_by_instant(calls)
-    minute = floor_div(F.col("at"), micros(MINUTE))
-    block = F.when(has_busy_key(placed_calls(calls), PLACE), minute)
+    """Calls by type and by the microseconds since the last earlier call at their place.
+
+    A busy place has its calls of one instant merged first, and is then worked on by the minute.
+    """
+    events = placed_calls(calls).select(*PLACE, CRIME_TYPE, epoch_micros(CALL_TIME).alias("at"))
+    is_busy = has_busy_key(events, PLACE)
+    merged = events.where(is_busy).groupBy(*events.columns).agg(F.count("*").alias("calls"))
+    instants = events.where(~is_busy).withColumn("calls", F.lit(1)).union(merged)
+    block = F.when(is_busy, floor_div(F.col("at"), micros(MINUTE)))
     gapped = with_preceding(instants, PLACE, "at", block, previous=(F.max, F.col("at")))
     return gapped.select(CRIME_TYPE, "calls", (F.col("at") - F.col("previous")).alias("gap"))
 

@@ -120,7 +120,9 @@ def build_parser() -> ArgumentParser:
             add_options(command)
         return command
 
-    add(commands.publish, _files, _stream, _output)
+    add(commands.publish, _files, _stream, _output).add_argument(
+        "--max-files", type=_count, help="most files in a batch; 1 keeps them in order of arrival"
+    )
     add(commands.publish_table, _topic).add_argument("table", help="Parquet table")
     add(commands.load_files, _files, _output)
     add(commands.triage, _stream, _output_or_console)
@@ -155,7 +157,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         signal.signal(stop_signal, signal.default_int_handler)
     try:
         args.action(commands.Run(spark, args))
-    except commands.UsageError as error:
+    except (commands.UsageError, FileNotFoundError) as error:
         parser.error(str(error))
     except KeyboardInterrupt:
         parser.exit(130, "stopped\n")

@@ -27,6 +27,7 @@ from calltide.schemas import CALL
 from calltide.sources.code_lists import load_code_list
 from calltide.sources.folders import FileFolder
 from calltide.sources.json_files import load_records
+from calltide.sources.paths import SharedPath
 from calltide.sources.stored import StoredTable
 from calltide.sources.topics import BULK_SEGMENT, FolderTopic, KafkaTopic, Topic
 from calltide.streaming import activity, continued_counts, counts, routing, stored_counts
@@ -64,6 +65,8 @@ class Run:
         return FolderTopic(self.spark, name, args.max_messages or BULK_SEGMENT)
 
     def messages(self) -> DataFrame:
+        if not (self.args.kafka or SharedPath(self.spark, self.args.topic).exists()):
+            raise UsageError(f"there is no topic folder {self.args.topic}")
         return self.topic().read_stream(self.args.max_messages or None)
 
     def files(self) -> FileFolder:
@@ -133,7 +136,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 def publish(run: Run) -> None:
     """Publish each element of the JSON array files that arrive in a folder."""
-    publisher = FilePublisher(run.files(), run.topic(), run.args.output)
+    publisher = FilePublisher(run.files(), run.topic(), run.args.output, run.args.max_files)
     with run.streaming() as settings:
         await_streams(publisher.start(settings))
 

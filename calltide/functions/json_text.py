@@ -37,7 +37,7 @@ _MARK = " "
 
 def is_blank(text: Column) -> Column:
     """Whether text is null or holds nothing but JSON white space."""
-    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")) == "", F.lit(True))
+    return F.coalesce(F.btrim(text, F.lit(" \t\r\n")) == "", F.lit(True))
 
 
 def text_schema(names: Iterable[str]) -> StructType:

@@ -85,7 +85,7 @@ def lacks_required_field() -> Column:
 
 
 def verdict() -> Column:
-    """For a judged call: its ``payload_state`` unless ok, else ``missing_field`` or ``accepted``."""
+    """A call's ``payload_state`` unless it is ok, else ``missing_field`` or ``accepted``."""
     state = F.col("payload_state")
     rejection = F.when(state != OK, state).when(lacks_required_field(), "missing_field")
     return rejection.otherwise(ACCEPTED)

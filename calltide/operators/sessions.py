@@ -1,8 +1,8 @@
 """Gap-based sessions whose cost for a hot key follows the calendar, not its number of rows.
 
 A span has ``first`` and ``last`` times in epoch microseconds; a single event is a span whose two
-times are equal. Spans that start in the same slot, one gap wide, always share a session. So they
-are merged into one cell before the shuffle, and only a key's cells are put in order.
+times are equal. Spans that start in the same slot, one gap wide, always share a session. So a busy
+key's spans are merged into one cell for each slot, and only the cells are put in order.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltide.functions.times import epoch_micros, floor_div, micros
+from calltide.operators.joins import join_on
+from calltide.operators.skew import has_busy_key
 
 
 def span_at(time: str) -> list[Column]:
@@ -31,19 +33,22 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], *more: Column) -> DataFra
 
 
 def quiet_since(keys: Sequence[str]) -> Column:
-    """For a cell, the end of all earlier cells of its key; null for the first."""
+    """For a span, the end of all earlier spans of its key; null for the first."""
     in_order = Window.partitionBy(*keys).orderBy("first")
     return F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def with_sessions(cells: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
-    """Add ``session``, the first time of the run of cells that lie at most ``gap`` apart."""
+def with_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """Add ``session``, the first time of the run of spans that lie at most ``gap`` apart."""
+    is_busy, cell = has_busy_key(spans, keys), [*keys, "slot"]
+    busy = with_slot(spans.where(is_busy), gap)
+    cells = _in_sessions(merge_spans(busy, cell), keys, gap).select(*cell, "session")
+    spread = join_on(busy, cells, cell).select(*spans.columns, "session")
+    return _in_sessions(spans.where(~is_busy), keys, gap).union(spread)
+
+
+def _in_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
     continues = F.col("first") - quiet_since(keys) <= micros(gap)
-    opened = cells.withColumn("session", F.when(continues, None).otherwise(F.col("first")))
+    opened = spans.withColumn("session", F.when(continues, None).otherwise(F.col("first")))
     so_far = Window.partitionBy(*keys).orderBy("first").rangeBetween(Window.unboundedPreceding, 0)
     return opened.withColumn("session", F.max("session").over(so_far))
-
-
-def session_end(keys: Sequence[str]) -> Column:
-    """For a cell that has its ``session``, the last time of that session."""
-    return F.max("last").over(Window.partitionBy(*keys, "session"))

@@ -51,7 +51,7 @@ def publish_call_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_call_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the record files into a typed call table, and report those that can't be read."""
     with workspace(spark, data_dir) as run:
-        return load_records(run.folder_of("call_files").read(), CALL, run.output)
+        return load_records(run.folder_of("call_files").read(), CALL, f"{run.output}/calls")
 
 
 def load_code_files(spark: SparkSession, data_dir: str) -> DataFrame:

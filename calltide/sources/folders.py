@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,6 +17,10 @@ from calltide.sources.paths import SharedPath, is_hidden
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _ELEMENTS_PER_FILE = 10_000
+_WHOLE_FILES = {"format": "binaryFile", "recursiveFileLookup": True}
+
+# An escaped name begins with a letter, and runs on through subfolders if it is too long for a file.
+_NAME_BEGINS, _NAME_RUNS_ON, _NAME_LENGTH = "/f", "-/c", 200
 
 
 @dataclass(frozen=True)
@@ -31,33 +36,36 @@ class FileFolder:
 
     def read(self) -> DataFrame:
         """All files that the folder holds now. The path of a single file will do too."""
-        files = self._texts(self.spark.read.load(self.path, format="binaryFile"))
+        files = self._texts(self.spark.read.load(self.path, **_WHOLE_FILES))
         return files.unionByName(self.files_without_bytes())
 
-    def read_stream(self) -> DataFrame:
-        """Each file once, as it arrives and whatever its date, except those without bytes."""
-        reader = self.spark.readStream.schema(_BINARY_FILE).options(
-            maxBytesPerTrigger=batch_bytes(self.spark), maxFileAge="36500d"
-        )
-        return self._texts(reader.load(self.path, format="binaryFile"))
+    def read_stream(self, max_files: int | None = None) -> DataFrame:
+        """Each file once, oldest first and whatever its date, except those without bytes."""
+        by_bytes = {"maxBytesPerTrigger": batch_bytes(self.spark)}
+        limit = {"maxFilesPerTrigger": max_files} if max_files else by_bytes
+        reader = self.spark.readStream.schema(_BINARY_FILE).options(maxFileAge="36500d", **limit)
+        return self._texts(reader.load(self.path, **_WHOLE_FILES))
 
     def files_without_bytes(self) -> DataFrame:
         """The files of length zero, for which Spark's scans return no row."""
         store, root = FileSystem.from_uri(_arrow_uri(SharedPath(self.spark, self.path)))
-        entry = store.get_file_info(root)
-        entries = [entry] if entry.is_file else store.get_file_info(FileSelector(root))
-        names = [file.base_name for file in entries if file.is_file and file.size == 0]
-        visible = pa.array([name for name in names if not is_hidden(name)], pa.string())
-        files = self.spark.createDataFrame(pa.table({"name": visible})).coalesce(1)
-        return files.select(self._file_name(F.col("name")), F.lit("").alias("file_text"))
+        entry, inside = store.get_file_info(root), FileSelector(root, recursive=True)
+        paths = [
+            file.path
+            for file in ([entry] if entry.is_file else store.get_file_info(inside))
+            if file.size == 0 and not any(map(is_hidden, file.path.removeprefix(root).split("/")))
+        ]
+        files = self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+        return self._texts(files.coalesce(1).withColumn("content", F.lit(b"")))
 
     def _texts(self, files: DataFrame) -> DataFrame:
-        name = self._file_name(F.substring_index("path", "/", -1))
-        return files.select(name, utf8_text(F.col("content")).alias("file_text"))
+        name = _unescaped("path") if self.escaped_names else F.substring_index("path", "/", -1)
+        return files.select(name.alias("file_name"), utf8_text(F.col("content")).alias("file_text"))
+
 
-    def _file_name(self, name: Column) -> Column:
-        original = F.url_decode(F.substr(name, F.lit(2))) if self.escaped_names else name
-        return original.alias("file_name")
+def _unescaped(path: str) -> Column:
+    escaped = F.substring_index(path, _NAME_BEGINS, -1)
+    return F.url_decode(F.replace(escaped, F.lit(_NAME_RUNS_ON)))
 
 
 def _arrow_uri(path: SharedPath) -> str:
@@ -81,7 +89,11 @@ def unpack_files(files: DataFrame, path: str) -> FileFolder:
         for batch in batches:
             for name, text in zip(batch["file_name"], batch["file_text"]):
                 escaped = quote(name.as_py(), safe="").replace(".", "%2E")
-                with store.open_output_stream(f"{root}/f{escaped}") as stream:
+                pieces = ["".join(piece) for piece in batched(escaped, _NAME_LENGTH)]
+                target = root + _NAME_BEGINS + _NAME_RUNS_ON.join(pieces)
+                if len(pieces) > 1:
+                    store.create_dir(target.rpartition("/")[0])
+                with store.open_output_stream(target) as stream:
                     stream.write(text.as_buffer())
             yield batch.select(["file_name"])
 

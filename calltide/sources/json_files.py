@@ -5,14 +5,14 @@ from an archive table. A file is readable if its whole text is one JSON array. A
 no rows at all, not even the complete elements before a cut, and is reported by name.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from calltide.functions.json_text import STRICT, is_string, mark_strings
 from calltide.operators.json_values import parse_records, with_columns_once, with_json_value
-from calltide.sources.reports import report
-from calltide.sources.scratch import cached, save
+from calltide.sources.reports import mention
+from calltide.sources.scratch import save
 
 _ITEMS = ArrayType(StringType())
 
@@ -50,14 +50,25 @@ def file_elements(split: DataFrame) -> DataFrame:
 
 def file_records(split: DataFrame, schema: StructType) -> DataFrame:
     """The elements of split files that are objects, read like payloads into typed columns."""
-    objects = file_elements(split).where(F.col("element").startswith("{"))
-    keep = [name for name in objects.columns if name != "element"]
-    return parse_records(objects, F.col("element"), schema, keep).drop("payload_state")
+    return _typed(file_elements(split).where(_is_object()), schema)
 
 
-def load_records(files: DataFrame, schema: StructType, output: str) -> DataFrame:
-    """Write the files' typed ``records`` and the names of the ``unreadable`` ones in ``output``."""
-    with cached(split_files(files)) as split:
-        records = save(file_records(split, schema).drop("position"), f"{output}/records")
-        report(unreadable_files(split), f"{output}/unreadable")
-    return records
+def load_records(files: DataFrame, schema: StructType, path: str) -> DataFrame:
+    """Write the files' typed records, and a row for each unreadable file, in one pass.
+
+    They go to the folders ``output=records`` and ``output=unreadable`` of the new table ``path``.
+    """
+    output = F.when(F.col("readable"), "records").otherwise("unreadable").alias("output")
+    wanted = split_files(files).where(_is_object() | ~F.col("readable"))
+    both = save(_typed(wanted.select(output, "file_name", "element"), schema), path, by=["output"])
+    mention(both.where("output = 'unreadable'").select("file_name"), f"{path}/output=unreadable")
+    return both.where("output = 'records'").drop("output")
+
+
+def _is_object() -> Column:
+    return F.col("element").startswith("{")
+
+
+def _typed(elements: DataFrame, schema: StructType) -> DataFrame:
+    keep = [name for name in elements.columns if name != "element"]
+    return parse_records(elements, F.col("element"), schema, keep).drop("payload_state")

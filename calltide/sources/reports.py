@@ -10,10 +10,13 @@ _LOG = logging.getLogger("calltide")
 _LOGGED_ROWS = 20
 
 
-def report(rows: DataFrame, path: str, level: int = logging.WARNING) -> DataFrame:
-    """Write all ``rows`` as a table. If there are any, log the first few and where the rest are."""
-    saved = save(rows, path)
-    first = [row.asDict() for row in saved.take(_LOGGED_ROWS)]
+def report(rows: DataFrame, path: str, level: int = logging.WARNING) -> None:
+    """Write all ``rows`` as a table, and mention it in the log."""
+    mention(save(rows, path), path, level)
+
+
+def mention(rows: DataFrame, path: str, level: int = logging.WARNING) -> None:
+    """If there are any ``rows``, log the first few and the ``path`` at which all of them lie."""
+    first = [row.asDict() for row in rows.take(_LOGGED_ROWS)]
     if first:
-        _LOG.log(level, "%s begins with %s", path, first)
-    return saved
+        _LOG.log(level, "reported in %s, beginning with %s", path, first)

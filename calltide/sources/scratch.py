@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +41,9 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         SharedPath(spark, folder).remove()
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table, and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(*by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -16,15 +16,9 @@ from pyspark.sql.types import LongType, TimestampNTZType
 from calltide.analytics.places import placed_calls
 from calltide.functions.text import is_filled
 from calltide.functions.times import SECOND, from_epoch_micros, micros
+from calltide.operators.joins import join_on
 from calltide.operators.payloads import parse_calls
-from calltide.operators.sessions import (
-    merge_spans,
-    quiet_since,
-    session_end,
-    span_at,
-    with_sessions,
-    with_slot,
-)
+from calltide.operators.sessions import merge_spans, quiet_since, span_at, with_sessions, with_slot
 from calltide.operators.windows import ALLOWED_LATENESS
 from calltide.schemas import CALL, CALL_TIME, CRIME_TYPE, PLACE, fields_of, struct_of
 from calltide.sources.commits import Batch
@@ -32,6 +26,7 @@ from calltide.sources.scratch import cached
 from calltide.sources.stored import StoredTable
 from calltide.streaming.runner import StreamSettings, for_each_batch
 
+_SESSION_KEY = [*PLACE, "session"]
 _PLACE = fields_of(CALL, *PLACE)
 _OPEN_PART = struct_of(
     *_PLACE, CALL[CRIME_TYPE], first=LongType(), last=LongType(), calls=LongType()
@@ -75,31 +70,29 @@ class AddressSessions:
         return for_each_batch(spans, "address_sessions", self._add, settings)
 
     def _add(self, spans: DataFrame, batch: Batch) -> None:
-        with cached(self._parts(spans.unionByName(self.state.read()))) as parts:
+        known = spans.unionByName(self.state.read())
+        with cached(spans), cached(self._parts(known)) as parts:
             clock = parts.agg(F.max("last")).first()[0]
-            ended = F.col("session_end") + micros(self._gap + self._lateness) <= F.lit(clock)
-            sessions = (
-                parts.where(ended)
-                .groupBy(*PLACE, "session_end")
+            recent = parts.where(F.col("last") + micros(self._gap + self._lateness) > F.lit(clock))
+            still_open = recent.select(*_SESSION_KEY).distinct()
+            ended = (
+                join_on(parts, still_open, _SESSION_KEY, "anti")
+                .groupBy(*_SESSION_KEY)
                 .agg(
-                    from_epoch_micros(F.min("first")).alias("first_call"),
+                    from_epoch_micros("session").alias("first_call"),
                     from_epoch_micros(F.max("last")).alias("last_call"),
                     F.sum("calls").alias("call_count"),
                     F.count(CRIME_TYPE).alias("type_count"),
                 )
             )
-            self._ended.append(sessions.drop("session_end"), batch)
-            self.state.replace(parts.where(~ended).select(*_OPEN_PART.names), batch)
+            self._ended.append(ended.drop("session"), batch)
+            open_parts = join_on(parts, still_open, _SESSION_KEY, "semi")
+            self.state.replace(open_parts.select(*_OPEN_PART.names), batch)
 
     def _parts(self, spans: DataFrame) -> DataFrame:
         """One span for each session and crime type."""
-        calls = F.sum("calls").alias("calls")
-        cells = merge_spans(with_slot(spans, self._gap), [*PLACE, "slot", CRIME_TYPE], calls)
-        return (
-            with_sessions(cells, PLACE, self._gap)
-            .withColumn("session_end", session_end(PLACE))
-            .transform(merge_spans, [*PLACE, "session_end", CRIME_TYPE], calls)
-        )
+        in_sessions = with_sessions(spans, PLACE, self._gap)
+        return merge_spans(in_sessions, [*_SESSION_KEY, CRIME_TYPE], F.sum("calls").alias("calls"))
 
     def read(self) -> DataFrame:
         return self._ended.read()

@@ -9,6 +9,7 @@ from calltide.operators.payloads import encode_rows, keyless_messages
 from calltide.sources.commits import Batch
 from calltide.sources.folders import FileFolder
 from calltide.sources.json_files import file_elements, split_files, unreadable_files
+from calltide.sources.reports import mention
 from calltide.sources.scratch import cached
 from calltide.sources.stored import StoredTable
 from calltide.sources.topics import Topic
@@ -36,20 +37,30 @@ class FilePublisher:
 
     Elements are neither checked nor merged. The checkpoint remembers the files, so a restart
     publishes none of them again. Unreadable files are listed by name at ``report_path``.
+
+    A file's elements keep their order, but the files of one batch are published side by side. For
+    a reader that closes windows while it takes smaller batches, set ``max_files`` to 1.
     """
 
-    def __init__(self, folder: FileFolder, topic: Topic, report_path: str):
-        self._folder = folder
+    def __init__(
+        self, folder: FileFolder, topic: Topic, report_path: str, max_files: int | None = None
+    ):
+        self._folder, self._max_files = folder, max_files
         self._topic = topic
+        self._report_path = report_path
         self.unreadable = StoredTable(folder.spark, report_path, text_schema(["file_name"]))
 
     def start(self, settings: StreamSettings) -> StreamingQuery:
-        split = split_files(self._folder.read_stream())
+        split = split_files(self._folder.read_stream(self._max_files))
         return for_each_batch(split, "publish_files", self._publish, settings)
 
     def _publish(self, split: DataFrame, batch: Batch) -> None:
-        without_bytes = self._folder.files_without_bytes().select("file_name")
-        unreported = without_bytes.join(self.unreadable.read(), "file_name", "anti")
         with cached(split):
             self._topic.publish(keyless_messages(file_elements(split), F.col("element")), batch)
-            self.unreadable.append(unreadable_files(split).union(unreported), batch)
+            self._report(unreadable_files(split), batch)
+
+    def _report(self, names: DataFrame, batch: Batch) -> None:
+        without_bytes = self._folder.files_without_bytes().select("file_name")
+        names = names.union(without_bytes.join(self.unreadable.read(), "file_name", "anti"))
+        self.unreadable.append(names, batch)
+        mention(names, self._report_path)

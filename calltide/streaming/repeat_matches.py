@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType
@@ -54,7 +54,7 @@ class RepeatMatches:
         calls = (
             comparable_calls(parse_calls(messages, ["crime_id", CALL_TIME, *EVENT], MESSAGE_ID))
             .withColumn("slot", slot_number(CALL_TIME, self._horizon))
-            .withColumn("slot_day", day_of(slot_start("slot", self._horizon)))
+            .withColumn("slot_day", self._slot_day())
         )
         return for_each_batch(calls, "repeat_matches", self._add, settings)
 
@@ -64,11 +64,18 @@ class RepeatMatches:
             self._flags.append(repeat_matches(crowded, self._horizon).select(*_FLAG.names), batch)
             self._seen.append(calls, batch)
 
+    def _slot_day(self) -> Column:
+        return day_of(slot_start("slot", self._horizon))
+
     def _stored_near(self, calls: DataFrame) -> DataFrame:
+        """The stored calls in or next to a slot of ``calls``. Other days are not even opened."""
         near = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
-        slots = calls.select("slot").distinct().select(near.alias("slot"))
-        days = slots.agg(F.collect_set(day_of(slot_start("slot", self._horizon)).cast("string")))
-        return self._seen.read().where(F.col("slot_day").cast("string").isin(days.first()[0]))
+        touched = calls.select("slot").distinct().select(near.alias("slot"))
+        # As text, since the day before a placeholder time may lie outside Python's calendar.
+        day = F.col("slot_day").cast("string")
+        dated = touched.withColumn("slot_day", self._slot_day())
+        slots, days = dated.agg(F.collect_set("slot"), F.collect_set(day)).first()
+        return self._seen.read().where(day.isin(days) & F.col("slot").isin(slots))
 
     def read(self) -> DataFrame:
         flags = _current_flags(self._flags.read())

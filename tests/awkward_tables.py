@@ -33,7 +33,7 @@ _DAMAGED_PAYLOADS = [
     *[None, b"", b" \t\r\n"],
     *[b"null", b"{}", b"[{}]", b"7", b'"x"', b"hello", b"a\xffb"],
 ]
-_FILE_NAMES = ["_a.json", ".b", "c d+e%20.json", "f/../g", "ü*[1]{x,y}:?.json", "h.gz", ""]
+_FILE_NAMES = ["_a.json", ".b", "c d+e%20", "f/../g", "ü*[1]{x,y}:?.json", "h.gz", "", "é" * 120]
 _UNREADABLE_TEXTS = ["", "\n", "null", '{"calls": []}', '[{"crime_id": "1"},', "[] []", "[1]]"]
 
 

@@ -1,15 +1,22 @@
-"""The commands, run in the test session on a small feed that is made up for the tests."""
+"""The commands, run on a small feed that is made up for the tests."""
 
 import json
+import subprocess
+import sys
+import time
+from pathlib import Path
 
 import pytest
 
 from calltide import commands
 from calltide.cli import build_parser
+from calltide.sources.topics import FolderTopic
+from calltide.streaming.publishing import publish_rows
 from tests.awkward_tables import CODES
-from tests.support import at, call, payload, rows
+from tests.support import at, call, calls_table, payload, rows
 
-STREAM = "--topic ./topic --checkpoints ./checkpoints --state-partitions 2 --drain"
+DRAIN = "--checkpoints ./checkpoints --state-partitions 2 --drain"
+STREAM = f"--topic ./topic {DRAIN}"
 
 
 @pytest.fixture
@@ -39,7 +46,7 @@ def test_publish_count_and_read_the_progress(calltide, written):
     calltide("export ./counts --output ./exported")
     assert rows(written("exported"), "call_count") == [(1,)] + [(2,)] * 7
     calltide("progress ./log --trigger 0s --output ./batches")
-    assert rows(written("batches"), "job", "input_rows", "overran") == [("running_counts", 16, True)]
+    assert rows(written("batches"), "input_rows", "overran") == [(16, True)]
 
 
 def test_label_a_second_topic_and_follow_it(calltide, written):
@@ -63,8 +70,8 @@ def test_both_counts_run_to_the_console(calltide, written):
 
 def test_load_files_as_a_history_and_add_them_to_its_counts(calltide, written):
     calltide("load-files ./inbox --output ./loaded")
-    calltide("merge-files ./inbox --history ./loaded/records --checkpoints ./c --drain --output ./o")
-    calltide("export ./o/counts --output ./exported")
+    calltide(f"merge-files ./inbox --history ./loaded/output=records {DRAIN} --output ./merged")
+    calltide("export ./merged/counts --output ./exported")
     assert rows(written("exported"), "history_count", "live_count") == [(1, 1)] * 30
 
 
@@ -73,11 +80,31 @@ def test_a_query_is_printed_without_an_output_folder(calltide, sample_dir, capsy
     assert "|original_crime_type_name|" in capsys.readouterr().out
 
 
-def test_a_job_says_which_input_it_lacks(calltide):
-    with pytest.raises(commands.UsageError, match="--history"):
-        calltide(f"follow surge-alerts {STREAM} --output ./alerts")
+@pytest.mark.parametrize("job, lacking", [("surge-alerts", "--history"), ("archive", "topic")])
+def test_a_job_says_which_input_it_lacks(calltide, job, lacking):
+    with pytest.raises(commands.UsageError, match=lacking):
+        calltide(f"follow {job} {STREAM} --output ./result")
 
 
 def test_streams_default_to_120_messages_every_20_seconds():
     args = build_parser().parse_args(["count", "--topic", "calls", "--checkpoints", "saved"])
     assert (args.max_messages, args.trigger.seconds, args.drain) == (120, 20, False)
+
+
+def test_the_process_prints_every_count_in_full_until_it_is_told_to_stop(spark, tmp_path):
+    kind = "A crime type too long for a table cell"
+    calls = [call(kind, at(f"{hour:02d}:00")) for hour in range(15)]
+    publish_rows(calls_table(spark, calls).coalesce(1), FolderTopic(spark, str(tmp_path / "topic")))
+    folders = [f"--{name}={tmp_path / name}" for name in ("topic", "checkpoints", "progress-log")]
+    command = [sys.executable, "-m", "calltide", "--master=local[2]", "count", *folders]
+    root = Path(__file__).parents[1]
+    with subprocess.Popen(command, cwd=root, stdout=subprocess.PIPE, text=True) as process:
+        deadline = time.monotonic() + 180
+        while process.poll() is None and time.monotonic() < deadline:
+            if any(tmp_path.glob("progress-log/*.jsonl")):
+                break
+            time.sleep(0.2)
+        process.terminate()
+        printed, _ = process.communicate(timeout=60)
+    assert process.returncode == 130
+    assert printed.count(f"|{kind}|") == 30

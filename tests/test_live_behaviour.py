@@ -14,7 +14,7 @@ from calltide.sources.stored import StoredTable
 from calltide.sources.topics import FolderTopic
 from calltide.streaming.activity import AddressSessions, AgencySilences
 from calltide.streaming.counts import CountApplication, RunningCounts
-from calltide.streaming.runner import StreamSettings, await_streams, run_together
+from calltide.streaming.runner import StreamSettings, run_together
 from calltide.streaming.stored_counts import SurgeAlerts
 from tests.support import (
     assert_matches_sql,

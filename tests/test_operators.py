@@ -46,7 +46,7 @@ def test_exact_quantile_of_weighted_values(spark, pick, percent):
     weighted = spark.createDataFrame([*given, ("b", None, 1)], "key string, value long, weight int")
 
     def quantile(key):
-        each = sorted(value for other, value, weight in given for _ in range(weight) if other == key)
+        each = sorted(value for k, value, weight in given for _ in range(weight) if k == key)
         return each[math.ceil(len(each) * percent / 100) - 1]
 
     result = exact_quantile(weighted, ["key"], "value", "weight", percent)

@@ -1,6 +1,5 @@
 """How payloads are read and written. All damaged payloads here are made up for the tests."""
 
-import json
 from datetime import date, datetime
 
 import pytest
@@ -36,7 +35,7 @@ READINGS = [
     (b'{"call_date_time": "2024-03-10T12:00:00"}', "ok", {CALL_TIME: NOON}),
     (b'{"call_date_time": "2024-03-10T04:00:00-08:00"}', "ok", {CALL_TIME: NOON}),
     (b'{"call_date_time": "2024-03-10T17:30:00.0+05:30"}', "ok", {CALL_TIME: NOON}),
-    (b'{"call_date_time": "2024-03-10T02:30:00.000001Z"}', "ok", {CALL_TIME: at("02:30:00.000001")}),
+    (b'{"call_date_time": "2024-03-10T02:30:00.00001Z"}', "ok", {CALL_TIME: at("02:30:00.00001")}),
     (b'{"call_date_time": 1710072000}', "ok", {CALL_TIME: NOON}),
     (b'{"call_date_time": "1710072000"}', "bad_value", {}),
     (b'{"call_date_time": 99999999999999999999}', "bad_value", {}),

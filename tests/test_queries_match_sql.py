@@ -1,9 +1,10 @@
 """Each query returns what its plain SQL statement returns, on sample tables and on awkward ones."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from calltide.plans import capacity, data_quality, history, live_calls
-from calltide.session import BUSY_KEY_ROWS, temporary_settings
+from calltide.plans import capacity, data_quality, history, live_calls, live_counts
+from calltide.session import BATCH_BYTES, BUSY_KEY_ROWS, temporary_settings
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, name_of
 
@@ -11,7 +12,9 @@ SPREAD_BUSY_KEYS = [
     capacity.falling_behind_streaks,
     capacity.state_growth_by_run,
     data_quality.latest_call_versions,
+    history.link_calls_into_incidents,
     history.repeat_call_rates,
+    live_calls.stream_address_sessions,
     live_calls.stream_disposition_changes,
 ]
 
@@ -25,3 +28,14 @@ def test_query_matches_its_sql(spark, data_dir, query):
 def test_spreading_busy_keys_changes_no_result(spark, awkward_dir, query):
     with temporary_settings(spark, {BUSY_KEY_ROWS: "10"}):
         assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+
+
+def test_a_table_of_many_files_is_streamed_in_several_batches(spark, awkward_dir, tmp_path):
+    messages = pq.read_table(f"{awkward_dir}/call_messages.parquet")
+    folder = tmp_path / "call_messages.parquet"
+    pq.write_to_dataset(messages, folder, max_rows_per_file=250, row_group_size=250)
+    query = live_counts.stream_deduplicated_counts
+    with temporary_settings(spark, {BATCH_BYTES: "1"}):
+        counts = query(spark, str(tmp_path))
+    assert any("commit=2" in file for file in counts.inputFiles())
+    assert_matches_sql(counts, STATEMENTS[query], awkward_dir)

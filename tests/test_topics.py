@@ -2,8 +2,10 @@
 
 import json
 import math
+import os
 from collections import Counter
 from datetime import UTC
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,8 +55,8 @@ def assert_within_limit(archive: list[dict], limit: int) -> None:
     assert sorted(sizes) == list(range(len(sizes)))
     assert max(sizes.values(), default=0) <= limit
     assert len(sizes) <= 2 * math.ceil(len(archive) / limit)
-    by_offset = sorted((row["msg_partition"], row["msg_offset"], row["batch_no"]) for row in archive)
-    batches = [(partition, batch) for partition, _, batch in by_offset]
+    by_offset = sorted(archive, key=itemgetter(*MESSAGE_ID))
+    batches = [(row["msg_partition"], row["batch_no"]) for row in by_offset]
     assert batches == sorted(batches)
 
 
@@ -125,7 +127,7 @@ def test_a_stream_is_published_like_a_table(spark, settings, tmp_path):
     assert len(set(rows(topic.read(), *MESSAGE_ID))) == 3
 
 
-def test_a_restart_publishes_and_reports_only_new_files(spark, settings, tmp_path):
+def test_a_restart_publishes_and_reports_only_new_files(spark, settings, tmp_path, caplog):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     topic = FolderTopic(spark, str(tmp_path / "topic"))
@@ -136,6 +138,20 @@ def test_a_restart_publishes_and_reports_only_new_files(spark, settings, tmp_pat
         await_streams(publisher.start(settings))
     assert rows(topic.read(), payload_text()) == [("1",), ("2",), ("2",)]
     assert rows(publisher.unreadable.read()) == [("c",), ("cut",), ("nothing",)]
+    assert caplog.text.count("'cut'") == caplog.text.count("'nothing'") == 1
+
+
+def test_files_taken_one_at_a_time_keep_their_order_of_arrival(spark, settings, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for second, (name, text) in enumerate({"b": "[1, 2]", "a": "[3, 4, 5]", "c": "[6]"}.items()):
+        (inbox / name).write_text(text)
+        os.utime(inbox / name, (second, second))
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    files, report = FileFolder(spark, str(inbox)), str(tmp_path / "report")
+    await_streams(FilePublisher(files, topic, report, max_files=1).start(settings))
+    sent = sorted(rows(topic.read(), *MESSAGE_ID, payload_text()))
+    assert [text for *_, text in sent] == list("123456")
 
 
 def test_a_broker_is_read_from_its_earliest_offsets_under_the_limit(spark):
