@@ -107,7 +107,8 @@ def kind_of(marked: Column) -> Column:
 def typed_value(marked: Column, kind: DataType) -> Column:
     """A value that was read as text from marked JSON, as a type; null if it is of another kind."""
     if isinstance(kind, NumericType):
-        return F.when(~is_string(marked), marked.try_cast(kind))
+        # With its quote back a string fails the cast. Testing for one would parse ``marked`` twice.
+        return F.replace(marked, F.lit(_MARK), F.lit('"')).try_cast(kind)
     if isinstance(kind, TimestampNTZType):
         written = time_from_text(F.substr(marked, F.lit(2)))
         return F.when(is_string(marked), written).otherwise(time_from_seconds(marked))

@@ -183,7 +183,10 @@ class RepeatRisk:
         return spark.createDataFrame(pa.table(columns, names))
 
     def score(self, timeline: Timeline, minutes_ahead: int = 60) -> DataFrame:
-        """Each address's expected calls in the minutes after the last call, and the risk of one."""
+        """Each address's expected calls in the minutes after the last call, and the risk of one.
+
+        Calls that those further calls would set off in turn are not included.
+        """
         age = self.last_minute - F.col("minute")
 
         def still_due(weights: tuple[float, ...]) -> Column:

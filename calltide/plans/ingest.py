@@ -23,9 +23,9 @@ from calltide.streaming.runner import await_streams
 
 def publish_call_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each element of the record files as a message, and list what the topic then holds."""
-    with workspace(spark, data_dir) as run:
+    with workspace(spark, data_dir, "call_files") as run:
         topic = FolderTopic(spark, f"{run.output}/service_calls", BULK_SEGMENT)
-        publisher = FilePublisher(run.folder_of("call_files"), topic, f"{run.output}/unreadable")
+        publisher = FilePublisher(run.files(), topic, f"{run.output}/unreadable")
         await_streams(publisher.start(run.settings))
     as_written = text_schema(["crime_id", CALL_TIME])
     return parse_payloads(topic.read(), as_written, keep=["msg_key", "msg_value"]).select(
@@ -50,14 +50,14 @@ def publish_call_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_call_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the record files into a typed call table, and report those that can't be read."""
-    with workspace(spark, data_dir) as run:
-        return load_records(run.folder_of("call_files").read(), CALL, f"{run.output}/calls")
+    with workspace(spark, data_dir, "call_files") as run:
+        return load_records(run.files().read(), CALL, f"{run.output}/calls")
 
 
 def load_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every entry of the code files, with the code column named as in the calls."""
-    with workspace(spark, data_dir) as run:
-        with cached(split_files(run.folder_of("code_files").read())) as split:
+    with workspace(spark, data_dir, "code_files") as run:
+        with cached(split_files(run.files().read())) as split:
             report(unreadable_files(split), f"{run.output}/unreadable")
             entries = code_entries(split).select("file_name", "disposition", "description")
             return save(entries, f"{run.output}/codes")
@@ -81,8 +81,8 @@ def parse_call_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_limited_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the topic into an archive, an eighth at a time, and list each message's batch."""
     with workspace(spark, data_dir) as run:
-        limit = batch_limit(run.table("call_messages").count(), batches=8)
-        archive = run.drain(TopicArchive(spark, run.output), run.messages(limit))
+        limit = batch_limit(run.rows().count(), batches=8)
+        archive = run.drain(TopicArchive(spark, run.output), run.stream(limit))
     return archive.select(
         *MESSAGE_ID,
         "topic",
@@ -97,7 +97,7 @@ def rate_limited_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_message_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every message's key and value as text, with a status of empty, error or ok."""
     with workspace(spark, data_dir) as run:
-        return run.drain(MessageListing(spark, run.output), run.messages())
+        return run.drain(MessageListing(spark, run.output), run.stream())
 
 
 def stream_labelled_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,21 +105,21 @@ def stream_labelled_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     with workspace(spark, data_dir) as run:
         topic = FolderTopic(spark, f"{run.output}/labelled_calls", BULK_SEGMENT)
         calls = LabelledCalls(topic, radio_codes(spark, data_dir))
-        await_streams(calls.start(run.messages(), run.settings))
+        await_streams(calls.start(run.stream(), run.settings))
     return calls.read(*MESSAGE_ID, "crime_id", CRIME_TYPE, CALL_TIME, "disposition", "description")
 
 
 def stream_validated_call_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the topic into a call table by day and a quarantine, and list each message's verdict."""
     with workspace(spark, data_dir) as run:
-        return run.drain(ValidatedCalls(spark, run.output), run.messages())
+        return run.drain(ValidatedCalls(spark, run.output), run.stream())
 
 
 def recover_quarantined_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair what can be repaired in the quarantine, and send those calls to a retry topic."""
     with workspace(spark, data_dir) as run:
         validated = ValidatedCalls(spark, f"{run.work}/validated")
-        await_streams(validated.start(run.messages(), run.settings))
+        await_streams(validated.start(run.stream(), run.settings))
         repaired = save(repair_messages(validated.quarantine()), f"{run.output}/repaired")
     publish_rows(recovered_calls(repaired), FolderTopic(spark, f"{run.output}/retry", BULK_SEGMENT))
     return repaired

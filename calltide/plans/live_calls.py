@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from calltide.plans.workspace import radio_codes, workspace
 from calltide.schemas import CALL_TIME, CRIME_TYPE, MESSAGE_ID, PLACE
+from calltide.sources.tables import read_calls
 from calltide.streaming.activity import AddressSessions, AgencySilences, FrequentPlaces
 from calltide.streaming.call_table import CurrentCalls
 from calltide.streaming.changes import DispositionChanges
@@ -13,39 +14,39 @@ from calltide.streaming.repeat_matches import RepeatMatches
 def upsert_calls_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, merge the topic's new and revised calls into it, and return the table."""
     with workspace(spark, data_dir) as run:
-        calls = CurrentCalls(spark, run.output, run.table("service_calls"))
-        return run.drain(calls, run.messages())
+        calls = CurrentCalls(spark, run.output, read_calls(spark, data_dir))
+        return run.drain(calls, run.stream())
 
 
 def stream_address_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the history in time order, and emit each burst of calls at a place once it is over."""
-    with workspace(spark, data_dir) as run:
-        calls = run.in_time_order("service_calls", CALL_TIME, *PLACE, CRIME_TYPE)
+    with workspace(spark, data_dir, "service_calls") as run:
+        calls = run.stream_in_order(CALL_TIME, *PLACE, CRIME_TYPE)
         return run.drain(AddressSessions(spark, run.output), calls)
 
 
 def stream_repeat_call_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag messages that probably report the same event as a call made minutes before."""
     with workspace(spark, data_dir) as run:
-        return run.drain(RepeatMatches(spark, run.output), run.messages())
+        return run.drain(RepeatMatches(spark, run.output), run.stream())
 
 
 def stream_disposition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit an event whenever a message gives a known call another disposition."""
     with workspace(spark, data_dir) as run:
         changes = DispositionChanges(spark, run.output, radio_codes(spark, data_dir))
-        messages = run.in_time_order("call_messages", "msg_timestamp", *MESSAGE_ID, "msg_value")
+        messages = run.stream_in_order("msg_timestamp", *MESSAGE_ID, "msg_value")
         return run.drain(changes, messages)
 
 
 def stream_agency_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the spells of over half an hour without a message from an agency, ended or not."""
     with workspace(spark, data_dir) as run:
-        messages = run.in_time_order("call_messages", "msg_timestamp", "msg_value")
+        messages = run.stream_in_order("msg_timestamp", "msg_value")
         return run.drain(AgencySilences(spark, run.output), messages)
 
 
 def stream_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the places with at least a thousandth of the topic's calls, from state of fixed size."""
     with workspace(spark, data_dir) as run:
-        return run.drain(FrequentPlaces(spark, run.output), run.messages())
+        return run.drain(FrequentPlaces(spark, run.output), run.stream())

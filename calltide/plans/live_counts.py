@@ -1,5 +1,7 @@
 """The count streams, each run once over the archived topic."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +12,14 @@ from calltide.plans.workspace import batch_limit, radio_codes, workspace
 from calltide.schemas import CALL_TIME, CRIME_TYPE, TYPE_WINDOW
 from calltide.sources.replay import time_range
 from calltide.sources.reports import report
-from calltide.sources.tables import read_for_json, read_table
+from calltide.sources.tables import read_calls, read_for_json, read_table
 from calltide.sources.topics import BULK_SEGMENT, FolderTopic
 from calltide.streaming.continued_counts import BackfilledCounts, FileFedCounts
 from calltide.streaming.counts import ClosedCounts, CountApplication, HourlyPeaks, RunningCounts
 from calltide.streaming.end_to_end import count_record_files
 from calltide.streaming.progress_log import read_log, recording_progress
 from calltide.streaming.routing import LateMessages
-from calltide.streaming.runner import StreamSettings, await_streams, drain_streams
+from calltide.streaming.runner import await_streams, drain_streams
 from calltide.streaming.stored_counts import DistinctCounts, SurgeAlerts, UpsertedCounts
 from calltide.streaming.tuning import tune
 
@@ -31,15 +33,16 @@ def stream_crime_type_counts(
     topic, with 120 messages every 20 seconds unless told otherwise.
     """
     with workspace(spark, data_dir) as run:
-        return run.drain(RunningCounts(spark, run.output), run.messages(max_messages))
+        return run.drain(RunningCounts(spark, run.output), run.stream(max_messages))
 
 
 def triggered_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the running counts every second, from a third of the topic at most, until drained."""
     with workspace(spark, data_dir) as run:
-        limit = batch_limit(run.table("call_messages").count(), batches=3)
-        counts, paced = RunningCounts(spark, run.output), StreamSettings(run.work, SECOND)
-        drain_streams(counts.start(run.messages(limit), paced))
+        limit = batch_limit(run.rows().count(), batches=3)
+        every_second = replace(run.settings, trigger_interval=SECOND)
+        counts = RunningCounts(spark, run.output)
+        drain_streams(counts.start(run.stream(limit), every_second))
     return counts.read()
 
 
@@ -47,14 +50,14 @@ def stream_labelled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each window's labelled counts once, when it closes, with one batch for each day."""
     with workspace(spark, data_dir) as run:
         counts = ClosedCounts(spark, run.output, run.codes_from_file())
-        return run.drain(counts, run.messages_by_day())
+        return run.drain(counts, run.stream_by_day())
 
 
 def correct_closed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recount the archive after the closed-window stream, and list the windows that lost calls."""
     with workspace(spark, data_dir) as run:
         counts = ClosedCounts(spark, run.output, radio_codes(spark, data_dir))
-        await_streams(counts.start(run.messages_by_day(), run.settings))
+        await_streams(counts.start(run.stream_by_day(), run.settings))
     return counts.corrections(read_for_json(spark, data_dir, "call_messages"))
 
 
@@ -62,7 +65,7 @@ def run_both_count_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the running and the closed counts side by side, and compare them window by window."""
     with workspace(spark, data_dir) as run:
         application = CountApplication(spark, run.output, radio_codes(spark, data_dir))
-        application.run(run.messages_by_day(), run.settings)
+        application.run(run.stream_by_day(), run.settings)
     return application.read()
 
 
@@ -71,7 +74,7 @@ def stream_counts_with_progress(spark: SparkSession, data_dir: str) -> DataFrame
     with workspace(spark, data_dir) as run:
         counts = RunningCounts(spark, f"{run.work}/counts")
         with recording_progress(spark, run.settings, run.output):
-            await_streams(counts.start(run.messages_by_day(), run.settings))
+            await_streams(counts.start(run.stream_by_day(), run.settings))
     figures = ["batch_id", "input_rows", "state_rows", "duration_ms", "processed_rows_per_second"]
     return (
         parse_progress(read_log(spark, run.output), *figures)
@@ -83,8 +86,8 @@ def stream_counts_with_progress(spark: SparkSession, data_dir: str) -> DataFrame
 
 def files_to_labelled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole application: publish the record files, stream them back, count and label them."""
-    with workspace(spark, data_dir) as run:
-        files, codes = run.folder_of("call_files"), run.codes_from_file()
+    with workspace(spark, data_dir, "call_files") as run:
+        files, codes = run.files(), run.codes_from_file()
         topic = FolderTopic(spark, f"{run.work}/service_calls", BULK_SEGMENT)
         return count_record_files(files, topic, codes, run.output, run.settings)
 
@@ -92,7 +95,7 @@ def files_to_labelled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_counts_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the first half of the topic's time span, stop, and resume once the rest has arrived."""
     with workspace(spark, data_dir) as run:
-        midpoint = sum(time_range(run.table("call_messages"), "msg_timestamp")) // 2
+        midpoint = sum(time_range(run.rows(), "msg_timestamp")) // 2
         is_early = F.col("msg_timestamp") <= from_epoch_micros(F.lit(midpoint))
         messages = read_for_json(spark, data_dir, "call_messages")
         topic = FolderTopic(spark, f"{run.work}/service_calls", BULK_SEGMENT)
@@ -113,21 +116,21 @@ def resume_counts_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the messages that miss a closed window when there is one batch for each day."""
     with workspace(spark, data_dir) as run:
-        return run.drain(LateMessages(spark, run.output), run.messages_by_day()).drop("msg_value")
+        return run.drain(LateMessages(spark, run.output), run.stream_by_day()).drop("msg_value")
 
 
 def backfill_then_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the counts from the history and continue them from the topic, without overlap."""
     with workspace(spark, data_dir) as run:
-        counts = BackfilledCounts(spark, run.output, run.table("service_calls"))
-        return run.drain(counts, run.messages())
+        counts = BackfilledCounts(spark, run.output, read_calls(spark, data_dir))
+        return run.drain(counts, run.stream())
 
 
 def merge_new_files_into_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each day's record files to the history's counts, and list the windows that changed."""
-    with workspace(spark, data_dir) as run:
-        counts = FileFedCounts(spark, run.output, run.table("service_calls"))
-        await_streams(counts.start(run.by_day("call_files", "modified_at"), run.settings))
+    with workspace(spark, data_dir, "call_files") as run:
+        counts = FileFedCounts(spark, run.output, read_calls(spark, data_dir))
+        await_streams(counts.start(run.stream_by_day("modified_at"), run.settings))
         report(counts.unreadable_files(), f"{run.output}/unreadable")
     return counts.changed_windows()
 
@@ -135,27 +138,27 @@ def merge_new_files_into_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_deduplicated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep window counts in which a resent call counts only once."""
     with workspace(spark, data_dir) as run:
-        return run.drain(DistinctCounts(spark, run.output), run.messages())
+        return run.drain(DistinctCounts(spark, run.output), run.stream())
 
 
 def stream_upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored table of window counts by writing only what each day's batch changes."""
     with workspace(spark, data_dir) as run:
-        return run.drain(UpsertedCounts(spark, run.output), run.messages_by_day())
+        return run.drain(UpsertedCounts(spark, run.output), run.stream_by_day())
 
 
 def stream_hourly_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the history in time order, and emit each type's busiest window of each closed hour."""
-    with workspace(spark, data_dir) as run:
-        calls = run.in_time_order("service_calls", CALL_TIME, CRIME_TYPE)
+    with workspace(spark, data_dir, "service_calls") as run:
+        calls = run.stream_in_order(CALL_TIME, CRIME_TYPE)
         return run.drain(HourlyPeaks(spark, run.output), calls)
 
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each window that is far busier than the history expects at that hour."""
     with workspace(spark, data_dir) as run:
-        alerts = SurgeAlerts(spark, run.output, run.table("service_calls"))
-        return run.drain(alerts, run.messages())
+        alerts = SurgeAlerts(spark, run.output, read_calls(spark, data_dir))
+        return run.drain(alerts, run.stream())
 
 
 def tune_live_stream_settings(spark: SparkSession, data_dir: str) -> DataFrame:

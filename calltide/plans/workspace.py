@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from calltide.operators.joins import Lookup
-from calltide.session import batch_bytes, small_file_settings, temporary_settings
+from calltide.session import batch_bytes, small_file_settings, state_partitions, temporary_settings
 from calltide.sources.code_lists import code_lookup, load_code_list
 from calltide.sources.folders import FileFolder, unpack_files, write_json_arrays
 from calltide.sources.replay import replay_by_day, replay_in_time_order
@@ -16,6 +16,9 @@ from calltide.sources.tables import read_table, stream_table, table_bytes
 from calltide.sources.topics import MAX_MESSAGES, ArchivedTopic
 from calltide.streaming.runner import StreamJob, StreamSettings, await_streams
 
+# Every state partition costs time in every batch, so it should have this much input to work on.
+_BYTES_PER_PARTITION = 2**20
+
 
 def radio_codes(spark: SparkSession, data_dir: str) -> Lookup:
     """The stored code list, checked and ready to label with."""
@@ -29,50 +32,55 @@ def batch_limit(message_count: int, batches: int) -> int:
 
 @dataclass(frozen=True)
 class Workspace:
-    """``work`` holds replays and checkpoints during the run; ``output`` holds results after it."""
+    """One run of a job whose input is the table ``source``.
+
+    ``work`` holds replays and checkpoints during the run; ``output`` holds results after it.
+    """
 
     spark: SparkSession
     data_dir: str
+    source: str
     work: str
     output: str
 
     @property
     def settings(self) -> StreamSettings:
-        return StreamSettings(f"{self.work}/checkpoints", trigger_interval=None)
+        """Streams end when they are drained, and a small source gets few state partitions."""
+        worthwhile = max(self._source_bytes() // _BYTES_PER_PARTITION, 2)
+        partitions = min(worthwhile, state_partitions(self.spark))
+        return StreamSettings(f"{self.work}/checkpoints", None, partitions)
 
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+    def rows(self) -> DataFrame:
+        """The source as a table."""
+        return read_table(self.spark, self.data_dir, self.source)
 
-    def folder_of(self, name: str) -> FileFolder:
-        """The files of an archive table, unpacked."""
-        return unpack_files(self.table(name), f"{self.work}/{name}")
+    def files(self) -> FileFolder:
+        """The source, which is an archive of files, unpacked."""
+        return unpack_files(self.rows(), f"{self.work}/files")
 
     def codes_from_file(self) -> Lookup:
         """The code list, loaded from a JSON array file as in a deployment."""
-        return load_code_list(write_json_arrays(self.table("radio_codes"), f"{self.work}/codes"))
+        codes = read_table(self.spark, self.data_dir, "radio_codes")
+        return load_code_list(write_json_arrays(codes, f"{self.work}/codes"))
 
-    def messages(self, max_messages: int | None = None) -> DataFrame:
-        """The archived topic as a stream.
+    def stream(self, max_messages: int | None = None) -> DataFrame:
+        """The source as a stream.
 
-        Under a limit it is replayed from its earliest offsets. Without one its files are read
+        Under a limit, a topic is replayed from its earliest offsets. Without one the files are read
         where they lie, in batches that suit the cluster, which saves copying them.
         """
         if max_messages is None:
-            return stream_table(self.spark, self.data_dir, "call_messages")
-        topic = ArchivedTopic(self.table("call_messages"), f"{self.work}/replay")
-        return topic.read_stream(max_messages)
+            return stream_table(self.spark, self.data_dir, self.source)
+        return ArchivedTopic(self.rows(), f"{self.work}/replay").read_stream(max_messages)
 
-    def by_day(self, name: str, time_column: str) -> DataFrame:
-        """A table as a stream with one batch for each UTC date."""
-        return replay_by_day(self.table(name), time_column, f"{self.work}/replay")
+    def stream_by_day(self, time_column: str = "msg_timestamp") -> DataFrame:
+        """The source as a stream with one batch for each UTC date."""
+        return replay_by_day(self.rows(), time_column, f"{self.work}/replay")
 
-    def messages_by_day(self) -> DataFrame:
-        return self.by_day("call_messages", "msg_timestamp")
-
-    def in_time_order(self, name: str, time_column: str, *columns: str) -> DataFrame:
-        """Some columns of a table as a stream: two batches, and more for a table that is large."""
-        batches = 2 + table_bytes(self.spark, self.data_dir, name) // batch_bytes(self.spark)
-        rows = self.table(name).select(time_column, *columns)
+    def stream_in_order(self, time_column: str, *columns: str) -> DataFrame:
+        """Some columns of the source, oldest first: two batches, and more if the table is large."""
+        batches = 2 + self._source_bytes() // batch_bytes(self.spark)
+        rows = self.rows().select(time_column, *columns)
         return replay_in_time_order(rows, time_column, batches, f"{self.work}/replay")
 
     def drain(self, job: StreamJob, stream: DataFrame) -> DataFrame:
@@ -80,9 +88,14 @@ class Workspace:
         await_streams(job.start(stream, self.settings))
         return job.read()
 
+    def _source_bytes(self) -> int:
+        return table_bytes(self.spark, self.data_dir, self.source)
+
 
 @contextmanager
-def workspace(spark: SparkSession, data_dir: str) -> Iterator[Workspace]:
+def workspace(
+    spark: SparkSession, data_dir: str, source: str = "call_messages"
+) -> Iterator[Workspace]:
     """New folders for one run. Its working files are removed when the block ends."""
     with temporary_folder(spark) as work, temporary_settings(spark, small_file_settings(spark)):
-        yield Workspace(spark, data_dir, work, scratch_folder(spark))
+        yield Workspace(spark, data_dir, source, work, scratch_folder(spark))

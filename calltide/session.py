@@ -17,7 +17,7 @@ _SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_FILE_OPEN_COST = 128 * 2**10
+_FILE_OPEN_COST = 64 * 2**10
 
 
 def build_session(
@@ -53,6 +53,12 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES, str(default)))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Over how many tasks a stream spreads its state: the shuffle partitions if set, else cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions", str(cores)))
+
+
 def busy_key_rows(spark: SparkSession) -> int:
     """From how many rows on a key is spread over several tasks."""
     return int(spark.conf.get(BUSY_KEY_ROWS, "100000"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from calltide.functions.times import day_of, epoch_micros, floor_div
 from calltide.operators.joins import broadcast_if_small
 from calltide.operators.ordered import block_of, with_preceding
+from calltide.sources.parquet import write_parquet
 from calltide.sources.paths import SharedPath
 from calltide.sources.scratch import cached
 
@@ -23,7 +24,7 @@ _LAYOUT = "_layout.json"
 _FILE_SYSTEM_THREADS = 16
 
 # A batch may lie in a single file. Small row groups let many tasks read it all the same.
-_ROW_GROUP_BYTES = 2**20
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2**20}
 
 # A batch under a message limit is filled with this many runs of neighbouring offsets or more.
 _RUNS_PER_BATCH = 64
@@ -48,8 +49,7 @@ def replay(rows: DataFrame, batch: Column, folder: str) -> DataFrame:
 
 def _lay_out(rows: DataFrame, target: SharedPath) -> None:
     staged = SharedPath(rows.sparkSession, f"{target}.{uuid.uuid4().hex}")
-    writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer.partitionBy("batch").parquet(str(staged))
+    write_parquet(rows, str(staged), by=["batch"], **_SMALL_ROW_GROUPS)
     batches = sorted(staged.names(), key=lambda name: int(name.removeprefix("batch=")))
     folders = [staged / name for name in batches]
     now = int(time.time())

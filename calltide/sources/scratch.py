@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from calltide.sources.parquet import write_parquet
 from calltide.sources.paths import SharedPath
 
 
@@ -43,7 +44,7 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
 
 def save(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table, and return them as read from there."""
-    rows.write.partitionBy(*by).parquet(path)
+    write_parquet(rows, path, by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

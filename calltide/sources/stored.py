@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from calltide.sources.commits import Batch, Commit, Commits
+from calltide.sources.parquet import write_parquet
 from calltide.sources.paths import SharedPath
 from calltide.sources.scratch import cached, no_rows
 
@@ -68,7 +69,7 @@ class _Table:
     ) -> Iterator[tuple[Commit, SharedPath]]:
         """Write ``rows``, let the block say which parts make up the table now, and commit."""
         with self._commits.adding(batch) as (commit, staged):
-            rows.write.parquet(str(staged), partitionBy=self._day)
+            write_parquet(rows, str(staged), by=[self._day] if self._day else [])
             commit.notes.update(notes.get if isinstance(notes, Observation) else notes or {})
             commit.notes["schema"] = rows.schema.jsonValue()
             yield commit, staged

@@ -14,6 +14,7 @@ from calltide.functions.times import from_instant
 from calltide.schemas import ENVELOPE
 from calltide.session import batch_bytes
 from calltide.sources.commits import Batch, Commits
+from calltide.sources.parquet import write_parquet
 from calltide.sources.replay import replay, replay_by_offset
 
 # The usual limit on messages in a batch, and a file size that suits topics without a limit.
@@ -136,8 +137,7 @@ class FolderTopic:
             return
         with self._commits.adding(batch) as (commit, staged):
             segment = commit.notes.setdefault("segment_messages", self._segment)
-            writer = envelopes.select(*ENVELOPE.names).write
-            writer.option("maxRecordsPerFile", segment).parquet(str(staged))
+            write_parquet(envelopes.select(*ENVELOPE.names), str(staged), maxRecordsPerFile=segment)
 
 
 @dataclass(frozen=True)

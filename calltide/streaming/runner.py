@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from calltide.functions.times import interval_text
-from calltide.session import temporary_settings, unless_set
+from calltide.session import state_partitions, temporary_settings, unless_set
 from calltide.sources.commits import Batch
+from calltide.sources.parquet import write_options
 from calltide.sources.paths import SharedPath
 from calltide.sources.scratch import no_rows
 
@@ -81,15 +82,10 @@ class StreamJob(Protocol):
 
 
 def _sql_settings(spark: SparkSession, settings: StreamSettings) -> dict[str, str]:
-    defaults = {
-        **_STATE_STORE,
-        **(_LOCAL_CHECKPOINTS if SharedPath(spark, settings.checkpoints).is_local else {}),
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    chosen = unless_set(spark, defaults)
-    if settings.state_partitions:
-        chosen["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
-    return chosen
+    is_local = SharedPath(spark, settings.checkpoints).is_local
+    defaults = {**_STATE_STORE, **(_LOCAL_CHECKPOINTS if is_local else {})}
+    partitions = settings.state_partitions or state_partitions(spark)
+    return {**unless_set(spark, defaults), "spark.sql.shuffle.partitions": str(partitions)}
 
 
 def _start(
@@ -109,8 +105,9 @@ def to_folder(
     stream: DataFrame, job: str, path: str, settings: StreamSettings, by: Sequence[str] = ()
 ) -> StreamingQuery:
     """Append each row exactly once to a Parquet folder, divided ``by`` some columns."""
-    writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*by)
-    return _start(stream.sparkSession, writer, job, settings)
+    spark = stream.sparkSession
+    writer = stream.writeStream.format("parquet").options(path=path, **write_options(spark))
+    return _start(spark, writer.partitionBy(*by), job, settings)
 
 
 def to_console(stream: DataFrame, job: str, mode: str, settings: StreamSettings) -> StreamingQuery:

@@ -172,17 +172,17 @@ def test_few_distinct_profiles_each_get_a_cluster_whose_centre_is_saved(spark, t
     ]
 
 
-def invented_calls(repeat_chance: float, next_door_chance: float) -> list[dict]:
-    """Calls at random, each of which may set off one at its address and one next door."""
-    pick = random.Random(3)
+def invented_calls(repeats: float, next_door: float, streets: int = 300, days: int = 60) -> list:
+    """Calls at random. Each sets off a Poisson number of ``repeats``, and of calls next door."""
+    pick, poisson = random.Random(3), np.random.default_rng(3).poisson
     pending = [
-        (pick.randrange(2), pick.randrange(300), MIDNIGHT + pick.random() * 60 * DAY)
-        for _ in range(6000)
+        (pick.randrange(2), pick.randrange(streets), MIDNIGHT + pick.random() * days * DAY)
+        for _ in range(streets * days // 3)
     ]
     for house, street, time in pending:
-        if pick.random() < repeat_chance:
+        for _ in range(poisson(repeats)):
             pending.append((house, street, time + pick.randint(6, 15) * MINUTE))
-        if pick.random() < next_door_chance:
+        for _ in range(poisson(next_door)):
             pending.append((1 - house, street, time + pick.randint(16, 60) * MINUTE))
     return [call(time=time, address=f"{house} Street{street}") for house, street, time in pending]
 
@@ -194,6 +194,17 @@ def test_the_strength_and_timing_of_repeat_calls_are_recovered(spark, repeat, ne
     assert model.nearby == pytest.approx((0, 0, next_door, 0, 0), abs=0.03)
 
 
+def test_the_risk_foretells_the_calls_of_an_hour_that_was_held_out(spark):
+    calls, now = invented_calls(0.4, 0.3, streets=12_000, days=3), MIDNIGHT + 70 * HOUR
+    timeline = call_timeline(calls_table(spark, [row for row in calls if row[CALL_TIME] < now]))
+    called = {row["address"].lower() for row in calls if now <= row[CALL_TIME] < now + HOUR}
+    scores = rows(RepeatRisk.fit(timeline).score(timeline), "address", "risk")
+    risk, hit = np.array([(risk, address in called) for address, risk in scores]).T
+    alerted = risk > 0.1
+    assert hit[alerted].mean() > 5 * hit[~alerted].mean()
+    assert hit[alerted].mean() == pytest.approx(risk[alerted].mean(), abs=0.08)
+
+
 def test_a_fresh_call_raises_the_risk_at_its_address_and_next_door(spark):
     times = {"1 Oak St": at("12:00"), "2 Oak St": at("12:00", -9), "1 Elm St": at("12:00", -9)}
     calls = calls_table(spark, [call(time=time, address=name) for name, time in times.items()])

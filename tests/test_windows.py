@@ -10,10 +10,20 @@ from calltide.operators.payloads import parse_calls
 from calltide.operators.windows import Windows, assign_windows
 from calltide.schemas import CRIME_TYPE
 from calltide.sources.replay import replay
+from calltide.sources.topics import FolderTopic
 from calltide.streaming.counts import ClosedCounts, HourlyPeaks, RunningCounts
 from calltide.streaming.routing import LateMessages
 from calltide.streaming.runner import await_streams
-from tests.support import assert_rows, at, call, calls_table, message, rows, table
+from tests.support import (
+    assert_rows,
+    at,
+    call,
+    calls_table,
+    forget_last_batch,
+    message,
+    rows,
+    table,
+)
 
 # The batch, crime type and time of each call. The last two are late for both windows and for one.
 FEED = [
@@ -42,6 +52,22 @@ def feed(archive, tmp_path):
     return replay(archive, F.col("msg_partition"), str(tmp_path / "replay"))
 
 
+@pytest.fixture
+def interrupted(spark, archive, settings, tmp_path):
+    """Run a job that dies after writing each batch of the feed, and so has to repeat them all."""
+
+    def run(make_job):
+        topic = FolderTopic(spark, str(tmp_path / "topic"))
+        for batch in range(4):
+            topic.restore(archive.where(F.col("msg_partition") == batch))
+            job = make_job(str(tmp_path / "output"))
+            await_streams(job.start(topic.read_stream(max_messages=None), settings))
+            forget_last_batch(settings)
+        return job.read()
+
+    return run
+
+
 def state_rows(query) -> int:
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
@@ -111,6 +137,16 @@ def test_late_messages_follow_the_lateness(spark, feed, settings, tmp_path, minu
     assert rows(late.read(), "msg_offset", "windows_missed") == missed
 
 
+def test_restarts_emit_each_closed_window_once(spark, codes, interrupted):
+    closed = interrupted(lambda path: ClosedCounts(spark, path, codes))
+    assert rows(closed, CRIME_TYPE, "call_count") == [("a", 2), ("a", 2), ("b", 1), ("b", 1)]
+
+
+def test_restarts_keep_the_watermark_of_the_late_messages(spark, interrupted):
+    late = interrupted(lambda path: LateMessages(spark, path))
+    assert rows(late, "msg_offset", "closed_through") == [(6, at("10:25")), (7, at("10:25"))]
+
+
 def test_closed_hours_leave_no_state(spark, settings, tmp_path):
     sent = [message(n, call(time=at(clock))) for n, clock in enumerate(["09:51", "09:56", "11:05"])]
     feed = replay(table(spark, "call_messages", sent), F.lit(0), str(tmp_path / "replay"))
