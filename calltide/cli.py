@@ -93,6 +93,7 @@ def _history(command: ArgumentParser) -> None:
 
 def _job(command: ArgumentParser) -> None:
     command.add_argument("job", choices=commands.JOBS, metavar="JOB", help="%(choices)s")
+    command.add_argument("--model", help="folder of a saved disposition model")
     for add_options in (_windows, _lateness, _codes, _history):
         add_options(command)
 
@@ -139,6 +140,7 @@ def build_parser() -> ArgumentParser:
     query = add(commands.query, _output_or_console)
     query.add_argument("name", choices=commands.QUERIES, metavar="NAME")
     query.add_argument("tables", help="folder that holds the input tables")
+    query.add_argument("--keep", help="folder in which to keep its models and side outputs")
     query.epilog = "queries:\n" + "\n".join(
         f"  {name}\n      {function.__doc__.splitlines()[0]}"
         for name, function in commands.QUERIES.items()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltide.analytics.progress import FIGURES, parse_progress
+from calltide.models.disposition import DispositionModel
 from calltide.operators.joins import Lookup
 from calltide.operators.payloads import parse_calls
 from calltide.operators.windows import Windows
@@ -34,6 +35,7 @@ from calltide.streaming import activity, continued_counts, counts, routing, stor
 from calltide.streaming.call_table import CurrentCalls
 from calltide.streaming.changes import DispositionChanges
 from calltide.streaming.end_to_end import count_record_files
+from calltide.streaming.predictions import LivePredictions
 from calltide.streaming.progress_log import read_log, recording_progress
 from calltide.streaming.publishing import FilePublisher, publish_rows
 from calltide.streaming.repeat_matches import RepeatMatches
@@ -78,6 +80,9 @@ class Run:
     def history(self) -> DataFrame:
         return self.spark.read.schema(CALL).parquet(self.required("history"))
 
+    def model(self) -> DispositionModel:
+        return DispositionModel.load(self.spark, self.required("model"))
+
     def windows(self) -> Windows:
         return Windows(self.args.window, self.args.slide)
 
@@ -123,6 +128,7 @@ JOBS: dict[str, tuple[Callable[..., StreamJob], list[str]]] = {
     "address-sessions": (activity.AddressSessions, ["lateness"]),
     "agency-silences": (activity.AgencySilences, []),
     "frequent-addresses": (activity.FrequentPlaces, []),
+    "predictions": (LivePredictions, ["model"]),
 }
 _JOBS_ON_TYPED_CALLS = {"hourly-peaks", "address-sessions"}
 
@@ -230,4 +236,7 @@ def progress(run: Run) -> None:
 
 def query(run: Run) -> None:
     """Run a ready-made query over a folder of tables."""
-    run.deliver(QUERIES[run.args.name](run.spark, run.args.tables))
+    function, options = QUERIES[run.args.name], {"keep": run.args.keep} if run.args.keep else {}
+    if options and "keep" not in inspect.signature(function).parameters:
+        raise UsageError(f"{run.args.name} does not take --keep")
+    run.deliver(function(run.spark, run.args.tables, **options))

@@ -1,5 +1,6 @@
 """Ready-made queries. Each takes ``(spark, data_dir)``, runs one job over the tables in that
-folder and returns its result.
+folder and returns its result. What a job writes on the way, such as a model or a report, lasts
+until the application ends. Queries that take ``keep`` write it to that folder instead.
 
 Beside a module, ``*_sql`` states the same results in plain SQL for DuckDB, where SQL can.
 """

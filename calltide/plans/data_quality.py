@@ -8,9 +8,9 @@ from calltide.sources.scratch import save, scratch_folder
 from calltide.sources.tables import read_calls, read_for_json, read_table
 
 
-def latest_call_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_call_versions(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Write one current row for each call number, and set the rows without a number aside."""
-    calls, output = read_calls(spark, data_dir), scratch_folder(spark)
+    calls, output = read_calls(spark, data_dir), keep or scratch_folder(spark)
     save(quality.unnumbered_calls(calls), f"{output}/unnumbered")
     return save(quality.current_versions(calls), f"{output}/current")
 

@@ -94,10 +94,13 @@ def follow_up_crime_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.follow_ups(read_calls(spark, data_dir))
 
 
-def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_places(
+    spark: SparkSession, data_dir: str, keep: str | None = None
+) -> DataFrame:
     """Estimate each crime type's distinct addresses, by day and overall, from stored sketches."""
+    output = keep or scratch_folder(spark)
     sketches = places.daily_place_sketches(read_calls(spark, data_dir))
-    return places.distinct_place_estimates(save(sketches, f"{scratch_folder(spark)}/sketches"))
+    return places.distinct_place_estimates(save(sketches, f"{output}/sketches"))
 
 
 def link_calls_into_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,9 +63,9 @@ def load_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
             return save(entries, f"{run.output}/codes")
 
 
-def merge_code_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_code_amendments(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Write the code list as it stands after all amendments, and report what had to be ignored."""
-    codes, output = read_table(spark, data_dir, "radio_codes"), scratch_folder(spark)
+    codes, output = read_table(spark, data_dir, "radio_codes"), keep or scratch_folder(spark)
     with cached(split_files(read_table(spark, data_dir, "code_files"))) as split:
         entries = code_entries(split, CODE)
         report(unreadable_files(split), f"{output}/unreadable")
@@ -115,11 +115,14 @@ def stream_validated_call_table(spark: SparkSession, data_dir: str) -> DataFrame
         return run.drain(ValidatedCalls(spark, run.output), run.stream())
 
 
-def recover_quarantined_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_quarantined_calls(
+    spark: SparkSession, data_dir: str, keep: str | None = None
+) -> DataFrame:
     """Repair what can be repaired in the quarantine, and send those calls to a retry topic."""
+    output = keep or scratch_folder(spark)
     with workspace(spark, data_dir) as run:
         validated = ValidatedCalls(spark, f"{run.work}/validated")
         await_streams(validated.start(run.stream(), run.settings))
-        repaired = save(repair_messages(validated.quarantine()), f"{run.output}/repaired")
-    publish_rows(recovered_calls(repaired), FolderTopic(spark, f"{run.output}/retry", BULK_SEGMENT))
+        repaired = save(repair_messages(validated.quarantine()), f"{output}/repaired")
+    publish_rows(recovered_calls(repaired), FolderTopic(spark, f"{output}/retry", BULK_SEGMENT))
     return repaired

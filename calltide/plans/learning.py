@@ -9,16 +9,17 @@ from calltide.models.forecast import backtest_latest_week, forecast_errors
 from calltide.models.holdout import split_latest_week
 from calltide.models.place_clusters import cluster_places
 from calltide.models.repeat_risk import RepeatRisk, call_timeline
-from calltide.plans.workspace import radio_codes
+from calltide.plans.workspace import radio_codes, workspace
 from calltide.schemas import CALL_TIME, CRIME_TYPE
 from calltide.sources.reports import report
 from calltide.sources.scratch import save, scratch_folder
 from calltide.sources.tables import read_calls
+from calltide.streaming.predictions import LivePredictions
 
 
-def predict_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_disposition(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Learn from earlier calls how a call is likely to end, and score the latest week."""
-    codes, output = radio_codes(spark, data_dir), scratch_folder(spark)
+    codes, output = radio_codes(spark, data_dir), keep or scratch_folder(spark)
     calls = read_calls(spark, data_dir).select("crime_id", CALL_TIME, CRIME_TYPE, "disposition")
     earlier, latest_week = split_latest_week(calls)
     DispositionModel.fit(earlier, codes).save(f"{output}/model")
@@ -28,22 +29,35 @@ def predict_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
-def forecast_hourly_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_predicted_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the whole history, and predict how each call on the topic ends as it arrives."""
+    history = read_calls(spark, data_dir).dropna(subset=CALL_TIME)
+    with workspace(spark, data_dir) as run:
+        DispositionModel.fit(history, radio_codes(spark, data_dir)).save(f"{run.work}/model")
+        model = DispositionModel.load(spark, f"{run.work}/model")
+        return run.drain(LivePredictions(spark, run.output, model), run.stream())
+
+
+def forecast_hourly_calls(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Forecast each agency's hourly calls for the latest week, from the calls before it."""
-    output = scratch_folder(spark)
+    output = keep or scratch_folder(spark)
     backtest = save(backtest_latest_week(read_calls(spark, data_dir)), f"{output}/forecast")
     report(forecast_errors(backtest), f"{output}/errors", logging.INFO)
     return backtest
 
 
-def cluster_places_by_call_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_places_by_call_hours(
+    spark: SparkSession, data_dir: str, keep: str | None = None
+) -> DataFrame:
     """Sort busy addresses into five kinds by when their calls come in, for planning patrols."""
-    return cluster_places(read_calls(spark, data_dir), f"{scratch_folder(spark)}/centres")
+    output = keep or scratch_folder(spark)
+    return cluster_places(read_calls(spark, data_dir), f"{output}/centres")
 
 
-def fit_repeat_call_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_repeat_call_risk(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
     """Learn how calls set off further calls, and give each address its chance of one next hour."""
+    output = keep or scratch_folder(spark)
     timeline = call_timeline(read_calls(spark, data_dir))
     model = RepeatRisk.fit(timeline)
-    report(model.bands(spark), f"{scratch_folder(spark)}/effect_by_band", logging.INFO)
+    report(model.bands(spark), f"{output}/effect_by_band", logging.INFO)
     return model.score(timeline)

@@ -8,6 +8,9 @@ from calltide.streaming.runner import StreamSettings
 from tests import awkward_tables
 from tests.support import table
 
+# The tests run many short jobs, which gain from a small heap and from the quicker compiler.
+QUICK_JVM = "-XX:+UseParallelGC -Xmn384m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,7 +21,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
         },
     )
     session.sparkContext.setLogLevel("OFF")

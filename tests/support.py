@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from calltide.plans.shared_sql import MESSAGES
 from calltide.sources.tables import TABLE_SCHEMAS
 
 # Clocks in the test session's time zone skip the hour from 02:00 on this day.
@@ -138,3 +139,8 @@ def sql_result(statement: str, data_dir: str) -> pa.Table:
         for name in TABLE_SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(statement).to_arrow_table()
+
+
+def sent_calls(data_dir: str) -> list[dict]:
+    """Every message of the archived topic with its call's fields, parsed without Spark."""
+    return sql_result(f"WITH {MESSAGES} SELECT * FROM messages", data_dir).to_pylist()

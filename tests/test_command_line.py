@@ -75,6 +75,14 @@ def test_load_files_as_a_history_and_add_them_to_its_counts(calltide, written):
     assert rows(written("exported"), "history_count", "live_count") == [(1, 1)] * 30
 
 
+def test_a_kept_model_scores_the_topic(calltide, written, awkward_dir):
+    calltide(f"query predict_disposition {awkward_dir} --keep ./trained --output ./tested")
+    assert written("trained/accuracy").columns == ["test_calls", "accuracy", "baseline_accuracy"]
+    calltide(f"publish ./inbox {STREAM} --output ./unreadable")
+    calltide(f"follow predictions {STREAM} --model ./trained/model --output ./scored")
+    assert rows(written("scored"), "predicted_disposition") == [("OK",)] * 15
+
+
 def test_a_query_is_printed_without_an_output_folder(calltide, sample_dir, capsys):
     calltide(f"query call_field_profile {sample_dir}")
     assert "|original_crime_type_name|" in capsys.readouterr().out

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from calltide.analytics.places import daily_place_sketches, distinct_place_estimates
 from calltide.plans import capacity, history, live_calls
-from calltide.plans.shared_sql import MESSAGES
 from calltide.schemas import CALL_TIME, CRIME_TYPE
 from calltide.sources.replay import replay
 from calltide.streaming.activity import FrequentPlaces
 from calltide.streaming.runner import await_streams
-from tests.support import messages_table, place_of, rows, sql_result, stored_rows
+from tests.support import messages_table, place_of, rows, sent_calls, stored_rows
 
 
 @pytest.fixture(params=["larger_sample_dir", "awkward_dir", "empty_dir"])
@@ -21,10 +20,6 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def sent_calls(data_dir: str) -> list[dict]:
-    return sql_result(f"WITH {MESSAGES} SELECT * FROM messages", data_dir).to_pylist()
-
-
 def test_distinct_places_are_within_five_percent(spark, data_dir):
     visits = defaultdict(list)
     for call in stored_rows(data_dir, "service_calls"):

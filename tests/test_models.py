@@ -25,6 +25,7 @@ from tests.support import (
     place_of,
     records,
     rows,
+    sent_calls,
     stored_rows,
 )
 
@@ -52,6 +53,7 @@ def commonest(counts: Counter):
     "query",
     [
         learning.predict_disposition,
+        learning.stream_predicted_dispositions,
         learning.forecast_hourly_calls,
         learning.cluster_places_by_call_hours,
         learning.fit_repeat_call_risk,
@@ -90,6 +92,17 @@ def test_outcomes_of_the_latest_week_do_not_change_its_predictions(spark, awkwar
     assert_rows(one, rows(other))
 
 
+def test_live_predictions_beat_the_commonest_code_after_the_history_ends(spark, larger_sample_dir):
+    result = learning.stream_predicted_dispositions(spark, larger_sample_dir)
+    unchanged = result.columns[:-2]
+    timed = [row for row in sent_calls(larger_sample_dir) if row[CALL_TIME]]
+    assert_rows(result.select(unchanged), [map(row.get, unchanged) for row in timed])
+    history_end = max(row[CALL_TIME] for row in timed_history(larger_sample_dir))
+    unseen = [row for row in records(result) if row[CALL_TIME] > history_end]
+    hits = sum(row["predicted_disposition"] == row["disposition"] for row in unseen)
+    assert hits > max(Counter(row["disposition"] for row in unseen).values())
+
+
 def test_the_time_of_day_counts_once_there_is_enough_evidence(spark, codes):
     past = [call(time=at("03:00"), disposition="08")] * 200
     past += [call(time=at("15:00"), disposition="OK")] * 300
