@@ -9,7 +9,7 @@ from calltide.functions.text import has_call_number, is_filled
 from calltide.operators.components import connected_components
 from calltide.operators.joins import with_group_totals
 from calltide.operators.neighbours import rows_with_company
-from calltide.operators.sessions import span_at, with_sessions, with_slot
+from calltide.operators.sessions import session_parts, span_at, with_slot
 from calltide.schemas import CALL_TIME
 from calltide.sources.scratch import materialize
 
@@ -32,8 +32,8 @@ def _links(calls: DataFrame, gap: timedelta) -> DataFrame:
     That connects the same numbers as all close pairs would, with two links for a row at most.
     """
     visits = materialize(rows_with_company(with_slot(_visits(calls), gap), _SITE))
-    smallest = F.min("crime_id").alias("b")
-    linked = with_group_totals(with_sessions(visits, _SITE, gap), [*_SITE, "session"], smallest)
+    members = session_parts(visits, _SITE, gap, "crime_id")
+    linked = with_group_totals(members, [*_SITE, "session"], F.min("crime_id").alias("b"))
     return linked.select(F.col("crime_id").alias("a"), "b").distinct()
 
 

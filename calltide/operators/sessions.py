@@ -38,13 +38,23 @@ def quiet_since(keys: Sequence[str]) -> Column:
     return F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def with_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
-    """Add ``session``, the first time of the run of spans that lie at most ``gap`` apart."""
+def session_parts(
+    spans: DataFrame, keys: Sequence[str], gap: timedelta, part: str, *totals: Column
+) -> DataFrame:
+    """One span for each session of a key and each value that the column ``part`` has in it.
+
+    A ``session`` is a run of spans that lie at most ``gap`` apart, named by its first time. The
+    ``totals`` are aggregates that can be applied to their own results, such as a sum.
+    """
     is_busy, cell = has_busy_key(spans, keys), [*keys, "slot"]
-    busy = with_slot(spans.where(is_busy), gap)
+    busy = merge_spans(with_slot(spans.where(is_busy), gap), [*cell, part], *totals)
     cells = _in_sessions(merge_spans(busy, cell), keys, gap).select(*cell, "session")
-    spread = join_on(busy, cells, cell).select(*spans.columns, "session")
-    return _in_sessions(spans.where(~is_busy), keys, gap).union(spread)
+    ordinary = _in_sessions(spans.where(~is_busy), keys, gap)
+
+    def parts(in_sessions: DataFrame) -> DataFrame:
+        return merge_spans(in_sessions, [*keys, "session", part], *totals)
+
+    return parts(ordinary).union(parts(join_on(busy, cells, cell)))
 
 
 def _in_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:

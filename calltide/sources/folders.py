@@ -1,5 +1,6 @@
 """Folders of whole files, read as rows of ``file_name`` and ``file_text``."""
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
@@ -75,7 +76,8 @@ def _arrow_uri(path: SharedPath) -> str:
 def unpack_files(files: DataFrame, path: str) -> FileFolder:
     """Have the executors write each row of an archive table as a file in the new folder ``path``.
 
-    Names are escaped and given a first letter, so that none leaves the folder or is hidden.
+    Names are escaped and given a first letter, so that none leaves the folder or is hidden. A file
+    gets its name once it is whole, so a task that is repeated or lost cannot leave it cut off.
     """
     spark = files.sparkSession
     folder = SharedPath(spark, path)
@@ -86,6 +88,7 @@ def unpack_files(files: DataFrame, path: str) -> FileFolder:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(uri)
+        unfinished = f"{root}/_{uuid.uuid4().hex}"
         for batch in batches:
             for name, text in zip(batch["file_name"], batch["file_text"]):
                 escaped = quote(name.as_py(), safe="").replace(".", "%2E")
@@ -93,8 +96,9 @@ def unpack_files(files: DataFrame, path: str) -> FileFolder:
                 target = root + _NAME_BEGINS + _NAME_RUNS_ON.join(pieces)
                 if len(pieces) > 1:
                     store.create_dir(target.rpartition("/")[0])
-                with store.open_output_stream(target) as stream:
+                with store.open_output_stream(unfinished) as stream:
                     stream.write(text.as_buffer())
+                store.move(unfinished, target)
             yield batch.select(["file_name"])
 
     written = files.select("file_name", "file_text").mapInArrow(write, "file_name string")

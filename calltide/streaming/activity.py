@@ -18,7 +18,7 @@ from calltide.functions.text import is_filled
 from calltide.functions.times import SECOND, from_epoch_micros, micros
 from calltide.operators.joins import join_on
 from calltide.operators.payloads import parse_calls
-from calltide.operators.sessions import merge_spans, quiet_since, span_at, with_sessions, with_slot
+from calltide.operators.sessions import merge_spans, quiet_since, session_parts, span_at, with_slot
 from calltide.operators.windows import ALLOWED_LATENESS
 from calltide.schemas import CALL, CALL_TIME, CRIME_TYPE, PLACE, fields_of, struct_of
 from calltide.sources.commits import Batch
@@ -70,8 +70,7 @@ class AddressSessions:
         return for_each_batch(spans, "address_sessions", self._add, settings)
 
     def _add(self, spans: DataFrame, batch: Batch) -> None:
-        known = spans.unionByName(self.state.read())
-        with cached(spans), cached(self._parts(known)) as parts:
+        with cached(spans), cached(self._parts(spans)) as parts:
             clock = parts.agg(F.max("last")).first()[0]
             recent = parts.where(F.col("last") + micros(self._gap + self._lateness) > F.lit(clock))
             still_open = recent.select(*_SESSION_KEY).distinct()
@@ -90,9 +89,9 @@ class AddressSessions:
             self.state.replace(open_parts.select(*_OPEN_PART.names), batch)
 
     def _parts(self, spans: DataFrame) -> DataFrame:
-        """One span for each session and crime type."""
-        in_sessions = with_sessions(spans, PLACE, self._gap)
-        return merge_spans(in_sessions, [*_SESSION_KEY, CRIME_TYPE], F.sum("calls").alias("calls"))
+        """The new spans and the open ones, as one span for each session and crime type."""
+        known = spans.unionByName(self.state.read())
+        return session_parts(known, PLACE, self._gap, CRIME_TYPE, F.sum("calls").alias("calls"))
 
     def read(self) -> DataFrame:
         return self._ended.read()
