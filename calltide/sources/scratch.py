@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from calltide.session import temporary_settings, unless_set
 from calltide.sources.parquet import write_parquet
 from calltide.sources.paths import SharedPath
 
+# Otherwise a cache keeps every shuffle partition, and a small batch is written as that many files.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -59,7 +63,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions within the block; lost blocks are recomputed."""
-    rows.persist()
+    spark = rows.sparkSession
+    with temporary_settings(spark, unless_set(spark, _ADAPTIVE_CACHE)):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -32,7 +32,7 @@ def _current_flags(flags: DataFrame) -> DataFrame:
 
 
 def _worth_matching(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """The calls that are near a new call of their event, and the new calls that have any."""
+    """The new calls that have another call of their event nearby in time, and those others."""
     calls = new.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
     return rows_with_company(calls, EVENT, F.col("is_new")).select(*_MESSAGE.names, *EVENT)
 

@@ -11,7 +11,7 @@ from calltide.plans.live_counts import stream_crime_type_counts
 from calltide.schemas import struct_of
 from calltide.session import temporary_settings
 from calltide.sources.commits import Batch, Commits
-from calltide.sources.scratch import materialize, scratch_folder
+from calltide.sources.scratch import cached, materialize, scratch_folder
 from calltide.sources.stored import DailyTable, StoredTable
 from tests.support import assert_rows, rows
 
@@ -86,6 +86,11 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, tmp_path)
     assert file.startswith(tmp_path.as_uri())
 
 
+def test_a_small_cached_result_is_written_as_one_file(spark):
+    with cached(spark.range(100).distinct()) as small:
+        assert len(materialize(small).inputFiles()) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
