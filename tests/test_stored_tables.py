@@ -87,7 +87,7 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, tmp_path)
 
 
 def test_a_small_cached_result_is_written_as_one_file(spark):
-    with cached(spark.range(100).distinct()) as small:
+    with cached(spark.range(100).groupBy((F.col("id") % 50).alias("key")).count()) as small:
         assert len(materialize(small).inputFiles()) == 1
 
 
