@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltide.operators.joins import join_on
-from calltide.sources.scratch import materialize
+from calltide.sources.scratch import materialize, temporary_tables
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -38,22 +38,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that the edges ``a``, ``b`` link to another.
 
     A component is named after an arbitrary one of its nodes. Every pass is written to the shared
-    scratch folder, so a lost executor costs part of one pass at most.
+    scratch folder, so a lost executor costs part of one pass at most. Only the result is kept.
     """
     passes = []
-    for seed in count():
-        edges = materialize(edges.where(F.col("a") != F.col("b")))
-        if edges.isEmpty():
-            break
-        leaders = materialize(_leaders(edges, seed))
-        passes.append(leaders)
-        merged = _relabel(_relabel(edges, "a", leaders), "b", leaders)
-        edges = merged.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
-
-    components = passes.pop() if passes else edges.toDF("node", "component")
-    for leaders in reversed(passes):
-        components = _relabel(leaders, "component", components)
-    return components
+    with temporary_tables(edges.sparkSession) as store:
+        for seed in count():
+            edges = store(edges.where(F.col("a") != F.col("b")))
+            if edges.isEmpty():
+                break
+            leaders = store(_leaders(edges, seed))
+            passes.append(leaders)
+            ends = _relabel(_relabel(edges, "a", leaders), "b", leaders)
+            edges = ends.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
+
+        components = passes.pop() if passes else edges.toDF("node", "component")
+        for leaders in reversed(passes):
+            components = _relabel(leaders, "component", components)
+        return materialize(components)
 
 
 def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from calltide.sources.paths import SharedPath
 # Otherwise a cache keeps every shuffle partition, and a small batch is written as that many files.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# Otherwise the shuffle files behind a saved table stay on the executors until a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -48,8 +52,10 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
 
 def save(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table, and return them as read from there."""
-    write_parquet(rows, path, by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    with temporary_settings(spark, unless_set(spark, _FREE_SHUFFLES)):
+        write_parquet(rows, path, by)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -60,6 +66,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``materialize`` whose tables last until the end of the block."""
+    numbers = count()
+    with temporary_folder(spark) as folder:
+        yield lambda rows: save(rows, f"{folder}/{next(numbers)}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions within the block; lost blocks are recomputed."""
