@@ -20,9 +20,10 @@ import numpy as np
 # Added to a byte at which a piece starts. Nothing merges across the start of a piece.
 PIECE_START = 256
 
-_CACHE_BITS = 21
+# A cached transition is one integer: 24 bits of state, the byte, 24 bits of target, the count.
+_CACHE_BITS = 22
 _MOST_STATES = 200_000
-_SPREAD = 0x4F1BBCDCBFA53E0B
+_SPREAD = np.uint32(0x9E3779B1)
 _NO_TOKEN = -1
 
 # A guess that the last `depth` bytes begin a token: (first, candidates, depth, lead). Tokens are
@@ -69,27 +70,24 @@ class Merger:
         self._states = [(_NO_TOKEN, ())]
         self._numbers = {self._states[0]: 0}
         self._last_ids = [0]
-        self._cells = np.full(2**_CACHE_BITS, -1, np.int64)
-        self._targets = np.zeros(2**_CACHE_BITS, np.int32)
-        self._counts = np.zeros(2**_CACHE_BITS, np.int8)
+        self._cache = np.full(2**_CACHE_BITS, 2**64 - 1, np.uint64)
 
     def last_ids(self, states: np.ndarray) -> np.ndarray:
         """The id of the token that ends the encoding in each state."""
         return np.array(self._last_ids, np.uint32)[states]
 
     def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = (states * (symbols < PIECE_START)).astype(np.int64) << 8 | symbols & 0xFF
-        slots = cells * _SPREAD >> 64 - _CACHE_BITS & 2**_CACHE_BITS - 1
-        targets, counts = self._targets.take(slots), self._counts.take(slots)
-        missed = np.flatnonzero(self._cells.take(slots) != cells)
+        states, data = states.astype(np.uint32) * (symbols < PIECE_START), symbols & 0xFF
+        cells, slots = states << 8 | data, (states * _SPREAD >> 32 - _CACHE_BITS) ^ data
+        found = self._cache.take(slots)
+        missed = np.flatnonzero(found >> 32 != cells)
         if missed.size:
-            built = {}
-            for cell, slot in dict(zip(cells[missed].tolist(), slots[missed].tolist())).items():
-                built[cell] = self._transition(*divmod(cell, 256))
-                self._cells[slot] = cell
-                self._targets[slot], self._counts[slot] = built[cell]
-            targets[missed], counts[missed] = zip(*map(built.get, cells[missed].tolist()))
-        return targets, counts
+            built = dict.fromkeys(wanted := cells[missed].tolist())
+            for cell in built:
+                target, count = self._transition(*divmod(cell, 256))
+                built[cell] = cell << 32 | target << 8 | count & 0xFF
+            found[missed] = self._cache[slots[missed]] = list(map(built.get, wanted))
+        return found.astype(np.uint32) >> 8, found.astype(np.int8)
 
     def _followers(self, token: int, byte: int) -> int:
         """The tokens that begin with ``byte`` and may stand after ``token``."""

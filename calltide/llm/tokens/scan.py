@@ -51,7 +51,8 @@ def state_maps(machine: Transducer, chunks: np.ndarray) -> StateMaps:
     guesses, _ = _run(machine, chunks[-_LOOKBACK:, :-1], np.full(count - 1, START))
     entries, exits, emitted = [np.append(START, guesses)], [], []
     while (pending := np.flatnonzero(entries[-1] != _NO_STATE)).size:
-        reached, output = _run(machine, chunks.take(pending, axis=1), entries[-1][pending])
+        wanted = chunks.take(pending, axis=1) if exits else chunks
+        reached, output = _run(machine, wanted, entries[-1][pending])
         emitted.append(np.zeros(count, np.int64))
         emitted[-1][pending] = output.sum(axis=0)
 

@@ -62,7 +62,8 @@ def _character_classes(rules: PreTokenizer) -> np.ndarray:
     examples = {LETTER: "a", DIGIT: "1", SIGN: "!", OTHER_BLANK: "\n"}
 
     def class_of(character: str) -> int:
-        return min(examples, key=lambda kind: len(rules.pre_tokenize_str(examples[kind] + character)))
+        pieces = {kind: rules.pre_tokenize_str(one + character) for kind, one in examples.items()}
+        return min(pieces, key=lambda kind: len(pieces[kind]))
 
     classes = np.full(sys.maxunicode + 1, SIGN, np.uint8)
     points = (point for point in range(len(classes)) if point not in _SURROGATES and point != 0x20)
@@ -80,17 +81,17 @@ class Splitter:
     def __init__(self, rules: PreTokenizer):
         self._classes = _character_classes(rules)
         moves = [_move(state, symbol) for state in range(_STATES) for symbol in range(_CLASSES)]
-        self._targets, self._marks = np.array(moves, np.uint8).T.copy()
+        self._moves = np.array([marks << 4 | target for target, marks in moves], np.uint8)
 
     def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = (states * _CLASSES + symbols).astype(np.intp)
-        return self._targets.take(cells), self._marks.take(cells)
+        moves = self._moves.take(states * _CLASSES + symbols)
+        return moves & 0xF, moves >> 4
 
     def piece_starts(self, texts: Sequence[str]) -> np.ndarray:
         """For the characters of all ``texts`` in a row, whether a piece starts at each."""
         points = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le"), "<u4")
         edges = np.cumsum([len(text) + 1 for text in texts]) - 1
-        symbols = self._classes[points]
+        symbols = self._classes.take(points)
         symbols[edges] = EDGE
         marks = Scan(self, symbols).output()
         starts = marks & _STARTS_HERE != 0
