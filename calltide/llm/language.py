@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from hashlib import shake_128
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,29 +56,30 @@ class Encoder:
 
     def _bundle(self, letters: np.ndarray, owners: np.ndarray, profiles: np.ndarray) -> None:
         """Add each n-gram to the profile that owns its letters, binding each distinct one once."""
-        codes, alphabet = pd.factorize(letters)
+        occurs = np.bincount(letters) > 0
+        alphabet, codes = np.flatnonzero(occurs), (np.cumsum(occurs) - 1).take(letters)
+        places, shape = range(self.gram_length), [len(alphabet)] * self.gram_length
+        starts = max(len(letters) - self.gram_length + 1, 0)
+        numbers = np.ravel_multi_index(
+            [*(codes[place:][:starts] for place in places), owners[:starts]], [*shape, len(profiles)]
+        )
+        numbers, counts = np.unique(numbers, return_counts=True)
+        grams, gram_of = np.unique(numbers // len(profiles), return_inverse=True)
+        owner_of, spellings = numbers % len(profiles), np.array(np.unravel_index(grams, shape))
+        counts *= (alphabet[spellings] != _END).all(axis=0)[gram_of]
+
         bits = self.letter_bits(alphabet)
-        places = range(self.gram_length)
         rotated = [np.packbits(np.roll(bits, place, axis=1), axis=1) for place in reversed(places)]
-
-        in_text = np.pad(letters != _END, (0, self.gram_length))
-        starts = np.flatnonzero(np.all([in_text[place:][: len(letters)] for place in places], 0))
-        spelling = [codes[starts + place] for place in places]
-        shape = [len(alphabet)] * self.gram_length
-        gram_of, grams = pd.factorize(np.ravel_multi_index(spelling, shape))
-        cells, counts = np.unique(gram_of * len(profiles) + owners[starts], return_counts=True)
-
         negatives = np.zeros(profiles.shape, np.float32)
         for first in range(0, len(grams), _GRAMS_AT_ONCE):
-            spelled = np.unravel_index(grams[first : first + _GRAMS_AT_ONCE], shape)
+            spelled = spellings[:, first : first + _GRAMS_AT_ONCE]
             bound = np.bitwise_xor.reduce([table[code] for table, code in zip(rotated, spelled)])
-            uses = np.zeros((len(bound), len(profiles)), np.float32)
-            offset = first * len(profiles)
-            within = slice(*np.searchsorted(cells, [offset, offset + uses.size]))
-            uses.put(cells[within] - offset, counts[within])
-            negatives += uses.T @ np.unpackbits(bound, axis=1, count=self.dimensions)
-        totals = np.bincount(owners[starts], minlength=len(profiles))
-        profiles += totals[:, None] - 2 * negatives.astype(np.int64)
+            part = slice(*np.searchsorted(gram_of, [first, first + len(bound)]))
+            uses = np.zeros((len(profiles), len(bound)), np.float32)
+            uses[owner_of[part], gram_of[part] - first] = counts[part]
+            negatives += uses @ np.unpackbits(bound, axis=1, count=self.dimensions)
+        totals = np.bincount(owner_of, counts, len(profiles))
+        profiles += (totals[:, None] - 2 * negatives).astype(np.int64)
 
     def _sums(self, texts: Sequence[str], rows: np.ndarray) -> np.ndarray:
         spelled = list(map(_letters, texts))
