@@ -5,6 +5,7 @@ wrong kind marks the whole record as corrupt. So fields are parsed as text, whic
 value, and the expressions here turn them into their declared types.
 """
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -34,6 +35,18 @@ _EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 _MARK = " "
 
+# A word that no sender can know, so that none can forge what is marked with it.
+SECRET = secrets.token_hex(8)
+
+# A string, and a number in the place of a value, unless it is an ordinary integer.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FRAGILE_NUMBER = (
+    r"(?<=[:,\[\s])(?!(?:0|-?[1-9]\d*+)[^.eE])"
+    r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
+)
+_UP_TO_FRAGILE_NUMBER = rf'\G((?:{_STRING}|(?!{_FRAGILE_NUMBER})[^"])*+)({_FRAGILE_NUMBER})'
+_ENDS_LIKE_FRAGILE_NUMBER = r"[-+.eE]\d++\s*+[,\]}]"
+
 
 def is_blank(text: Column) -> Column:
     """Whether text is null or holds nothing but JSON white space."""
@@ -45,6 +58,21 @@ def text_schema(names: Iterable[str]) -> StructType:
     return struct_of(**dict.fromkeys(names, StringType()))
 
 
+def quote_numbers(text: Column) -> Column:
+    """The same JSON with its decimal numbers wrapped in strings, for ``unquote_numbers``.
+
+    Read as text, a bare one would pass through a double and lose digits, notation or even its kind.
+    """
+    quoted = F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{SECRET}<$2>{SECRET}"')
+    return F.when(text.rlike(_ENDS_LIKE_FRAGILE_NUMBER), quoted).otherwise(text)
+
+
+def unquote_numbers(value: Column) -> Column:
+    """A value that was read as text after ``quote_numbers``, with its numbers as they were sent."""
+    bare = F.regexp_replace(value, f'"?{SECRET}<|>{SECRET}"?', "")
+    return F.when(value.contains(SECRET), bare).otherwise(value)
+
+
 def date_from_text(text: Column) -> Column:
     """``YYYY-MM-DD``, alone or before a time that is ignored; anything else is null."""
     return F.when(text.rlike(_DATE), text.substr(1, 10).try_cast("date"))
@@ -76,6 +104,19 @@ def mark_strings(text: Column) -> Column:
     return F.replace(text, F.lit('"'), F.lit('"' + _MARK))
 
 
+def spell_out_quotes(text: Column) -> Column:
+    """The same JSON without quotes that are written as a code, which would get no mark."""
+    spelled = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*+\\)u0022", '$1"')
+    return F.when(text.contains("u0022"), spelled).otherwise(text)
+
+
+def unmarked_json(marked: Column) -> Column:
+    """A value that was read as text from marked JSON with its quotes spelt out, as compact JSON."""
+    quoted = F.btrim(F.to_json(F.array(marked)), F.lit("[]"))
+    written = F.when(is_string(marked), quoted).otherwise(F.coalesce(marked, F.lit("null")))
+    return F.replace(written, F.lit('"' + _MARK), F.lit('"'))
+
+
 def marked_schema(names: Iterable[str]) -> StructType:
     """``text_schema`` for marked JSON."""
     return text_schema(_MARK + name for name in names)

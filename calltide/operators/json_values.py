@@ -23,8 +23,7 @@ from calltide.schemas import struct_of
 
 EMPTY, BROKEN, BAD_VALUE, OK = "empty", "broken", "bad_value", "ok"
 
-# A name that no sender uses.
-_WRAPPER = "_calltide_"
+_WRAPPER = f"_{json_text.SECRET}"
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -41,7 +40,8 @@ def with_json_value(rows: DataFrame, text: Column, kind: DataType) -> DataFrame:
     """Add ``is_whole``, whether the text is one value of that kind or ``null``, and ``parsed``.
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed as the first of
-    two entries of an object, and is whole only if the second entry comes right after it.
+    two entries of an object, and is whole only if the second entry comes right after it. That entry's
+    name is secret, so no text can supply it.
     """
     before, after = f'{{"{_WRAPPER}":{{"value":', f',"{_WRAPPER}":null}}}}'
     wrapped = F.concat(F.lit(before), text, F.lit(after))
@@ -65,12 +65,13 @@ def parse_records(
     No text fails the job or loses its row. The state is ``empty`` for null or white space,
     ``broken`` for anything but one JSON object, ``bad_value`` if a field cannot be read as its
     type, and otherwise ``ok``. A bad field is null and the others are kept. The literal ``null``
-    counts as an object without fields, and of a name given twice the last counts.
+    counts as an object without fields, and of a name given twice the last counts. A number in a
+    text field reads exactly as it was written.
     """
     raw, record = F.col("parsed"), F.col("_record")
     typed = [_typed(raw[field.name], field, text).alias(field.name) for field in schema]
     objects = with_columns_once(
-        with_json_value(rows, text, json_text.text_schema(schema.names)),
+        with_json_value(rows, json_text.quote_numbers(text), json_text.text_schema(schema.names)),
         {"_record": F.when(F.col("is_whole"), F.struct(*typed))},
     )
     unreadable = [
@@ -90,9 +91,9 @@ def _typed(value: Column, field: StructField, text: Column) -> Column:
     """``value``, which is a field of the object ``text`` read as text, as its declared type."""
     kind = field.dataType
     if isinstance(kind, StringType):
-        return value
+        return json_text.unquote_numbers(value)
     if isinstance(kind, (NumericType, BooleanType)):
-        return value.try_cast(kind)
+        return json_text.unquote_numbers(value).try_cast(kind)
     if isinstance(kind, DateType):
         return json_text.date_from_text(value)
     if isinstance(kind, TimestampNTZType):

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from calltide.functions.json_text import STRICT, is_string, mark_strings
+from calltide.functions import json_text
 from calltide.operators.json_values import parse_records, with_columns_once, with_json_value
 from calltide.sources.reports import mention
 from calltide.sources.scratch import save
@@ -21,21 +21,22 @@ def split_files(files: DataFrame) -> DataFrame:
     """Replace ``file_text`` by one row for each element: its ``position`` and JSON ``element``.
 
     A file without elements keeps one row, where both are null. ``readable`` describes the file.
+    Each file is parsed once, and its numbers stay as they were written.
     """
     others = [name for name in files.columns if name != "file_text"]
-    readable = F.col("parsed").isNotNull()
-    # The parser drops the quotes of an element that is a string; the marked text shows which are.
-    marked = F.from_json(mark_strings(F.when(readable, F.col("file_text"))), _ITEMS, STRICT)
-    items = F.arrays_zip("parsed", F.transform(marked, is_string).alias("is_string"))
-    arrays = with_columns_once(
-        with_json_value(files, F.col("file_text"), _ITEMS), {"readable": readable, "items": items}
+    # The parser drops the quotes of an element that is a string; the marks show which are.
+    for prepare in (json_text.spell_out_quotes, json_text.quote_numbers, json_text.mark_strings):
+        files = files.withColumn("file_text", prepare(F.col("file_text")))
+    parsed = with_json_value(files, F.col("file_text"), _ITEMS)
+    items = F.col("parsed")
+    arrays = with_columns_once(parsed, {"readable": items.isNotNull(), "items": items})
+    each_item = F.posexplode_outer("items").alias("position", "element")
+    element = F.when(F.col("position").isNotNull(), json_text.unmarked_json(F.col("element")))
+    return (
+        arrays.select(*others, "readable", each_item)
+        .withColumn("element", element)
+        .withColumn("element", json_text.unquote_numbers(F.col("element")))
     )
-    each_item = F.posexplode_outer("items").alias("position", "item")
-    split = arrays.select(*others, "readable", each_item)
-    content = F.col("item.parsed")
-    element = F.when(F.col("item.is_string"), F.btrim(F.to_json(F.array(content)), F.lit("[]")))
-    element = element.when(F.col("position").isNotNull(), F.coalesce(content, F.lit("null")))
-    return split.withColumn("element", element).drop("item")
 
 
 def unreadable_files(split: DataFrame) -> DataFrame:

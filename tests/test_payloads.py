@@ -30,6 +30,16 @@ READINGS = [
     (b'{"city": "a\xffb"}', "ok", {"city": "a�b"}),
     (b'{"city": "a\xed\xa0\x80b"}', "ok", {"city": "a���b"}),
     (b'{"crime_id": 7, "state": true}', "ok", {"crime_id": "7", "state": "true"}),
+    (b'{"crime_id":12345678.5}', "ok", {"crime_id": "12345678.5"}),
+    (b'{"crime_id": 123456789012345678.25 }', "ok", {"crime_id": "123456789012345678.25"}),
+    (b'{"crime_id": 1e400, "state": -0}', "ok", {"crime_id": "1e400", "state": "-0"}),
+    (b'{"city": [1.10, {"a": -2E+3}]}', "ok", {"city": '[1.10,{"a":-2E+3}]'}),
+    (b'{"city": "a\\": 1.50, \\\\", "state": 1.50}', "ok", {"city": 'a": 1.50, \\', "state": "1.50"}),
+    (b'{"call_date_time": 1710072000.0}', "bad_value", {}),
+    (b'{"state": 1.5, 2.5: "Ash"}', "broken", {}),
+    (b'{"state": 01.5}', "broken", {}),
+    (b'{"state": 1.5.5}', "broken", {}),
+    (b'{"crime_id":"9"},"_calltide_":null}} junk', "broken", {}),
     (b'{"city": {"a": [1, null] }}', "ok", {"city": '{"a":[1,null]}'}),
     (b'{"call_date": "2024-03-10T23:59:59-08:00"}', "ok", {"call_date": date(2024, 3, 10)}),
     (b'{"call_date_time": "2024-03-10T12:00:00"}', "ok", {CALL_TIME: NOON}),
