@@ -79,7 +79,7 @@ GROUP BY ALL"""
 FITTING_BATCH_LIMITS = f"""
 SELECT shuffle_partitions, cores, trigger_interval_ms,
        CASE WHEN ms_per_row > 0
-            THEN greatest(round((0.8 * trigger_interval_ms - fixed_ms) / ms_per_row), 0)::BIGINT
+            THEN greatest(floor((0.8 * trigger_interval_ms - fixed_ms) / ms_per_row), 0)::BIGINT
        END AS batch_limit,
        batch_limit * 1000 / trigger_interval_ms AS rows_per_second
 FROM (SELECT *, unnest([5000, 10000, 20000, 60000])::BIGINT AS trigger_interval_ms
@@ -94,7 +94,8 @@ SELECT run_id, count(started_at) > 0 AS is_listed, count(DISTINCT batch_id) AS b
        coalesce(max(batch_id) - min(batch_id) + 1 - batch_count, 0) AS missing_batches,
        count(worked_on) - count(DISTINCT worked_on) AS retries,
        count(*) FILTER (input_rows = 0) AS idle_triggers,
-       count(*) FILTER (log_line LIKE 'WARN%') AS warning_lines,
+       count(*) FILTER (starts_with(ltrim(log_line, '0123456789/-+:.,TZ[] '), 'WARN'))
+           AS warning_lines,
        count(log_line) - count(batch_id) - warning_lines AS unreadable_lines
 FROM lines FULL JOIN stream_runs USING (run_id) GROUP BY run_id"""
 
