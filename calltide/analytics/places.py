@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltide.functions.text import address_key, fold, is_filled
@@ -21,6 +21,7 @@ from calltide.operators.neighbours import rows_with_company
 from calltide.operators.ordered import commonest, exact_quantile, top_per_group, with_preceding
 from calltide.operators.skew import has_busy_key
 from calltide.schemas import CALL_TIME, CRIME_TYPE, PLACE
+from calltide.session import busy_key_rows, state_partitions
 from calltide.sources.scratch import materialize
 
 # 2^14 registers take 16 kB at most and give a standard error of 0.8%.
@@ -113,15 +114,19 @@ def follow_ups(calls: DataFrame, horizon: timedelta = HOUR) -> DataFrame:
             F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("calls")
         )
     )
-    pairs = join_on(summaries, _lulls(summaries, width), cell).where(
+    pairs = _pair_within_cells(summaries, _lulls(summaries, width), cell).where(
         (F.col("first") < F.col("lull_from")) | (F.col("last") >= F.col("lull_to"))
     )
     overlaps = F.greatest("first", "lull_from") < F.least(F.col("last") + 1, "lull_to")
-    in_lulls = _calls_in_lulls(events, materialize(pairs.where(overlaps)), [*cell, "first_type"])
+    lull = F.when(overlaps, F.struct(*cell, "lull_from", "lull_to")).alias("lull")
+    types = ["first_type", "next_type"]
+    pairs = materialize(pairs.groupBy(*types, lull).agg(F.sum("calls").alias("calls")))
+    unsettled = pairs.where(F.col("lull").isNotNull()).select(*types, "lull.*")
+    in_lulls = _calls_in_lulls(events, unsettled, [*cell, "first_type"])
     followed = (
-        pairs.select("first_type", "next_type", "calls")
+        pairs.select(*types, "calls")
         .unionByName(in_lulls.withColumn("calls", -F.col("calls")))
-        .groupBy("first_type", "next_type")
+        .groupBy(*types)
         .agg(F.sum("calls").alias("followed_count"))
     )
     totals = slotted.groupBy("first_type").agg(F.count("*").alias("first_type_count"))
@@ -129,6 +134,27 @@ def follow_ups(calls: DataFrame, horizon: timedelta = HOUR) -> DataFrame:
     return join_on(followed, totals, ["first_type"]).withColumn("followed_share", share)
 
 
+def _pair_within_cells(summaries: DataFrame, lulls: DataFrame, cell: list[str]) -> DataFrame:
+    """Each type's summary with each lull of its cell.
+
+    Pairs grow with the square of a cell's types. So a crowded cell's summaries are dealt to several
+    tasks, each of which gets all of its lulls.
+    """
+    spark, types = summaries.sparkSession, F.count("*")
+    shares = F.least(F.ceil(types * types / busy_key_rows(spark)), types).alias("shares")
+    crowded = materialize(summaries.groupBy(*cell).agg(shares).where(F.col("shares") > 1))
+    shares = F.coalesce("shares", F.lit(1))
+
+    def dealt(rows: DataFrame, share: Column) -> DataFrame:
+        salted = join_on(rows, crowded, cell, "left").withColumn("share", share)
+        tasks = salted.select(*rows.columns, F.struct(*cell, "share").alias("task"))
+        return tasks.repartition(state_partitions(spark), "task")
+
+    every_share = F.explode(F.sequence(F.lit(0), shares - 1))
+    own_share = F.pmod(F.xxhash64("first_type"), shares)
+    return dealt(summaries, own_share).join(dealt(lulls, every_share).drop(*cell), "task")
+
+
 def _lulls(summaries: DataFrame, width: int) -> DataFrame:
     """For each place, slot and ``next_type``, the half-open span in which it follows no call."""
     slot = F.col("slot")
@@ -156,11 +182,11 @@ def _calls_in_lulls(events: DataFrame, lulls: DataFrame, keys: list[str]) -> Dat
     probes = lulls.select(*keys, "next_type", F.inline(ends))
     near_lulls = join_on(events, lulls.select(*keys).distinct(), keys, "semi")
     instants = near_lulls.groupBy(*keys, "at").count()
-    earlier = Window.partitionBy(*keys).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("count").over(earlier), F.lit(0))
+    block = F.when(has_busy_key(events, keys), floor_div(F.col("at"), micros(SECOND)))
+    timeline = instants.unionByName(probes, allowMissingColumns=True)
     return (
-        instants.unionByName(probes, allowMissingColumns=True)
-        .select("first_type", "next_type", (before * F.col("sign")).alias("calls"))
+        with_preceding(timeline, keys, "at", block, before=(F.sum, F.col("count")))
+        .select("first_type", "next_type", (F.col("before") * F.col("sign")).alias("calls"))
         .where(F.col("calls").isNotNull())
     )
 

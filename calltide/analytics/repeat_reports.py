@@ -6,16 +6,17 @@ and one sweep over the distinct instants of each slot answers for all calls at o
 """
 
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltide.functions.text import is_filled
-from calltide.functions.times import epoch_micros, floor_div, micros
+from calltide.functions.times import SECOND, epoch_micros, floor_div, micros
 from calltide.operators.joins import join_on
-from calltide.operators.ordered import top_per_group
+from calltide.operators.ordered import top_per_group, with_preceding
+from calltide.operators.skew import has_busy_key
 from calltide.schemas import CALL_TIME, CRIME_TYPE, PLACE
 
 HORIZON = timedelta(minutes=10)
@@ -64,35 +65,36 @@ def _candidates(calls: DataFrame, width: int) -> DataFrame:
     distinct = calls.select(*_CELL, "at", "crime_id").distinct()
     smallest = top_per_group(distinct, [*_CELL, "at"], ["crime_id"], 2, "rank")
     return _in_both_slots(smallest).select(
-        *_CELL, F.struct("at", "crime_id").alias("candidate"), (F.col("at") + width).alias("at")
+        *_CELL,
+        F.struct("at", "crime_id").alias("candidate"),
+        (F.col("at") + width).alias("at"),
+        (-F.col("rank")).alias("turn"),
     )
 
 
 def _sweep(calls: DataFrame, presence: DataFrame, width: int) -> DataFrame:
-    """For each instant with a call: how many numbers are present, and the earliest two of them."""
+    """For each instant with a call: how many numbers are present, and the earliest two of them.
+
+    The sweep runs back in time, so each candidate displaces the one before it as the earliest. The
+    slots of a busy event are swept a second at a time, by many tasks.
+    """
     asked = calls.select(*_CELL, "at", F.lit(True).alias("asked"))
-    instants = (
+    timeline = (
         asked.unionByName(_count_steps(presence, width), allowMissingColumns=True)
         .groupBy(*_CELL, "at")
-        .agg(F.max("asked").alias("asked"), F.sum("step").alias("step"))
+        .agg(F.max("asked").alias("asked"), F.sum("step").alias("step"), F.lit(0).alias("turn"))
+        .unionByName(_candidates(calls, width), allowMissingColumns=True)
+        .withColumn("back", -F.col("at"))
     )
-    backwards = Window.partitionBy(*_CELL).orderBy(F.desc("at"), F.desc_nulls_last("candidate"))
-    so_far = backwards.rowsBetween(Window.unboundedPreceding, 0)
-    displaced = F.last("candidate", True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
-    number_differs = F.col("displaced.crime_id") != F.col("candidate.crime_id")
-    other_number = F.when(number_differs, F.col("displaced"))
+    block = F.when(has_busy_key(calls, EVENT), floor_div(F.col("back"), micros(SECOND)))
+    sweep = partial(with_preceding, keys=_CELL, order=["back", "turn"], block=block)
+    swept = sweep(timeline, earliest=(F.min, F.col("candidate")), steps=(F.sum, F.col("step")))
+    number_differs = F.col("earliest.crime_id") != F.col("candidate.crime_id")
+    present = F.zeroifnull("steps") + F.zeroifnull("step")
     return (
-        instants.unionByName(_candidates(calls, width), allowMissingColumns=True)
-        .withColumn("displaced", displaced)
-        .select(
-            *_CELL,
-            "at",
-            "asked",
-            F.sum("step").over(so_far).alias("present"),
-            F.col("displaced").alias("earliest"),
-            F.last(other_number, True).over(so_far).alias("next_earliest"),
-        )
-        .where(F.col("asked") & (F.col("present") > 0))
+        sweep(swept, next_earliest=(F.min, F.when(number_differs, F.col("earliest"))))
+        .where(F.col("asked") & (present > 0))
+        .select(*_CELL, "at", present.alias("present"), "earliest", "next_earliest")
     )
 
 
