@@ -9,6 +9,7 @@ Addresses are neighbours if they share a city and their usual landmark or, witho
 Calls are counted by the minute and recent ones found by running sums, so they are never paired.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
 
@@ -25,11 +26,12 @@ from calltide.operators.ordered import commonest
 from calltide.schemas import CALL_TIME, PLACE
 from calltide.sources.scratch import materialize
 
+_DAY_MINUTES = 1440
+
 # A call's effect is taken as constant between these numbers of minutes after it, then as over.
-BANDS = list(pairwise([0, 5, 15, 60, 360, 1440]))
+BANDS = tuple(pairwise([0, 5, 15, 60, 360, *(days * _DAY_MINUTES for days in (1, 2, 4, 7))]))
 
-_DAY_MINUTES = 1440
-_NO_EFFECT = (0.0,) * len(BANDS)
+Bands = Sequence[tuple[int, int]]
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ def _addresses(minutes: DataFrame) -> DataFrame:
     return with_group_totals(addresses, ["area"], neighbours)
 
 
-def _calls_by_band(keys: list[str]) -> Column:
+def _calls_by_band(keys: list[str], bands: Bands) -> Column:
     """For a row of ``minute`` and ``calls``, its key's earlier calls in each band."""
     by_minute = Window.partitionBy(*keys).orderBy("minute")
 
@@ -80,7 +82,7 @@ def _calls_by_band(keys: list[str]) -> Column:
         frame = by_minute.rangeBetween(Window.unboundedPreceding, -age - 1)
         return F.coalesce(F.sum("calls").over(frame), F.lit(0))
 
-    return F.array(*(older_than(start) - older_than(end) for start, end in BANDS))
+    return F.array(*(older_than(start) - older_than(end) for start, end in bands))
 
 
 def _elapsed_share(age: Column, band: tuple[int, int]) -> Column:
@@ -102,8 +104,8 @@ class RepeatRisk:
     """A process fitted to the ``span`` minutes that end with ``last_minute``.
 
     An address's background, in calls per minute, is ``base_rate`` plus ``record_weight`` times its
-    own mean rate, times the hour's factor. ``same_address`` and ``nearby`` give, for each band,
-    the further calls that one call sets off at its address and at all its neighbours together.
+    own mean rate, times the hour's factor. ``same_address`` and ``nearby`` give, for each of
+    the ``bands``, the further calls that one call sets off at its address and at its neighbours.
     """
 
     last_minute: int = 0
@@ -111,19 +113,22 @@ class RepeatRisk:
     hour_factors: list[float] = field(default_factory=lambda: [1.0] * 24)
     base_rate: float = 0.0
     record_weight: float = 0.0
-    same_address: tuple[float, ...] = _NO_EFFECT
-    nearby: tuple[float, ...] = _NO_EFFECT
+    bands: Bands = BANDS
+    same_address: tuple[float, ...] = (0.0,) * len(BANDS)
+    nearby: tuple[float, ...] = (0.0,) * len(BANDS)
 
     @classmethod
-    def fit(cls, timeline: Timeline) -> "RepeatRisk":
+    def fit(cls, timeline: Timeline, bands: Bands = BANDS) -> "RepeatRisk":
+        no_effect = cls(bands=bands, same_address=(0.0,) * len(bands), nearby=(0.0,) * len(bands))
         by_hour = timeline.minutes.groupBy(_hour_of_day())
         hourly = by_hour.agg(F.sum("calls"), F.min("minute"), F.max("minute")).collect()
         if not hourly:
-            return cls()
+            return no_effect
         hours, calls, firsts, lasts = zip(*hourly)
         calls_in, total = dict(zip(hours, calls)), sum(calls)
         span = max(max(lasts) - min(firsts) + 1, _DAY_MINUTES)
-        evenly_spread = cls(
+        evenly_spread = replace(
+            no_effect,
             last_minute=max(lasts),
             span=span,
             hour_factors=[24 * (calls_in.get(hour, 0) + 1) / (total + 24) for hour in range(24)],
@@ -137,7 +142,7 @@ class RepeatRisk:
         # A minute's calls are left out of its address's record, or they would explain themselves.
         rates = [factor * self.base_rate, factor * (F.col("call_count") - calls) / self.span]
         exposures = [calls, calls]
-        for index, (start, end) in enumerate(BANDS):
+        for index, (start, end) in enumerate(self.bands):
             own, in_area = F.col("own")[index], F.col("in_area")[index]
             rates += [own / (end - start), _per_neighbour(in_area - own) / (end - start)]
             observed = calls * _elapsed_share(self.last_minute - F.col("minute"), (start, end))
@@ -146,8 +151,8 @@ class RepeatRisk:
         minutes = join_on(timeline.minutes, timeline.addresses, PLACE)
         areas = minutes.groupBy("area", "minute").agg(F.sum(calls).alias("calls"))
         histories = join_on(
-            minutes.withColumn("own", _calls_by_band(PLACE)),
-            areas.select("area", "minute", _calls_by_band(["area"]).alias("in_area")),
+            minutes.withColumn("own", _calls_by_band(PLACE, self.bands)),
+            areas.select("area", "minute", _calls_by_band(["area"], self.bands).alias("in_area")),
             ["area", "minute"],
         )
         named_rates = (rate.alias(f"rate_{index}") for index, rate in enumerate(rates))
@@ -155,7 +160,7 @@ class RepeatRisk:
         base, record, *effects = fit_weights(
             moments.drop("minute", "neighbours"),
             exposure=moments.agg(*map(F.sum, exposures)).first(),
-            start=[0.1, 0.5] + [0.01] * 2 * len(BANDS),
+            start=[0.1, 0.5] + [0.01] * 2 * len(self.bands),
         )
         return replace(
             self,
@@ -170,15 +175,15 @@ class RepeatRisk:
         """The time by which half of the calls that a call sets off have come in."""
         effects = [own + near for own, near in zip(self.same_address, self.nearby)]
         remaining = sum(effects) / 2
-        for (start, end), effect in zip(BANDS, effects):
+        for (start, end), effect in zip(self.bands, effects):
             if 0 < remaining <= effect:
                 return start + (end - start) * remaining / effect
             remaining -= effect
         return None
 
-    def bands(self, spark: SparkSession) -> DataFrame:
+    def effects(self, spark: SparkSession) -> DataFrame:
         """The learned effect as a table, one row for each band."""
-        columns = [*zip(*BANDS), self.same_address, self.nearby]
+        columns = [*zip(*self.bands), self.same_address, self.nearby]
         names = ["from_minute", "to_minute", "same_address", "nearby"]
         return spark.createDataFrame(pa.table(columns, names))
 
@@ -188,13 +193,14 @@ class RepeatRisk:
         Calls that those further calls would set off in turn are not included.
         """
         age = self.last_minute - F.col("minute")
+        then = age + minutes_ahead
+        ahead = [_elapsed_share(then, band) - _elapsed_share(age, band) for band in self.bands]
 
         def still_due(weights: tuple[float, ...]) -> Column:
-            ahead = [_elapsed_share(age + minutes_ahead, b) - _elapsed_share(age, b) for b in BANDS]
             return F.sum(F.col("calls") * sum(w * share for w, share in zip(weights, ahead)))
 
         due = (
-            timeline.minutes.where(F.col("minute") > self.last_minute - BANDS[-1][1])
+            timeline.minutes.where(F.col("minute") > self.last_minute - self.bands[-1][1])
             .groupBy(*PLACE)
             .agg(still_due(self.same_address).alias("here"), still_due(self.nearby).alias("sent"))
         )

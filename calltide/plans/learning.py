@@ -3,12 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from calltide.models.disposition import DispositionModel
 from calltide.models.forecast import backtest_latest_week, forecast_errors
 from calltide.models.holdout import split_latest_week
 from calltide.models.place_clusters import cluster_places
-from calltide.models.repeat_risk import RepeatRisk, call_timeline
+from calltide.models.repeat_risk import BANDS, Bands, RepeatRisk, call_timeline
 from calltide.plans.workspace import radio_codes, workspace
 from calltide.schemas import CALL_TIME, CRIME_TYPE
 from calltide.sources.reports import report
@@ -30,9 +31,10 @@ def predict_disposition(spark: SparkSession, data_dir: str, keep: str | None = N
 
 
 def stream_predicted_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the whole history, and predict how each call on the topic ends as it arrives."""
-    history = read_calls(spark, data_dir).dropna(subset=CALL_TIME)
+    """Learn from the calls before the topic begins, and predict how each call on it ends."""
     with workspace(spark, data_dir) as run:
+        first_sent = run.rows().agg(F.min("msg_timestamp")).scalar()
+        history = read_calls(spark, data_dir).where(F.col(CALL_TIME) < first_sent)
         DispositionModel.fit(history, radio_codes(spark, data_dir)).save(f"{run.work}/model")
         model = DispositionModel.load(spark, f"{run.work}/model")
         return run.drain(LivePredictions(spark, run.output, model), run.stream())
@@ -54,10 +56,12 @@ def cluster_places_by_call_hours(
     return cluster_places(read_calls(spark, data_dir), f"{output}/centres")
 
 
-def fit_repeat_call_risk(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
+def fit_repeat_call_risk(
+    spark: SparkSession, data_dir: str, keep: str | None = None, bands: Bands = BANDS
+) -> DataFrame:
     """Learn how calls set off further calls, and give each address its chance of one next hour."""
     output = keep or scratch_folder(spark)
     timeline = call_timeline(read_calls(spark, data_dir))
-    model = RepeatRisk.fit(timeline)
-    report(model.bands(spark), f"{output}/effect_by_band", logging.INFO)
+    model = RepeatRisk.fit(timeline, bands)
+    report(model.effects(spark), f"{output}/effect_by_band", logging.INFO)
     return model.score(timeline)

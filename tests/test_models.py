@@ -22,6 +22,7 @@ from tests.support import (
     at,
     call,
     calls_table,
+    message,
     place_of,
     records,
     rows,
@@ -103,6 +104,17 @@ def test_live_predictions_beat_the_commonest_code_after_the_history_ends(spark,
     assert hits > max(Counter(row["disposition"] for row in unseen).values())
 
 
+def test_live_predictions_never_learn_from_calls_that_are_on_the_topic(spark, tmp_path):
+    sent = call(time=at("10:00"), disposition="08")
+    tables = {
+        "service_calls": [call(time=at("10:00", days=-1), disposition="OK"), *[sent] * 50],
+        "call_messages": [message(0, sent, at("10:00"))],
+        "radio_codes": awkward_tables.CODES,
+    }
+    result = learning.stream_predicted_dispositions(spark, awkward_tables.write(tmp_path, tables))
+    assert rows(result, "disposition", "predicted_disposition") == [("08", "OK")]
+
+
 def test_the_time_of_day_counts_once_there_is_enough_evidence(spark, codes):
     past = [call(time=at("03:00"), disposition="08")] * 200
     past += [call(time=at("15:00"), disposition="OK")] * 300
@@ -203,8 +215,20 @@ def invented_calls(repeats: float, next_door: float, streets: int = 300, days: i
 @pytest.mark.parametrize("repeat, next_door", [(0.3, 0.15), (0, 0)])
 def test_the_strength_and_timing_of_repeat_calls_are_recovered(spark, repeat, next_door):
     model = RepeatRisk.fit(call_timeline(calls_table(spark, invented_calls(repeat, next_door))))
-    assert model.same_address == pytest.approx((0, repeat, 0, 0, 0), abs=0.03)
-    assert model.nearby == pytest.approx((0, 0, next_door, 0, 0), abs=0.03)
+    assert model.same_address == pytest.approx((0, repeat, 0, 0, 0, 0, 0, 0), abs=0.03)
+    assert model.nearby == pytest.approx((0, 0, next_door, 0, 0, 0, 0, 0), abs=0.03)
+
+
+def test_an_effect_three_days_later_is_recovered(spark):
+    pick = random.Random(5)
+    pending = [(pick.randrange(600), MIDNIGHT + pick.random() * 365 * DAY) for _ in range(5000)]
+    for street, time in pending:
+        if pick.random() < 0.35:
+            pending.append((street, time + pick.uniform(2.1, 3.9) * DAY))
+    calls = [call(time=time, address=f"1 Street{street}") for street, time in pending]
+    model = RepeatRisk.fit(call_timeline(calls_table(spark, calls)))
+    assert model.same_address == pytest.approx((0, 0, 0, 0, 0, 0, 0.35, 0), abs=0.04)
+    assert model.half_life_minutes == pytest.approx(3 * 1440, rel=0.1)
 
 
 def test_the_risk_foretells_the_calls_of_an_hour_that_was_held_out(spark):
@@ -223,8 +247,8 @@ def test_a_fresh_call_raises_the_risk_at_its_address_and_next_door(spark):
     calls = calls_table(spark, [call(time=time, address=name) for name, time in times.items()])
     model = RepeatRisk(
         last_minute=(at("12:00") - datetime(1970, 1, 1)) // MINUTE,
-        same_address=(0.1, 0.2, 0, 0.5, 0),
-        nearby=(0, 0, 0.1, 0, 0),
+        same_address=(0.1, 0.2, 0, 0.5, 0, 0, 0, 0),
+        nearby=(0, 0, 0.1, 0, 0, 0, 0, 0),
     )
     expected = {"1 oak st": 0.3, "2 oak st": 0.1, "1 elm st": 0.0}
     assert_rows(
