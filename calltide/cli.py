@@ -53,6 +53,10 @@ def _topic(command: ArgumentParser) -> None:
     )
 
 
+def _in_bulk(command: ArgumentParser) -> None:
+    command.set_defaults(max_messages=0)
+
+
 def _trigger(command: ArgumentParser) -> None:
     _add_duration(command, "--trigger", TRIGGER_INTERVAL, "time between batches, such as 20s")
 
@@ -121,26 +125,29 @@ def build_parser() -> ArgumentParser:
             add_options(command)
         return command
 
-    add(commands.publish, _files, _stream, _output).add_argument(
+    add(commands.publish, _files, _stream, _in_bulk, _output).add_argument(
         "--max-files", type=_count, help="most files in a batch; 1 keeps them in order of arrival"
     )
-    add(commands.publish_table, _topic).add_argument("table", help="Parquet table")
+    add(commands.publish_table, _topic, _in_bulk).add_argument("table", help="Parquet table")
     add(commands.load_files, _files, _output)
     add(commands.triage, _stream, _output_or_console)
     add(commands.count, _stream, _windows, _output_or_console)
     add(commands.count_and_close, _stream, _windows, _lateness, _codes, _output_or_console)
-    add(commands.count_files, _files, _stream, _codes, _output)
+    add(commands.count_files, _files, _stream, _in_bulk, _codes, _output)
     add(commands.merge_files, _files, _running, _windows, _history, _output)
     add(commands.label, _stream, _codes).add_argument("target", help="the second topic")
     add(commands.follow, _job, _stream, _output)
     add(commands.result, _job, _output_or_console).add_argument("folder", help="the job's output")
     add(commands.export, _output_or_console).add_argument("folder", help="the stored table")
+    add(commands.replaced).add_argument("folder", help="the stored table")
     add(commands.progress, _trigger, _output_or_console).add_argument("log")
 
     query = add(commands.query, _output_or_console)
     query.add_argument("name", choices=commands.QUERIES, metavar="NAME")
     query.add_argument("tables", help="folder that holds the input tables")
     query.add_argument("--keep", help="folder in which to keep its models and side outputs")
+    query.add_argument("--max-messages", type=_count, help="limit on a batch of a paced query")
+    query.add_argument("--trigger-interval", type=_duration, help="time between its batches")
     query.epilog = "queries:\n" + "\n".join(
         f"  {name}\n      {function.__doc__.splitlines()[0]}"
         for name, function in commands.QUERIES.items()

@@ -1,6 +1,7 @@
 """What each command does. ``cli`` parses the arguments that these functions take."""
 
 import inspect
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
@@ -26,6 +27,7 @@ from calltide.plans import (
 )
 from calltide.schemas import CALL
 from calltide.sources.code_lists import load_code_list
+from calltide.sources.console import print_rows
 from calltide.sources.folders import FileFolder
 from calltide.sources.json_files import load_records
 from calltide.sources.paths import SharedPath
@@ -41,7 +43,7 @@ from calltide.streaming.publishing import FilePublisher, publish_rows
 from calltide.streaming.repeat_matches import RepeatMatches
 from calltide.streaming.runner import StreamJob, StreamSettings, await_streams
 
-_SHOWN_ROWS = 50
+_LOG = logging.getLogger("calltide")
 
 
 class UsageError(Exception):
@@ -63,13 +65,18 @@ class Run:
     def topic(self, name: str | None = None) -> Topic:
         args, name = self.args, name or self.args.topic
         if args.kafka:
-            return KafkaTopic(self.spark, args.kafka, name, dict(args.kafka_option))
+            sent_log = f"{args.checkpoints}/sent/{name}" if "checkpoints" in args else None
+            return KafkaTopic(self.spark, args.kafka, name, dict(args.kafka_option), sent_log)
         return FolderTopic(self.spark, name, args.max_messages or BULK_SEGMENT)
 
     def messages(self) -> DataFrame:
         if not (self.args.kafka or SharedPath(self.spark, self.args.topic).exists()):
             raise UsageError(f"there is no topic folder {self.args.topic}")
-        return self.topic().read_stream(self.args.max_messages or None)
+        topic, limit = self.topic(), self.args.max_messages
+        if isinstance(topic, FolderTopic) and 0 < limit < topic.segment_messages:
+            limit = topic.segment_messages
+            _LOG.warning("a batch takes one of this topic's files, of up to %d messages", limit)
+        return topic.read_stream(limit or None)
 
     def files(self) -> FileFolder:
         return FileFolder(self.spark, self.args.files)
@@ -108,7 +115,7 @@ class Run:
         if self.args.output:
             result.write.parquet(self.args.output)
         else:
-            result.show(_SHOWN_ROWS, truncate=False)
+            print_rows(result)
 
 
 # The jobs that follow a topic, each with the inputs that it takes from a run.
@@ -227,6 +234,12 @@ def export(run: Run) -> None:
     run.deliver(StoredTable(run.spark, run.args.folder).read())
 
 
+def replaced(run: Run) -> None:
+    """List the folders of a stored table that hold only replaced versions, and may be deleted."""
+    for folder in StoredTable(run.spark, run.args.folder).replaced_folders():
+        print(folder)
+
+
 def progress(run: Run) -> None:
     """Tabulate a progress log, latest batch first, and flag batches that overran the trigger."""
     batches = parse_progress(read_log(run.spark, run.args.log), *FIGURES)
@@ -236,7 +249,9 @@ def progress(run: Run) -> None:
 
 def query(run: Run) -> None:
     """Run a ready-made query over a folder of tables."""
-    function, options = QUERIES[run.args.name], {"keep": run.args.keep} if run.args.keep else {}
-    if options and "keep" not in inspect.signature(function).parameters:
-        raise UsageError(f"{run.args.name} does not take --keep")
+    function = QUERIES[run.args.name]
+    given = {name: getattr(run.args, name) for name in ("keep", "max_messages", "trigger_interval")}
+    options = {name: value for name, value in given.items() if value is not None}
+    if unknown := options.keys() - inspect.signature(function).parameters.keys():
+        raise UsageError(f"{run.args.name} does not take --{min(unknown).replace('_', '-')}")
     run.deliver(function(run.spark, run.args.tables, **options))

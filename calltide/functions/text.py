@@ -20,6 +20,11 @@ def has_call_number() -> Column:
     return F.col("crime_id").isNotNull() & (F.col("crime_id") != "")
 
 
+def call_number_run() -> Column:
+    """A call number without its last four digits. Calls of the same hour mostly share it."""
+    return F.left("crime_id", F.length("crime_id") - 4)
+
+
 def fold(text: Column) -> Column:
     """Text without outer spaces, in Unicode lower case whatever the machine's locale."""
     return F.lower(F.collate(F.trim(text), "UTF8_LCASE")).cast("string")

@@ -70,11 +70,6 @@ def day_of(time: Column | str) -> Column:
     return _column(time).cast("date")
 
 
-def to_instant(time: Column | str) -> Column:
-    """The same moment as a zoned ``timestamp``, the only type that watermarks accept."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
 def from_instant(instant: Column | str) -> Column:
     """The UTC time of a zoned ``timestamp``."""
     return from_epoch_micros(F.unix_micros(instant))

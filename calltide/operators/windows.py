@@ -3,16 +3,21 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from math import lcm
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltide.functions.times import from_instant, interval_text, to_instant
+from calltide.functions.times import HOUR, epoch_micros, from_epoch_micros, interval_text, micros
 from calltide.schemas import CALL_TIME
 
 WINDOW = ["window_start", "window_end"]
 ALLOWED_LATENESS = timedelta(minutes=5)
 
+# Spark's watermark starts at 1970 and takes anything earlier for late. So windows close by a clock
+# that is 2,400 years fast, a span after which the calendar repeats.
+_CLOCK_LEAD = timedelta(days=6 * 146_097)
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -29,6 +34,11 @@ class Windows:
         """Spark's window expression, which repeats a row for each window that holds its time."""
         return F.window(time, interval_text(self.length), interval_text(self.slide))
 
+    @property
+    def clock_lead(self) -> int:
+        """The closing clock's lead in microseconds, rounded up to whole slides and hours."""
+        return micros(_CLOCK_LEAD) + -micros(_CLOCK_LEAD) % lcm(micros(self.slide), micros(HOUR))
+
 
 def assign_windows(
     rows: DataFrame, windows: Windows = Windows(), time: str = CALL_TIME
@@ -61,9 +71,11 @@ def count_closing_windows(
 ) -> DataFrame:
     """Count a stream in windows that close ``lateness`` behind its latest call.
 
-    The result keeps Spark's ``window`` column, which a further streaming aggregate needs.
+    The result keeps Spark's ``window`` column, which a further streaming aggregate needs. Read it
+    with ``window_bounds``.
     """
-    timed = stream.withColumn("event_time", to_instant(CALL_TIME))
+    event_time = F.timestamp_micros(epoch_micros(CALL_TIME) + windows.clock_lead)
+    timed = stream.withColumn("event_time", event_time)
     return (
         timed.withWatermark("event_time", interval_text(lateness))
         .groupBy(*keys, windows.of("event_time"))
@@ -71,6 +83,9 @@ def count_closing_windows(
     )
 
 
-def window_bounds() -> list[Column]:
-    """The bounds of a closing window as flat UTC columns."""
-    return [from_instant(f"window.{end}").alias(f"window_{end}") for end in ("start", "end")]
+def window_bounds(windows: Windows) -> list[Column]:
+    """The true start and end of a closing window, as flat UTC columns."""
+    return [
+        from_epoch_micros(F.unix_micros(f"window.{end}") - windows.clock_lead).alias(name)
+        for end, name in zip(("start", "end"), WINDOW)
+    ]

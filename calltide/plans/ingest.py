@@ -8,14 +8,14 @@ from calltide.analytics.recovery import recovered_calls, repair_messages
 from calltide.functions.json_text import text_schema
 from calltide.functions.text import utf8_text
 from calltide.operators.payloads import field_count, parse_calls, parse_payloads, payload_text
-from calltide.plans.workspace import batch_limit, radio_codes, workspace
+from calltide.plans.workspace import radio_codes, workspace
 from calltide.schemas import CALL, CALL_FIELDS, CALL_TIME, CODE, CRIME_TYPE, MESSAGE_ID
 from calltide.sources.code_lists import code_entries
 from calltide.sources.json_files import load_records, split_files, unreadable_files
 from calltide.sources.reports import report
 from calltide.sources.scratch import cached, save, scratch_folder
 from calltide.sources.tables import read_for_json, read_table
-from calltide.sources.topics import BULK_SEGMENT, FolderTopic
+from calltide.sources.topics import BULK_SEGMENT, MAX_MESSAGES, FolderTopic
 from calltide.streaming.publishing import FilePublisher, publish_rows
 from calltide.streaming.routing import LabelledCalls, MessageListing, TopicArchive, ValidatedCalls
 from calltide.streaming.runner import await_streams
@@ -78,11 +78,14 @@ def parse_call_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_calls(read_for_json(spark, data_dir, "call_messages"), keep=MESSAGE_ID)
 
 
-def rate_limited_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the topic into an archive, an eighth at a time, and list each message's batch."""
+def rate_limited_topic_archive(
+    spark: SparkSession, data_dir: str, max_messages: int | None = None
+) -> DataFrame:
+    """Drain the topic into an archive, by default an eighth at a time, and list its batches."""
     with workspace(spark, data_dir) as run:
-        limit = batch_limit(run.rows().count(), batches=8)
-        archive = run.drain(TopicArchive(spark, run.output), run.stream(limit))
+        limit = max_messages or max(MAX_MESSAGES, -(-run.rows().count() // 8))
+        envelopes = run.by_offset(limit, *run.rows().drop(*MESSAGE_ID).columns)
+        archive = run.play(TopicArchive(spark, run.output), envelopes)
     return archive.select(
         *MESSAGE_ID,
         "topic",

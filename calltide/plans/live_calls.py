@@ -21,8 +21,8 @@ def upsert_calls_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_address_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the history in time order, and emit each burst of calls at a place once it is over."""
     with workspace(spark, data_dir, "service_calls") as run:
-        calls = run.stream_in_order(CALL_TIME, *PLACE, CRIME_TYPE)
-        return run.drain(AddressSessions(spark, run.output), calls)
+        calls = run.in_order(CALL_TIME, *PLACE, CRIME_TYPE)
+        return run.play(AddressSessions(spark, run.output), calls)
 
 
 def stream_repeat_call_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,15 +35,15 @@ def stream_disposition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit an event whenever a message gives a known call another disposition."""
     with workspace(spark, data_dir) as run:
         changes = DispositionChanges(spark, run.output, radio_codes(spark, data_dir))
-        messages = run.stream_in_order("msg_timestamp", *MESSAGE_ID, "msg_value")
-        return run.drain(changes, messages)
+        messages = run.in_order("msg_timestamp", *MESSAGE_ID, "msg_value")
+        return run.play(changes, messages)
 
 
 def stream_agency_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the spells of over half an hour without a message from an agency, ended or not."""
     with workspace(spark, data_dir) as run:
-        messages = run.stream_in_order("msg_timestamp", "msg_value")
-        return run.drain(AgencySilences(spark, run.output), messages)
+        messages = run.in_order("msg_timestamp", "msg_value")
+        return run.play(AgencySilences(spark, run.output), messages)
 
 
 def stream_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,63 +1,83 @@
 """The count streams, each run once over the archived topic."""
 
-from dataclasses import replace
+from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltide.analytics.progress import parse_progress
-from calltide.functions.times import SECOND, from_epoch_micros
+from calltide.functions.times import SECOND, epoch_micros, floor_div
 from calltide.operators.joins import join_on
-from calltide.plans.workspace import batch_limit, radio_codes, workspace
-from calltide.schemas import CALL_TIME, CRIME_TYPE, TYPE_WINDOW
-from calltide.sources.replay import time_range
+from calltide.plans.workspace import radio_codes, workspace
+from calltide.schemas import CALL_TIME, CRIME_TYPE, MESSAGE_ID, TYPE_WINDOW, WINDOW_COUNT
 from calltide.sources.reports import report
+from calltide.sources.scratch import materialize
 from calltide.sources.tables import read_calls, read_for_json, read_table
-from calltide.sources.topics import BULK_SEGMENT, FolderTopic
+from calltide.sources.topics import BULK_SEGMENT, MAX_MESSAGES, FolderTopic
 from calltide.streaming.continued_counts import BackfilledCounts, FileFedCounts
 from calltide.streaming.counts import ClosedCounts, CountApplication, HourlyPeaks, RunningCounts
 from calltide.streaming.end_to_end import count_record_files
 from calltide.streaming.progress_log import read_log, recording_progress
 from calltide.streaming.routing import LateMessages
-from calltide.streaming.runner import await_streams, drain_streams
+from calltide.streaming.runner import TRIGGER_INTERVAL, run_replay
 from calltide.streaming.stored_counts import DistinctCounts, SurgeAlerts, UpsertedCounts
 from calltide.streaming.tuning import tune
 
+# Default limits on a batch follow the cores that must finish it, whatever the size of the backlog.
+_MESSAGES_PER_CORE = 2500
+_TRIED_MESSAGES_PER_CORE = (400, 800)
+_TRIED_INTERVALS_MS = (1000, 500, 2000)
+
+_SENT = ("msg_timestamp", "msg_value")
+
 
 def stream_crime_type_counts(
-    spark: SparkSession, data_dir: str, max_messages: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    max_messages: int | None = None,
+    trigger_interval: timedelta | None = None,
 ) -> DataFrame:
     """Keep running counts for each crime type and sliding window, and return the last result.
 
-    This drains a backlog as fast as it can. The ``count`` command runs the same job on a live
-    topic, with 120 messages every 20 seconds unless told otherwise.
+    Left alone, this drains a backlog as fast as it can. Given a limit or an interval it paces
+    itself like the ``count`` command, where the other defaults to 120 messages or to 20 seconds.
     """
     with workspace(spark, data_dir) as run:
-        return run.drain(RunningCounts(spark, run.output), run.stream(max_messages))
-
-
-def triggered_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the running counts every second, from a third of the topic at most, until drained."""
-    with workspace(spark, data_dir) as run:
-        limit = batch_limit(run.rows().count(), batches=3)
-        every_second = replace(run.settings, trigger_interval=SECOND)
         counts = RunningCounts(spark, run.output)
-        drain_streams(counts.start(run.stream(limit), every_second))
-    return counts.read()
+        if max_messages is None and trigger_interval is None:
+            return run.drain(counts, run.stream())
+        interval = TRIGGER_INTERVAL if trigger_interval is None else trigger_interval
+        return run.play(counts, run.by_offset(max_messages or MAX_MESSAGES, "msg_value"), interval)
+
+
+def triggered_counts(
+    spark: SparkSession,
+    data_dir: str,
+    max_messages: int | None = None,
+    trigger_interval: timedelta = SECOND,
+    keep: str | None = None,
+) -> DataFrame:
+    """Refresh the running counts on a fixed trigger and under a limit, and log every batch."""
+    limit = max_messages or _MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+    with workspace(spark, data_dir) as run:
+        counts, messages = RunningCounts(spark, run.output), run.by_offset(limit, "msg_value")
+        with recording_progress(spark, run.settings, f"{keep or run.work}/log"):
+            return run.play(counts, messages, trigger_interval)
 
 
 def stream_labelled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each window's labelled counts once, when it closes, with one batch for each day."""
     with workspace(spark, data_dir) as run:
         counts = ClosedCounts(spark, run.output, run.codes_from_file())
-        return run.drain(counts, run.stream_by_day())
+        return run.play(counts, run.by_day(*_SENT))
 
 
 def correct_closed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recount the archive after the closed-window stream, and list the windows that lost calls."""
     with workspace(spark, data_dir) as run:
         counts = ClosedCounts(spark, run.output, radio_codes(spark, data_dir))
-        await_streams(counts.start(run.stream_by_day(), run.settings))
+        run.play(counts, run.by_day(*_SENT))
     return counts.corrections(read_for_json(spark, data_dir, "call_messages"))
 
 
@@ -65,7 +85,8 @@ def run_both_count_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the running and the closed counts side by side, and compare them window by window."""
     with workspace(spark, data_dir) as run:
         application = CountApplication(spark, run.output, radio_codes(spark, data_dir))
-        application.run(run.stream_by_day(), run.settings)
+        streams = application.running.start, application.closed.start
+        run_replay(run.by_day(*_SENT), run.settings, *streams)
     return application.read()
 
 
@@ -74,7 +95,7 @@ def stream_counts_with_progress(spark: SparkSession, data_dir: str) -> DataFrame
     with workspace(spark, data_dir) as run:
         counts = RunningCounts(spark, f"{run.work}/counts")
         with recording_progress(spark, run.settings, run.output):
-            await_streams(counts.start(run.stream_by_day(), run.settings))
+            run.play(counts, run.by_day(*_SENT))
     figures = ["batch_id", "input_rows", "state_rows", "duration_ms", "processed_rows_per_second"]
     return (
         parse_progress(read_log(spark, run.output), *figures)
@@ -95,16 +116,18 @@ def files_to_labelled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_counts_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the first half of the topic's time span, stop, and resume once the rest has arrived."""
     with workspace(spark, data_dir) as run:
-        midpoint = sum(time_range(run.rows(), "msg_timestamp")) // 2
-        is_early = F.col("msg_timestamp") <= from_epoch_micros(F.lit(midpoint))
+        sent = epoch_micros("msg_timestamp")
+        is_early = sent <= F.lit(run.rows().agg(floor_div(F.min(sent) + F.max(sent), 2)).first()[0])
         messages = read_for_json(spark, data_dir, "call_messages")
         topic = FolderTopic(spark, f"{run.work}/service_calls", BULK_SEGMENT)
 
         def count_after(arrivals: DataFrame) -> DataFrame:
             topic.restore(arrivals)
-            return run.drain(RunningCounts(spark, run.output), topic.read_stream(max_messages=None))
+            counts, stream = UpsertedCounts(spark, run.output), topic.read_stream(max_messages=None)
+            return run.drain(counts, stream).select(*WINDOW_COUNT.names)
 
-        at_stop = count_after(messages.where(is_early)).toDF(*TYPE_WINDOW.names, "count_at_stop")
+        at_stop = materialize(count_after(messages.where(is_early)))
+        at_stop = at_stop.withColumnRenamed("call_count", "count_at_stop")
         final = count_after(messages.where(~is_early))
     return (
         join_on(final, at_stop, TYPE_WINDOW.names, "left")
@@ -116,7 +139,8 @@ def resume_counts_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the messages that miss a closed window when there is one batch for each day."""
     with workspace(spark, data_dir) as run:
-        return run.drain(LateMessages(spark, run.output), run.stream_by_day()).drop("msg_value")
+        messages = run.by_day(*_SENT, *MESSAGE_ID)
+        return run.play(LateMessages(spark, run.output), messages).drop("msg_value")
 
 
 def backfill_then_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +154,7 @@ def merge_new_files_into_counts(spark: SparkSession, data_dir: str) -> DataFrame
     """Add each day's record files to the history's counts, and list the windows that changed."""
     with workspace(spark, data_dir, "call_files") as run:
         counts = FileFedCounts(spark, run.output, read_calls(spark, data_dir))
-        await_streams(counts.start(run.stream_by_day("modified_at"), run.settings))
+        run.play(counts, run.by_day("modified_at", "file_name", "file_text"))
         report(counts.unreadable_files(), f"{run.output}/unreadable")
     return counts.changed_windows()
 
@@ -144,14 +168,13 @@ def stream_deduplicated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored table of window counts by writing only what each day's batch changes."""
     with workspace(spark, data_dir) as run:
-        return run.drain(UpsertedCounts(spark, run.output), run.stream_by_day())
+        return run.play(UpsertedCounts(spark, run.output), run.by_day(*_SENT))
 
 
 def stream_hourly_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the history in time order, and emit each type's busiest window of each closed hour."""
     with workspace(spark, data_dir, "service_calls") as run:
-        calls = run.stream_in_order(CALL_TIME, CRIME_TYPE)
-        return run.drain(HourlyPeaks(spark, run.output), calls)
+        return run.play(HourlyPeaks(spark, run.output), run.in_order(CALL_TIME, CRIME_TYPE))
 
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,9 +184,18 @@ def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         return run.drain(alerts, run.stream())
 
 
-def tune_live_stream_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_live_stream_settings(
+    spark: SparkSession,
+    data_dir: str,
+    limits: Sequence[int] = (),
+    intervals_ms: Sequence[int] = _TRIED_INTERVALS_MS,
+    partitions: Sequence[int] = (),
+) -> DataFrame:
     """Count the whole topic under several limits, intervals and partitions; recommend a setting."""
-    messages = read_table(spark, data_dir, "call_messages")
-    message_count, cores = messages.count(), spark.sparkContext.defaultParallelism
-    limits = [max(round(message_count * share), 1) for share in (0.55, 0.35)]
-    return tune(messages, limits, partitions=[cores, max(cores // 2, 1)])
+    cores = spark.sparkContext.defaultParallelism
+    return tune(
+        read_table(spark, data_dir, "call_messages"),
+        partitions or [max(cores // 4, 1), max(cores, 2)],
+        intervals_ms,
+        limits or [messages * cores for messages in _TRIED_MESSAGES_PER_CORE],
+    )

@@ -2,19 +2,20 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from calltide.operators.joins import Lookup
-from calltide.session import batch_bytes, small_file_settings, state_partitions, temporary_settings
+from calltide.schemas import MESSAGE_ID
+from calltide.session import batch_rows, small_file_settings, state_partitions, temporary_settings
 from calltide.sources.code_lists import code_lookup, load_code_list
 from calltide.sources.folders import FileFolder, unpack_files, write_json_arrays
-from calltide.sources.replay import replay_by_day, replay_in_time_order
+from calltide.sources.replay import Replay, replay_by_day, replay_by_offset, replay_in_time_order
 from calltide.sources.scratch import scratch_folder, temporary_folder
 from calltide.sources.tables import read_table, stream_table, table_bytes
-from calltide.sources.topics import MAX_MESSAGES, ArchivedTopic
-from calltide.streaming.runner import StreamJob, StreamSettings, await_streams
+from calltide.streaming.runner import StreamJob, StreamSettings, await_streams, run_replay
 
 # Every state partition costs time in every batch, so it should have this much input to work on.
 _BYTES_PER_PARTITION = 2**20
@@ -25,11 +26,6 @@ def radio_codes(spark: SparkSession, data_dir: str) -> Lookup:
     return code_lookup(read_table(spark, data_dir, "radio_codes"))
 
 
-def batch_limit(message_count: int, batches: int) -> int:
-    """The share of a backlog for each of ``batches``, or the usual limit if that is larger."""
-    return max(MAX_MESSAGES, -(-message_count // batches))
-
-
 @dataclass(frozen=True)
 class Workspace:
     """One run of a job whose input is the table ``source``.
@@ -63,31 +59,35 @@ class Workspace:
         codes = read_table(self.spark, self.data_dir, "radio_codes")
         return load_code_list(write_json_arrays(codes, f"{self.work}/codes"))
 
-    def stream(self, max_messages: int | None = None) -> DataFrame:
-        """The source as a stream.
-
-        Under a limit, a topic is replayed from its earliest offsets. Without one the files are read
-        where they lie, in batches that suit the cluster, which saves copying them.
-        """
-        if max_messages is None:
-            return stream_table(self.spark, self.data_dir, self.source)
-        return ArchivedTopic(self.rows(), f"{self.work}/replay").read_stream(max_messages)
+    def stream(self) -> DataFrame:
+        """The source as a stream of its files where they lie, in batches that suit the cluster."""
+        return stream_table(self.spark, self.data_dir, self.source)
 
-    def stream_by_day(self, time_column: str = "msg_timestamp") -> DataFrame:
-        """The source as a stream with one batch for each UTC date."""
-        return replay_by_day(self.rows(), time_column, f"{self.work}/replay")
+    def by_offset(self, max_messages: int, *columns: str) -> Replay:
+        """Some columns of the topic from its earliest offsets, under a limit on each batch."""
+        rows = self.rows().select(*MESSAGE_ID, *columns)
+        return replay_by_offset(rows, max_messages, f"{self.work}/replay")
 
-    def stream_in_order(self, time_column: str, *columns: str) -> DataFrame:
-        """Some columns of the source, oldest first: two batches, and more if the table is large."""
-        batches = 2 + self._source_bytes() // batch_bytes(self.spark)
+    def by_day(self, time_column: str, *columns: str) -> Replay:
+        """Some columns of the source, with one batch for each UTC date."""
         rows = self.rows().select(time_column, *columns)
-        return replay_in_time_order(rows, time_column, batches, f"{self.work}/replay")
+        return replay_by_day(rows, time_column, f"{self.work}/replay")
+
+    def in_order(self, time_column: str, *columns: str) -> Replay:
+        """Some columns of the source, oldest first, in batches that suit the cluster."""
+        rows, size = self.rows().select(time_column, *columns), batch_rows(self.spark)
+        return replay_in_time_order(rows, time_column, size, f"{self.work}/replay")
 
     def drain(self, job: StreamJob, stream: DataFrame) -> DataFrame:
         """Run ``job`` until ``stream`` is worked off, and read its result."""
         await_streams(job.start(stream, self.settings))
         return job.read()
 
+    def play(self, job: StreamJob, replay: Replay, interval: timedelta | None = None) -> DataFrame:
+        """Run ``job`` on every batch of a replay, at most one to an interval, and read its result."""
+        run_replay(replay, replace(self.settings, trigger_interval=interval), job.start)
+        return job.read()
+
     def _source_bytes(self) -> int:
         return table_bytes(self.spark, self.data_dir, self.source)
 

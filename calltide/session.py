@@ -6,7 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 BATCH_BYTES = "spark.calltide.batchBytes"
+BATCH_ROWS = "spark.calltide.batchRows"
 BUSY_KEY_ROWS = "spark.calltide.busyKeyRows"
+TABLE_BUCKETS = "spark.calltide.tableBuckets"
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -53,6 +55,16 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES, str(default)))
 
 
+def batch_rows(spark: SparkSession) -> int:
+    """How many rows make a micro-batch of a table that is replayed in time order."""
+    return int(spark.conf.get(BATCH_ROWS, str(4_000_000 * spark.sparkContext.defaultParallelism)))
+
+
+def table_buckets(spark: SparkSession) -> int:
+    """Into how many buckets a stream divides a table in which it looks up keys."""
+    return int(spark.conf.get(TABLE_BUCKETS, "16"))
+
+
 def state_partitions(spark: SparkSession) -> int:
     """Over how many tasks a stream spreads its state: the shuffle partitions if set, else cores."""
     cores = spark.sparkContext.defaultParallelism

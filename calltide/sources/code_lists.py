@@ -9,7 +9,7 @@ from calltide.operators.joins import Lookup
 from calltide.schemas import CODE
 from calltide.sources.folders import FileFolder
 from calltide.sources.json_files import file_elements, file_records, split_files, unreadable_files
-from calltide.sources.scratch import materialize
+from calltide.sources.scratch import cached, materialize
 
 
 def rename_code_column(codes: DataFrame) -> DataFrame:
@@ -45,8 +45,8 @@ def load_code_list(folder: FileFolder) -> Lookup:
 
     The lookup is a snapshot, so editing the files doesn't disturb a running stream.
     """
-    split = split_files(folder.read())
-    unreadable = unreadable_files(split).first()
-    if unreadable:
-        raise ValueError(f"the code list file {unreadable.file_name} is not one JSON array")
-    return code_lookup(materialize(file_records(split, CODE).select(*CODE.names)))
+    with cached(split_files(folder.read().coalesce(1))) as split:
+        unreadable = unreadable_files(split).first()
+        if unreadable:
+            raise ValueError(f"the code list file {unreadable.file_name} is not one JSON array")
+        return code_lookup(materialize(file_records(split, CODE).select(*CODE.names)))

@@ -59,13 +59,19 @@ class Commits:
         following = self.root / Commit(self._latest.number + 1).folder
         if self._is_topic and not following.exists():
             return self._latest
-        names = [name for name in self.root.names() if name.startswith(_PREFIX)]
-        number = max((int(name.removeprefix(_PREFIX)) for name in names), default=-1)
+        number = max(self._numbers(), default=-1)
         if number > self._latest.number:
             record = self.root / Commit(number).folder / _RECORD
             self._latest = Commit(**json.loads(record.read_text()))
         return self._latest
 
+    def folders_before(self, commit: Commit) -> list[str]:
+        return [Commit(number).folder for number in self._numbers() if number < commit.number]
+
+    def _numbers(self) -> list[int]:
+        names = (name for name in self.root.names() if name.startswith(_PREFIX))
+        return sorted(int(name.removeprefix(_PREFIX)) for name in names)
+
     def holds(self, batch: Batch | None) -> bool:
         """Whether ``batch`` has been committed already."""
         if batch is None:

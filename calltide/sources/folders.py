@@ -1,5 +1,6 @@
 """Folders of whole files, read as rows of ``file_name`` and ``file_text``."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 from calltide.functions.text import utf8_text
 from calltide.functions.times import floor_div
 from calltide.session import batch_bytes
-from calltide.sources.paths import SharedPath, is_hidden
+from calltide.sources.paths import SharedPath
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _ELEMENTS_PER_FILE = 10_000
 _WHOLE_FILES = {"format": "binaryFile", "recursiveFileLookup": True}
+_HIDDEN_PART = re.compile("/[_.]")
 
 # An escaped name begins with a letter, and runs on through subfolders if it is too long for a file.
 _NAME_BEGINS, _NAME_RUNS_ON, _NAME_LENGTH = "/f", "-/c", 200
@@ -38,7 +40,7 @@ class FileFolder:
     def read(self) -> DataFrame:
         """All files that the folder holds now. The path of a single file will do too."""
         files = self._texts(self.spark.read.load(self.path, **_WHOLE_FILES))
-        return files.unionByName(self.files_without_bytes())
+        return files.unionByName(self._files_without_bytes())
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
         """Each file once, oldest first and whatever its date, except those without bytes."""
@@ -47,24 +49,51 @@ class FileFolder:
         reader = self.spark.readStream.schema(_BINARY_FILE).options(maxFileAge="36500d", **limit)
         return self._texts(reader.load(self.path, **_WHOLE_FILES))
 
-    def files_without_bytes(self) -> DataFrame:
-        """The files of length zero, for which Spark's scans return no row."""
-        store, root = FileSystem.from_uri(_arrow_uri(SharedPath(self.spark, self.path)))
-        entry, inside = store.get_file_info(root), FileSelector(root, recursive=True)
-        paths = [
-            file.path
-            for file in ([entry] if entry.is_file else store.get_file_info(inside))
-            if file.size == 0 and not any(map(is_hidden, file.path.removeprefix(root).split("/")))
-        ]
-        files = self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-        return self._texts(files.coalesce(1).withColumn("content", F.lit(b"")))
+    def names_in_batch(self, checkpoint: str, number: int) -> DataFrame:
+        """The ``file_name`` of all files in a batch of ``read_stream``, even those without bytes.
+
+        They come from the stream's own log in its ``checkpoint``, so the folder is not listed again.
+        """
+        log = self.spark.read.text(f"{checkpoint}/sources/0/{number}{{,.compact}}")
+        entries = log.select(F.from_json("value", "path string, batchId long").alias("entry"))
+        path = F.url_decode(F.replace("entry.path", F.lit("+"), F.lit("%2B")))
+        return entries.where(F.col("entry.batchId") == number).select(self._name(path))
+
+    def _files_without_bytes(self) -> DataFrame:
+        """The files for which Spark's scans return no row. Executors list them, by subfolder."""
+        uri = _arrow_uri(SharedPath(self.spark, self.path))
+
+        def lister(recursive: bool):
+            def without_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                store, root = FileSystem.from_uri(uri)
+                for path in (path.as_py() or root for batch in batches for path in batch["path"]):
+                    entry, inside = store.get_file_info(path), FileSelector(path, False, recursive)
+                    found = [
+                        one.path
+                        for one in ([entry] if entry.is_file else store.get_file_info(inside))
+                        if not one.size and (one.is_file or not recursive)
+                        if not _HIDDEN_PART.search(one.path.removeprefix(root))
+                    ]
+                    yield pa.record_batch({"path": pa.array(found, pa.string())})
+
+            return without_bytes
+
+        start = self.spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+        top_level = start.mapInArrow(lister(recursive=False), "path string")
+        spread = top_level.repartition(self.spark.sparkContext.defaultParallelism)
+        files = spread.mapInArrow(lister(recursive=True), "path string")
+        return self._texts(files.withColumn("content", F.lit(b"")))
+
+    def _name(self, path: Column) -> Column:
+        name = _unescaped(path) if self.escaped_names else F.substring_index(path, "/", -1)
+        return name.alias("file_name")
 
     def _texts(self, files: DataFrame) -> DataFrame:
-        name = _unescaped("path") if self.escaped_names else F.substring_index("path", "/", -1)
-        return files.select(name.alias("file_name"), utf8_text(F.col("content")).alias("file_text"))
+        text = utf8_text(F.col("content")).alias("file_text")
+        return files.select(self._name(F.col("path")), text)
 
 
-def _unescaped(path: str) -> Column:
+def _unescaped(path: Column) -> Column:
     escaped = F.substring_index(path, _NAME_BEGINS, -1)
     return F.url_decode(F.replace(escaped, F.lit(_NAME_RUNS_ON)))
 

@@ -44,7 +44,7 @@ class SharedPath:
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(name for name in names if not is_hidden(name))
+        return sorted(name for name in names if not _is_hidden(name))
 
     def total_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
@@ -67,11 +67,6 @@ class SharedPath:
         finally:
             stream.close()
 
-    def set_modified(self, epoch_millis: int) -> None:
-        self._files.setTimes(self._path, epoch_millis, -1)
-        if self._files.getFileStatus(self._path).getModificationTime() != epoch_millis:
-            raise OSError(f"the file system of {self} does not let modification times be set")
-
     def move_to(self, target: SharedPath) -> None:
         """Rename this folder in one step; it is an error if ``target`` exists."""
         moved = not target.exists() and self._files.rename(self._path, target._path)
@@ -92,6 +87,6 @@ class SharedPath:
         self._files.deleteOnExit(self._path)
 
 
-def is_hidden(name: str) -> bool:
+def _is_hidden(name: str) -> bool:
     """Whether Spark's file sources pass over a file of this name."""
     return name.startswith(("_", "."))

@@ -1,14 +1,10 @@
 """Replay of a stored table as a stream, with chosen batches in a chosen order.
 
-Spark's file source takes a fixed number of files for each batch, oldest first. So the rows are
-written once, without a shuffle, into a folder for each batch. Every folder is filled up to the
-same number of files with empty ones, which cost no task, and the files are dated in batch order.
+The rows are written once, into a folder for each batch. A batch is released by moving its folder to
+where the stream reads, so the cost of a release does not depend on how many files it has.
 """
 
-import json
-import time
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +14,7 @@ from calltide.operators.joins import broadcast_if_small
 from calltide.operators.ordered import block_of, with_preceding
 from calltide.sources.parquet import write_parquet
 from calltide.sources.paths import SharedPath
-from calltide.sources.scratch import cached
-
-_LAYOUT = "_layout.json"
-_FILE_SYSTEM_THREADS = 16
+from calltide.sources.scratch import cached, no_rows
 
 # A batch may lie in a single file. Small row groups let many tasks read it all the same.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 2**20}
@@ -29,67 +22,69 @@ _SMALL_ROW_GROUPS = {"parquet.block.size": 2**20}
 # A batch under a message limit is filled with this many runs of neighbouring offsets or more.
 _RUNS_PER_BATCH = 64
 
+# A cut between two batches in time order is off by at most one in this many rows of a batch.
+_CUT_PRECISION = 100
+
 
-def replay(rows: DataFrame, batch: Column, folder: str) -> DataFrame:
-    """Stream ``rows`` with one micro-batch for each value of the integer ``batch``, lowest first.
+class Replay:
+    """``rows`` as a ``stream`` with a batch for each value of the integer ``batch``, lowest first.
 
-    A replay that already lies in ``folder`` is used as it is, so that a stream can be restarted.
+    ``streaming.runner.run_replay`` releases the batches. A replay that already lies in ``folder``
+    goes on from where it was stopped.
     """
-    spark = rows.sparkSession
-    target = SharedPath(spark, folder)
-    if not target.exists():
-        _lay_out(rows.withColumn("batch", batch), target)
-    width = json.loads((target / _LAYOUT).read_text())["files_per_batch"]
-    return (
-        spark.readStream.schema(rows.drop("batch").schema)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=width, maxCachedFiles=0)
-        .parquet(str(target))
-    )
 
+    def __init__(self, rows: DataFrame, batch: Column, folder: str):
+        self._spark = rows.sparkSession
+        self._root = SharedPath(self._spark, folder)
+        self._waiting, self._released = self._root / "waiting", self._root / "released"
+        if not self._waiting.exists():
+            batched = rows.withColumn("batch", batch).hint("rebalance", "batch")
+            self._publish(batched, self._waiting, by=["batch"])
+        self._released.make_folder()
+        reader = self._spark.readStream.schema(rows.drop("batch").schema)
+        self.stream = reader.option("recursiveFileLookup", True).parquet(str(self._released))
 
-def _lay_out(rows: DataFrame, target: SharedPath) -> None:
-    staged = SharedPath(rows.sparkSession, f"{target}.{uuid.uuid4().hex}")
-    write_parquet(rows, str(staged), by=["batch"], **_SMALL_ROW_GROUPS)
-    batches = sorted(staged.names(), key=lambda name: int(name.removeprefix("batch=")))
-    folders = [staged / name for name in batches]
-    now = int(time.time())
-    with ThreadPoolExecutor(_FILE_SYSTEM_THREADS) as pool:
-        contents = list(pool.map(SharedPath.names, folders))
-        width = max(map(len, contents), default=1)
+    def _publish(self, rows: DataFrame, target: SharedPath, by: list[str]) -> None:
+        staged = self._root / f"staged-{uuid.uuid4().hex}"
+        write_parquet(rows, str(staged), by, **_SMALL_ROW_GROUPS)
+        staged.move_to(target)
 
-        def fill_and_date(folder: SharedPath, files: list[str], second: int) -> None:
-            fillers = [f"filler-{number}" for number in range(width - len(files))]
-            for name in fillers:
-                (folder / name).write_text("")
-            for name in files + fillers:
-                (folder / name).set_modified(second * 1000)
+    def waiting_batches(self) -> list[str]:
+        return sorted(self._waiting.names(), key=lambda name: int(name.removeprefix("batch=")))
 
-        list(pool.map(fill_and_date, folders, contents, range(now - len(folders), now)))
-    (staged / _LAYOUT).write_text(json.dumps({"files_per_batch": width}))
-    staged.move_to(target)
+    def released_count(self) -> int:
+        return len(self._released.names())
 
+    def release(self, batch: str) -> None:
+        (self._waiting / batch).move_to(self._released / batch)
 
-def replay_by_day(rows: DataFrame, time_column: str, folder: str) -> DataFrame:
-    """Stream the rows that have a time, one batch for each UTC date, oldest first."""
-    timed = rows.where(F.col(time_column).isNotNull())
-    return replay(timed, F.unix_date(day_of(time_column)), folder)
+    def release_empty_batch(self) -> None:
+        nothing = no_rows(self._spark, self.stream.schema)
+        self._publish(nothing, self._released / f"empty-{uuid.uuid4().hex}", by=[])
 
 
-def time_range(rows: DataFrame, time_column: str) -> tuple[int, int]:
-    """The earliest and the latest time in epoch microseconds; zeros if there is none."""
-    ends = rows.agg(epoch_micros(F.min(time_column)), epoch_micros(F.max(time_column))).first()
-    return ends[0] or 0, ends[1] or 0
+def replay_by_day(rows: DataFrame, time_column: str, folder: str) -> Replay:
+    """The rows that have a time, one batch for each UTC date, oldest first."""
+    timed = rows.where(F.col(time_column).isNotNull())
+    return Replay(timed, F.unix_date(day_of(time_column)), folder)
+
 
+def replay_in_time_order(rows: DataFrame, time_column: str, batch_rows: int, folder: str) -> Replay:
+    """The rows that have a time, oldest first, in even batches of up to about ``batch_rows``.
 
-def replay_in_time_order(rows: DataFrame, time_column: str, batches: int, folder: str) -> DataFrame:
-    """Stream the rows that have a time, oldest first, in ``batches`` equal stretches of time."""
-    earliest, latest = time_range(rows, time_column)
-    stretch = floor_div(epoch_micros(time_column) - earliest, (latest - earliest) // batches + 1)
-    return replay(rows.where(F.col(time_column).isNotNull()), stretch, folder)
+    Batches are cut at quantiles of the time, so the rows of one instant stay together.
+    """
+    timed, time = rows.where(F.col(time_column).isNotNull()), epoch_micros(time_column)
+    batches = -(-timed.count() // batch_rows)
+    shares = [number / batches for number in range(1, batches)]
+    if not shares:
+        return Replay(timed, F.lit(0), folder)
+    cuts = timed.agg(F.percentile_approx(time, shares, _CUT_PRECISION * batches)).first()[0]
+    return Replay(timed, F.size(F.filter(F.lit(cuts), lambda cut: cut < time)), folder)
 
 
-def replay_by_offset(messages: DataFrame, max_messages: int, folder: str) -> DataFrame:
-    """Stream messages from the earliest offsets, at most ``max_messages`` to a batch in all.
+def replay_by_offset(messages: DataFrame, max_messages: int, folder: str) -> Replay:
+    """Messages from the earliest offsets, at most ``max_messages`` to a batch in all.
 
     Only counts are put in order, one for each short run of offsets in a partition. A run goes to
     the batch in which it begins, and each batch leaves room for the end of its last run.
@@ -103,4 +98,4 @@ def replay_by_offset(messages: DataFrame, max_messages: int, folder: str) -> Dat
     batch = floor_div(F.coalesce("before", F.lit(0)), max_messages - run_length + 1)
     with cached(counted.select(*run, batch.alias("batch"))) as batches:
         placed = in_runs.join(broadcast_if_small(batches), run)
-        return replay(placed.select(*messages.columns, "batch"), F.col("batch"), folder)
+        return Replay(placed.select(*messages.columns, "batch"), F.col("batch"), folder)

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from calltide.schemas import struct_of
+from calltide.session import table_buckets
 from calltide.sources.commits import Batch, Commit, Commits
 from calltide.sources.parquet import write_parquet
 from calltide.sources.paths import SharedPath
@@ -22,15 +24,36 @@ _GRACE_COMMITS = 10
 _SMALL_PART_BYTES = 2**30
 
 
+class Division(NamedTuple):
+    """How a table is divided into folders: their name, and each row's value, never null."""
+
+    name: str
+    value: Column
+
+
+def by_day(time: Column) -> Division:
+    return Division("day", time.cast("date").cast("string"))
+
+
+def by_hash(spark: SparkSession, key: Column) -> Division:
+    buckets = table_buckets(spark)
+    return Division(f"bucket_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"))
+
+
 class _Table:
     """A table whose latest commit notes its schema, and its ``parts``: folders and their sizes."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None, day: str | None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | None, division: Division | None
+    ):
         self._spark = spark
         self._commits = Commits(spark, path)
         self._schema = schema
-        self._day = day
+        self._division = division
+        self._by = [division.name] if division else []
         self._own_commits: dict[str, int] = {}
+        if division and self.notes.get("by", self._by) != self._by:
+            raise ValueError(f"{path} is divided by {self.notes['by']}, not by {self._by}")
 
     def exists(self) -> bool:
         return self._commits.latest().number >= 0
@@ -48,10 +71,25 @@ class _Table:
         """The table as it is now."""
         return self._read(self._parts())
 
+    def touched_by(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days or buckets that ``rows`` fall into. No others are opened."""
+        values = rows.agg(F.collect_set(self._division.value)).first()[0] if self._parts() else []
+        return self._read(self._parts_with(values), F.col(self._division.name).isin(values))
+
+    def replaced_folders(self) -> list[str]:
+        """The folders that the table no longer needs, among them those that earlier runs left."""
+        latest = self._commits.latest()
+        in_use = {part.partition("/")[0] for part in latest.notes.get("parts", {})}
+        older = (name for name in self._commits.folders_before(latest) if name not in in_use)
+        return [str(self._commits.root / name) for name in older]
+
+    def _parts_with(self, values: list[str]) -> Iterable[str]:
+        return self._parts()
+
     def _parts(self) -> dict[str, int]:
         return self.notes.get("parts", {})
 
-    def _read(self, parts: Iterable[str]) -> DataFrame:
+    def _read(self, parts: Iterable[str], wanted: Column | str = "true") -> DataFrame:
         root = self._commits.root
         if self._schema is None:
             if not self.exists():
@@ -60,18 +98,22 @@ class _Table:
         paths = [str(root / part) for part in parts]
         if not paths:
             return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", str(root))
-        return reader.parquet(*paths).select(*self._schema.names)
+        schema = struct_of(*self._schema, **dict.fromkeys(self._by, StringType()))
+        reader = self._spark.read.schema(schema).option("basePath", str(root))
+        return reader.parquet(*paths).where(wanted).select(*self._schema.names)
 
     @contextmanager
     def _writing(
         self, rows: DataFrame, batch: Batch | None, notes: Notes
     ) -> Iterator[tuple[Commit, SharedPath]]:
         """Write ``rows``, let the block say which parts make up the table now, and commit."""
+        layout = {"schema": rows.schema.jsonValue(), "by": self._by}
+        if self._division:
+            rows = rows.withColumn(*self._division).hint("rebalance", *self._by)
         with self._commits.adding(batch) as (commit, staged):
-            write_parquet(rows, str(staged), by=[self._day] if self._day else [])
+            write_parquet(rows, str(staged), self._by)
             commit.notes.update(notes.get if isinstance(notes, Observation) else notes or {})
-            commit.notes["schema"] = rows.schema.jsonValue()
+            commit.notes.update(layout)
             yield commit, staged
         self._free_own_commits(commit)
 
@@ -89,9 +131,8 @@ class _Table:
 class StoredTable(_Table):
     """A table that is appended to or replaced as a whole.
 
-    ``schema`` lets it be read before its first commit. ``day`` names a column to divide it by.
-    Whenever ``max_small_parts`` small appends have piled up, the smaller ones are rewritten as
-    one, through ``reduce`` if their rows can be merged.
+    ``schema`` lets it be read before its first commit. Whenever ``max_small_parts`` small appends
+    have piled up, the smaller ones are rewritten as one, through ``reduce`` if they can be merged.
     """
 
     def __init__(
@@ -99,17 +140,14 @@ class StoredTable(_Table):
         spark: SparkSession,
         path: str,
         schema: StructType | None = None,
-        day: str | None = None,
+        division: Division | None = None,
         reduce: Callable[[DataFrame], DataFrame] | None = None,
         max_small_parts: int = 32,
     ):
-        super().__init__(spark, path, schema, day)
+        super().__init__(spark, path, schema, division)
         self._reduce = reduce
         self._max_small_parts = max_small_parts
 
-    def stored_bytes(self) -> int:
-        return sum(self._parts().values())
-
     def replace(self, rows: DataFrame, batch: Batch | None = None, notes: Notes = None) -> None:
         if not self.holds(batch):
             self._add_part(rows, list(self._parts()), batch, notes)
@@ -130,8 +168,6 @@ class StoredTable(_Table):
     def _add_part(
         self, rows: DataFrame, replaced: list[str], batch: Batch | None = None, notes: Notes = None
     ) -> None:
-        if self._day:
-            rows = rows.hint("rebalance", self._day)
         with self._writing(rows, batch, notes) as (commit, staged):
             parts = commit.notes.setdefault("parts", {})
             for part in replaced:
@@ -139,8 +175,40 @@ class StoredTable(_Table):
             parts[commit.folder] = staged.total_bytes()
 
 
-class DailyTable(_Table):
-    """A keyed table divided by day, where a merge rewrites only the days that it touches.
+class DividedTable(_Table):
+    """A table of which a change rewrites only the days or buckets that it touches."""
+
+    def create(self, rows: DataFrame, notes: Notes = None, batch: Batch | None = None) -> None:
+        """Start the table with ``rows``, unless it exists already."""
+        if not self.exists():
+            self._replace_parts(rows, batch, notes)
+
+    def rewrite(
+        self,
+        changes: DataFrame,
+        apply: Callable[[DataFrame, DataFrame], DataFrame],
+        batch: Batch | None = None,
+    ) -> None:
+        """Replace the stored rows that ``changes`` touch by ``apply(those rows, changes)``."""
+        if not self.holds(batch):
+            with cached(changes):
+                self._replace_parts(apply(self.touched_by(changes), changes), batch)
+
+    def _parts_with(self, values: list[str]) -> Iterable[str]:
+        return [part for part in self._parts() if part.rpartition("=")[2] in values]
+
+    def _replace_parts(self, rows: DataFrame, batch: Batch | None, notes: Notes = None) -> None:
+        with self._writing(rows.select(*self._schema.names), batch, notes) as (commit, staged):
+            written = {name: (staged / name).total_bytes() for name in staged.names()}
+            parts = commit.notes.get("parts", {})
+            commit.notes["parts"] = {
+                **{part: parts[part] for part in parts if part.partition("/")[2] not in written},
+                **{f"{commit.folder}/{name}": size for name, size in written.items()},
+            }
+
+
+class DailyTable(DividedTable):
+    """A keyed table divided by day.
 
     ``combine`` says for each value column how a stored and a new value become one. All other
     columns are the key. ``time`` names the key column, never null, whose date is the row's day.
@@ -154,38 +222,16 @@ class DailyTable(_Table):
         time: str,
         combine: Mapping[str, Callable[[str], Column]],
     ):
-        super().__init__(spark, path, schema, day="day")
-        self._day_of_row = F.col(time).cast("date")
+        super().__init__(spark, path, schema, by_day(F.col(time)))
         self._keys = [name for name in schema.names if name not in combine]
         self._values = [function(name).alias(name) for name, function in combine.items()]
 
-    def create(self, rows: DataFrame, notes: Notes = None, batch: Batch | None = None) -> None:
-        """Start the table with ``rows``, whose keys are unique, unless it exists already."""
-        if not self.exists():
-            self._replace_days(self._with_day(rows).hint("rebalance", "day"), batch, notes)
-
     def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Insert ``changes``, whose keys are unique, or combine them with the stored rows."""
-        if not self.exists():
+        if self.exists():
+            self.rewrite(changes, self._combined, batch)
+        else:
             self.create(changes, batch=batch)
-        elif not self.holds(batch):
-            with cached(changes):
-                stored = self._read(self._parts_touched_by(changes))
-                merged = stored.unionByName(changes).groupBy(*self._keys).agg(*self._values)
-                self._replace_days(self._with_day(merged), batch)
-
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._schema.names, self._day_of_row.alias("day"))
-
-    def _parts_touched_by(self, changes: DataFrame) -> list[str]:
-        days = changes.agg(F.collect_set(self._day_of_row).cast("array<string>")).first()[0]
-        return [part for part in self._parts() if part.partition("/day=")[2] in days]
 
-    def _replace_days(self, rows: DataFrame, batch: Batch | None, notes: Notes = None) -> None:
-        with self._writing(rows, batch, notes) as (commit, staged):
-            written = {day: (staged / day).total_bytes() for day in staged.names()}
-            parts = commit.notes.get("parts", {})
-            commit.notes["parts"] = {
-                **{part: parts[part] for part in parts if part.partition("/")[2] not in written},
-                **{f"{commit.folder}/{day}": size for day, size in written.items()},
-            }
+    def _combined(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.unionByName(changes).groupBy(*self._keys).agg(*self._values)

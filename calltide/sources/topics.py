@@ -1,6 +1,6 @@
-"""Message topics: on a Kafka broker, in a folder of Parquet files, or in an archive table.
+"""Message topics: on a Kafka broker, or in a folder of Parquet files.
 
-All three are read with the envelope schema, so a job doesn't know which one it has.
+Both are read with the envelope schema, so a job doesn't know which one it has.
 """
 
 from collections.abc import Mapping
@@ -15,7 +15,6 @@ from calltide.schemas import ENVELOPE
 from calltide.session import batch_bytes
 from calltide.sources.commits import Batch, Commits
 from calltide.sources.parquet import write_parquet
-from calltide.sources.replay import replay, replay_by_offset
 
 # The usual limit on messages in a batch, and a file size that suits topics without a limit.
 MAX_MESSAGES = 120
@@ -43,13 +42,16 @@ class KafkaTopic:
     """A topic on a broker, through Spark's Kafka connector, which must be on the class path.
 
     ``options`` go to the connector: ``minPartitions``, for one, spreads a few topic partitions
-    over many tasks. The connector sends at least once, so a crash may repeat the last batch.
+    over many tasks. Batches are recorded in the folder ``sent_log`` once they are sent, and a
+    restart skips those. The connector has no transactions, so a retried task, or a crash before a
+    batch is recorded, can still send messages twice.
     """
 
     spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    sent_log: str | None = None
 
     def source_options(self, max_messages: int | None = None) -> dict[str, str]:
         limit = {} if max_messages is None else {"maxOffsetsPerTrigger": str(max_messages)}
@@ -72,6 +74,13 @@ class KafkaTopic:
         return kafka_envelopes(self.spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
+        if batch is None or self.sent_log is None:
+            self._send(messages)
+        elif not (sent := Commits(self.spark, self.sent_log, is_topic=True)).holds(batch):
+            with sent.adding(batch):
+                self._send(messages)
+
+    def _send(self, messages: DataFrame) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.save(format="kafka", **self.sink_options())
 
@@ -101,7 +110,8 @@ class FolderTopic:
     def __init__(self, spark: SparkSession, path: str, segment_messages: int = MAX_MESSAGES):
         self._spark = spark
         self._commits = Commits(spark, path, is_topic=True)
-        self._segment = self._commits.latest().notes.get("segment_messages", segment_messages)
+        notes = self._commits.latest().notes
+        self.segment_messages = notes.get("segment_messages", segment_messages)
         self._commits.root.make_folder()
 
     def read(self) -> DataFrame:
@@ -109,13 +119,13 @@ class FolderTopic:
         return reader.parquet(str(self._commits.root))
 
     def read_stream(self, max_messages: int | None = MAX_MESSAGES) -> DataFrame:
-        root = self._commits.root
+        root, segment = self._commits.root, self.segment_messages
         if max_messages is None:
             limit = {"maxBytesPerTrigger": batch_bytes(self._spark)}
-        elif max_messages >= self._segment:
-            limit = {"maxFilesPerTrigger": max_messages // self._segment}
+        elif max_messages >= segment:
+            limit = {"maxFilesPerTrigger": max_messages // segment}
         else:
-            raise ValueError(f"{root} cannot be read in batches below {self._segment} messages")
+            raise ValueError(f"{root} cannot be read in batches below {segment} messages")
         reader = self._spark.readStream.schema(ENVELOPE)
         return reader.options(recursiveFileLookup=True, **limit).parquet(str(root))
 
@@ -136,27 +146,5 @@ class FolderTopic:
         if self._commits.holds(batch):
             return
         with self._commits.adding(batch) as (commit, staged):
-            segment = commit.notes.setdefault("segment_messages", self._segment)
+            segment = commit.notes.setdefault("segment_messages", self.segment_messages)
             write_parquet(envelopes.select(*ENVELOPE.names), str(staged), maxRecordsPerFile=segment)
-
-
-@dataclass(frozen=True)
-class ArchivedTopic:
-    """A table of envelopes, read like the topic it came from.
-
-    Its batches are laid out in ``replay_folder`` on first use and stay the same on a restart.
-    """
-
-    messages: DataFrame
-    replay_folder: str
-
-    def read(self) -> DataFrame:
-        return self.messages
-
-    def read_stream(self, max_messages: int | None = MAX_MESSAGES) -> DataFrame:
-        if max_messages is None:
-            return replay(self.messages, F.lit(0), self.replay_folder)
-        return replay_by_offset(self.messages, max_messages, self.replay_folder)
-
-    def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
-        raise PermissionError("an archive is read-only")

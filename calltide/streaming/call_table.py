@@ -5,67 +5,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType
 
-from calltide.functions.text import has_call_number
-from calltide.operators.joins import join_on
-from calltide.operators.ordered import top_per_group
+from calltide.functions.text import call_number_run, has_call_number
+from calltide.operators.joins import broadcast_if_small, join_on
 from calltide.operators.payloads import parse_calls
 from calltide.schemas import CALL, ENVELOPE, MESSAGE_ID, fields_of, struct_of
 from calltide.sources.commits import Batch
-from calltide.sources.stored import StoredTable
+from calltide.sources.stored import DividedTable, by_hash
 from calltide.streaming.runner import StreamSettings, for_each_batch
 
 _VERSION = fields_of(ENVELOPE, "msg_timestamp", *MESSAGE_ID)
 _ROW = struct_of(*CALL, *_VERSION, origin=StringType())
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    """The row of each call number's latest message."""
-    newest_first = [F.desc(name) for name in _VERSION.names]
-    return top_per_group(rows, ["crime_id"], newest_first, 1, "rank").drop("rank")
+def _upserted(stored: DataFrame, sent: DataFrame) -> DataFrame:
+    """The stored rows, with all rows of each number that was ``sent`` replaced by its latest."""
+    named = broadcast_if_small(sent.select("crime_id").distinct())
+    versions = sent.union(join_on(stored, named, ["crime_id"], "semi"))
+    origin = F.when(F.bool_or(F.col("origin") != "inserted"), "updated").otherwise("inserted")
+    winners = versions.groupBy("crime_id").agg(
+        F.max(F.struct(*_VERSION.names, *CALL.names)).alias("latest"), origin.alias("origin")
+    )
+    untouched = join_on(stored, named, ["crime_id"], "anti")
+    return untouched.unionByName(winners.select("latest.*", "origin"))
 
 
 class CurrentCalls:
     """The history, in which each call number named on the topic is replaced by its latest message.
 
-    Rewriting a large table for every batch would never keep up. So a batch's rows are committed
-    beside the settled rows and take effect at once, as a read merges the two. When they have grown
-    to ``settle_at`` times the settled rows, that merge is written out. Rows carry their message's
-    send time and offset, so the order of batches doesn't matter and a repeat changes nothing.
+    The table is divided into buckets of neighbouring call numbers, and a batch rewrites only those
+    that it names. Rows carry their message's send time and offset, so the order of batches doesn't
+    matter and a repeat changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, history: DataFrame, settle_at: float = 0.5):
-        self._settled = StoredTable(spark, f"{path}/settled", _ROW)
-        self._recent = StoredTable(spark, f"{path}/recent", _ROW, reduce=_latest)
+    def __init__(self, spark: SparkSession, path: str, history: DataFrame):
+        self._table = DividedTable(spark, path, _ROW, by_hash(spark, call_number_run()))
         self._history = history
-        self._settle_at = settle_at
 
     def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        if not self._settled.exists():
-            stored = self._history.withColumn("origin", F.lit("history"))
-            self._settled.replace(stored.to(_ROW))
+        self._table.create(self._history.withColumn("origin", F.lit("history")).to(_ROW))
         calls = parse_calls(messages, keep=_VERSION.names).where(has_call_number())
         rows = calls.withColumn("origin", F.lit("inserted")).select(*_ROW.names)
         return for_each_batch(rows, "current_calls", self._add, settings)
 
     def _add(self, rows: DataFrame, batch: Batch) -> None:
-        self._recent.append(rows, batch)
-        if self._recent.stored_bytes() > self._settle_at * self._settled.stored_bytes():
-            self._settled.replace(self._merged())
-            self._recent.replace(rows.limit(0))
-
-    def _merged(self) -> DataFrame:
-        # In this order a reader may see a row on both sides, but never on neither.
-        recent = self._recent.read()
-        settled = self._settled.read()
-        named = recent.select("crime_id").distinct()
-        untouched = join_on(settled, named, ["crime_id"], "anti")
-        replaced = join_on(settled, named, ["crime_id"], "semi")
-        winners = _latest(recent.union(replaced.where(F.col("origin") != "history")))
-        from_history = replaced.where(F.col("origin") != "inserted").select("crime_id").distinct()
-        updates = from_history.withColumn("origin", F.lit("updated"))
-        changed = join_on(winners.drop("origin"), updates, ["crime_id"], "left")
-        return untouched.unionByName(changed.fillna({"origin": "inserted"}))
+        self._table.rewrite(rows, _upserted, batch)
 
     def read(self) -> DataFrame:
         """The whole table, with an ``origin`` of ``history``, ``updated`` or ``inserted``."""
-        return self._merged().drop(*_VERSION.names)
+        return self._table.read().drop(*_VERSION.names)

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
-from calltide.functions.text import has_call_number
+from calltide.functions.text import call_number_run, has_call_number
 from calltide.functions.times import BEFORE_ALL, MINUTE, slot_number
-from calltide.operators.joins import Lookup
+from calltide.operators.joins import Lookup, broadcast_if_small
 from calltide.operators.ordered import with_preceding
 from calltide.operators.payloads import parse_calls
 from calltide.operators.skew import has_busy_key
 from calltide.schemas import MESSAGE_ID, struct_of
 from calltide.sources.commits import Batch
 from calltide.sources.scratch import cached
-from calltide.sources.stored import StoredTable
+from calltide.sources.stored import StoredTable, by_hash
 from calltide.streaming.runner import StreamSettings, for_each_batch
 
 _ARRIVAL = ["msg_timestamp", *MESSAGE_ID]
@@ -66,13 +66,15 @@ def _new_steps(calls: DataFrame, known: DataFrame) -> DataFrame:
 class DispositionChanges:
     """Follows each call number through a stream that is in order of send time, for ever.
 
-    What is known about the numbers lies in a narrow Parquet table that each batch looks up and
-    extends. Custom stream state would make one task sort all messages of a placeholder number.
+    What is known about the numbers lies in a narrow Parquet table, of which a batch reads only the
+    buckets of its own numbers. Custom stream state would make one task sort all messages of a
+    placeholder number.
     """
 
     def __init__(self, spark: SparkSession, path: str, codes: Lookup):
         self._changes = StoredTable(spark, f"{path}/changes", _CHANGE)
-        self._known = StoredTable(spark, f"{path}/known", _STEP, reduce=_last_steps)
+        buckets = by_hash(spark, call_number_run())
+        self._known = StoredTable(spark, f"{path}/known", _STEP, buckets, reduce=_last_steps)
         self._codes = codes
 
     def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
@@ -82,12 +84,14 @@ class DispositionChanges:
 
     def _add(self, calls: DataFrame, batch: Batch) -> None:
         """What is known is written last, so a repeat after a stop sees the old state."""
-        numbers = calls.select("crime_id").distinct()
-        known = _last_steps(self._known.read().join(numbers, "crime_id", "semi"))
-        with cached(calls), cached(_new_steps(calls, known)) as steps:
+        with cached(calls), cached(_new_steps(calls, self._known_about(calls))) as steps:
             changes = self._codes.label(steps.where(F.col("change_no") > 0))
             self._changes.append(changes.toDF(*_CHANGE.names), batch)
             self._known.append(steps.select(*_STEP.names), batch)
 
+    def _known_about(self, calls: DataFrame) -> DataFrame:
+        numbers = broadcast_if_small(calls.select("crime_id").distinct())
+        return _last_steps(self._known.touched_by(calls).join(numbers, "crime_id", "semi"))
+
     def read(self) -> DataFrame:
         return self._changes.read()

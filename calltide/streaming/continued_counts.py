@@ -9,6 +9,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType
 
 from calltide.analytics.counts import COUNTED, crime_type_counts
 from calltide.functions.times import day_of
+from calltide.operators.joins import broadcast_if_small
 from calltide.operators.json_values import parse_records
 from calltide.operators.payloads import parse_calls
 from calltide.operators.windows import Windows
@@ -16,7 +17,7 @@ from calltide.schemas import CALL, CALL_TIME, TYPE_WINDOW, fields_of, struct_of
 from calltide.sources.commits import Batch
 from calltide.sources.json_files import split_files
 from calltide.sources.scratch import cached
-from calltide.sources.stored import DailyTable, StoredTable
+from calltide.sources.stored import DailyTable, StoredTable, by_hash
 from calltide.streaming.runner import StreamSettings, for_each_batch
 
 _SOURCES = ("history_count", "live_count")
@@ -79,14 +80,16 @@ class FileFedCounts:
 
     A text counts once, under whatever names it arrives. ``ledger`` has a row for each text of each
     delivery: its SHA-256 digest, its first name, how many files held it, and an outcome of
-    ``counted`` or ``copy``. Every file that is ``unreadable`` has a row of its own.
+    ``counted`` or ``copy``. Every file that is ``unreadable`` has a row of its own. A delivery
+    reads only the ledger's buckets of its own digests.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, history: DataFrame, windows: Windows = Windows()
     ):
         self._table = _count_table(spark, f"{path}/counts")
-        self.ledger = StoredTable(spark, f"{path}/files", _LEDGER_ENTRY)
+        buckets = by_hash(spark, F.col("digest"))
+        self.ledger = StoredTable(spark, f"{path}/files", _LEDGER_ENTRY, buckets)
         self._history = history
         self._windows = windows
 
@@ -102,33 +105,32 @@ class FileFedCounts:
         return for_each_batch(records.drop("payload_state"), "file_fed_counts", self._add, settings)
 
     def _add(self, records: DataFrame, batch: Batch) -> None:
-        """The ledger is written first and decides what counts, also for a repeat after a stop."""
-        is_counted = (F.col("delivery") == batch.number) & (F.col("outcome") == "counted")
-        with cached(records):
-            self.ledger.append(self._ledger_entries(records, batch), batch)
-            counted = self.ledger.read().where(is_counted)
+        """The ledger is written last, so a repeat after a stop decides in the same way."""
+        with cached(records), cached(self._ledger_entries(records, batch)) as entries:
+            counted = entries.where(F.col("outcome") == "counted")
             calls = records.join(counted, ["digest", "file_name"], "semi")
             self._table.merge(_counts_as("live_count", calls, self._windows), batch)
+            self.ledger.append(entries, batch)
 
     def _ledger_entries(self, records: DataFrame, batch: Batch) -> DataFrame:
         files = records.where(F.coalesce("position", F.lit(0)) == 0)
         unreadable = F.when(~F.col("readable"), F.col("file_name"))
         delivered = files.select("digest", "file_name", unreadable.alias("unreadable"))
-        known = self.ledger.read().select("digest", F.lit(True).alias("known"))
+        digests = broadcast_if_small(files.select("digest"))
+        known = self.ledger.touched_by(files).select("digest").join(digests, "digest", "semi")
         outcome = (
             F.when(F.col("unreadable").isNotNull(), "unreadable")
             .when(F.bool_or("known"), "copy")
             .otherwise("counted")
         )
         return (
-            delivered.unionByName(known, allowMissingColumns=True)
+            delivered.unionByName(known.withColumn("known", F.lit(True)), allowMissingColumns=True)
             .groupBy("digest", "unreadable")
             .agg(
                 F.min("file_name").alias("file_name"),
                 F.count("file_name").alias("file_count"),
                 outcome.alias("outcome"),
             )
-            .where(F.col("file_count") > 0)
             .withColumn("delivery", F.lit(batch.number).cast("long"))
             .select(*_LEDGER_ENTRY.names)
         )

@@ -4,12 +4,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from calltide.analytics.counts import OUTCOME
 from calltide.operators.joins import Lookup
+from calltide.operators.windows import WINDOW
 from calltide.sources.folders import FileFolder
 from calltide.sources.topics import Topic
-from calltide.streaming.counts import RunningCounts
 from calltide.streaming.publishing import FilePublisher
 from calltide.streaming.runner import StreamSettings, await_streams
+from calltide.streaming.stored_counts import UpsertedCounts
 
 
 def count_record_files(
@@ -17,10 +19,11 @@ def count_record_files(
 ) -> DataFrame:
     """Publish the files that are new, stream the topic back, and return its labelled counts.
 
-    Both stages save their progress, so this can be run on a schedule.
+    Both stages save their progress, so this can be run on a schedule. A run rewrites only the days
+    whose counts it changes.
     """
     until_drained = replace(settings, trigger_interval=None)
     await_streams(FilePublisher(files, topic, f"{output}/unreadable").start(until_drained))
-    counts = RunningCounts(files.spark, f"{output}/counts", codes)
+    counts = UpsertedCounts(files.spark, f"{output}/counts", codes=codes)
     await_streams(counts.start(topic.read_stream(max_messages=None), until_drained))
-    return counts.read()
+    return counts.read().select(*OUTCOME, *WINDOW, "call_count", "description")

@@ -1,5 +1,7 @@
 """Getting calls onto a topic: from record files, from a table or from another stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,7 @@ from calltide.functions.json_text import text_schema
 from calltide.operators.payloads import encode_rows, keyless_messages
 from calltide.sources.commits import Batch
 from calltide.sources.folders import FileFolder
-from calltide.sources.json_files import file_elements, split_files, unreadable_files
+from calltide.sources.json_files import file_elements, split_files
 from calltide.sources.reports import mention
 from calltide.sources.scratch import cached
 from calltide.sources.stored import StoredTable
@@ -42,6 +44,8 @@ class FilePublisher:
     a reader that closes windows while it takes smaller batches, set ``max_files`` to 1.
     """
 
+    job = "publish_files"
+
     def __init__(
         self, folder: FileFolder, topic: Topic, report_path: str, max_files: int | None = None
     ):
@@ -52,15 +56,14 @@ class FilePublisher:
 
     def start(self, settings: StreamSettings) -> StreamingQuery:
         split = split_files(self._folder.read_stream(self._max_files))
-        return for_each_batch(split, "publish_files", self._publish, settings)
+        publish = partial(self._publish, checkpoint=settings.checkpoint_of(self.job))
+        return for_each_batch(split, self.job, publish, settings)
 
-    def _publish(self, split: DataFrame, batch: Batch) -> None:
+    def _publish(self, split: DataFrame, batch: Batch, checkpoint: str) -> None:
         with cached(split):
             self._topic.publish(keyless_messages(file_elements(split), F.col("element")), batch)
-            self._report(unreadable_files(split), batch)
-
-    def _report(self, names: DataFrame, batch: Batch) -> None:
-        without_bytes = self._folder.files_without_bytes().select("file_name")
-        names = names.union(without_bytes.join(self.unreadable.read(), "file_name", "anti"))
-        self.unreadable.append(names, batch)
-        mention(names, self._report_path)
+            read = split.where(F.col("readable") & (F.zeroifnull("position") == 0))
+            taken = self._folder.names_in_batch(checkpoint, batch.number)
+            with cached(taken.exceptAll(read.select("file_name"))) as unreadable:
+                self.unreadable.append(unreadable, batch)
+                mention(unreadable, self._report_path)

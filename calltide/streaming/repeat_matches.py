@@ -2,23 +2,24 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType
+from pyspark.sql.types import LongType, StringType
 
 from calltide.analytics.repeat_reports import EVENT, HORIZON, comparable_calls, repeat_matches
-from calltide.functions.times import day_of, slot_number, slot_start
+from calltide.functions.times import slot_number, slot_start
+from calltide.operators.joins import broadcast_if_small
 from calltide.operators.neighbours import rows_with_company
 from calltide.operators.payloads import parse_calls
 from calltide.schemas import CALL, CALL_TIME, ENVELOPE, MESSAGE_ID, fields_of, struct_of
 from calltide.sources.commits import Batch
 from calltide.sources.scratch import cached
-from calltide.sources.stored import StoredTable
+from calltide.sources.stored import StoredTable, by_day
 from calltide.streaming.runner import StreamSettings, for_each_batch
 
 _MESSAGE = struct_of(*fields_of(ENVELOPE, *MESSAGE_ID), *fields_of(CALL, "crime_id", CALL_TIME))
-_SEEN = struct_of(*_MESSAGE, *fields_of(CALL, *EVENT), slot=LongType(), slot_day=DateType())
+_SEEN = struct_of(*_MESSAGE, *fields_of(CALL, *EVENT), slot=LongType())
 _FLAG = struct_of(
     *_MESSAGE, match_count=LongType(), first_match=struct_of(at=LongType(), crime_id=StringType())
 )
@@ -46,16 +47,13 @@ class RepeatMatches:
     """
 
     def __init__(self, spark: SparkSession, path: str, horizon: timedelta = HORIZON):
-        self._seen = StoredTable(spark, f"{path}/seen", _SEEN, day="slot_day")
+        self._seen = StoredTable(spark, f"{path}/seen", _SEEN, by_day(slot_start("slot", horizon)))
         self._flags = StoredTable(spark, f"{path}/flags", _FLAG, reduce=_current_flags)
         self._horizon = horizon
 
     def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        calls = (
-            comparable_calls(parse_calls(messages, ["crime_id", CALL_TIME, *EVENT], MESSAGE_ID))
-            .withColumn("slot", slot_number(CALL_TIME, self._horizon))
-            .withColumn("slot_day", self._slot_day())
-        )
+        parsed = parse_calls(messages, ["crime_id", CALL_TIME, *EVENT], MESSAGE_ID)
+        calls = comparable_calls(parsed).withColumn("slot", slot_number(CALL_TIME, self._horizon))
         return for_each_batch(calls, "repeat_matches", self._add, settings)
 
     def _add(self, calls: DataFrame, batch: Batch) -> None:
@@ -64,18 +62,11 @@ class RepeatMatches:
             self._flags.append(repeat_matches(crowded, self._horizon).select(*_FLAG.names), batch)
             self._seen.append(calls, batch)
 
-    def _slot_day(self) -> Column:
-        return day_of(slot_start("slot", self._horizon))
-
     def _stored_near(self, calls: DataFrame) -> DataFrame:
         """The stored calls in or next to a slot of ``calls``. Other days are not even opened."""
         near = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
         touched = calls.select("slot").distinct().select(near.alias("slot"))
-        # As text, since the day before a placeholder time may lie outside Python's calendar.
-        day = F.col("slot_day").cast("string")
-        dated = touched.withColumn("slot_day", self._slot_day())
-        slots, days = dated.agg(F.collect_set("slot"), F.collect_set(day)).first()
-        return self._seen.read().where(day.isin(days) & F.col("slot").isin(slots))
+        return self._seen.touched_by(touched).join(broadcast_if_small(touched), "slot", "semi")
 
     def read(self) -> DataFrame:
         flags = _current_flags(self._flags.read())

@@ -1,12 +1,13 @@
 """Starting, watching and stopping streams, and the three kinds of sink that the jobs use."""
 
+import json
 import threading
 import time
 import zlib
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Protocol
 
@@ -16,17 +17,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from calltide.functions.times import interval_text
 from calltide.session import state_partitions, temporary_settings, unless_set
 from calltide.sources.commits import Batch
+from calltide.sources.console import print_rows
 from calltide.sources.parquet import write_options
 from calltide.sources.paths import SharedPath
+from calltide.sources.replay import Replay
 from calltide.sources.scratch import no_rows
 
 TRIGGER_INTERVAL = timedelta(seconds=20)
 
-_POLL_SECONDS = 0.05
-_ALL_ROWS = 2**31 - 2
+_POLL_SECONDS = 0.02
 
 # A stream copies the session's settings as it starts, so only one may start at a time.
 _starting = threading.Lock()
+_printing = threading.Lock()
 
 # State that outgrows the heap goes to disk, and each batch uploads only what it changed.
 _STATE_STORE = {
@@ -54,12 +57,17 @@ class StreamSettings:
     Each stream saves its progress in a folder of its own under ``checkpoints``. It starts a batch
     every ``trigger_interval`` until it is stopped; with None it works off what is there and ends.
     ``state_partitions`` is fixed by a stream's first start. It defaults to the session's shuffle
-    partitions if those are set, and otherwise to the number of cores.
+    partitions if those are set, and otherwise to the number of cores. With ``idle_batches``, windows
+    that the watermark has passed are closed without waiting for more input.
     """
 
     checkpoints: str
     trigger_interval: timedelta | None = TRIGGER_INTERVAL
     state_partitions: int | None = None
+    idle_batches: bool = True
+
+    def checkpoint_of(self, job: str) -> str:
+        return f"{self.checkpoints}/{job}"
 
     def query_name(self, job: str) -> str:
         """A name that is the same on every restart and differs between deployments of a job."""
@@ -85,7 +93,11 @@ def _sql_settings(spark: SparkSession, settings: StreamSettings) -> dict[str, st
     is_local = SharedPath(spark, settings.checkpoints).is_local
     defaults = {**_STATE_STORE, **(_LOCAL_CHECKPOINTS if is_local else {})}
     partitions = settings.state_partitions or state_partitions(spark)
-    return {**unless_set(spark, defaults), "spark.sql.shuffle.partitions": str(partitions)}
+    return {
+        **unless_set(spark, defaults),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(settings.idle_batches),
+    }
 
 
 def _start(
@@ -97,7 +109,7 @@ def _start(
         writer = writer.trigger(processingTime=interval_text(settings.trigger_interval))
     with _starting, temporary_settings(spark, _sql_settings(spark, settings)):
         return writer.start(
-            queryName=settings.query_name(job), checkpointLocation=f"{settings.checkpoints}/{job}"
+            queryName=settings.query_name(job), checkpointLocation=settings.checkpoint_of(job)
         )
 
 
@@ -111,9 +123,14 @@ def to_folder(
 
 
 def to_console(stream: DataFrame, job: str, mode: str, settings: StreamSettings) -> StreamingQuery:
-    """Print every row of each batch in full. One process prints it all, so keep the feed small."""
-    writer = stream.writeStream.format("console").options(truncate=False, numRows=_ALL_ROWS)
-    return _start(stream.sparkSession, writer.outputMode(mode), job, settings)
+    """Print every row of each batch in full, a partition at a time."""
+
+    def show(rows: DataFrame, batch: Batch) -> None:
+        with _printing:
+            print(f"{job}, batch {batch.number}")
+            print_rows(rows)
+
+    return for_each_batch(stream, job, show, settings, mode)
 
 
 def for_each_batch(
@@ -172,11 +189,45 @@ def run_together(*starts: Callable[[], StreamingQuery]) -> None:
         await_streams(*queries)
 
 
-def drain_streams(*queries: StreamingQuery) -> None:
-    """Let streams with a trigger interval work off their backlog at that pace, then stop them."""
-    try:
-        for query in queries:
-            query.processAllAvailable()
-    finally:
-        for query in queries:
-            query.stop()
+def run_replay(
+    replay: Replay,
+    settings: StreamSettings,
+    *starts: Callable[[DataFrame, StreamSettings], StreamingQuery],
+) -> list[StreamingQuery]:
+    """Start streams on a replay, release each batch when all have finished the last, and stop them.
+
+    No batch runs between two of the replay's, since it would close windows early. If a stream has
+    a watermark, one empty batch follows at the end. A failure stops all streams and is raised.
+    """
+    interval = settings.trigger_interval or timedelta(0)
+    stepwise = replace(settings, trigger_interval=interval, idle_batches=False)
+    with ExitStack() as started:
+        queries = []
+        for start in starts:
+            queries.append(start(replay.stream, stepwise))
+            started.callback(queries[-1].stop)
+        released = replay.released_count()
+        _await_deliveries(queries, released)
+        for batch in replay.waiting_batches():
+            replay.release(batch)
+            _await_deliveries(queries, released := released + 1)
+        if any("watermark" in query.lastProgress.eventTime for query in queries):
+            replay.release_empty_batch()
+            _await_deliveries(queries, released + 1)
+    return queries
+
+
+def _has_taken(query: StreamingQuery, deliveries: int) -> bool:
+    """Whether a stream of files has run, and has finished so many batches that had new files."""
+    if not query.isActive:
+        raise query.exception() or RuntimeError(f"the stream {query.name} was stopped")
+    progress = query.lastProgress
+    if progress is None:
+        return False
+    offset = json.loads(progress.json)["sources"][0]["endOffset"] or {"logOffset": -1}
+    return offset["logOffset"] + 1 >= deliveries
+
+
+def _await_deliveries(queries: Sequence[StreamingQuery], deliveries: int) -> None:
+    while not all([_has_taken(query, deliveries) for query in queries]):
+        time.sleep(_POLL_SECONDS)

@@ -1,11 +1,11 @@
 """Window counts kept in stored tables, of which each batch rewrites only the days it touches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DoubleType, LongType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
-from calltide.analytics.counts import COUNTED, crime_type_counts, timed_calls
+from calltide.analytics.counts import COUNTED, OUTCOME, crime_type_counts, timed_calls
 from calltide.functions.text import has_call_number
 from calltide.functions.times import HOUR, day_of
 from calltide.operators.joins import Lookup
@@ -18,27 +18,43 @@ from calltide.sources.stored import DailyTable
 from calltide.streaming.runner import StreamSettings, for_each_batch
 
 _UPSERTED = struct_of(*WINDOW_COUNT, write_count=LongType(), last_batch_day=DateType())
+_LABELLED = struct_of(*_UPSERTED, disposition=StringType(), description=StringType())
 _ALERT = struct_of(*WINDOW_COUNT, expected_count=DoubleType())
 
 
+def _newest(name: str) -> Column:
+    return F.max_by(name, "call_count")
+
+
 class UpsertedCounts:
     """Running counts, of which each batch emits and stores only the totals that it changed.
 
-    A row also says how many batches changed it, and on which day its last message arrived.
+    A row also says how many batches changed it, and on which day its last message arrived. With
+    ``codes`` the counts are split by disposition too, and labelled.
     """
 
     job = "upserted_counts"
 
-    def __init__(self, spark: SparkSession, path: str, windows: Windows = Windows()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        windows: Windows = Windows(),
+        codes: Lookup | None = None,
+    ):
         # Totals only rise, so the greater one is the newer one.
         combine = {"call_count": F.max, "write_count": F.sum, "last_batch_day": F.max}
-        self._table = DailyTable(spark, path, _UPSERTED, "window_start", combine)
-        self._windows = windows
+        schema, labels = (_LABELLED, {"description": _newest}) if codes else (_UPSERTED, {})
+        self._table = DailyTable(spark, path, schema, "window_start", combine | labels)
+        self._windows, self._codes = windows, codes
 
     def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        calls = parse_calls(messages, COUNTED, keep=["msg_timestamp"])
+        keys = OUTCOME if self._codes else [CRIME_TYPE]
+        calls = parse_calls(messages, [*keys, CALL_TIME], keep=["msg_timestamp"])
         last_day = day_of(F.max("msg_timestamp")).alias("last_batch_day")
-        totals = count_windows(calls, [CRIME_TYPE], self._windows, last_day)
+        totals = count_windows(calls, keys, self._windows, last_day)
+        if self._codes:
+            totals = self._codes.label(totals)
         writes, table = totals.withColumn("write_count", F.lit(1).cast("long")), self._table
         return for_each_batch(writes, self.job, table.merge, settings, "update", table.holds)
 

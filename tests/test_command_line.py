@@ -13,7 +13,7 @@ from calltide.cli import build_parser
 from calltide.sources.topics import FolderTopic
 from calltide.streaming.publishing import publish_rows
 from tests.awkward_tables import CODES
-from tests.support import at, call, calls_table, payload, rows
+from tests.support import at, call, calls_table, payload, rows, stored_rows
 
 DRAIN = "--checkpoints ./checkpoints --state-partitions 2 --drain"
 STREAM = f"--topic ./topic {DRAIN}"
@@ -88,6 +88,18 @@ def test_a_query_is_printed_without_an_output_folder(calltide, sample_dir, capsy
     assert "|original_crime_type_name|" in capsys.readouterr().out
 
 
+def test_a_long_result_is_printed_whole(calltide, sample_dir, capsys):
+    calltide(f"query parse_call_messages {sample_dir}")
+    lines = [line for line in capsys.readouterr().out.split("\n") if line]
+    assert len(lines) == 1 + len(stored_rows(sample_dir, "call_messages"))
+
+
+def test_a_table_is_published_in_bulk(spark, calltide, tmp_path):
+    spark.range(1000, numPartitions=1).write.parquet(str(tmp_path / "table"))
+    calltide("publish-table ./table --topic ./topic")
+    assert len(list((tmp_path / "topic").rglob("part-*"))) == 1
+
+
 @pytest.mark.parametrize("job, lacking", [("surge-alerts", "--history"), ("archive", "topic")])
 def test_a_job_says_which_input_it_lacks(calltide, job, lacking):
     with pytest.raises(commands.UsageError, match=lacking):

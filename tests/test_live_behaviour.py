@@ -1,22 +1,27 @@
 """What streams show and keep while they run, and how they start, fail and stop."""
 
 from datetime import timedelta
-from itertools import count
+from itertools import count, pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from calltide.analytics.progress import parse_progress
+from calltide.functions.times import SECOND
 from calltide.operators.payloads import parse_calls
 from calltide.plans import live_counts
-from calltide.plans.live_counts_sql import BATCH_SIZES
+from calltide.plans.live_counts_sql import BATCH_SIZES, RUNNING_COUNTS
 from calltide.sources.commits import Batch
 from calltide.sources.stored import StoredTable
 from calltide.sources.topics import FolderTopic
 from calltide.streaming.activity import AddressSessions, AgencySilences
 from calltide.streaming.counts import CountApplication, RunningCounts
+from calltide.streaming.progress_log import read_log
 from calltide.streaming.runner import StreamSettings, run_together
 from calltide.streaming.stored_counts import SurgeAlerts
+from calltide.streaming.tuning import judge_trials
 from tests.support import (
+    MIDNIGHT,
     assert_matches_sql,
     assert_rows,
     at,
@@ -126,14 +131,46 @@ def test_the_progress_log_has_a_record_for_every_batch(spark, data_dir):
         assert min(measured) > 0
 
 
-def test_tuning_counts_everything_and_recommends_the_best_trial(spark, sample_dir):
-    trials = records(live_counts.tune_live_stream_settings(spark, sample_dir))
-    for setting in ("max_offsets_per_trigger", "trigger_interval_ms", "shuffle_partitions"):
-        assert len({trial[setting] for trial in trials}) > 1
+def test_batches_keep_to_their_limit_and_their_trigger(spark, sample_dir, tmp_path):
+    interval, sent = 2 * SECOND, len(stored_rows(sample_dir, "call_messages"))
+    live_counts.triggered_counts(spark, sample_dir, 200, interval, keep=str(tmp_path))
+    log = parse_progress(read_log(spark, f"{tmp_path}/log"), "batch_time", "input_rows")
+    times, sizes = zip(*sorted(rows(log, "batch_time", "input_rows")))
+    assert sum(sizes) == sent and 190 < min(sizes[:-1]) <= max(sizes) <= 200
+    triggers = [(time - MIDNIGHT) // interval for time in times]
+    assert len(triggers) > 3 and all(earlier < later for earlier, later in pairwise(triggers))
+
+
+def test_the_main_count_takes_a_limit_and_a_trigger(spark, sample_dir):
+    counts = live_counts.stream_crime_type_counts(spark, sample_dir, 500, SECOND / 10)
+    assert_matches_sql(counts, RUNNING_COUNTS, sample_dir)
+
+
+def test_tuning_counts_everything_under_each_given_setting(spark, sample_dir):
+    tried = {
+        "max_offsets_per_trigger": [450, 600],
+        "trigger_interval_ms": [1500, 1],
+        "shuffle_partitions": [1, 3],
+    }
+    trials = records(live_counts.tune_live_stream_settings(spark, sample_dir, *tried.values()))
+    for setting, values in tried.items():
+        assert {trial[setting] for trial in trials} == set(values)
     message_count = len(stored_rows(sample_dir, "call_messages"))
     assert {trial["input_rows"] for trial in trials} == {message_count}
-    best = max(trials, key=lambda trial: (trial["keeps_up"], trial["rows_per_second"]))
-    assert [trial for trial in trials if trial["recommended"]] == [best]
+    assert not any(trial["recommended"] for trial in trials if trial["trigger_interval_ms"] == 1)
+
+
+@pytest.mark.parametrize("send_rate, recommended", [(50, [(2000, 300)]), (200, [])])
+def test_the_fastest_trial_that_keeps_up_is_recommended(spark, send_rate, recommended):
+    durations = {(1000, 100): [900, 400], (1000, 900): [1100, 1001], (2000, 300): [2500, 800]}
+    batches = [
+        (2, interval, limit, number, limit, duration)
+        for (interval, limit), taken in durations.items()
+        for number, duration in enumerate(taken)
+    ]
+    settings = ["shuffle_partitions", "trigger_interval_ms", "max_offsets_per_trigger"]
+    logged = spark.createDataFrame(batches, [*settings, "batch_id", "input_rows", "duration_ms"])
+    assert rows(judge_trials(logged, send_rate).where("recommended"), *settings[1:]) == recommended
 
 
 def test_tuning_without_messages_recommends_nothing(spark, empty_dir):

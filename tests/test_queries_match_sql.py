@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from calltide.plans import capacity, data_quality, history, live_calls, live_counts
-from calltide.session import BATCH_BYTES, BUSY_KEY_ROWS, temporary_settings
+from calltide.session import BATCH_BYTES, BATCH_ROWS, BUSY_KEY_ROWS, temporary_settings
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, name_of
 
@@ -17,6 +17,12 @@ SPREAD_BUSY_KEYS = [
     live_calls.stream_address_sessions,
     live_calls.stream_disposition_changes,
 ]
+IN_TIME_ORDER = [
+    live_counts.stream_hourly_peaks,
+    live_calls.stream_address_sessions,
+    live_calls.stream_disposition_changes,
+    live_calls.stream_agency_silences,
+]
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
@@ -30,6 +36,12 @@ def test_spreading_busy_keys_changes_no_result(spark, awkward_dir, query):
         assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
 
 
+@pytest.mark.parametrize("query", IN_TIME_ORDER, ids=name_of)
+def test_smaller_batches_in_time_order_change_no_result(spark, awkward_dir, query):
+    with temporary_settings(spark, {BATCH_ROWS: "400"}):
+        assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+
+
 def test_a_table_of_many_files_is_streamed_in_several_batches(spark, awkward_dir, tmp_path):
     messages = pq.read_table(f"{awkward_dir}/call_messages.parquet")
     folder = tmp_path / "call_messages.parquet"

@@ -9,11 +9,14 @@ from pyspark.sql.types import DateType, LongType
 
 from calltide.plans.live_counts import stream_crime_type_counts
 from calltide.schemas import struct_of
-from calltide.session import temporary_settings
+from calltide.session import TABLE_BUCKETS, temporary_settings
 from calltide.sources.commits import Batch, Commits
 from calltide.sources.scratch import cached, materialize, scratch_folder
-from calltide.sources.stored import DailyTable, StoredTable
-from tests.support import assert_rows, rows
+from calltide.sources.stored import DailyTable, StoredTable, by_hash
+from calltide.sources.topics import FolderTopic
+from calltide.streaming.call_table import CurrentCalls
+from calltide.streaming.runner import await_streams
+from tests.support import assert_rows, call, calls_table, messages_table, rows
 
 DAILY_CALLS = struct_of(on=DateType(), calls=LongType())
 MONDAY, TUESDAY = date(2024, 3, 11), date(2024, 3, 12)
@@ -65,6 +68,8 @@ def test_a_run_frees_its_own_old_versions_and_no_others(spark, tmp_path):
         table.replace(numbers(spark, 1))
     kept = {int(folder.name.removeprefix("commit=")) for folder in tmp_path.iterdir()}
     assert kept == {0, *range(3, 14)}
+    replaced = [int(folder.rpartition("=")[2]) for folder in table.replaced_folders()]
+    assert replaced == [0, *range(3, 13)]
 
 
 def test_a_merge_leaves_other_days_untouched(spark, tmp_path):
@@ -78,6 +83,29 @@ def test_a_merge_leaves_other_days_untouched(spark, tmp_path):
     assert still_used == {file for file in before if f"day={MONDAY}" in file}
 
 
+def test_one_message_rewrites_one_bucket_of_the_call_table(spark, settings, tmp_path):
+    history = calls_table(spark, [call(crime_id=str(number * 5000)) for number in range(100)])
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    calls = CurrentCalls(spark, str(tmp_path / "calls"), history)
+    await_streams(calls.start(topic.read_stream(), settings))
+    before = set(calls.read().inputFiles())
+    topic.restore(messages_table(spark, [call("Fraud", crime_id="25000")]))
+    await_streams(calls.start(topic.read_stream(), settings))
+    assert rows(calls.read().groupBy("origin").count()) == [("history", 99), ("updated", 1)]
+    assert len(before) > 10 and len(before.difference(calls.read().inputFiles())) == 1
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    def open_table():
+        return StoredTable(spark, str(tmp_path), division=by_hash(spark, F.col("id")))
+
+    open_table().append(numbers(spark, 160))
+    found = rows(open_table().touched_by(numbers(spark, 1)), "id", F.input_file_name())
+    assert 0 in dict(found) and len({file for _, file in found}) == 1
+    with temporary_settings(spark, {TABLE_BUCKETS: "7"}), pytest.raises(ValueError, match="divided"):
+        open_table()
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

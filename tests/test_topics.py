@@ -5,6 +5,7 @@ import math
 import os
 from collections import Counter
 from datetime import UTC
+from decimal import Decimal
 from operator import itemgetter
 
 import pytest
@@ -13,18 +14,22 @@ from pyspark.sql import functions as F
 from calltide.operators.payloads import parse_calls, payload_text
 from calltide.plans import ingest
 from calltide.schemas import CALL_FIELDS, CALL_TIME, ENVELOPE, MESSAGE_ID
+from calltide.sources.commits import Batch
 from calltide.sources.folders import FileFolder
-from calltide.sources.replay import replay
-from calltide.sources.topics import ArchivedTopic, FolderTopic, KafkaTopic, kafka_envelopes
+from calltide.sources.json_files import split_files
+from calltide.sources.replay import Replay, replay_by_offset
+from calltide.sources.topics import FolderTopic, KafkaTopic, kafka_envelopes
 from calltide.streaming.publishing import FilePublisher, publish_rows
 from calltide.streaming.routing import TopicArchive
-from calltide.streaming.runner import await_streams
+from calltide.streaming.runner import await_streams, run_replay
+from tests import awkward_tables
 from tests.support import (
     assert_rows,
     at,
     call,
     calls_table,
     message,
+    plan_of,
     records,
     rows,
     stored_rows,
@@ -77,6 +82,51 @@ def test_every_element_of_the_record_files_becomes_a_message(spark, data_dir):
         }
 
 
+def test_numbers_are_published_and_loaded_as_they_were_written(spark, tmp_path):
+    numbers = ["123456789012345678.25", "1e400", "12345678.5", "1.10", "-0", "7"]
+    coded_quote = "\\" + "u0022"
+    others = [*numbers, '"1.10"', f'"a{coded_quote} b\\{coded_quote} c\\" 2.50]"', '[[0.10], " "]']
+    text = "[" + ",\n ".join([*(f'{{"crime_id": {number}}}' for number in numbers), *others]) + "]"
+    file = {"file_name": "numbers.json", "modified_at": at("10:00"), "file_text": text}
+    data_dir = awkward_tables.write(tmp_path, {"call_files": [file]})
+
+    def exact(text: str):
+        return json.loads(text, parse_float=Decimal, parse_int=Decimal)
+
+    sent = rows(ingest.publish_call_files(spark, data_dir), "payload", "crime_id")
+    assert sorted(repr(exact(value)) for value, _ in sent) == sorted(map(repr, exact(text)))
+    assert {crime_id for _, crime_id in sent} == {*numbers, None}
+    assert_rows(ingest.load_call_files(spark, data_dir).select("crime_id"), zip(numbers))
+
+
+def test_a_file_is_parsed_once(spark, sample_dir):
+    files = spark.read.parquet(f"{sample_dir}/call_files.parquet")
+    assert plan_of(split_files(files).where("readable")).count("from_json") == 1
+
+
+def test_files_without_bytes_are_found_at_any_depth(spark, settings, tmp_path):
+    inbox, empty = tmp_path / "in box", ["a+b %41 é.json", "deep.json"]
+    for name in (empty[0], f"day/hour/{empty[1]}", "_hidden/one.json", "day/.two.json"):
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).touch()
+    (inbox / "day" / "full +%41.json").write_text("[1]")
+    files = FileFolder(spark, str(inbox))
+    assert_rows(files.read().where("file_text = ''").select("file_name"), zip(empty))
+    publisher = FilePublisher(files, FolderTopic(spark, f"{tmp_path}/topic"), f"{tmp_path}/report")
+    await_streams(publisher.start(settings))
+    assert_rows(publisher.unreadable.read(), zip(empty))
+
+
+def test_each_file_is_reported_once_over_many_batches(spark, settings, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number in range(11):
+        (tmp_path / "inbox" / f"{number}.json").touch()
+    files, topic = FileFolder(spark, f"{tmp_path}/inbox"), FolderTopic(spark, f"{tmp_path}/topic")
+    publisher = FilePublisher(files, topic, f"{tmp_path}/report", max_files=1)
+    await_streams(publisher.start(settings))
+    assert_rows(publisher.unreadable.read(), [(f"{number}.json",) for number in range(11)])
+
+
 def test_the_call_table_comes_back_from_the_topic_unchanged(spark, data_dir):
     returned = ingest.publish_call_table(spark, data_dir)
     history = stored_rows(data_dir, "service_calls")
@@ -100,9 +150,9 @@ def test_the_backlog_is_archived_whole_in_limited_batches(spark, data_dir):
 def test_a_large_limit_holds_for_uneven_partitions(spark, settings, tmp_path):
     dense = [message(offset, b"") for offset in range(3000)]
     sparse = [message(offset * 70_001, b"", partition=1) for offset in range(500)]
-    topic = ArchivedTopic(table(spark, "call_messages", dense + sparse), str(tmp_path / "replay"))
+    messages = table(spark, "call_messages", dense + sparse)
     archive = TopicArchive(spark, str(tmp_path / "archive"))
-    await_streams(archive.start(topic.read_stream(1000), settings))
+    run_replay(replay_by_offset(messages, 1000, str(tmp_path / "replay")), settings, archive.start)
     taken = records(archive.read())
     assert len(taken) == 3500
     assert_within_limit(taken, 1000)
@@ -121,8 +171,8 @@ def test_a_folder_topic_is_read_120_messages_at_a_time(spark, settings, tmp_path
 def test_a_stream_is_published_like_a_table(spark, settings, tmp_path):
     calls = calls_table(spark, [call(time=at("02:30:00.000001"), agency_id=n) for n in "112"])
     topic = FolderTopic(spark, str(tmp_path / "topic"))
-    stream = replay(calls, F.col("agency_id").cast("int"), str(tmp_path / "replay"))
-    await_streams(publish_rows(stream, topic, settings))
+    replay = Replay(calls, F.col("agency_id").cast("int"), str(tmp_path / "replay"))
+    run_replay(replay, settings, lambda stream, settings: publish_rows(stream, topic, settings))
     assert rows(parse_calls(topic.read())) == rows(calls)
     assert len(set(rows(topic.read(), *MESSAGE_ID))) == 3
 
@@ -167,6 +217,15 @@ def test_a_broker_is_read_from_its_earliest_offsets_under_the_limit(spark):
     assert topic.sink_options()["topic"] == "calls"
 
 
+def test_a_batch_that_reached_the_broker_is_not_sent_again(spark, tmp_path, monkeypatch):
+    sent = []
+    monkeypatch.setattr(KafkaTopic, "_send", lambda _, messages: sent.append(messages.count()))
+    for number in (0, 1, 1, 2):
+        topic = KafkaTopic(spark, "broker.example:9092", "calls", sent_log=str(tmp_path / "sent"))
+        topic.publish(spark.range(number), Batch("stream", number))
+    assert sent == [0, 1, 2]
+
+
 def test_a_brokers_records_become_envelopes_in_utc(spark):
     record = (None, b"{}", "calls", 1, 7, at("02:30").replace(tzinfo=UTC), 0)
     schema = (

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from calltide.functions.times import HOUR, MINUTE
 from calltide.operators.payloads import parse_calls
 from calltide.operators.windows import Windows, assign_windows
+from calltide.plans import live_counts
 from calltide.schemas import CRIME_TYPE
-from calltide.sources.replay import replay
+from calltide.sources.replay import Replay
 from calltide.sources.topics import FolderTopic
 from calltide.streaming.counts import ClosedCounts, HourlyPeaks, RunningCounts
 from calltide.streaming.routing import LateMessages
-from calltide.streaming.runner import await_streams
+from calltide.streaming.runner import await_streams, run_replay
+from tests import awkward_tables
 from tests.support import (
     assert_rows,
     at,
@@ -49,7 +51,7 @@ def archive(spark):
 
 @pytest.fixture
 def feed(archive, tmp_path):
-    return replay(archive, F.col("msg_partition"), str(tmp_path / "replay"))
+    return Replay(archive, F.col("msg_partition"), str(tmp_path / "replay"))
 
 
 @pytest.fixture
@@ -100,7 +102,7 @@ def test_windows_must_cover_all_times(slide):
 
 def test_running_counts_take_calls_however_late(spark, feed, settings, tmp_path):
     counts = RunningCounts(spark, str(tmp_path / "counts"))
-    await_streams(counts.start(feed, settings))
+    run_replay(feed, settings, counts.start)
     of_type = counts.read().where(F.col(CRIME_TYPE) == "a")
     expected = {"09:55": 3, "10:00": 3, "10:15": 1, "10:20": 1, "10:25": 1, "10:30": 1}
     assert_rows(
@@ -113,7 +115,7 @@ def test_closed_counts_forget_and_a_recount_corrects_them(
     spark, archive, feed, codes, settings, tmp_path
 ):
     counts = ClosedCounts(spark, str(tmp_path / "counts"), codes)
-    await_streams(query := counts.start(feed, settings))
+    (query,) = run_replay(feed, settings, counts.start)
     assert_rows(
         counts.read().select(CRIME_TYPE, "window_start", "call_count", "description"),
         [
@@ -133,7 +135,7 @@ def test_closed_counts_forget_and_a_recount_corrects_them(
 @pytest.mark.parametrize("minutes, missed", [(5, [(6, 2), (7, 1)]), (25, [(6, 1)]), (26, [])])
 def test_late_messages_follow_the_lateness(spark, feed, settings, tmp_path, minutes, missed):
     late = LateMessages(spark, str(tmp_path / "late"), lateness=minutes * MINUTE)
-    await_streams(late.start(feed, settings))
+    run_replay(feed, settings, late.start)
     assert rows(late.read(), "msg_offset", "windows_missed") == missed
 
 
@@ -149,8 +151,27 @@ def test_restarts_keep_the_watermark_of_the_late_messages(spark, interrupted):
 
 def test_closed_hours_leave_no_state(spark, settings, tmp_path):
     sent = [message(n, call(time=at(clock))) for n, clock in enumerate(["09:51", "09:56", "11:05"])]
-    feed = replay(table(spark, "call_messages", sent), F.lit(0), str(tmp_path / "replay"))
+    calls = parse_calls(table(spark, "call_messages", sent))
     peaks = HourlyPeaks(spark, str(tmp_path / "peaks"))
-    await_streams(query := peaks.start(parse_calls(feed), settings))
+    (query,) = run_replay(Replay(calls, F.lit(0), str(tmp_path / "replay")), settings, peaks.start)
     assert_rows(peaks.read(), [("Theft", at("09:00"), 2, 2), ("Theft", at("10:00"), 1, 1)])
     assert state_rows(query) == 2
+
+
+def test_calls_before_1970_are_counted_when_their_windows_close(spark, tmp_path):
+    times = [datetime(1, 1, 1, 10, 1), datetime(1969, 12, 31, 10, 1), at("10:01")]
+    calls = [call(time=time, disposition="OK") for time in times]
+    sent = [message(offset, one) for offset, one in enumerate(calls)]
+    sent += [message(3, calls[2], at("00:00", days=1)), message(4, calls[1], at("00:00", days=2))]
+    tables = {"service_calls": calls, "call_messages": sent, "radio_codes": awkward_tables.CODES}
+    data_dir = awkward_tables.write(tmp_path, tables)
+    starts = [time - minutes * MINUTE for time in times[:2] for minutes in (6, 1)]
+
+    closed = live_counts.stream_labelled_counts(spark, data_dir)
+    assert_rows(closed.select("window_start", "call_count"), [(start, 1) for start in starts])
+    both = live_counts.run_both_count_streams(spark, data_dir).where("closed_count = 1")
+    assert_rows(both.select("window_start", "running_count"), zip(starts, [1, 1, 2, 2]))
+    late = live_counts.watermark_losses(spark, data_dir)
+    assert rows(late, "msg_offset", "windows_missed") == [(4, 2)]
+    peaks = live_counts.stream_hourly_peaks(spark, data_dir)
+    assert_rows(peaks, [("Theft", time - MINUTE, 1, 2) for time in times[:2]])
