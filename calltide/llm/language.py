@@ -50,7 +50,8 @@ class Encoder:
     def letter_bits(self, points: Sequence[int]) -> np.ndarray:
         """One row for each letter. A set bit stands for -1, so multiplying is exclusive or."""
         size = -(-self.dimensions // 8)
-        hashed = b"".join(shake_128(f"{self.seed} {point}".encode()).digest(size) for point in points)
+        names = (f"{self.seed} {point}".encode() for point in points)
+        hashed = b"".join(shake_128(name).digest(size) for name in names)
         packed = np.frombuffer(hashed, np.uint8).reshape(-1, size)
         return np.unpackbits(packed, axis=1, count=self.dimensions)
 
@@ -60,9 +61,8 @@ class Encoder:
         alphabet, codes = np.flatnonzero(occurs), (np.cumsum(occurs) - 1).take(letters)
         places, shape = range(self.gram_length), [len(alphabet)] * self.gram_length
         starts = max(len(letters) - self.gram_length + 1, 0)
-        numbers = np.ravel_multi_index(
-            [*(codes[place:][:starts] for place in places), owners[:starts]], [*shape, len(profiles)]
-        )
+        digits = [*(codes[place:][:starts] for place in places), owners[:starts]]
+        numbers = np.ravel_multi_index(digits, [*shape, len(profiles)])
         numbers, counts = np.unique(numbers, return_counts=True)
         grams, gram_of = np.unique(numbers // len(profiles), return_inverse=True)
         owner_of, spellings = numbers % len(profiles), np.array(np.unravel_index(grams, shape))

@@ -1,4 +1,4 @@
-"""Counts that describe how a text is written, in DataFrame functions alone and without a shuffle."""
+"""Counts that describe how a text is written, in DataFrame functions and without a shuffle."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -81,7 +81,7 @@ class CompiledTokenizer:
         ]
 
     def _scan(self, texts: Sequence[str]) -> tuple[Scan, np.ndarray, np.ndarray]:
-        """Run both transducers: the second's scan, the bytes that start a piece, the texts' ends."""
+        """Run both transducers: the merges' scan, the pieces' first bytes, and the texts' ends."""
         encoded = [text.encode() for text in texts]
         data = np.frombuffer(b"".join(encoded), np.uint8)
         starts = np.zeros(len(data), bool)

@@ -70,11 +70,11 @@ class ToxicityModel:
         """
 
         def judge(sentence: Column, position: Column) -> Column:
-            score = 1 / (1 + F.exp(-self._log_odds(sentence)))
-            return F.struct(position.alias("position"), sentence.alias("text"), score.alias("score"))
+            score = (1 / (1 + F.exp(-self._log_odds(sentence)))).alias("score")
+            return F.struct(position.alias("position"), sentence.alias("text"), score)
 
         judged = wrap(docs, sentences=F.transform(matches(text_of(text_column), _SENTENCE), judge))
-        harmless = F.aggregate("sentences", F.lit(1.0), lambda so_far, one: so_far * (1 - one.score))
+        harmless = F.aggregate("sentences", F.lit(1.0), lambda rest, one: rest * (1 - one.score))
         offending = F.filter("sentences", lambda one: one.score >= sentence_threshold)
         return unwrap(judged, score=1 - harmless, offending=offending)
 

@@ -43,7 +43,8 @@ def test_other_columns_pass_through_whatever_their_names(docs, result):
     assert [name.lower() for name in rows.columns].count(result) == 1
     values = rows.first().asDict()
     assert values[result] != {"mine": 1}
-    assert all(values[name] == {"mine": 1} for name in extra if (name, result) != ("words", "epoch"))
+    unclaimed = [name for name in extra if (name, result) != ("words", "epoch")]
+    assert all(values[name] == {"mine": 1} for name in unclaimed)
 
 
 @pytest.mark.parametrize("result", OPERATORS)

@@ -88,6 +88,7 @@ def test_shards_are_shuffled_samples_of_the_mix_and_reruns_agree(spark):
     assert sorted(shards) == [0, 1, 2, 3]
     for members in shards.values():
         assert [row.slot for row in members] == list(range(len(members)))
-        assert np.mean([row.source == "hot" for row in members[:150]]) == pytest.approx(0.5, abs=0.2)
+        first_half = [row.source == "hot" for row in members[:150]]
+        assert np.mean(first_half) == pytest.approx(0.5, abs=0.2)
     assert in_order(mix(docs.repartition(3))) == in_order(mixed)
     assert {row.doc_id for row in mix(docs, seed=1)} != {row.doc_id for row in mixed}

@@ -42,7 +42,8 @@ def test_shards_are_even_and_gapless(spark, corpus_dir, corpus):
     texts = [(row.doc_id, (row.text or "").encode()) for row in corpus]
     expected = [(doc_id, len(data) + 8, zlib.crc32(data), "rows") for doc_id, data in texts]
     assert in_order(row[:4] for row in rows) == in_order(expected)
-    assert sorted((row.slot, row.shard) for row in rows) == [divmod(n, 24) for n in range(len(rows))]
+    places = sorted((row.slot, row.shard) for row in rows)
+    assert places == [divmod(position, 24) for position in range(len(rows))]
 
 
 def test_only_the_rows_and_the_seed_decide(odd_docs):
