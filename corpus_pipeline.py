@@ -25,10 +25,10 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 def _restore(rows: DataFrame, docs: DataFrame, *, recount: bool = False) -> DataFrame:
     """The columns of ``docs`` again, with ``n_chars`` recounted if the texts may have changed."""
-    fresh = {"text": F.col("text")}
+    columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
     if recount:
-        fresh["n_chars"] = F.length("text").cast("long")
-    return rows.select(*(fresh.get(name, F.col("others")[name]).alias(name) for name in docs.columns))
+        columns["n_chars"] = F.length("text").cast("long")
+    return rows.select(*(columns[name].alias(name) for name in docs.columns))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
