@@ -40,8 +40,8 @@ def with_json_value(rows: DataFrame, text: Column, kind: DataType) -> DataFrame:
     """Add ``is_whole``, whether the text is one value of that kind or ``null``, and ``parsed``.
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed as the first of
-    two entries of an object, and is whole only if the second entry comes right after it. That entry's
-    name is secret, so no text can supply it.
+    two entries of an object, and is whole only if the second entry comes right after it. That
+    entry's name is secret, so no text can supply it.
     """
     before, after = f'{{"{_WRAPPER}":{{"value":', f',"{_WRAPPER}":null}}}}'
     wrapped = F.concat(F.lit(before), text, F.lit(after))

@@ -84,7 +84,7 @@ class Workspace:
         return job.read()
 
     def play(self, job: StreamJob, replay: Replay, interval: timedelta | None = None) -> DataFrame:
-        """Run ``job`` on every batch of a replay, at most one to an interval, and read its result."""
+        """Run ``job`` on each batch of a replay, one to an ``interval``, and read its result."""
         run_replay(replay, replace(self.settings, trigger_interval=interval), job.start)
         return job.read()
 

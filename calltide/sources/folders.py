@@ -52,7 +52,7 @@ class FileFolder:
     def names_in_batch(self, checkpoint: str, number: int) -> DataFrame:
         """The ``file_name`` of all files in a batch of ``read_stream``, even those without bytes.
 
-        They come from the stream's own log in its ``checkpoint``, so the folder is not listed again.
+        They come from the stream's own log in its ``checkpoint``, so nothing is listed again.
         """
         log = self.spark.read.text(f"{checkpoint}/sources/0/{number}{{,.compact}}")
         entries = log.select(F.from_json("value", "path string, batchId long").alias("entry"))

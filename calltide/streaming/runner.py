@@ -57,8 +57,8 @@ class StreamSettings:
     Each stream saves its progress in a folder of its own under ``checkpoints``. It starts a batch
     every ``trigger_interval`` until it is stopped; with None it works off what is there and ends.
     ``state_partitions`` is fixed by a stream's first start. It defaults to the session's shuffle
-    partitions if those are set, and otherwise to the number of cores. With ``idle_batches``, windows
-    that the watermark has passed are closed without waiting for more input.
+    partitions if those are set, and otherwise to the number of cores. With ``idle_batches``,
+    windows that the watermark has passed are closed without waiting for more input.
     """
 
     checkpoints: str

@@ -24,7 +24,8 @@ def burst_dir(tmp_path_factory):
         kind = "Theft" if number % 2 else f"Type {pick.randrange(30)}"
         time, crime_id = at("10:00") + pick.randrange(seconds * 2) * SECOND / 2, pick.randrange(500)
         calls.append(call(kind, time, crime_id=str(crime_id), city="Ash", address=address))
-    tables = {"service_calls": calls, "call_messages": [message(*sent) for sent in enumerate(calls)]}
+    sent = [message(offset, one) for offset, one in enumerate(calls)]
+    tables = {"service_calls": calls, "call_messages": sent}
     return awkward_tables.write(tmp_path_factory.mktemp("burst"), tables)
 
 

@@ -34,7 +34,7 @@ READINGS = [
     (b'{"crime_id": 123456789012345678.25 }', "ok", {"crime_id": "123456789012345678.25"}),
     (b'{"crime_id": 1e400, "state": -0}', "ok", {"crime_id": "1e400", "state": "-0"}),
     (b'{"city": [1.10, {"a": -2E+3}]}', "ok", {"city": '[1.10,{"a":-2E+3}]'}),
-    (b'{"city": "a\\": 1.50, \\\\", "state": 1.50}', "ok", {"city": 'a": 1.50, \\', "state": "1.50"}),
+    (b'{"city": "\\": 1.50, \\\\", "state":1.50}', "ok", {"city": '": 1.50, \\', "state": "1.50"}),
     (b'{"call_date_time": 1710072000.0}', "bad_value", {}),
     (b'{"state": 1.5, 2.5: "Ash"}', "broken", {}),
     (b'{"state": 01.5}', "broken", {}),

@@ -102,8 +102,9 @@ def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
     open_table().append(numbers(spark, 160))
     found = rows(open_table().touched_by(numbers(spark, 1)), "id", F.input_file_name())
     assert 0 in dict(found) and len({file for _, file in found}) == 1
-    with temporary_settings(spark, {TABLE_BUCKETS: "7"}), pytest.raises(ValueError, match="divided"):
-        open_table()
+    with temporary_settings(spark, {TABLE_BUCKETS: "7"}):
+        with pytest.raises(ValueError, match="divided"):
+            open_table()
 
 
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, tmp_path):
