@@ -6,12 +6,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from calltide.llm.columns import quotient
 from calltide.llm.rows import number_rows, row_hash, unwrap, wrap
 from calltide.llm.tokens.counts import token_ids
-from calltide.sources.scratch import temporary_tables
+from calltide.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
 GROUP_SIZE = 4096
@@ -90,27 +89,26 @@ def pack_pieces(
 
     The pieces are shuffled by a seeded hash and dealt in turn to groups of at most ``group_size``,
     so copies of a piece part ways. Each group is packed on its own; larger groups leave less
-    padding. Sequence ids are unique but not consecutive, and reruns agree.
+    padding. Only lengths take part, and the other columns are shuffled once, at the end. Sequence
+    ids are unique but not consecutive, and reruns agree.
 
     A null length counts as 0, one above ``capacity`` is an error, and no rows give no rows.
     """
-    length = F.coalesce("length", F.lit(0))
-    with temporary_tables(pieces.sparkSession) as store:
-        stored = store(wrap(pieces, length=length, draw=row_hash(pieces, seed)))
-        numbered, total = number_rows(stored, ["draw"])
+    length, draw = F.coalesce("length", F.lit(0)), row_hash(pieces, seed)
+    piece = F.monotonically_increasing_id()
+    stored = materialize(wrap(pieces, piece=piece, length=length, draw=draw))
+    numbered, total = number_rows(stored.drop("row"), ["draw"])
     groups = max(-(-total // group_size), 1)
 
     def pack_group(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
         group = group.sort_by("number")
         bins, offsets = first_fit_decreasing(group["length"].to_pylist(), capacity).T
         sequence_ids = key[0].as_py() * group_size + bins
-        return pa.table({"row": group["row"], "sequence_id": sequence_ids, "offset": offsets})
+        return pa.table({"piece": group["piece"], "sequence_id": sequence_ids, "offset": offsets})
 
-    schema = StructType([numbered.schema["row"]])
-    schema = schema.add("sequence_id", LongType()).add("offset", LongType())
-    dealt = numbered.select("row", "length", "number", (F.col("number") % groups).alias("group"))
-    packed = dealt.groupBy("group").applyInArrow(pack_group, schema)
-    return unwrap(packed, "sequence_id", "offset")
+    dealt = numbered.withColumn("group", F.col("number") % groups).drop("draw").groupBy("group")
+    places = dealt.applyInArrow(pack_group, "piece long, sequence_id long, offset long")
+    return unwrap(stored.join(places, "piece"), "sequence_id", "offset")
 
 
 def assemble_sequences(
