@@ -26,7 +26,6 @@ SHARD_WORDS = 2**22
 # One row for each source is collected and broadcast, so there may be no more sources than this.
 MAX_SOURCES = 100_000
 
-_DRAWS_SORTED_TOGETHER = 256
 _PLAN = "source string, first long, blocks long, source_size long, target double, wanted long"
 _END = "first long, last_draw long, last_number long, last_words long"
 _SHARE = "first long, shard long, from_draw long, draws long"
@@ -98,10 +97,10 @@ def _find_ends(uses: DataFrame) -> list[Row]:
     missing = F.col("wanted") - F.col("epoch") * F.col("source_size")
     last_epoch = uses.where(missing <= F.col("source_size"))
     running = with_preceding(
-        last_epoch.select("first", "draw", "number", "size", missing.alias("missing")),
+        last_epoch.select("first", "blocks", "draw", "number", "size", missing.alias("missing")),
         ["first"],
         ["draw", "number"],
-        quotient(F.col("draw"), _DRAWS_SORTED_TOGETHER),
+        quotient(F.col("draw"), F.ceil(F.sqrt("blocks"))),
         before=(F.sum, F.col("size")),
     )
     words = F.col("missing") - F.coalesce("before", F.lit(0))
