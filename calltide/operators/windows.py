@@ -69,7 +69,7 @@ def count_closing_windows(
     windows: Windows = Windows(),
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> DataFrame:
-    """Count a stream in windows that close ``lateness`` behind its latest call.
+    """``call_count`` and ``last_call`` in windows that close ``lateness`` behind the latest call.
 
     The result keeps Spark's ``window`` column, which a further streaming aggregate needs. Read it
     with ``window_bounds``.
@@ -79,7 +79,7 @@ def count_closing_windows(
     return (
         timed.withWatermark("event_time", interval_text(lateness))
         .groupBy(*keys, windows.of("event_time"))
-        .agg(F.count("*").alias("call_count"))
+        .agg(F.count("*").alias("call_count"), F.max(CALL_TIME).alias("last_call"))
     )
 
 

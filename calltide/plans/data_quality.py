@@ -2,9 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calltide.analytics import quality, spellings, topic_health
+from calltide.analytics import clock_skew, consolidation, quality, spellings, topic_health
 from calltide.analytics.outcomes import code_coverage
-from calltide.sources.scratch import save, scratch_folder
+from calltide.operators.payloads import parse_calls
+from calltide.plans.workspace import radio_codes
+from calltide.schemas import CALL
+from calltide.sources.json_files import file_records, split_files, unreadable_files
+from calltide.sources.reports import report
+from calltide.sources.scratch import save, scratch_folder, temporary_tables
 from calltide.sources.tables import read_calls, read_for_json, read_table
 
 
@@ -15,6 +20,23 @@ def latest_call_versions(spark: SparkSession, data_dir: str, keep: str | None =
     return save(quality.current_versions(calls), f"{output}/current")
 
 
+def consolidate_call_sources(
+    spark: SparkSession, data_dir: str, keep: str | None = None
+) -> DataFrame:
+    """Combine history, files and topic into one row for each call, and write daily statistics."""
+    codes, output = radio_codes(spark, data_dir), keep or scratch_folder(spark)
+    sent = parse_calls(read_for_json(spark, data_dir, "call_messages"), keep=["msg_timestamp"])
+    with temporary_tables(spark) as store:
+        split = store(split_files(read_for_json(spark, data_dir, "call_files")))
+        report(unreadable_files(split), f"{output}/unreadable")
+        sources = read_calls(spark, data_dir), store(file_records(split, CALL)), store(sent)
+        records = consolidation.all_records(*sources)
+        save(records.where("reason IS NOT NULL"), f"{output}/set_aside")
+        winners = consolidation.winning_records(records.where("reason IS NULL"))
+        calls = save(winners, f"{output}/calls")
+    return save(consolidation.daily_statistics(calls, codes), f"{output}/daily")
+
+
 def repair_call_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild missing event times from a call's date and time of day, so that it can be counted."""
     return quality.repaired_times(read_calls(spark, data_dir))
@@ -64,3 +86,8 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def resent_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the payloads that were sent more than once, and so inflate the counts."""
     return topic_health.resent_payloads(read_for_json(spark, data_dir, "call_messages"))
+
+
+def sender_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find when an agency sent calls dated in the future, and how many others that made late."""
+    return clock_skew.early_senders(read_for_json(spark, data_dir, "call_messages"))

@@ -1,6 +1,12 @@
 """What the queries of ``data_quality`` return, in plain DuckDB SQL."""
 
-from calltide.plans.shared_sql import CALL_COLUMNS, IS_CLOCK_TIME, MESSAGES, REBUILT_TIME
+from calltide.plans.shared_sql import (
+    CALL_COLUMNS,
+    IS_CLOCK_TIME,
+    MESSAGES,
+    REBUILT_TIME,
+    file_calls,
+)
 from calltide.schemas import CALL, CALL_FIELDS
 
 _GREATEST_FIRST = ", ".join(
@@ -137,3 +143,42 @@ FROM messages WHERE payload_state <> 'empty'
 WINDOW copies AS (PARTITION BY msg_value)
 QUALIFY copy_count > 1
     AND row_number() OVER (copies ORDER BY msg_timestamp, msg_partition, msg_offset) = 1"""
+
+CONSOLIDATED_DAILY_COUNTS = rf"""
+WITH {MESSAGES}, {file_calls(column="modified_at")},
+records AS (
+    SELECT * REPLACE (coalesce(call_date_time, {REBUILT_TIME}) AS call_date_time)
+    FROM (SELECT {CALL_COLUMNS}, 1 AS trust, report_date::TIMESTAMP AS dated FROM service_calls
+          UNION ALL SELECT {CALL_COLUMNS}, 2, modified_at FROM file_calls
+          UNION ALL SELECT {CALL_COLUMNS}, 3, msg_timestamp FROM messages)),
+winners AS (
+    SELECT *, count(*) OVER (PARTITION BY crime_id) AS versions
+    FROM records WHERE crime_id <> '' AND call_date_time IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY crime_id
+        ORDER BY trust DESC, dated DESC NULLS LAST, call_date_time DESC,
+                 original_crime_type_name DESC NULLS LAST, disposition DESC NULLS LAST))
+SELECT call_date_time::DATE AS call_day,
+       lower(trim(regexp_replace(nfc_normalize(original_crime_type_name),
+                                 '[\t-\r\x85\pZ]+', ' ', 'g'), ' ')) AS crime_type,
+       description, count(*) AS call_count, sum(versions)::BIGINT AS record_count
+FROM winners LEFT JOIN radio_codes ON disposition = disposition_code GROUP BY ALL"""
+
+EARLY_SENDERS = f"""
+WITH {MESSAGES},
+ranked AS (
+    SELECT agency_id, call_date_time, date_trunc('hour', msg_timestamp) AS hour_start,
+           epoch_us(call_date_time) - epoch_us(msg_timestamp) AS ahead,
+           time_bucket(INTERVAL 20 SECOND, msg_timestamp) AS slot,
+           row_number() OVER (
+               ORDER BY call_date_time DESC, msg_timestamp, msg_partition, msg_offset) AS place
+    FROM messages WHERE call_date_time IS NOT NULL),
+blamed AS (
+    SELECT min(place) OVER earlier AS leader FROM ranked
+    WINDOW earlier AS (ORDER BY slot GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY call_date_time + INTERVAL 5 MINUTE < max(call_date_time) OVER earlier
+        AND (call_date_time + INTERVAL 5 MINUTE
+             < max(call_date_time) FILTER (ahead <= 0) OVER earlier) IS NOT TRUE)
+SELECT agency_id, hour_start, count(DISTINCT place) AS early_count,
+       max(ahead) / 1e6 AS max_ahead_seconds, count(leader) AS made_late_count
+FROM ranked LEFT JOIN blamed ON leader = place WHERE ahead > 0 GROUP BY ALL"""

@@ -12,7 +12,7 @@ from calltide.operators.joins import join_on
 from calltide.plans.workspace import radio_codes, workspace
 from calltide.schemas import CALL_TIME, CRIME_TYPE, MESSAGE_ID, TYPE_WINDOW, WINDOW_COUNT
 from calltide.sources.reports import report
-from calltide.sources.scratch import materialize
+from calltide.sources.scratch import materialize, save
 from calltide.sources.tables import read_calls, read_for_json, read_table
 from calltide.sources.topics import BULK_SEGMENT, MAX_MESSAGES, FolderTopic
 from calltide.streaming.continued_counts import BackfilledCounts, FileFedCounts
@@ -81,6 +81,14 @@ def correct_closed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.corrections(read_for_json(spark, data_dir, "call_messages"))
 
 
+def export_saved_stream_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain and stop the closed-window stream, and write out the counts that it never emitted."""
+    with workspace(spark, data_dir) as run:
+        counts = ClosedCounts(spark, f"{run.output}/closed", radio_codes(spark, data_dir))
+        run.drain(counts, run.stream())
+        return save(counts.held(run.settings), f"{run.output}/held")
+
+
 def run_both_count_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the running and the closed counts side by side, and compare them window by window."""
     with workspace(spark, data_dir) as run:

@@ -19,6 +19,12 @@ RUNNING_COUNTS = f"WITH {MESSAGES} {type_counts('messages')}"
 
 CLOSED_COUNTS = f"WITH {_DAILY_BATCHES} {labelled_counts('arrivals', _EMITTED)}"
 
+HELD_COUNTS = f"""
+WITH {MESSAGES}
+SELECT * RENAME (call_count AS held_count),
+       (SELECT max(call_date_time) - INTERVAL 5 MINUTE FROM messages) AS final_watermark
+FROM ({labelled_counts("messages", f"NOT {_CLOSED}")})"""
+
 CORRECTED_COUNTS = f"""
 WITH {_DAILY_BATCHES}
 SELECT original_crime_type_name, disposition, window_start, window_end,

@@ -69,10 +69,10 @@ elements AS MATERIALIZED (
           FROM {table}))"""
 
 
-def file_calls(table: str = "call_files") -> str:
-    """``file_calls``: the typed calls in the readable files of ``table``."""
+def file_calls(table: str = "call_files", column: str = "file_name") -> str:
+    """``file_calls``: the typed calls in the readable files of ``table``, with one ``column``."""
     return f"""{elements_of(table)},
-file_calls AS (SELECT file_name, {_TYPED_FIELDS} FROM elements WHERE json_type(body) = 'OBJECT')"""
+file_calls AS (SELECT {column}, {_TYPED_FIELDS} FROM elements WHERE json_type(body) = 'OBJECT')"""
 
 
 # Every entry of the code files, and the complete ones with their place in the order of precedence.

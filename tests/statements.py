@@ -28,6 +28,7 @@ STATEMENTS = {
     live_counts.triggered_counts: live_counts_sql.RUNNING_COUNTS,
     live_counts.stream_labelled_counts: live_counts_sql.CLOSED_COUNTS,
     live_counts.correct_closed_counts: live_counts_sql.CORRECTED_COUNTS,
+    live_counts.export_saved_stream_state: live_counts_sql.HELD_COUNTS,
     live_counts.run_both_count_streams: live_counts_sql.RUNNING_AND_CLOSED_COUNTS,
     live_counts.files_to_labelled_counts: live_counts_sql.LABELLED_COUNTS_OF_FILES,
     live_counts.resume_counts_after_stop: live_counts_sql.COUNTS_AT_STOP_AND_END,
@@ -61,6 +62,7 @@ STATEMENTS = {
     history.follow_up_crime_types: history_sql.FOLLOW_UPS,
     history.link_calls_into_incidents: history_sql.INCIDENTS,
     data_quality.latest_call_versions: data_quality_sql.CURRENT_VERSIONS,
+    data_quality.consolidate_call_sources: data_quality_sql.CONSOLIDATED_DAILY_COUNTS,
     data_quality.repair_call_times: data_quality_sql.REPAIRED_TIMES,
     data_quality.call_field_profile: data_quality_sql.FIELD_PROFILE,
     data_quality.call_consistency_audit: data_quality_sql.CONTRADICTIONS_BY_AGENCY,
@@ -71,6 +73,7 @@ STATEMENTS = {
     data_quality.payload_schema_drift: data_quality_sql.FIELDS_SENT,
     data_quality.topic_offset_audit: data_quality_sql.OFFSET_GAPS,
     data_quality.resent_message_report: data_quality_sql.RESENT_PAYLOADS,
+    data_quality.sender_clock_skew: data_quality_sql.EARLY_SENDERS,
     capacity.progress_report: capacity_sql.BATCH_REPORT,
     capacity.compare_tuning_settings: capacity_sql.SETTINGS_COMPARISON,
     capacity.falling_behind_streaks: capacity_sql.OVERRUN_STREAKS,

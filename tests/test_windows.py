@@ -1,6 +1,7 @@
 """Window edges, and what each kind of count does with late calls."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,6 +140,28 @@ def test_late_messages_follow_the_lateness(spark, feed, settings, tmp_path, minu
     assert rows(late.read(), "msg_offset", "windows_missed") == missed
 
 
+def test_held_counts_are_read_from_a_checkpoint_that_can_still_resume(
+    spark, archive, codes, settings, tmp_path
+):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    counts = ClosedCounts(spark, str(tmp_path / "counts"), codes)
+    assert rows(counts.held(settings)) == []
+    topic.restore(archive.where("msg_offset <= 1"))
+    await_streams(counts.start(topic.read_stream(max_messages=None), settings))
+
+    def saved():
+        files = Path(settings.checkpoints).rglob("*")
+        return {file: file.read_bytes() for file in files if file.is_file()}
+
+    before, watermark = saved(), at("09:59:59.999999")
+    held = rows(counts.held(settings), "window_start", "held_count", "final_watermark")
+    assert held == [(at("10:00"), 2, watermark), (at("09:55"), 2, watermark)]
+    assert saved() == before
+    topic.restore(archive.where("msg_offset = 4"))
+    await_streams(counts.start(topic.read_stream(max_messages=None), settings))
+    assert rows(counts.read(), "window_start", "call_count") == [row[:2] for row in held]
+
+
 def test_restarts_emit_each_closed_window_once(spark, codes, interrupted):
     closed = interrupted(lambda path: ClosedCounts(spark, path, codes))
     assert rows(closed, CRIME_TYPE, "call_count") == [("a", 2), ("a", 2), ("b", 1), ("b", 1)]
