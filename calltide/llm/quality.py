@@ -49,7 +49,7 @@ def standard_rules() -> dict[str, Column]:
         "lines_end_sentences": _vote(ended_lines >= 0.9, ended_lines < 0.3),
         "few_symbols": _few("n_symbols", "n_words", 0.03, 0.1),
         "few_non_letters": _few("n_non_letters", "word_chars", 0.1, 0.3),
-        "few_odd_words": _few("n_odd_words", "n_words", 0.1, 0.3),
+        "few_odd_signs": _few("n_odd_signs", "n_words", 0.1, 0.3),
         "few_capitals": _few("n_capitals", "word_chars", 0.1, 0.3),
         "few_duplicate_lines": _few("n_dup_lines", "n_lines", 0.1, 0.3),
         "few_echoed_words": _few("n_echo_words", "n_words", 0.1, 0.3),

@@ -1,27 +1,33 @@
 """Counts that describe how a text is written, in DataFrame functions and without a shuffle."""
 
+from collections.abc import Callable
+from functools import reduce
+from string import ascii_lowercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltide.llm.columns import WORD, count_matches, let, matches, text_of
+from calltide.llm.columns import count_matches, let, text_of
 from calltide.llm.rows import wrap
 
 REPEAT_WINDOW = 5
 
 _SYMBOL = r"[#*$%&|<>]"
-_NOT_LOWER_CASE = r"[^\p{Ll}\s]+"
 _LINE_ENDINGS = list(".!?:\"'”»)。！？")
+_OTHER_BLANKS = "\t\n\v\f\r"
 
-# The first character of a word that is not letters or a number with at most ordinary punctuation.
-_ODD_WORD = r"""(?<!\S)(?![("'“«¿¡]?[\p{L}\p{M}\p{N}'’-]++[)"”»]?[.,;:!?]?[)"'”»]?(?!\S))\S"""
+# Most of a text is spaces and a to z. Slower patterns only look at what this one leaves.
+_COMMON = f"[ {ascii_lowercase}]+"
 
+# A run of signs, unless it is one punctuation mark or a bracket or quote, or one of each.
+_SIGN, _QUOTE, _MARK = r"[^\p{L}\p{M}\p{N}\s]", "[()\"'“”’«»¿¡]", "[-–—/.,;:!?。、，！？]"
+_ODD_SIGNS = f"(?<!{_SIGN})(?={_SIGN})(?!{_QUOTE}?{_MARK}?{_QUOTE}?(?!{_SIGN})){_SIGN}"
 
-def _count(items: Column) -> Column:
-    return F.size(items).cast("long")
+_START_BITS = 31
 
 
-def _has_repeats(items: Column) -> Column:
-    return F.size(F.array_distinct(items)) < F.size(items)
+def _count(items: Column) -> Column:
+    return F.size(items).cast("long")
 
 
 def _covered(starts: Column) -> Column:
@@ -33,38 +39,52 @@ def _covered(starts: Column) -> Column:
     return F.aggregate(F.transform(starts, added), F.lit(0), lambda total, more: total + more)
 
 
-def _repeated_starts(ordered: Column) -> Column:
-    """Of windows sorted by their words, the ascending positions of those equal to a neighbour."""
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key`` another item has too. Items must sort by their key first."""
+
+    def next_to_equal(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+            return (key(item) == key(before)) | (key(item) == key(after))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), next_to_equal)
+
+
+def _window_hashes(hashes: Column) -> Column:
+    """A hash of each window of words, from the hashes of the words."""
 
-    def has_twin(window: Column, at: Column) -> Column:
-        return window.words.isin(F.get(ordered, at - 1).words, F.get(ordered, at + 1).words)
+    def combined(start: Column) -> Column:
+        parts = (F.shiftleft(hashes[start + shift], shift) for shift in range(REPEAT_WINDOW))
+        return reduce(lambda one, other: one.bitwiseXOR(other), parts)
 
-    return F.sort_array(F.filter(ordered, has_twin).start)
+    return F.transform(F.sequence(F.lit(0), F.size(hashes) - REPEAT_WINDOW), combined)
 
 
 def _repeat_words(words: Column) -> Column:
-    """Words in windows that occur twice. Windows are sorted only if two of them hash alike."""
+    """Words in windows that occur twice. Only windows that hash alike are compared in full."""
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + shift] for shift in range(REPEAT_WINDOW)]
+    def spelled(suspect: Column) -> Column:
+        start = suspect.bitwiseAND(2**_START_BITS - 1).cast("int")
+        window = F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ")
+        return F.struct(window.alias("words"), start.alias("start"))
 
-    def spelled(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+    def count(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda value, start: F.shiftleft(value, _START_BITS) + start)
+        suspects = _with_twins(placed, lambda one: F.shiftright(one, _START_BITS))
+        repeated = _with_twins(F.transform(suspects, spelled), lambda one: one.words)
+        any_alike = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(any_alike, let(F.sort_array(repeated.start), _covered))
 
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    repeated = let(F.sort_array(F.transform(starts, spelled)), _repeated_starts)
-    return (
-        F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(let(hashes, _has_repeats), let(repeated, _covered))
-        .otherwise(0)
-        .cast("long")
-    )
+    hashes = let(F.transform(words, lambda word: F.xxhash64(word)), _window_hashes)
+    return F.zeroifnull(F.when(F.size(words) > REPEAT_WINDOW, let(hashes, count))).cast("long")
 
 
 def _echoes(words: Column) -> Column:
-    """The words that equal one of the two before them."""
-    return F.filter(words, lambda word, at: word.isin(F.get(words, at - 1), F.get(words, at - 2)))
+    """One entry for each word that the next word repeats."""
+    following = F.slice(words, 2, F.size(words))
+    return F.array_remove(F.zip_with(words, following, lambda a, b: a.eqNullSafe(b)), False)
 
 
 def _is_ended(line: Column) -> Column:
@@ -74,24 +94,26 @@ def _is_ended(line: Column) -> Column:
 def measure(docs: DataFrame, text_column: str) -> DataFrame:
     """Each document as ``row``, beside the counts of its whole text; all are 0 if that is null."""
     text = text_of(text_column)
-    words, lines, rest = F.col("words"), F.col("lines"), F.col("not_lower_case")
+    spaced = reduce(lambda rest, one: F.replace(rest, F.lit(one), F.lit(" ")), _OTHER_BLANKS, text)
+    words, lines, uncommon = F.col("words"), F.col("lines"), F.col("uncommon")
     parts = wrap(
         docs,
-        words=matches(text, WORD),
+        characters=F.length(text),
+        between_blanks=F.split(spaced, " "),
         lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
-        not_lower_case=F.array_join(matches(text, _NOT_LOWER_CASE), ""),
-        n_odd_words=count_matches(text, _ODD_WORD),
-    )
+        uncommon=F.regexp_replace(text, _COMMON, " "),
+    ).withColumn("words", F.array_remove("between_blanks", ""))
     counts = {
         "n_words": _count(words),
-        "word_chars": F.length(F.concat_ws("", words)).cast("long"),
-        "n_symbols": count_matches(rest, _SYMBOL),
-        "n_capitals": count_matches(rest, r"\p{Lu}"),
-        "n_non_letters": count_matches(rest, r"[^\p{L}\p{M}]"),
+        "word_chars": F.col("characters") - (_count(F.col("between_blanks")) - 1),
+        "n_symbols": count_matches(uncommon, _SYMBOL),
+        "n_capitals": count_matches(uncommon, r"\p{Lu}"),
+        "n_non_letters": count_matches(uncommon, r"[^\s\p{L}\p{M}]"),
+        "n_odd_signs": count_matches(uncommon, _ODD_SIGNS),
         "n_lines": _count(lines),
         "n_dup_lines": _count(lines) - _count(F.array_distinct(lines)),
         "n_ended_lines": _count(F.filter(lines, _is_ended)),
         "n_echo_words": _count(_echoes(words)),
         "n_repeat_words": _repeat_words(words),
     }
-    return parts.withColumns(counts).select("row", "n_odd_words", *counts)
+    return parts.withColumns(counts).select("row", *counts)
