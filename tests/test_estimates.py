@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from calltide.analytics.places import daily_place_sketches, distinct_place_estimates
 from calltide.plans import capacity, history, live_calls
 from calltide.schemas import CALL_TIME, CRIME_TYPE
-from calltide.sources.replay import replay
+from calltide.sources.replay import Replay
 from calltide.streaming.activity import FrequentPlaces
-from calltide.streaming.runner import await_streams
+from calltide.streaming.runner import run_replay
 from tests.support import messages_table, place_of, rows, sent_calls, stored_rows
 
 
@@ -80,9 +80,9 @@ def test_few_counters_find_an_address_that_is_never_busiest_in_a_batch(spark, se
         bursts = [f"{batch} Burst St {number}" for number in range(5)] * 30
         addresses += ["1 Steady St"] * 28 + bursts + [f"{batch} Lone St {n}" for n in range(22)]
     sent = messages_table(spark, [{"address": address} for address in addresses])
-    feed = replay(sent, F.floor(F.col("msg_offset") / 200), str(tmp_path / "replay"))
+    feed = Replay(sent, F.floor(F.col("msg_offset") / 200), str(tmp_path / "replay"))
     places = FrequentPlaces(spark, str(tmp_path / "places"), one_in=12, counters=20)
-    await_streams(places.start(feed, settings))
+    run_replay(feed, settings, places.start)
     assert places.state.read().count() <= 20
     ((_, address, estimate, total),) = rows(places.read())
     assert (address, total) == ("1 Steady St", 1000)
