@@ -13,7 +13,6 @@ from calltide.llm.columns import quotient
 from calltide.llm.groups import with_first_of_group
 from calltide.llm.rows import number_rows, unwrap, wrap
 from calltide.llm.tiles import Tile, links, unit_vectors, unite
-from calltide.operators.joins import join_on
 from calltide.sources.scratch import materialize, temporary_tables
 
 THRESHOLD = 0.95
