@@ -1,5 +1,6 @@
 """Folders of whole files, read as rows of ``file_name`` and ``file_text``."""
 
+import json
 import re
 import uuid
 from collections.abc import Iterator
@@ -54,10 +55,12 @@ class FileFolder:
 
         They come from the stream's own log in its ``checkpoint``, so nothing is listed again.
         """
-        log = self.spark.read.text(f"{checkpoint}/sources/0/{number}{{,.compact}}")
-        entries = log.select(F.from_json("value", "path string, batchId long").alias("entry"))
-        path = F.url_decode(F.replace("entry.path", F.lit("+"), F.lit("%2B")))
-        return entries.where(F.col("entry.batchId") == number).select(self._name(path))
+        saved = SharedPath(self.spark, checkpoint)
+        entries = list(range(_log_offset(saved, number - 1) + 1, _log_offset(saved, number) + 1))
+        log = self.spark.read.text([f"{saved}/sources/0/{entry}{{,.compact}}" for entry in entries])
+        files = log.select(F.from_json("value", "path string, batchId long").alias("file"))
+        paths = files.where(F.col("file.batchId").isin(entries)).select("file.path").distinct()
+        return paths.select(self._name(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))))
 
     def _files_without_bytes(self) -> DataFrame:
         """The files for which Spark's scans return no row. Executors list them, by subfolder."""
@@ -93,6 +96,14 @@ class FileFolder:
         return files.select(self._name(F.col("path")), text)
 
 
+def _log_offset(checkpoint: SharedPath, batch: int) -> int:
+    """The last entry of a file stream's log that had been taken by the end of a batch."""
+    if batch < 0:
+        return -1
+    *_, offset = (checkpoint / f"offsets/{batch}").read_text().splitlines()
+    return json.loads(offset)["logOffset"]
+
+
 def _unescaped(path: Column) -> Column:
     escaped = F.substring_index(path, _NAME_BEGINS, -1)
     return F.url_decode(F.replace(escaped, F.lit(_NAME_RUNS_ON)))

@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import UTC
 from decimal import Decimal
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,6 +128,26 @@ def test_each_file_is_reported_once_over_many_batches(spark, settings, tmp_path)
     assert_rows(publisher.unreadable.read(), [(f"{number}.json",) for number in range(11)])
 
 
+def test_files_found_just_before_a_crash_are_reported_with_the_next(spark, settings, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def publish(run: str) -> FilePublisher:
+        (inbox / f"{run}-empty").touch()
+        (inbox / f"{run}-full").write_text("[1]")
+        topic = FolderTopic(spark, f"{tmp_path}/{run}/topic")
+        publisher = FilePublisher(FileFolder(spark, str(inbox)), topic, f"{tmp_path}/{run}/report")
+        await_streams(publisher.start(settings))
+        return publisher
+
+    publish("first")
+    # Leave the checkpoint as if the stream had found the files, and died before starting a batch.
+    for log in ("commits", "offsets"):
+        for file in Path(settings.checkpoint_of(FilePublisher.job), log).iterdir():
+            file.unlink()
+    assert rows(publish("second").unreadable.read()) == [("first-empty",), ("second-empty",)]
+
+
 def test_the_call_table_comes_back_from_the_topic_unchanged(spark, data_dir):
     returned = ingest.publish_call_table(spark, data_dir)
     history = stored_rows(data_dir, "service_calls")
