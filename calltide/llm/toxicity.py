@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from calltide.llm.columns import matches, text_of
 from calltide.llm.rows import unwrap, wrap
+from calltide.operators.ordered import top_per_group
 from calltide.sources.scratch import temporary_tables
 
 MAX_CUES = 2000
@@ -31,6 +32,10 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 _LEAST_LIFT = 3
 _LEAST_EVIDENCE = 4
 
+# All rare words of a toxic text with many near copies look like cues, and would crowd out the real
+# ones. They mostly have the same witness, so only the best few of each witness are candidates.
+_CUES_PER_WITNESS = 20
+
 _FIRST_BIAS, _LEAST_BIAS = -9.0, -14.0
 _FIRST_WEIGHT, _MOST_WEIGHT = 8.0, 20.0
 _WRONG_LABELS = 0.01
@@ -80,10 +85,12 @@ class ToxicityModel:
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
-    """In how many examples each word is used, and how many of those ``hits`` are toxic."""
+    """Each word's ``uses`` in examples, the toxic ``hits``, and the first hit as ``witness``."""
     word = F.explode(F.array_distinct(_words(F.col("text")))).alias("word")
-    by_word = examples.select("toxic", word).groupBy("word")
-    return by_word.agg(F.count("*").alias("uses"), F.count_if("toxic").alias("hits"))
+    by_word = examples.select(F.when(F.col("toxic"), F.col("draw")).alias("hit"), word)
+    return by_word.groupBy("word").agg(
+        F.count("*").alias("uses"), F.count("hit").alias("hits"), F.min("hit").alias("witness")
+    )
 
 
 def _likely_cues(words: DataFrame, toxic_share: float, most: int) -> dict[str, float]:
@@ -99,7 +106,9 @@ def _likely_cues(words: DataFrame, toxic_share: float, most: int) -> dict[str, f
     )
     lifts = hits * (1 - toxic_share) >= misses * toxic_share * _LEAST_LIFT
     likely = words.where(lifts & (evidence >= _LEAST_EVIDENCE)).withColumn("evidence", evidence)
-    best = likely.orderBy(F.desc("evidence"), "word").take(most)
+    order = [F.desc("evidence"), "word"]
+    varied = top_per_group(likely, ["witness"], order, _CUES_PER_WITNESS, "rank")
+    best = varied.orderBy(*order).take(most)
     by_chance = log1p(words.count())
     return {row.word: max(by_chance - row.evidence, 0) for row in best}
 

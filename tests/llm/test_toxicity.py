@@ -40,6 +40,16 @@ def test_length_neither_hides_nor_invents_an_insult(spark, model):
     assert clean.score < 0.5 < 0.9 < toxic.score
 
 
+def test_near_copies_of_one_toxic_text_do_not_crowd_out_rarer_insults(spark):
+    original = " ".join(f"Rare{n}." for n in range(300)) + f" {INSULTS[0]}!"
+    examples = [(f"{original} Copy{n}.", 1) for n in range(40)]
+    examples += [(f"{prose(n)} {INSULTS[n % 3]}!", 1) for n in range(36)]
+    examples += [(prose(n), 0) for n in range(400)]
+    fitted = fit_toxicity(spark.createDataFrame(examples, LABELLED), max_cues=100)
+    texts = spark.createDataFrame(zip([*INSULTS, "Rare0. Rare1."]), "text string")
+    assert [row.score > 0.7 for row in fitted.score(texts).collect()] == [True, True, True, False]
+
+
 def test_one_label_alone_teaches_nothing(spark, odd_docs):
     blind = fit_toxicity(spark.createDataFrame([("Grobnik.", 1)], LABELLED))
     assert blind.score(odd_docs).where("score between 0 and 0.1").count() == odd_docs.count()
