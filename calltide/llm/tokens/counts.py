@@ -17,8 +17,9 @@ from calltide.llm.tokens.compiler import compile_tokenizer
 _SCAN_LENGTH = 2**21
 
 
-def _scan_groups(texts: pa.Array) -> Iterator[list[str]]:
-    return in_groups((text.as_py() for text in texts), _SCAN_LENGTH)
+def _scan_groups(batches: Iterator[pa.Array]) -> Iterator[list[str]]:
+    for texts in batches:
+        yield from in_groups((text.as_py() for text in texts), _SCAN_LENGTH)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, *, text_column: str = "text") -> DataFrame:
@@ -31,9 +32,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, text_column: str = "te
     tokenizer = share(docs.sparkSession, compile_tokenizer(tokenizer_path))
 
     @F.arrow_udf("long")
-    def token_count(texts: pa.Array) -> pa.Array:
-        counts = [n for group in _scan_groups(texts) for n in tokenizer.value.count(group)]
-        return pa.array(counts, pa.int64())
+    def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _scan_groups(batches):
+            yield pa.array(tokenizer.value.count(texts), pa.int64())
 
     return docs.withColumn("n_tokens", token_count(unicode_text(text_column)))
 
@@ -43,9 +44,8 @@ def token_ids(spark: SparkSession, tokenizer_path: str, text_column: str = "text
     tokenizer = share(spark, compile_tokenizer(tokenizer_path))
 
     @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        groups = map(tokenizer.value.encode, _scan_groups(texts))
-        parts = [pa.array(group, pa.binary()) for group in groups]
-        return pa.chunked_array(parts, pa.binary()).combine_chunks()
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _scan_groups(batches):
+            yield pa.array(tokenizer.value.encode(texts), pa.binary())
 
     return encode(unicode_text(text_column))

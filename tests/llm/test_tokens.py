@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from calltide.llm import queries
-from calltide.llm.tokens import merger
+from calltide.llm.tokens import counts, merger
 from calltide.llm.tokens.compiler import compile_tokenizer
 from calltide.llm.tokens.scan import Scan
 from tests.llm.corpus import in_order
@@ -68,7 +68,8 @@ def test_other_kinds_of_tokenizer_are_refused():
         compile_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def test_counts_of_all_documents(spark, corpus_dir, corpus, library_tokenizer):
+def test_counts_of_all_documents(spark, corpus_dir, corpus, library_tokenizer, monkeypatch):
+    monkeypatch.setattr(counts, "_SCAN_LENGTH", 50_000)
     expected = []
     for row in corpus:
         tokens = len(library_tokenizer.encode(row.text or "", add_special_tokens=False))
