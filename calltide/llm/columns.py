@@ -22,6 +22,11 @@ def utf8_bytes(name: str) -> Column:
     return text_of(name).cast("binary")
 
 
+def content_key(name: str) -> Column:
+    """A 128-bit digest of the text. Unlike an id, it is never null or shared by other texts."""
+    return F.substring(F.unhex(F.sha2(utf8_bytes(name), 256)), 1, 16)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches of ``pattern``, as an array."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)

@@ -12,8 +12,10 @@ from math import log, tanh
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltide.llm.rows import unwrap
+from calltide.llm.columns import content_key
+from calltide.llm.rows import unwrap, wrap
 from calltide.llm.text_measures import measure
+from calltide.operators.joins import join_on
 from calltide.sources.scratch import materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -139,7 +141,8 @@ def judge_quality(
 
     A text with under 10 words, or with over 20% of them in repeated five-word windows, is
     ``base_failed`` and never kept. Any other is kept if its quality reaches ``threshold``. A rule
-    votes by its sign, and abstains with 0 or null. Texts are measured once and never shuffled.
+    votes by its sign, and abstains with 0 or null. Texts are measured once, only their counts are
+    stored, and they are shuffled only if the caller goes on to use them.
 
     A null text has no words. Each copy of a repeated row is counted and judged, and no rows give
     no rows.
@@ -147,14 +150,17 @@ def judge_quality(
     rules = rules or standard_rules()
     votes = [F.nvl(F.sign(rule), F.lit(ABSTAIN)).cast("byte") for rule in rules.values()]
     named = F.struct(*(vote.alias(name) for name, vote in zip(rules, votes)))
-    voted = materialize(measure(docs, text_column)).withColumn("votes", named)
-    model = fit_label_model(voted.select("votes.*"))
+    counts = materialize(measure(docs, text_column))
+    model = fit_label_model(counts.select(named.alias("votes")).select("votes.*"))
 
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MOST_REPEAT_PERCENT * words
     judged = (
-        voted.withColumn("quality", model.posterior([F.col("votes")[name] for name in rules]))
+        counts.distinct()
+        .withColumn("votes", named)
+        .withColumn("quality", model.posterior([F.col("votes")[name] for name in rules]))
         .withColumn("base_failed", (words < LEAST_WORDS) | repetitive)
         .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
     )
-    return unwrap(judged, *judged.drop("row").columns)
+    keyed = wrap(docs, key=content_key(text_column))
+    return unwrap(join_on(keyed, judged, ["key"]), *judged.drop("key").columns)

@@ -5,16 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltide.llm.columns import utf8_bytes
+from calltide.llm.columns import content_key, utf8_bytes
 from calltide.llm.repeats.search import RepeatSearch
 from calltide.llm.rows import unwrap, wrap
 from calltide.operators.joins import join_on
 
 
-def _content_key(data: Column) -> Column:
-    return F.substring(F.unhex(F.sha2(data, 256)), 1, 16)
-
-
 def _merge_ranges(covered: DataFrame) -> DataFrame:
     """Each text's maximal ``spans``. Its ranges end in the order in which they start."""
     ranges = F.col("ranges")
@@ -69,13 +65,11 @@ def remove_repeats(
     nothing; a longer one that occurs twice loses everything, also if its row is merely repeated.
     No other column matters, and no rows give no rows.
     """
-    data = utf8_bytes(text_column)
+    data, key = utf8_bytes(text_column), content_key(text_column)
     long_enough = docs.where(F.length(data) >= search.window)
-    texts = long_enough.select(
-        _content_key(data).alias("key"), F.lit(1).cast("long").alias("copies"), data.alias("data")
-    )
+    texts = long_enough.select(key, F.lit(1).cast("long"), data).toDF("key", "copies", "data")
     found = _merge_ranges(search.covered(texts))
-    marked = join_on(wrap(docs, key=_content_key(data)), found, ["key"], "left")
+    marked = join_on(wrap(docs, key=key), found, ["key"], "left")
     spans = F.coalesce("spans", F.array())
     marked = marked.withColumns({"spans": spans, "data": utf8_bytes(f"row.{text_column}")})
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, one: n + one.end - one.start)

@@ -7,8 +7,7 @@ from string import ascii_lowercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltide.llm.columns import count_matches, let, text_of
-from calltide.llm.rows import wrap
+from calltide.llm.columns import content_key, count_matches, let, text_of
 
 REPEAT_WINDOW = 5
 
@@ -92,16 +91,16 @@ def _is_ended(line: Column) -> Column:
 
 
 def measure(docs: DataFrame, text_column: str) -> DataFrame:
-    """Each document as ``row``, beside the counts of its whole text; all are 0 if that is null."""
+    """For each row, its text's ``key`` and the counts of the whole text, all 0 if it is null."""
     text = text_of(text_column)
     spaced = reduce(lambda rest, one: F.replace(rest, F.lit(one), F.lit(" ")), _OTHER_BLANKS, text)
     words, lines, uncommon = F.col("words"), F.col("lines"), F.col("uncommon")
-    parts = wrap(
-        docs,
-        characters=F.length(text),
-        between_blanks=F.split(spaced, " "),
-        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
-        uncommon=F.regexp_replace(text, _COMMON, " "),
+    parts = docs.select(
+        content_key(text_column).alias("key"),
+        F.length(text).alias("characters"),
+        F.split(spaced, " ").alias("between_blanks"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
+        F.regexp_replace(text, _COMMON, " ").alias("uncommon"),
     ).withColumn("words", F.array_remove("between_blanks", ""))
     counts = {
         "n_words": _count(words),
@@ -116,4 +115,4 @@ def measure(docs: DataFrame, text_column: str) -> DataFrame:
         "n_echo_words": _count(_echoes(words)),
         "n_repeat_words": _repeat_words(words),
     }
-    return parts.withColumns(counts).select("row", *counts)
+    return parts.withColumns(counts).select("key", *counts)
