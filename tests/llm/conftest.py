@@ -1,10 +1,18 @@
 import pytest
+from hypothesis import HealthCheck
+from hypothesis import settings as hypothesis_settings
 from tokenizers import Tokenizer
 
 from calltide.llm.queries import tokenizer_path
 from calltide.session import temporary_settings
 from tests.llm.corpus import DOCUMENT, odd_documents
 
+# These properties are about results, and share the machine with a JVM that may be busy.
+hypothesis_settings.register_profile(
+    "untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+hypothesis_settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def library_tokenizer():
