@@ -1,11 +1,11 @@
 """Toxicity by multiple-instance learning: a document is toxic if any one of its sentences is.
 
-A sentence is toxic with a probability that is logistic in the words it holds, and a document's
-score is the noisy-or of its sentences. Only documents are labelled, yet the fitted model says
-which sentences are to blame. Scoring uses DataFrame functions alone and needs no shuffle.
+A sentence is toxic with a probability that is logistic in its words and their stems, and a
+document's score is the noisy-or of its sentences. Only documents are labelled, yet the fitted model
+says which sentences are to blame. Scoring uses DataFrame functions alone and needs no shuffle.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from math import log1p
 
@@ -27,6 +27,9 @@ MAX_EXAMPLES = 20_000
 _SENTENCE = r"[^\s.!?][^.!?\n]*[.!?]*"
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# A stem is this many first letters of a word. It pools the evidence of rare inflected forms.
+_SHORT_STEM, _LONG_STEM = 4, 6
+
 # A candidate cue raises the odds that a document is toxic at least this many times, and the
 # log-likelihood ratio against that being chance is at least this.
 _LEAST_LIFT = 3
@@ -47,13 +50,34 @@ def _words(text: Column) -> Column:
     return matches(F.lower(text), _WORD)
 
 
-def _cues_in(sentence: Column, cues: Iterable[str]) -> Column:
-    return F.array_distinct(F.filter(_words(sentence), lambda word: word.isin(list(cues))))
+def _short_stem(word: Column) -> Column:
+    return F.substring(word, 1, _SHORT_STEM)
+
+
+def _forms(words: Column) -> Column:
+    """Each different word, closed by a space so that it equals no stem, and its stems."""
+
+    def of_word(word: Column) -> Column:
+        whole = F.concat(word, F.lit(" "))
+        stems = _short_stem(whole), F.substring(whole, 1, _LONG_STEM)
+        return F.array_distinct(F.array(whole, *stems))
+
+    return F.flatten(F.transform(F.array_distinct(words), of_word))
+
+
+def _cues_in(sentence: Column, cues: Collection[str]) -> Column:
+    """The cues among the sentence's forms. One lookup rules out most words with all their forms."""
+    stems = sorted({cue[:_SHORT_STEM].rstrip() for cue in cues})
+    suspects = F.filter(_words(sentence), lambda word: _short_stem(word).isin(stems))
+    return F.filter(_forms(suspects), lambda form: form.isin(list(cues)))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log odds: ``bias`` plus the weight of each different cue word in it."""
+    """A sentence's log odds: ``bias`` plus the weights of each different word and of its stems.
+
+    A cue that ends in a space is a whole word, and any other is a stem.
+    """
 
     bias: float
     weights: Mapping[str, float]
@@ -84,20 +108,21 @@ class ToxicityModel:
         return unwrap(judged, score=1 - harmless, offending=offending)
 
 
-def _word_counts(examples: DataFrame) -> DataFrame:
-    """Each word's ``uses`` in examples, the toxic ``hits``, and the first hit as ``witness``."""
-    word = F.explode(F.array_distinct(_words(F.col("text")))).alias("word")
-    by_word = examples.select(F.when(F.col("toxic"), F.col("draw")).alias("hit"), word)
-    return by_word.groupBy("word").agg(
+def _form_counts(examples: DataFrame) -> DataFrame:
+    """Each form's ``uses`` in examples, the toxic ``hits``, and the first hit as ``witness``."""
+    form = F.explode(F.array_distinct(_forms(_words(F.col("text"))))).alias("form")
+    by_form = examples.select(F.when(F.col("toxic"), F.col("draw")).alias("hit"), form)
+    return by_form.groupBy("form").agg(
         F.count("*").alias("uses"), F.count("hit").alias("hits"), F.min("hit").alias("witness")
     )
 
 
-def _likely_cues(words: DataFrame, toxic_share: float, most: int) -> dict[str, float]:
-    """The words that lean most clearly towards toxic documents, each with the doubt about it.
+def _likely_cues(forms: DataFrame, toxic_share: float, most: int) -> dict[str, float]:
+    """The forms that lean most clearly towards toxic documents, each with the doubt about it.
 
-    Among n harmless words, chance gives the best an evidence of about log n. The doubt is how far
-    a word falls short of that.
+    Among n harmless forms, chance gives the best an evidence of about log n. The doubt is how far
+    a form falls short of that. A stem that occurs no more often than a longer form gives way to
+    it, so that one insult casts no suspicion on all words that begin like it.
     """
     hits, misses = F.col("hits"), F.col("uses") - F.col("hits")
     evidence = sum(
@@ -105,15 +130,17 @@ def _likely_cues(words: DataFrame, toxic_share: float, most: int) -> dict[str, f
         for seen, share in ((hits, toxic_share), (misses, 1 - toxic_share))
     )
     lifts = hits * (1 - toxic_share) >= misses * toxic_share * _LEAST_LIFT
-    likely = words.where(lifts & (evidence >= _LEAST_EVIDENCE)).withColumn("evidence", evidence)
-    order = [F.desc("evidence"), "word"]
-    varied = top_per_group(likely, ["witness"], order, _CUES_PER_WITNESS, "rank")
+    likely = forms.where(lifts & (evidence >= _LEAST_EVIDENCE))
+    alike = likely.groupBy(_short_stem(F.col("form")).alias("stem"), "uses", "hits", "witness")
+    longest = alike.agg(F.max("form").alias("form")).withColumn("evidence", evidence)
+    order = [F.desc("evidence"), "form"]
+    varied = top_per_group(longest, ["witness"], order, _CUES_PER_WITNESS, "rank")
     best = varied.orderBy(*order).take(most)
-    by_chance = log1p(words.count())
-    return {row.word: max(by_chance - row.evidence, 0) for row in best}
+    by_chance = log1p(forms.count())
+    return {row.form: max(by_chance - row.evidence, 0) for row in best}
 
 
-def _bags(examples: DataFrame, cues: Iterable[str]) -> DataFrame:
+def _bags(examples: DataFrame, cues: Collection[str]) -> DataFrame:
     """Of each example only its label, its number of sentences and the cues of those with any."""
     found = F.transform(matches(F.col("text"), _SENTENCE), lambda one: _cues_in(one, cues))
     return examples.select("draw", "toxic", found.alias("found")).select(
@@ -172,7 +199,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn sentence scores from documents labelled 0 or 1.
 
-    All labelled texts are counted to choose up to ``max_cues`` candidate words. Their weights are
+    All labelled texts are counted to choose up to ``max_cues`` words and stems. Their weights are
     fitted on a sample of at most ``max_examples`` texts, drawn by hash and reduced to their cues.
 
     A null label is ignored, a null text is empty, and copies with one label count once. Unless both
@@ -183,8 +210,8 @@ def fit_toxicity(
     with temporary_tables(labelled.sparkSession) as store:
         examples = store(given.withColumn("draw", F.xxhash64("*")).dropDuplicates(["draw"]))
         total, hits = examples.agg(F.count("*"), F.count_if("toxic")).first()
-        words = store(_word_counts(examples))
-        cues = _likely_cues(words, hits / total, max_cues) if 0 < hits < total else {}
+        forms = store(_form_counts(examples))
+        cues = _likely_cues(forms, hits / total, max_cues) if 0 < hits < total else {}
         if not cues:
             return ToxicityModel(_LEAST_BIAS, {})
         first_draws = examples.select("draw").orderBy("draw").limit(max_examples)

@@ -50,6 +50,19 @@ def test_near_copies_of_one_toxic_text_do_not_crowd_out_rarer_insults(spark):
     assert [row.score > 0.7 for row in fitted.score(texts).collect()] == [True, True, True, False]
 
 
+def test_a_stem_carries_over_to_forms_that_were_never_labelled(spark):
+    examples = [(f"{prose(n)} You {INSULTS[0]}{n}!", 1) for n in range(30)]
+    examples += [(f"{prose(n)} You friend{n}!", 0) for n in range(200)]
+    fitted = fit_toxicity(spark.createDataFrame(examples, LABELLED))
+    texts = spark.createDataFrame(zip(["You grobniks!", "You friends!"]), "text string")
+    assert [row.score > 0.7 for row in fitted.score(texts).collect()] == [True, False]
+
+
+def test_an_insult_with_one_form_leaves_words_that_begin_like_it_alone(spark, model):
+    texts = spark.createDataFrame(zip(["Grob fleet grobnia zurtles."]), "text string")
+    assert model.score(texts).first().score < 0.01
+
+
 def test_one_label_alone_teaches_nothing(spark, odd_docs):
     blind = fit_toxicity(spark.createDataFrame([("Grobnik.", 1)], LABELLED))
     assert blind.score(odd_docs).where("score between 0 and 0.1").count() == odd_docs.count()
