@@ -10,7 +10,8 @@ from calltide.functions.times import SECOND
 from calltide.schemas import CALL_TIME
 from calltide.sources.replay import Replay, replay_in_time_order
 from calltide.streaming.runner import for_each_batch, run_replay
-from tests.support import MIDNIGHT, call, calls_table, rows
+from calltide.streaming.tuning import tune
+from tests.support import MIDNIGHT, call, calls_table, messages_table, rows
 
 
 def recorder(seen: list, failing_at: int | None = None):
@@ -48,3 +49,25 @@ def test_a_replay_goes_on_from_the_batch_that_failed(spark, settings, tmp_path):
     for _ in range(2):
         run_replay(replay(), settings, recorder(seen))
         assert seen == [[-2, -1], [0, 1], [2, 3]]
+
+
+def test_a_trigger_lists_few_batches_however_many_came_before(spark, settings, tmp_path):
+    replay, seen = Replay(spark.range(7), F.col("id"), str(tmp_path / "replay")), []
+    with pytest.raises(StreamingQueryException, match="made up"):
+        run_replay(replay, settings, recorder(seen, failing_at=4))
+    run_replay(replay, settings, recorder(seen))
+    assert seen == [[number] for number in range(7)]
+    assert len(list((tmp_path / "replay" / "released").iterdir())) == 3
+
+
+def test_trials_under_one_limit_share_one_copy_of_the_topic(spark, monkeypatch):
+    publish, copies = Replay._publish, []
+
+    def noting(replay, *arguments, **options):
+        copies.append(replay)
+        publish(replay, *arguments, **options)
+
+    monkeypatch.setattr(Replay, "_publish", noting)
+    trials = tune(messages_table(spark, [call(time=MIDNIGHT)] * 8), [1, 2], [1], [2])
+    assert rows(trials, "batch_count", "input_rows") == [(4, 8)] * 2
+    assert len(copies) == 1
