@@ -194,8 +194,9 @@ def run_replay(
     settings: StreamSettings,
     *starts: Callable[[DataFrame, StreamSettings], StreamingQuery],
 ) -> list[StreamingQuery]:
-    """Start streams on a replay, release each batch when all have finished the last, and stop them.
+    """Start streams on a replay, release each batch when all have begun the last, and stop them.
 
+    A stream that overruns its interval thus finds the next batch at once, as with a real backlog.
     No batch runs between two of the replay's, since it would close windows early. If a stream has
     a watermark, one empty batch follows at the end. A failure stops all streams and is raised.
     """
@@ -206,11 +207,17 @@ def run_replay(
         for start in starts:
             queries.append(start(replay.stream, stepwise))
             started.callback(queries[-1].stop)
-        released = replay.released_count()
-        _await_deliveries(queries, released)
+        spark, released = replay.stream.sparkSession, replay.released_count()
+        streams = [
+            (query, SharedPath(spark, settings.checkpoint_of(settings.job_of(query.name))))
+            for query in queries
+        ]
         for batch in replay.waiting_batches():
+            while not all([_has_begun(*stream, released) for stream in streams]):
+                time.sleep(_POLL_SECONDS)
             replay.release(batch)
-            _await_deliveries(queries, released := released + 1)
+            released += 1
+        _await_deliveries(queries, released)
         if any("watermark" in query.lastProgress.eventTime for query in queries):
             replay.release_empty_batch()
             _await_deliveries(queries, released + 1)
@@ -228,6 +235,11 @@ def _has_taken(query: StreamingQuery, deliveries: int) -> bool:
     return offset["logOffset"] + 1 >= deliveries
 
 
+def _has_begun(query: StreamingQuery, checkpoint: SharedPath, deliveries: int) -> bool:
+    """Whether a stream has fixed the files of so many batches, so that no more can join them."""
+    return _has_taken(query, deliveries) or (checkpoint / f"offsets/{deliveries - 1}").exists()
+
+
 def _await_deliveries(queries: Sequence[StreamingQuery], deliveries: int) -> None:
     while not all([_has_taken(query, deliveries) for query in queries]):
         time.sleep(_POLL_SECONDS)

@@ -2,9 +2,11 @@
 
 from datetime import timedelta
 from itertools import count, pairwise
+from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from calltide.analytics.progress import parse_progress
 from calltide.functions.times import SECOND
@@ -12,12 +14,13 @@ from calltide.operators.payloads import parse_calls
 from calltide.plans import live_counts
 from calltide.plans.live_counts_sql import BATCH_SIZES, RUNNING_COUNTS
 from calltide.sources.commits import Batch
+from calltide.sources.replay import Replay
 from calltide.sources.stored import StoredTable
 from calltide.sources.topics import FolderTopic
 from calltide.streaming.activity import AddressSessions, AgencySilences
 from calltide.streaming.counts import CountApplication, RunningCounts
 from calltide.streaming.progress_log import read_log
-from calltide.streaming.runner import StreamSettings, run_together
+from calltide.streaming.runner import StreamSettings, for_each_batch, run_replay, run_together
 from calltide.streaming.stored_counts import SurgeAlerts
 from calltide.streaming.tuning import judge_trials
 from tests.support import (
@@ -141,6 +144,20 @@ def test_batches_keep_to_their_limit_and_their_trigger(spark, sample_dir, tmp_pa
     assert len(triggers) > 3 and all(earlier < later for earlier, later in pairwise(triggers))
 
 
+def test_the_next_batch_is_ready_before_a_slow_one_ends(spark, live, tmp_path):
+    replay, seen = Replay(spark.range(3), F.col("id"), str(tmp_path / "replay")), []
+
+    def overrun(values, batch):
+        deadline = monotonic() + 10
+        while f"batch={batch.number + 1}" in replay.waiting_batches() and monotonic() < deadline:
+            sleep(0.05)
+        sleep(2 * live.trigger_interval.total_seconds())
+        seen.append((rows(values), replay.waiting_batches()))
+
+    run_replay(replay, live, lambda stream, paced: for_each_batch(stream, "slow", overrun, paced))
+    assert seen == [([(0,)], ["batch=2"]), ([(1,)], []), ([(2,)], [])]
+
+
 def test_the_main_count_takes_a_limit_and_a_trigger(spark, sample_dir):
     counts = live_counts.stream_crime_type_counts(spark, sample_dir, 500, SECOND / 10)
     assert_matches_sql(counts, RUNNING_COUNTS, sample_dir)
