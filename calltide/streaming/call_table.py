@@ -10,7 +10,7 @@ from calltide.operators.joins import broadcast_if_small, join_on
 from calltide.operators.payloads import parse_calls
 from calltide.schemas import CALL, ENVELOPE, MESSAGE_ID, fields_of, struct_of
 from calltide.sources.commits import Batch
-from calltide.sources.stored import DividedTable, by_hash
+from calltide.sources.stored import BucketedTable
 from calltide.streaming.runner import StreamSettings, for_each_batch
 
 _VERSION = fields_of(ENVELOPE, "msg_timestamp", *MESSAGE_ID)
@@ -38,7 +38,7 @@ class CurrentCalls:
     """
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame):
-        self._table = DividedTable(spark, path, _ROW, by_hash(spark, call_number_run()))
+        self._table = BucketedTable(spark, path, _ROW, call_number_run())
         self._history = history
 
     def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:

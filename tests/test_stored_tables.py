@@ -10,13 +10,14 @@ from pyspark.sql.types import DateType, LongType
 from calltide.plans.live_counts import stream_crime_type_counts
 from calltide.schemas import struct_of
 from calltide.session import TABLE_BUCKETS, temporary_settings
+from calltide.sources import stored
 from calltide.sources.commits import Batch, Commits
 from calltide.sources.scratch import cached, materialize, scratch_folder
 from calltide.sources.stored import DailyTable, StoredTable, by_hash
 from calltide.sources.topics import FolderTopic
 from calltide.streaming.call_table import CurrentCalls
 from calltide.streaming.runner import await_streams
-from tests.support import assert_rows, call, calls_table, messages_table, rows
+from tests.support import assert_rows, call, calls_table, messages_table, plan_of, rows
 
 DAILY_CALLS = struct_of(on=DateType(), calls=LongType())
 MONDAY, TUESDAY = date(2024, 3, 11), date(2024, 3, 12)
@@ -95,6 +96,29 @@ def test_one_message_rewrites_one_bucket_of_the_call_table(spark, settings, tmp_
     assert len(before) > 10 and len(before.difference(calls.read().inputFiles())) == 1
 
 
+@pytest.mark.parametrize("buckets, gathered", [(16, False), (64, True)])
+def test_calls_are_shuffled_for_writing_only_into_many_buckets(
+    spark, settings, tmp_path, monkeypatch, buckets, gathered
+):
+    write, plans = stored.write_parquet, []
+
+    def noting(written, *arguments):
+        plans.append(plan_of(written))
+        write(written, *arguments)
+
+    history = calls_table(spark, [call(crime_id=number) for number in ("1", "1", "2", "2", None)])
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    topic.restore(messages_table(spark, [call(crime_id="1"), call(crime_id="70000")]).coalesce(1))
+    monkeypatch.setattr(stored, "write_parquet", noting)
+    with temporary_settings(spark, {TABLE_BUCKETS: str(buckets)}):
+        calls = CurrentCalls(spark, str(tmp_path / "calls"), history)
+    await_streams(calls.start(topic.read_stream(), settings))
+    assert ["REBALANCE" in plan for plan in plans] == [gathered] * 2
+    untouched = [(number, "history") for number in ("2", "2", None)]
+    merged = [("1", "updated"), ("70000", "inserted")]
+    assert_rows(calls.read().select("crime_id", "origin"), untouched + merged)
+
+
 def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
     def open_table():
         return StoredTable(spark, str(tmp_path), division=by_hash(spark, F.col("id")))
