@@ -9,8 +9,13 @@ from calltide.plans.workspace import radio_codes
 from calltide.schemas import CALL
 from calltide.sources.json_files import file_records, split_files, unreadable_files
 from calltide.sources.reports import report
-from calltide.sources.scratch import save, scratch_folder, temporary_tables
-from calltide.sources.tables import read_calls, read_for_json, read_table
+from calltide.sources.scratch import (
+    materialize_in_small_tasks,
+    save,
+    scratch_folder,
+    temporary_tables,
+)
+from calltide.sources.tables import read_calls, read_for_json, read_table, table_bytes
 
 
 def latest_call_versions(spark: SparkSession, data_dir: str, keep: str | None = None) -> DataFrame:
@@ -70,7 +75,9 @@ def group_misspelled_crime_types(spark: SparkSession, data_dir: str) -> DataFram
 def reconcile_history_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, day by day, the calls that are only in the history, only on the topic, or differ."""
     messages = read_for_json(spark, data_dir, "call_messages")
-    return topic_health.reconcile(read_calls(spark, data_dir), messages)
+    matches = topic_health.reconcile(read_calls(spark, data_dir), messages)
+    size = sum(table_bytes(spark, data_dir, name) for name in ("service_calls", "call_messages"))
+    return materialize_in_small_tasks(matches, size)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ BATCH_BYTES = "spark.calltide.batchBytes"
 BATCH_ROWS = "spark.calltide.batchRows"
 BUSY_KEY_ROWS = "spark.calltide.busyKeyRows"
 TABLE_BUCKETS = "spark.calltide.tableBuckets"
+TASK_BYTES = "spark.calltide.taskBytes"
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,6 +22,15 @@ _SESSION_SETTINGS = {
 
 _FILE_OPEN_COST = 64 * 2**10
 
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
+
+# Rows take more room in a shuffle than in Parquet. Partitions that turn out small are merged again.
+_SHUFFLE_GROWTH = 4
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -49,6 +59,24 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
     return unless_set(spark, wanted)
 
 
+def small_task_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """Settings under which more input makes more tasks, not larger ones, in scans and shuffles.
+
+    A session that divides its work more finely already keeps its own values.
+    """
+    limit = _byte_count(spark.conf.get(TASK_BYTES, "16m"))
+    sizes = {key: str(min(_byte_count(spark.conf.get(key)), limit)) for key in _TASK_SIZES}
+    needed = _SHUFFLE_GROWTH * input_bytes // limit
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), needed)
+    return {**sizes, "spark.sql.shuffle.partitions": str(partitions)}
+
+
+def _byte_count(size: str) -> int:
+    """A size as Spark's settings give it, such as ``4096``, ``16m`` or ``64MB``."""
+    text = size.strip().lower().removesuffix("b")
+    return int(text.rstrip("kmgtp")) * 1024 ** ("kmgtp".find(text[-1]) + 1)
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """How many bytes of files make a micro-batch; by default a few tasks for each core."""
     default = 512 * 2**20 * spark.sparkContext.defaultParallelism

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from calltide.session import temporary_settings, unless_set
+from calltide.session import small_task_settings, temporary_settings, unless_set
 from calltide.sources.parquet import write_parquet
 from calltide.sources.paths import SharedPath
 
@@ -66,6 +66,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+def materialize_in_small_tasks(rows: DataFrame, input_bytes: int) -> DataFrame:
+    """``materialize`` for aggregates over ``input_bytes`` of Parquet whose keys hardly repeat.
+
+    A task holds each of its keys in memory, at many times the size that they have in a file.
+    """
+    spark = rows.sparkSession
+    with temporary_settings(spark, small_task_settings(spark, input_bytes)):
+        return materialize(rows)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function like ``materialize`` whose tables last until the end of the block."""
