@@ -49,7 +49,8 @@ def repair_call_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often each field of the history is null or blank, and how varied it is."""
-    return quality.field_profile(read_calls(spark, data_dir))
+    profile = quality.field_profile(read_calls(spark, data_dir))
+    return materialize_in_small_tasks(profile, table_bytes(spark, data_dir, "service_calls"))
 
 
 def call_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tests import awkward_tables
 from tests.statements import STATEMENTS
 from tests.support import MIDNIGHT, assert_matches_sql, call, message, name_of, plan_of
 
-AUDITS = [data_quality.reconcile_history_with_topic]
+AUDITS = [data_quality.reconcile_history_with_topic, data_quality.call_field_profile]
 
 
 @pytest.fixture
